@@ -1,0 +1,126 @@
+"""Running Python code over a table: per row, per model batch, in resumable waves, or as a sum."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from limnery.errors import require_positive
+from limnery.session import MEGABYTE, task_count, task_slots
+from limnery.sources.store import stage
+
+BatchFunction = Callable[..., Sequence[pa.Array | list]]
+
+_HEAVY_BYTES_PER_TASK = 16 * MEGABYTE
+_TASKS_PER_SLOT_AND_WAVE = 4
+_SUMS_PER_TASK = 32
+
+
+def map_batches(
+    rows: DataFrame, inputs: Sequence[str], outputs: str, load: Callable[[], BatchFunction], batch_size: int
+) -> DataFrame:
+    """Replace the ``inputs`` columns by the columns that the DDL string ``outputs`` declares.
+
+    ``load`` is called once per task that has rows. The function it returns gets one Arrow array
+    per input, at most ``batch_size`` long, and gives one array or list per output. Results leave
+    the task batch by batch, so they may be far larger than their inputs.
+    """
+    require_positive(batch_size=batch_size)
+    kept = [name for name in rows.columns if name not in inputs]
+    added = StructType.fromDDL(outputs)
+    added_types = to_arrow_schema(added).types
+    names = kept + added.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = None
+        for batch in _rebatch(batches, batch_size):
+            function = function or load()
+            results = function(*(batch[name] for name in inputs))
+            columns = [pa.array(result, kind) for result, kind in zip(results, added_types, strict=True)]
+            yield pa.record_batch([batch[name] for name in kept] + columns, names=names)
+
+    return rows.mapInArrow(run, StructType([rows.schema[name] for name in kept] + added.fields))
+
+
+def map_rows(
+    rows: DataFrame, inputs: Sequence[str], outputs: str, function: Callable[..., dict], batch_size: int = 128
+) -> DataFrame:
+    """Like ``map_batches`` for a function from one row's inputs to a dict; absent outputs are null."""
+    names = StructType.fromDDL(outputs).names
+
+    def on_batch(*columns: pa.Array) -> list[list]:
+        results = [function(*values) for values in zip(*(column.to_pylist() for column in columns))]
+        return [[result.get(name) for result in results] for name in names]
+
+    return map_batches(rows, inputs, outputs, lambda: on_batch, batch_size)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out for work that costs much more than their bytes suggest, such as decoding."""
+    return rows.repartition(task_count(rows, _HEAVY_BYTES_PER_TASK), *keys)
+
+
+def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows_per_task: int) -> Iterator[DataFrame]:
+    """Cut ``total`` rows of work into waves that each fill the cluster a few times over.
+
+    A job that stores each wave's result before it starts the next loses at most one wave to a stop.
+    Rows that are equal in ``together`` share a wave and a task. No work gives one empty wave, so
+    that the job's table comes to exist.
+    """
+    require_positive(rows_per_task=rows_per_task)
+    if not total:
+        yield work.limit(0)
+    slots = task_slots(work.sparkSession)
+    waves = math.ceil(total / (slots * _TASKS_PER_SLOT_AND_WAVE * rows_per_task))
+    if waves > 1:
+        work = stage(work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves))), ["wave"])
+    for number in range(waves):
+        wave = work.where(F.col("wave") == number).drop("wave") if waves > 1 else work
+        yield wave.repartition(slots * math.ceil(total / (waves * slots * rows_per_task)), *together)
+
+
+def sum_over_tasks(rows: DataFrame, tasks: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
+    """Add up a flat float array of fixed length that ``measure`` computes from each batch.
+
+    Each of the ``tasks`` partitions gives one sum, and sums are merged in a tree until few are left
+    to collect. They are added in partition order, so a rerun gives the same bits. No rows give None.
+    """
+    sums = _partial_sums(rows.withColumn("_task", F.spark_partition_id()), measure)
+    while tasks > _SUMS_PER_TASK:
+        tasks = math.ceil(tasks / _SUMS_PER_TASK)
+        merged = sums.repartition(tasks, "_task").sortWithinPartitions("_task")
+        sums = _partial_sums(merged, lambda batch: _add(batch["total"].to_pylist()))
+    totals = [row.total for row in sorted(sums.collect())]
+    return _add(totals) if totals else None
+
+
+def _partial_sums(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, total = None, np.zeros(1)
+        for batch in filter(len, batches):
+            task, total = batch["_task"][:1], total + measure(batch)
+        if task is not None:
+            yield pa.record_batch({"_task": task, "total": [total.tobytes()]})
+
+    return rows.mapInArrow(run, "_task INT, total BINARY")
+
+
+def _add(totals: Iterable[bytes]) -> np.ndarray:
+    return sum(np.frombuffer(total) for total in totals)
+
+
+def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches of exactly ``size`` rows, and a shorter last one."""
+    rest = None
+    for batch in batches:
+        batch = pa.concat_batches([rest, batch]) if rest else batch
+        whole = len(batch) - len(batch) % size
+        yield from (batch.slice(start, size) for start in range(0, whole, size))
+        rest = batch.slice(whole)
+    if rest:
+        yield rest

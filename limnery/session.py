@@ -1,0 +1,81 @@
+"""Spark sessions, the shared scratch folder, and size checks that steer physical choices."""
+
+import math
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+MEGABYTE = 1 << 20
+MAX_TASKS = 200_000
+
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("limnery").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark).rstrip('/')}/limnery/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="limnery-"))
+    return context.getCheckpointDir()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings for the length of a block, then put the earlier ones back."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which runs no job. It is far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` stays within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to keep every core busy and to give each about ``bytes_per_task`` of ``rows``."""
+    wanted = math.ceil(min(estimated_bytes(rows), MAX_TASKS * bytes_per_task) / bytes_per_task)
+    return max(task_slots(rows.sparkSession), wanted)

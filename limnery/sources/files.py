@@ -1,0 +1,75 @@
+"""Single files in shared storage, read and written from inside tasks."""
+
+import hashlib
+import posixpath
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from limnery.operators.tasks import map_batches
+from limnery.sources import storage
+
+_FILES_PER_BATCH = 256
+
+
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and plain path of a location as Spark writes it, which is not percent-encoded."""
+    scheme, separator, rest = location.partition("://")
+    if not separator or scheme == "file":
+        return fs.LocalFileSystem(), rest or location.removeprefix("file:")
+    authority, _, path = rest.partition("/")
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return file_system, f"{root.rstrip('/')}/{path}"
+
+
+def read_bytes(location: str) -> bytes:
+    """The whole content of one file."""
+    return _content(*locate(location))
+
+
+def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
+    """Write column ``content`` of each row to the row's unique ``path`` below ``folder``.
+
+    The column gives way to the ``file_bytes`` and ``sha256`` of what was written, and nothing is
+    written before an action runs on the result. A file is finished under ``_drafts`` and then
+    moved, so no path ever holds a partial one; those already in place are not written again.
+    """
+    location = storage.qualified(rows.sparkSession, folder)
+
+    def load():
+        file_system, root = locate(location)
+        draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+        file_system.create_dir(posixpath.dirname(draft))
+
+        def write(paths: pa.Array, contents: pa.Array) -> list[list]:
+            targets = [_below(root, path) for path in paths.to_pylist()]
+            for parent in set(map(posixpath.dirname, targets)):
+                file_system.create_dir(parent)
+            written = []
+            for target, wanted in zip(file_system.get_file_info(targets), contents.to_pylist()):
+                found = _content(file_system, target.path) if target.is_file else None
+                if found != wanted:
+                    with file_system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(wanted)
+                    file_system.move(draft, target.path)
+                    found = _content(file_system, target.path)
+                written.append(found)
+            return [[len(data) for data in written], [hashlib.sha256(data).hexdigest() for data in written]]
+
+        return write
+
+    targeted = rows.withColumn("_target", rows["path"])
+    return map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
+
+
+def _below(root: str, path: str) -> str:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a plain path inside the output folder")
+    return f"{root}/{path}"
+
+
+def _content(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()

@@ -1,0 +1,66 @@
+"""Small file operations between jobs, on any file system that Spark itself can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` with its scheme, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail clearly unless ``path``, which may be a glob pattern, matches something."""
+    file_system, location = _locate(spark, path)
+    if not file_system.globStatus(location):
+        raise FileNotFoundError(f"{what} not found at {path}")
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names directly inside ``folder``; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file that appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = location.suffix(".draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not move the finished file to {path}")

@@ -1,0 +1,170 @@
+"""Job outputs: Parquet folders that change by whole commits, so a stop never leaves half a table.
+
+Each write goes to a new folder ``commit=<number>-<kind>`` and counts once Spark has put its
+``_SUCCESS`` marker there. Nothing is overwritten or deleted: readers of the earlier state are not
+disturbed, and expiring old commits is left to the storage's retention rules.
+"""
+
+import json
+import logging
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from limnery.errors import SettingsChangedError
+from limnery.session import scratch_folder
+from limnery.sources import storage
+
+log = logging.getLogger(__name__)
+
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-\w+")
+_FULL = "full"
+_COMPACT_AFTER_COMMITS = 16
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into the shared scratch folder and read them back.
+
+    This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
+    true size of the rows.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+def commit_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the success marker even on clusters that have turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+class StoredTable:
+    """A table made of its last finished replacement and all finished additions since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._schema: StructType | None = None
+
+    def commits(self) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        live = []
+        for name in reversed(self._folder_names()):
+            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                live.append(f"{self.path}/{name}")
+                if name.endswith(f"-{_FULL}"):
+                    break
+        return live[::-1]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.commits())
+
+    def read(self) -> DataFrame:
+        """The rows of the table as it is now. Later commits don't change the result."""
+        return self._read(self.commits()).drop("commit")
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._write(rows, _FULL, partition_by)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows`` to the table."""
+        self._write(rows, "added", partition_by)
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, unless an earlier attempt at that batch did."""
+        kind = f"batch{batch_id}"
+        if not any(folder.endswith(f"-{kind}") for folder in self.commits()):
+            self._write(rows, kind, ())
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose keys the table does not hold yet."""
+        return rows.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else rows
+
+    def next_folder(self, kind: str = _FULL) -> str:
+        """Where the next commit goes. The numbers of unfinished commits are not used again."""
+        numbers = [int(_COMMIT_FOLDER.fullmatch(name)[1]) for name in self._folder_names()]
+        return f"{self.path}/commit={max(numbers, default=0) + 1:08d}-{kind}"
+
+    def _folder_names(self) -> list[str]:
+        return [name for name in storage.entry_names(self.spark, self.path) if _COMMIT_FOLDER.fullmatch(name)]
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrame:
+        folder = self.next_folder(kind)
+        commit_writer(rows).parquet(folder, partitionBy=list(partition_by))
+        self._schema = rows.schema
+        return self._read([folder]).drop("commit")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        reader = self.spark.read.option("basePath", self.path)
+        if self._schema is None:
+            self._schema = reader.parquet(*folders).drop("commit").schema
+        schema = StructType(list(self._schema)).add("commit", StringType())
+        return reader.schema(schema).parquet(*folders).select(schema.names)
+
+
+class KeyedTable(StoredTable):
+    """A stored table with one row per key, where a later commit wins.
+
+    An upsert writes only the changed rows. Reading lays the changes over the first commit, and
+    every few upserts they are folded into a new full commit to keep reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """The newest row of every key."""
+        commits = self.commits()
+        base = self._read(commits[:1]).drop("commit")
+        if len(commits) == 1:
+            return base
+        changes = self._read(commits[1:])
+        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(commits) > 2:
+            newest = [F.max_by(name, "commit").alias(name) for name in base.columns if name not in self.keys]
+            changes = changes.groupBy(*self.keys).agg(*newest)
+        return changes.select(base.columns).unionByName(untouched)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update ``rows``, which hold each key at most once."""
+        self.append(rows)
+        if len(self.commits()) > _COMPACT_AFTER_COMMITS:
+            self.replace(self.read())
+
+
+class OutputFolder:
+    """The folder that holds everything one job writes. Without a path it is a new scratch folder."""
+
+    def __init__(self, spark: SparkSession, path: str | None, job: str = "job"):
+        self.spark = spark
+        self.root = path.rstrip("/") if path else scratch_folder(spark, job)
+        if not path:
+            log.info("%s writes to %s", job, self.root)
+
+    def path(self, name: str) -> str:
+        """The place of ``name`` inside the folder."""
+        return f"{self.root}/{name}"
+
+    def table(self, name: str) -> StoredTable:
+        """The stored table ``name``, whether or not it exists yet."""
+        return StoredTable(self.spark, self.path(name))
+
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """The keyed table ``name``, whether or not it exists yet."""
+        return KeyedTable(self.spark, self.path(name), keys)
+
+    def pin(self, **settings: object) -> None:
+        """Note the settings of a first run, and refuse to resume its work under other ones."""
+        path, wanted = self.path("settings.json"), json.dumps(settings, sort_keys=True)
+        if not storage.exists(self.spark, path):
+            storage.create_file(self.spark, path, wanted.encode())
+        elif (found := storage.read_text(self.spark, path)) != wanted:
+            raise SettingsChangedError(f"{self.root} was started with {found}, not with {wanted}")
