@@ -38,3 +38,11 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
     """Sum of squared differences of two equally long arrays, in double precision."""
     differences = F.zip_with(left, right, lambda a, b: a.cast("double") - b)
     return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
+
+
+def elementwise(aggregate: str, length: int) -> Column:
+    """An array of one SQL aggregate per position, such as ``avg(embedding[{}])``.
+
+    Rows are not exploded, and every position is combined before the shuffle.
+    """
+    return F.expr(f"array({', '.join(map(aggregate.format, range(length)))})")

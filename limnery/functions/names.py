@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two folders of a workspace.
+# The folders of a workspace.
 MODEL_FOLDER = "model"
+IMAGES_FOLDER = "images"
 GRIDS_FOLDER = "prompt_grids"
+EVOLUTION_FOLDER = "evolution"
 
 # Name formats. Numbers are padded but never cut.
 CHECKPOINT_FORMAT = "unet_step_%06d"
@@ -25,6 +27,9 @@ _RUN_FOLDER_PATTERN = r"\Aprompt_grids_(0|[1-9][0-9]{0,17})_([0-9]{1,18})\z"
 
 _STYLE_TAG_LENGTH = 15
 
+# File systems commonly allow 255 bytes per name.
+_MAX_NAME_LENGTH = 200
+
 
 def checkpoint_name(step: Column | str) -> Column:
     """Name of the checkpoint saved after ``step``."""
@@ -56,5 +61,12 @@ def style_tag(style: Column | str) -> Column:
     return F.translate(F.substring(style, 1, _STYLE_TAG_LENGTH), " ", "_")
 
 
+def safe_png_name(name: Column | str) -> Column:
+    """A ``.png`` name made from user text as one that any file system takes; different names stay different."""
+    escaped = F.url_encode(name)
+    shortened = F.concat(F.left(escaped, F.lit(_MAX_NAME_LENGTH)), F.md5(name), F.lit(".png"))
+    return F.when(F.length(escaped) > _MAX_NAME_LENGTH, shortened).otherwise(escaped)
+
+
 def _number_in(name: Column | str, pattern: str, group: int) -> Column:
     return F.regexp_extract(name, pattern, group).try_cast("long")

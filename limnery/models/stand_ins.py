@@ -38,22 +38,17 @@ def word_hash_encoder(dims: int = VECTOR_DIMS) -> SentenceEncoder:
     return load
 
 
-def sinusoid_token_encoder(dims: int = TOKEN_STATE_DIMS) -> TokenEncoder:
-    """Gives each token a wave pattern of its id and its position, and padding zeros."""
+def token_hash_encoder(dims: int = TOKEN_STATE_DIMS) -> TokenEncoder:
+    """Gives each token a 1 in the slot of its id and 0.5 in the slot of its position, and padding zeros."""
 
-    def load():
-        rates = np.geomspace(1, 1e-4, dims, dtype=np.float32)
-
-        def encode(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
-            states = np.zeros((*input_ids.shape, dims), np.float16)
-            rows, slots = np.nonzero(attention_mask)
-            phases = np.outer(input_ids[rows, slots].astype(np.float32), rates) + slots[:, None].astype(np.float32)
-            states[rows, slots] = np.sin(phases)
-            return states
-
-        return encode
+    def encode(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
+        states = np.zeros((*input_ids.shape, dims), np.float16)
+        rows, positions = np.nonzero(attention_mask)
+        states[rows, positions, input_ids[rows, positions] % dims] = 1
+        states[rows, positions, positions % dims] += 0.5
+        return states
 
-    return load
+    return lambda: encode
 
 
 def patch_image_encoder() -> ImageEncoder:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnery.functions.arrays import is_vector, squared_distance
+from limnery.functions.arrays import elementwise, is_vector, squared_distance
 from limnery.functions.batches import to_lists, to_matrix
 from limnery.functions.geometry import NearestCenter, squared_distances
 from limnery.operators.validation import BAD_VECTOR, OK, passing
@@ -94,7 +94,7 @@ def distinct_vectors(vectors: DataFrame, dims: int) -> DataFrame:
 
 def recompute_centers(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int = PAGE_BYTES) -> DataFrame:
     """One k-means step as a table: ``size``, ``cost``, ``new_center`` and ``shift`` of every center."""
-    mean = F.expr(f"array({', '.join(f'avg(embedding[{position}])' for position in range(dims))})")
+    mean = elementwise("avg(embedding[{}])", dims)
     clusters = (
         passing(assign(vectors, centers, dims, page_bytes))
         .groupBy("cluster_id")

@@ -1,6 +1,6 @@
 """Running frozen encoders over captions, token ids and pictures, a model batch at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +65,18 @@ def encode_pictures(
     """
 
     def load():
-        model = encoder()
+        encode = picture_encoder(transforms, encoder)
+        return lambda images: [to_lists(part) for part in encode(images)]
 
-        def run(images: pa.Array) -> list[pa.Array]:
-            tensors = np.stack([transformed(png.parse(data), transforms) for data in images.to_pylist()])
-            latents = model(pixels.to_unit_range(tensors))
-            return [to_lists(np.asarray(part, np.float32).reshape(len(tensors), -1)) for part in latents]
+    return map_batches(pictures, ["image"], "latent_mean ARRAY<FLOAT>, latent_logvar ARRAY<FLOAT>", load, batch_size)
 
-        return run
 
-    return map_batches(pictures, ["image"], "latent_mean ARRAY<FLOAT>, latent_logvar ARRAY<FLOAT>", load, batch_size)
+def picture_encoder(transforms: Sequence[pixels.Transform], encoder: ImageEncoder) -> Callable[[pa.Array], list[np.ndarray]]:
+    """Load an image encoder inside a task, as a function from PNG files to flat means and log variances."""
+    model = encoder()
+
+    def encode(images: pa.Array) -> list[np.ndarray]:
+        tensors = np.stack([transformed(png.parse(data), transforms) for data in images.to_pylist()])
+        return [np.asarray(part, np.float32).reshape(len(tensors), -1) for part in model(pixels.to_unit_range(tensors))]
+
+    return encode

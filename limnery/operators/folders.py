@@ -9,11 +9,6 @@ from limnery.functions import names
 from limnery.functions.arrays import constant_array
 
 
-def with_all_workspaces(listing: DataFrame, others: DataFrame) -> DataFrame:
-    """The listing plus rows without a name for the workspaces of ``others``, so that each has a row."""
-    return listing.unionByName(others.select("workspace_id"), allowMissingColumns=True)
-
-
 def next_runs(listing: DataFrame, checkpoint_steps: Sequence[int]) -> DataFrame:
     """Per workspace and checkpoint: its ``runs`` so far, the ``next_number`` and that run's ``folder_name``.
 

@@ -1,8 +1,8 @@
 """Expanding the prompt lists of workspaces into the cells of sheets.
 
-Every function gives one row per cell with ``workspace_id``, ``sheet_name``, ``row_idx`` and
-``col_idx``, and what to render there: ``file_name``, ``checkpoint_name``, ``prompt``, ``num_steps``
-and ``guidance``.
+Every function gives one row per cell: where it is (``workspace_id``, ``folder``, ``sheet_name``,
+``row_idx``, ``col_idx``) and what to render there (``file_name``, ``checkpoint_name``, ``prompt``,
+``num_steps``, ``guidance``).
 
 One workspace may hold a large share of all phrases. So lists are numbered through one global sort
 and not by a window per workspace, and a product of lists is not joined out within a workspace:
@@ -30,12 +30,6 @@ _CELLS_PER_CHUNK = 10_000
 _LIST_BYTES_PER_TASK = 8 * MEGABYTE
 
 
-def whole_prompts(entries: DataFrame) -> DataFrame:
-    """The entries that are complete prompts, as ``entry_id``, ``workspace_id`` and ``prompt``."""
-    prompts = entries.where((F.col("kind") == "prompt") & F.col("phrase").isNotNull())
-    return prompts.select("entry_id", "workspace_id", F.col("phrase").alias("prompt"))
-
-
 def matrix_cells(entries: DataFrame, num_steps: int, guidance: float) -> DataFrame:
     """Every subject (rows) in every setting (columns), with the workspace's first style."""
     cells = _combinations(entries, varied=("subject", "setting")).withColumns(
@@ -52,6 +46,7 @@ def matrix_cells(entries: DataFrame, num_steps: int, guidance: float) -> DataFra
         F.format_string(names.MATRIX_SHEET_FORMAT, tag).alias("sheet_name"),
         *_axis_captions(F.col("subject"), F.col("setting")),
         F.lit(names.FINAL_MODEL).alias("checkpoint_name"),
+        F.lit(names.IMAGES_FOLDER).alias("folder"),
     )
 
 
@@ -82,8 +77,9 @@ def evolution_cells(prompts: DataFrame, checkpoint_steps: Sequence[int], num_ste
         "prompt",
         *_settings(num_steps, guidance),
         *_axis_captions(F.format_string("step %d", "checkpoint_step"), F.col("prompt")),
-        F.format_string("evolution_%d_%s.png", "entry_id", checkpoint).alias("file_name"),
+        F.format_string("entry_%d_%s.png", "entry_id", checkpoint).alias("file_name"),
         F.lit(names.EVOLUTION_SHEET).alias("sheet_name"),
+        F.lit(names.EVOLUTION_FOLDER).alias("folder"),
     )
 
 
@@ -95,10 +91,9 @@ def parameter_cells(
     ``sheet_path`` follows from the prompt's slug and may be shared. ``sheet_name`` and ``file_name``
     also hold the entry's id, so no sheet takes the place of another.
     """
-    cells = prompts.select("*", _axis(step_counts, "int").alias("row_idx", "num_steps")).select(
+    cells = prompts.select("*", slug("prompt").alias("slug"), _axis(step_counts, "int").alias("row_idx", "num_steps")).select(
         "*", _axis(guidance_scales, "double").alias("col_idx", "guidance")
     )
-    stem = F.concat_ws("/", "folder_name", slug("prompt"))
     return cells.select(
         "entry_id",
         "row_idx",
@@ -107,10 +102,11 @@ def parameter_cells(
         "prompt",
         "num_steps",
         "guidance",
-        F.concat(stem, F.lit(".png")).alias("sheet_path"),
+        F.format_string("%s/%s.png", "folder_name", "slug").alias("sheet_path"),
         *_axis_captions(steps_caption(), F.format_string("g=%s", "guidance")),
-        F.format_string("%s.%d.png", stem, "entry_id").alias("sheet_name"),
-        F.format_string("%s/%d_steps%d_g%s.png", "folder_name", "entry_id", "num_steps", "guidance").alias("file_name"),
+        F.format_string("entry_%d_%s.png", "entry_id", "slug").alias("sheet_name"),
+        F.format_string("tile_%d_steps%d_g%s.png", "entry_id", "num_steps", "guidance").alias("file_name"),
+        F.concat_ws("/", F.lit(names.GRIDS_FOLDER), "folder_name").alias("folder"),
         F.lit(names.CHECKPOINT_FORMAT % checkpoint_step).alias("checkpoint_name"),
     )
 
@@ -193,4 +189,5 @@ def _flow(prompts: DataFrame, columns: int, file_format: str, sheet: str, num_st
         (cell % columns).cast("int").alias("col_idx"),
         *(F.when(cell < cells, value).alias(name) for name, value in picture.items()),
         F.lit(sheet).alias("sheet_name"),
+        F.lit(names.IMAGES_FOLDER).alias("folder"),
     )

@@ -10,6 +10,7 @@ from limnery.session import fits_broadcast
 _ROWS_PER_SPLIT = 50_000
 _MAX_SPLITS = 8_192
 _MAX_HOT_KEYS = 10_000
+_STREAM_SPLITS = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,21 +34,26 @@ def salted_join(
     """Join by shuffle, dealing out the rows of each hot key and copying its table row to match.
 
     Hot keys are known by their hash, so their list has a fixed size limit. A key that is not on it
-    joins the plain way, and two keys with one hash are merely split alike.
+    joins the plain way, and two keys with one hash are merely split alike. A stream cannot be
+    counted ahead, so all of its keys are split a few ways.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_key")).count().where(F.col("count") > rows_per_split)
-    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(_MAX_SPLITS))
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_key", splits.alias("_splits")).toArrow()
+    if rows.isStreaming:
+        return _split_join(*(side.withColumn("_splits", F.lit(_STREAM_SPLITS)) for side in (rows, table)), keys, how)
+    key_hash = F.xxhash64(*keys).alias("_key")
+    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(_MAX_SPLITS)).alias("_splits")
+    counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_split)
+    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_key", splits).toArrow()
     if not hottest.num_rows:
         return rows.join(table, list(keys), how)
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hottest))
+    sides = (side.select("*", key_hash).join(hot_keys, "_key", "left").drop("_key") for side in (rows, table))
+    return _split_join(*(side.fillna(1, "_splits") for side in sides), keys, how)
 
-    def with_splits(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(hot_keys, "_key", "left").drop("_key").fillna(1, "_splits")
 
+def _split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join sides whose rows say in ``_splits`` over how many tasks their key is to be spread."""
     # The partition tells apart rows that are equal in every column.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_splits"))
-    dealt = with_splits(rows).withColumn("_salt", salt).drop("_splits")
-    copied = with_splits(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
-    return dealt.join(copied.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", salt).drop("_splits")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))).drop("_splits")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ from limnery.errors import EmptyInputError, require_positive
 from limnery.functions.batches import to_lists, to_matrix
 from limnery.functions.geometry import NearestCenter, cluster_means, cluster_sums, seed_centers, squared_distances
 from limnery.operators.centers import Centers
-from limnery.operators.tasks import sum_over_tasks
+from limnery.operators.tasks import deal, sum_over_tasks
 from limnery.session import MEGABYTE, task_count
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ class VectorBlocks:
 
     def __init__(self, vectors: DataFrame, key: str = "caption_id"):
         self._tasks = task_count(vectors, _BYTES_PER_TASK)
-        ordered = vectors.repartition(self._tasks, key).sortWithinPartitions(key)
+        ordered = deal(vectors, self._tasks, key).sortWithinPartitions(key)
         embeddings = ordered.select(F.col("embedding").cast("array<float>"))
         self._blocks = embeddings.mapInArrow(_pack_blocks, "vectors INT, block BINARY")
 
@@ -82,17 +82,17 @@ class VectorBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def moments(self) -> tuple[int, np.ndarray, float]:
-        """The number of vectors, their mean, and their summed squared distance to it."""
+    def as_one_cluster(self) -> Tally:
+        """The tally of a single center at the mean of all vectors."""
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
             return sum(np.r_[len(block), np.square(block).sum(), block.sum(axis=0)] for block in _blocks_of(batch))
 
-        totals = sum_over_tasks(self._blocks, self._tasks, measure)
+        totals = sum_over_tasks(self._blocks, self._tasks, lambda: measure)
         if totals is None:
             raise EmptyInputError("there are no usable vectors to cluster")
         count, squares, mean = totals[0], totals[1], totals[2:] / totals[0]
-        return int(count), mean, max(0.0, squares - count * (mean @ mean))
+        return Tally(mean[None], np.array([int(count)]), mean[None], max(0.0, squares - count * (mean @ mean)))
 
     def tally(self, center_sets: Sequence[np.ndarray]) -> list[Tally]:
         """Give every vector to its nearest center, for several sets of centers in one pass."""
@@ -102,31 +102,34 @@ class VectorBlocks:
             return sum(np.vstack([_tally_block(block, *search) for search in searches]) for block in _blocks_of(batch)).ravel()
 
         ends = np.cumsum([len(centers) for centers in center_sets])
-        totals = sum_over_tasks(self._blocks, self._tasks, measure)
+        totals = sum_over_tasks(self._blocks, self._tasks, lambda: measure)
         rows = np.zeros((ends[-1], center_sets[0].shape[1] + 2)) if totals is None else totals.reshape(ends[-1], -1)
         return [
             Tally(centers, part[:, 0].astype(np.int64), cluster_means(part[:, 2:], part[:, 0], centers), part[:, 1].sum())
             for centers, part in zip(center_sets, np.split(rows, ends[:-1]))
         ]
 
-    def seed(
-        self, guide: np.ndarray, guide_cost: float, count: int, k: int, starts: int, seed: Sequence[int]
-    ) -> list[tuple[np.ndarray, float]]:
+    def seed(self, guide: Tally, k: int, starts: int, seed: Sequence[int]) -> list[tuple[np.ndarray, float]]:
         """Starting centers for each start, with the cost that they are expected to have.
 
-        Each start draws its own pool, in which a vector's chance is half uniform and half its share
-        of the cost under the ``guide`` centers (a lightweight coreset; Bachem, Lucic and Krause,
-        2018). The pool's size depends on ``k`` alone, and one task per start picks centers from it.
+        Each start draws its own weighted pool, which favors vectors that lie in small clusters of
+        the ``guide`` or far from their center (a coreset; Bachem, Lucic and Krause, 2018). The pool's
+        size depends on ``k`` alone, and one task per start picks centers from it.
         """
-        nearest, pool_size = NearestCenter(guide), _POOL_PER_CLUSTER * max(k, 10)
+        nearest, pool_size = NearestCenter(guide.centers), _POOL_PER_CLUSTER * max(k, 10)
+
+        def chances_of(block: np.ndarray) -> np.ndarray:
+            found = nearest(block)
+            by_size = 1 / (np.count_nonzero(guide.sizes) * guide.sizes[found])
+            by_cost = squared_distances(block, guide.centers[found]) / guide.cost if guide.cost else by_size
+            return np.minimum(1, pool_size * (by_size + by_cost) / 2)
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = None
             for batch in filter(len, batches):
                 random = random or np.random.default_rng([*seed, 0, batch["task"][0].as_py()])
                 for block in _blocks_of(batch):
-                    shares = squared_distances(block, guide[nearest(block)]) / guide_cost if guide_cost else 1 / count
-                    chances = np.minimum(np.ones(len(block)), pool_size * (1 / count + shares) / 2)
+                    chances = chances_of(block)
                     start, row = np.nonzero(random.random((starts, len(block))) < chances)
                     yield pa.record_batch({"start": start, "weight": 1 / chances[row], "vector": to_lists(block[row])})
 
@@ -144,7 +147,7 @@ class VectorBlocks:
             draw, "start BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
         )
         picked = pools.repartition(starts, "start").groupBy("start").applyInArrow(pick, "start BIGINT, centers BINARY, cost DOUBLE")
-        return [(np.frombuffer(row.centers).reshape(-1, guide.shape[1]), row.cost) for row in sorted(picked.collect())]
+        return [(np.frombuffer(row.centers).reshape(-1, guide.centers.shape[1]), row.cost) for row in sorted(picked.collect())]
 
 
 def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int) -> list[Tally]:
@@ -176,17 +179,16 @@ def fit(vectors: DataFrame, k: int, starts: int, seed: int) -> Tally:
 
 
 def _first_tallies(blocks: VectorBlocks, k: int, starts: int, seed: int) -> list[Tally]:
-    count, mean, guide_cost = blocks.moments()
+    guide = blocks.as_one_cluster()
+    count = guide.sizes.item()
     if count < k:
         log.warning("k is reduced from %d to %d, the number of vectors", k, count)
-    guide = mean[None]
     for attempt in range(_MAX_POOLS):
-        center_sets, expected = zip(*blocks.seed(guide, guide_cost, count, min(k, count), starts, [seed % 2**64, attempt]))
+        center_sets, expected = zip(*blocks.seed(guide, min(k, count), starts, [seed % 2**64, attempt]))
         tallies = blocks.tally(center_sets)
-        best = cheapest(tallies)
-        if tallies[best].cost <= _POOL_MISJUDGED * expected[best]:
+        guide = tallies[best := cheapest(tallies)]
+        if guide.cost <= _POOL_MISJUDGED * expected[best]:
             break
-        guide, guide_cost = tallies[best].centers, tallies[best].cost
     return tallies
 
 

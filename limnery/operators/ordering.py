@@ -21,8 +21,9 @@ _MAX_BUCKETS = 1 << 18
 _BUCKETS_PER_TASK = 8
 _BYTES_PER_TASK = 32 * MEGABYTE
 
-# A first guess at the size of a row. A wrong guess costs another counting pass, never a row.
+# For a first guess at the number of rows. A wrong guess costs another counting pass, never a row.
 _GUESSED_ROW_BYTES = 256
+_MAX_GUESSED_ROWS = 10**13
 
 # ``monotonically_increasing_id`` counts rows in these low bits and puts the partition above them.
 _ROW_BITS = 33
@@ -49,7 +50,8 @@ def with_shuffled_position(rows: DataFrame, key: str, seed: int, limit: int | No
     """
     order = shuffle_key(seed, F.col(key))
     buckets = _bucket_count(rows)
-    share = 1.0 if limit is None else min(1.0, 2 * limit * _GUESSED_ROW_BYTES / max(1, estimated_bytes(rows)))
+    guessed_rows = 1 + min(estimated_bytes(rows) // _GUESSED_ROW_BYTES, _MAX_GUESSED_ROWS)
+    share = 1.0 if limit is None else min(1.0, 2 * limit / guessed_rows)
     while True:
         front = rows if share == 1 else rows.where(key_fraction(order) < share)
         bucket = (key_fraction(order) * (buckets / share)).try_cast("int")

@@ -16,9 +16,10 @@ from limnery.operators.tasks import in_waves, map_batches, map_rows, spread
 from limnery.sources.store import StoredTable
 
 PICTURES_PER_TASK = 2_000
+SHEET = ("workspace_id", "folder", "sheet_name")
 
 # What tells one picture from another. If a prompt or setting changes, the file name is rendered anew.
-_PICTURE = ("workspace_id", "file_name", "checkpoint_name", "prompt", "num_steps", "guidance")
+_PICTURE = ("workspace_id", "folder", "file_name", "checkpoint_name", "prompt", "num_steps", "guidance")
 
 # A model with more pictures than this is loaded by several tasks, each taking about so many.
 _PICTURES_PER_LOAD = 128
@@ -43,12 +44,12 @@ def render_missing(cells: DataFrame, pictures: StoredTable, renderer: Renderer,
         pictures.append(_render(wave.select(wanted.columns).sortWithinPartitions(*model), renderer))
 
 
-def compose_sheets(tiles: DataFrame, sheet: Sequence[str], rows: int, columns: int) -> DataFrame:
+def compose_sheets(tiles: DataFrame, sheet: Sequence[str], rows: int, columns: int, trim: bool = False) -> DataFrame:
     """Tile the ``image`` of each ``row_idx`` and ``col_idx`` into one PNG file per ``sheet`` and page.
 
     A page has ``rows`` x ``columns`` equal slots, so however long a sheet is, no task holds more
-    than one page of it. ``undecodable`` lists the ``tile_id`` of pictures that left their slot white;
-    a page with nothing else has 0 ``tiles`` and no ``image``.
+    than one page of it; ``trim`` cuts off unused last rows and columns. ``undecodable`` lists the
+    ``tile_id`` of pictures that left their slot white. A page with no other has 0 ``tiles`` and no ``image``.
     """
     require_positive(rows=rows, columns=columns)
 
@@ -57,7 +58,8 @@ def compose_sheets(tiles: DataFrame, sheet: Sequence[str], rows: int, columns: i
         placed = [(slot["row"], slot["column"], png.to_rgb(picture)) for slot, picture in opened if picture]
         page = {"tiles": len(placed), "undecodable": sorted(slot["tile_id"] for slot, picture in opened if not picture)}
         if placed:
-            rgb = pixels.tile(placed, rows, columns)
+            used = [1 + max(slot[axis] for slot in slots) for axis in ("row", "column")]
+            rgb = pixels.tile(placed, *(used if trim else (rows, columns)))
             digest = hashlib.sha256(rgb).hexdigest()
             page.update(width=rgb.shape[1], height=rgb.shape[0], pixel_sha256=digest, image=png.encode(rgb))
         return page

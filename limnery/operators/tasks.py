@@ -1,7 +1,7 @@
 """Running Python code over a table: per row, per model batch, in resumable waves, or as a sum."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,10 @@ from limnery.session import MEGABYTE, task_count, task_slots
 from limnery.sources.store import stage
 
 BatchFunction = Callable[..., Sequence[pa.Array | list]]
+Measure = Callable[[pa.RecordBatch], np.ndarray]
 
 _HEAVY_BYTES_PER_TASK = 16 * MEGABYTE
 _TASKS_PER_SLOT_AND_WAVE = 4
-_SUMS_PER_TASK = 32
 
 
 def map_batches(
@@ -60,9 +60,22 @@ def map_rows(
     return map_batches(rows, inputs, outputs, lambda: on_batch, batch_size)
 
 
+def deal(rows: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
+    """Deal rows out to exactly ``tasks`` partitions, keeping those with equal keys together.
+
+    It goes by a hash of the keys. Spark would drop a repartition by the keys themselves after an
+    aggregate on them, and then be free to merge the partitions.
+    """
+    return rows.repartition(tasks, F.xxhash64(*keys))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out for work that costs much more than their bytes suggest, such as decoding."""
-    return rows.repartition(task_count(rows, _HEAVY_BYTES_PER_TASK), *keys)
+    """Keep all cores busy with work that costs much more than its bytes suggest, such as decoding.
+
+    Spark sizes tasks by bytes, so only a small input needs this; a large one is not shuffled again.
+    """
+    slots = task_slots(rows.sparkSession)
+    return deal(rows, slots, *keys) if task_count(rows, _HEAVY_BYTES_PER_TASK) == slots else rows
 
 
 def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows_per_task: int) -> Iterator[DataFrame]:
@@ -81,37 +94,41 @@ def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows
         work = stage(work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves))), ["wave"])
     for number in range(waves):
         wave = work.where(F.col("wave") == number).drop("wave") if waves > 1 else work
-        yield wave.repartition(slots * math.ceil(total / (waves * slots * rows_per_task)), *together)
+        yield deal(wave, slots * math.ceil(total / (waves * slots * rows_per_task)), *together)
 
 
-def sum_over_tasks(rows: DataFrame, tasks: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-    """Add up a flat float array of fixed length that ``measure`` computes from each batch.
+def sum_over_tasks(
+    rows: DataFrame, tasks: int, load: Callable[[], Measure], batch_size: int | None = None, fan_in: int = 32
+) -> np.ndarray | None:
+    """Add up a flat float array of fixed length that is measured on each batch. No rows give None.
 
-    Each of the ``tasks`` partitions gives one sum, and sums are merged in a tree until few are left
-    to collect. They are added in partition order, so a rerun gives the same bits. No rows give None.
+    ``load`` is called once per task and returns the measuring function. Each of the ``tasks``
+    partitions gives one sum, and sums are merged in a tree until at most ``fan_in`` are left to
+    collect. They are added in partition order, so a rerun gives the same bits.
     """
-    sums = _partial_sums(rows.withColumn("_task", F.spark_partition_id()), measure)
-    while tasks > _SUMS_PER_TASK:
-        tasks = math.ceil(tasks / _SUMS_PER_TASK)
+    sums = _partial_sums(rows.withColumn("_task", F.spark_partition_id()), load, batch_size)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         merged = sums.repartition(tasks, "_task").sortWithinPartitions("_task")
-        sums = _partial_sums(merged, lambda batch: _add(batch["total"].to_pylist()))
-    totals = [row.total for row in sorted(sums.collect())]
-    return _add(totals) if totals else None
+        sums = _partial_sums(merged, lambda: _total_of, None)
+    collected = sums.toArrow().sort_by("_task")
+    return _total_of(collected) if len(collected) else None
 
 
-def _partial_sums(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def _partial_sums(rows: DataFrame, load: Callable[[], Measure], batch_size: int | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, total = None, np.zeros(1)
-        for batch in filter(len, batches):
-            task, total = batch["_task"][:1], total + measure(batch)
-        if task is not None:
-            yield pa.record_batch({"_task": task, "total": [total.tobytes()]})
+        measure, total = None, 0.0
+        for batch in _rebatch(batches, batch_size) if batch_size else filter(len, batches):
+            measure = measure or load()
+            total = total + measure(batch)
+        if measure:
+            yield pa.record_batch({"_task": batch["_task"][:1], "total": [total.tobytes()]})
 
     return rows.mapInArrow(run, "_task INT, total BINARY")
 
 
-def _add(totals: Iterable[bytes]) -> np.ndarray:
-    return sum(np.frombuffer(total) for total in totals)
+def _total_of(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(total.as_py()) for total in sums["total"])
 
 
 def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

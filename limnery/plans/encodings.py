@@ -80,7 +80,7 @@ def encode_token_states(
     states = folder.table("states")
     missing = states.missing(captions.drop("caption_id").dropDuplicates(["sequence_key"]), ["sequence_key"])
     for wave in in_waves(missing, missing.count(), ["sequence_key"], _SEQUENCES_PER_TASK):
-        states.append(encode_tokens(wave, encoder or stand_ins.sinusoid_token_encoder(), batch_size))
+        states.append(encode_tokens(wave, encoder or stand_ins.token_hash_encoder(), batch_size))
     summaries = lookup(captions.drop(*tokens), states.read().drop("states"), ["sequence_key"])
     return summaries.select("caption_id", "sequence_key", "tokens", "dims", "mean_norm")
 

@@ -12,17 +12,19 @@ Lower ``pictures_per_task`` for a slow model, so that a stop loses less.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery import defaults
+from limnery.functions.names import safe_png_name
 from limnery.models import Renderer, stand_ins
 from limnery.operators import folders, grids
 from limnery.operators.joins import lookup
-from limnery.operators.rendering import PICTURES_PER_TASK, compose_sheets, render_missing, with_picture_key
-from limnery.plans.workspaces import workspace_listing
+from limnery.operators.rendering import PICTURES_PER_TASK, SHEET, compose_sheets, render_missing, with_picture_key
+from limnery.sources.files import write_files
 from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
+from limnery.sources.workspaces import read_listing, read_prompts
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +74,7 @@ def generate_listed_prompts(
     output: str | None = None,
 ) -> DataFrame:
     """Render each of a workspace's whole prompts once, in list order; blanks fill the last row."""
-    prompts = grids.whole_prompts(read_table(spark, data_dir, "prompt_entries"))
+    prompts = read_prompts(spark, data_dir)
     cells = grids.listed_cells(prompts, columns, num_steps, guidance)
     folder = OutputFolder(spark, output, "generate_listed_prompts")
     return _generate(cells, folder, renderer, pictures_per_task).drop("checkpoint_name", "sheet_name")
@@ -101,12 +103,9 @@ def generate_parameter_grids(
     cells = grids.parameter_cells(placed, checkpoint_step, step_counts, guidance_scales)
     rendered = _generate(cells, folder, renderer, pictures_per_task)
 
-    sheets, sheet = folder.table("sheets"), ["workspace_id", "sheet_name", "sheet_path", "entry_id"]
-    tiles = sheets.missing(folder.table("layout").read(), sheet).join(
-        folder.table("pictures").read().select("picture_key", "image"), "picture_key"
-    )
-    shape = len(set(step_counts)), len(set(guidance_scales))
-    sheets.append(compose_sheets(tiles.withColumnRenamed("file_name", "tile_id"), sheet, *shape))
+    sheets, sheet = folder.table("sheets"), [*SHEET, "sheet_path", "entry_id"]
+    tiles = _with_pictures(sheets.missing(folder.table("layout").read(), sheet), folder)
+    sheets.append(compose_sheets(tiles, sheet, len(set(step_counts)), len(set(guidance_scales))))
     return rendered.drop("checkpoint_name", "sheet_name", "file_name")
 
 
@@ -131,14 +130,39 @@ def generate_checkpoint_evolution(
     return _generate(cells, folder, renderer, pictures_per_task).drop("sheet_name", "file_name")
 
 
+def export_generated_files(spark: SparkSession, data_dir: DataDir, *, page_size: int = 8, output: str | None = None) -> DataFrame:
+    """Write the pictures of a generation job as PNG files, and its sheets as tiled ones.
+
+    ``data_dir`` is that job's output folder. A sheet of more than ``page_size`` rows or columns
+    continues in further files. Stores and returns the ``manifest``, with paths relative to ``output``.
+    """
+    generated, folder = OutputFolder(spark, str(data_dir)), OutputFolder(spark, output, "export_generated_files")
+    pictures = _with_pictures(generated.table("layout").read(), generated)
+    pages = compose_sheets(pictures, SHEET, page_size, page_size, trim=True).where(F.col("tiles") > 0)
+    page = F.when(F.col("page_row") + F.col("page_col") > 0, F.format_string("page_%d_%d", "page_row", "page_col"))
+
+    def as_files(rows: DataFrame, kind: str, name: Column | str) -> DataFrame:
+        path = F.format_string("workspace_%d/%s/%s", "workspace_id", "folder", safe_png_name(name))
+        return rows.select("workspace_id", F.lit(kind).alias("kind"), path.alias("path"), "image")
+
+    files = as_files(pictures, "picture", "file_name").union(as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name")))
+    return folder.table("manifest").replace(write_files(files, folder.root, "image"))
+
+
+def _with_pictures(cells: DataFrame, folder: OutputFolder) -> DataFrame:
+    """The cells that are not blank, as tiles."""
+    pictures = folder.table("pictures").read().select("picture_key", "image")
+    return cells.join(pictures, "picture_key").withColumn("tile_id", F.col("file_name"))
+
+
 def _renderable_prompts(spark: SparkSession, data_dir: DataDir, steps: Sequence[int], folder: OutputFolder) -> DataFrame:
     """The whole prompts of workspaces that have all of the checkpoints; the others are reported."""
-    workspaces = folders.missing_checkpoints(workspace_listing(spark, data_dir), steps)
+    workspaces = folders.missing_checkpoints(read_listing(spark, data_dir), steps)
     ready = F.size("missing") == 0
     report = folder.table("skipped_workspaces")
     if skipped := report.replace(workspaces.where(~ready)).count():
         log.warning("%d workspaces lack a checkpoint; see %s", skipped, report.path)
-    prompts = grids.whole_prompts(read_table(spark, data_dir, "prompt_entries"))
+    prompts = read_prompts(spark, data_dir)
     return lookup(prompts, workspaces.where(ready).select("workspace_id"), ["workspace_id"], "inner")
 
 
@@ -146,4 +170,4 @@ def _generate(cells: DataFrame, folder: OutputFolder, renderer: Renderer | None,
     """Store the layout, render what is missing, and return the cells with their ``image_bytes``."""
     layout, pictures = folder.table("layout").replace(with_picture_key(cells)), folder.table("pictures")
     render_missing(layout, pictures, renderer or stand_ins.swatch_renderer(), pictures_per_task)
-    return layout.join(pictures.read().select("picture_key", "image_bytes"), "picture_key", "left").drop("picture_key")
+    return layout.join(pictures.read().select("picture_key", "image_bytes"), "picture_key", "left").drop("picture_key", "folder")

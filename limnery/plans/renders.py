@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from limnery.defaults import CHECKPOINT_STEPS, EVOLUTION_STEPS, GRID_GUIDANCE, GRID_STEPS, GUIDANCE, MAX_STEPS
 from limnery.functions.arrays import constant_array
 from limnery.operators import renders
-from limnery.operators.grids import steps_caption, whole_prompts
+from limnery.operators.grids import evolution_cells, steps_caption
 from limnery.operators.joins import lookup
 from limnery.operators.rendering import compose_sheets
 from limnery.operators.renders import CELL, Setting, settings_of
@@ -17,12 +17,15 @@ from limnery.operators.tasks import spread
 from limnery.sources.files import write_files
 from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
+from limnery.sources.workspaces import read_prompts
 
 log = logging.getLogger(__name__)
 
 EVOLUTION_SETTINGS = settings_of(CHECKPOINT_STEPS, [EVOLUTION_STEPS], [GUIDANCE])
 GRID_SETTINGS = settings_of([MAX_STEPS], GRID_STEPS, GRID_GUIDANCE)
 
+_SHEET_SUMMARY = ("tiles", "width", "height", "pixel_sha256")
+
 
 def pending_renders(
     spark: SparkSession, data_dir: DataDir, *, settings: Sequence[Setting] | None = None, output: str | None = None
@@ -32,7 +35,7 @@ def pending_renders(
     Every prompt needs one under each of ``settings``: by default its evolution and its parameter grid.
     """
     attempts = read_table(spark, data_dir, "render_results")
-    cells = renders.unfinished_cells(_prompts(spark, data_dir), attempts, settings or EVOLUTION_SETTINGS + GRID_SETTINGS)
+    cells = renders.unfinished_cells(read_prompts(spark, data_dir), attempts, settings or EVOLUTION_SETTINGS + GRID_SETTINGS)
     jobs = cells.select(*CELL, "workspace_id", "prompt", "failed_attempts")
     return OutputFolder(spark, output, "pending_renders").table("jobs").replace(jobs)
 
@@ -73,7 +76,7 @@ def checkpoint_comparison_table(
     """Follow learning progress: one row per prompt, with its current render's id under each checkpoint."""
     columns = {f"step_{step}": Setting(step, num_steps, guidance) for step in checkpoint_steps}
     ids = renders.current_render_ids(read_table(spark, data_dir, "render_results"), columns)
-    return _prompts(spark, data_dir).join(ids, "entry_id", "left")
+    return read_prompts(spark, data_dir).join(ids, "entry_id", "left")
 
 
 def parameter_grid_table(
@@ -93,7 +96,7 @@ def parameter_grid_table(
         F.struct(F.lit(steps).alias("num_steps"), *(F.col(f"{title}_{steps}").alias(title) for title in titles.values()))
         for steps in dict.fromkeys(step_counts)
     ]
-    grid = _prompts(spark, data_dir).join(ids, "entry_id", "left").select("*", F.inline(F.array(*rows)))
+    grid = read_prompts(spark, data_dir).join(ids, "entry_id", "left").select("*", F.inline(F.array(*rows)))
     return grid.select("entry_id", "num_steps", "workspace_id", "prompt", steps_caption().alias("row_label"), *titles.values())
 
 
@@ -118,12 +121,37 @@ def compose_parameter_sheets(
             "tile_id": F.col("render_id"),
         }
     )
-    table = OutputFolder(spark, output, "compose_parameter_sheets").table("sheets")
-    sheets = table.replace(compose_sheets(tiles, ["entry_id"], len(step_counts), len(guidance_scales)))
-    if undecodable := sheets.select(F.explode("undecodable")).count():
-        log.warning("%d current renders do not decode; see %s", undecodable, table.path)
-    return sheets.where(F.col("tiles") > 0).select("entry_id", "tiles", "width", "height", "pixel_sha256")
+    sheets = compose_sheets(tiles, ["entry_id"], len(step_counts), len(guidance_scales))
+    stored = _store_sheets(sheets, OutputFolder(spark, output, "compose_parameter_sheets"))
+    return stored.select("entry_id", *_SHEET_SUMMARY)
 
 
-def _prompts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return whole_prompts(read_table(spark, data_dir, "prompt_entries"))
+def compose_evolution_sheets(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS,
+    num_steps: int = EVOLUTION_STEPS,
+    guidance: float = GUIDANCE,
+    prompts_per_page: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """Tile each workspace's current renders into its evolution picture: checkpoints downward, prompts across.
+
+    A long prompt list runs over several pages, numbered from 0. Stores ``sheets``, with the PNG file
+    and the ids of the renders that were ``undecodable``.
+    """
+    cells = evolution_cells(read_prompts(spark, data_dir), checkpoint_steps, num_steps, guidance)
+    attempts = renders.under(read_table(spark, data_dir, "render_results"), settings_of(checkpoint_steps, [num_steps], [guidance]))
+    tiles = renders.current_renders(attempts).join(cells, list(CELL)).withColumnRenamed("render_id", "tile_id")
+    sheets = compose_sheets(tiles, ["workspace_id"], len(checkpoint_steps), prompts_per_page)
+    stored = _store_sheets(sheets, OutputFolder(spark, output, "compose_evolution_sheets"))
+    return stored.select("workspace_id", F.col("page_col").alias("page"), *_SHEET_SUMMARY)
+
+
+def _store_sheets(sheets: DataFrame, folder: OutputFolder) -> DataFrame:
+    table = folder.table("sheets")
+    stored = table.replace(sheets)
+    if undecodable := stored.select(F.explode("undecodable")).count():
+        log.warning("%d current renders do not decode; see %s", undecodable, table.path)
+    return stored.where(F.col("tiles") > 0)

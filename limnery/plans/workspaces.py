@@ -8,30 +8,25 @@ from pyspark.sql import functions as F
 from limnery.defaults import CHECKPOINT_STEPS
 from limnery.functions.text import slug
 from limnery.operators import folders
-from limnery.operators.grids import whole_prompts
-from limnery.sources.tables import DataDir, read_table
+from limnery.sources.tables import DataDir
+from limnery.sources.workspaces import read_listing, read_prompts
 
 
 def next_run_folder(spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS) -> DataFrame:
     """Pick the next free numbered grid folder for every workspace and checkpoint."""
-    return folders.next_runs(workspace_listing(spark, data_dir), checkpoint_steps)
+    return folders.next_runs(read_listing(spark, data_dir), checkpoint_steps)
 
 
 def checkpoint_inventory(spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS) -> DataFrame:
     """Find each workspace's latest checkpoint, and which of the expected ones it lacks."""
-    return folders.inventory(workspace_listing(spark, data_dir), checkpoint_steps)
+    return folders.inventory(read_listing(spark, data_dir), checkpoint_steps)
 
 
 def slug_collisions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the prompts of a workspace whose grids would get one file name, and the one that would survive."""
-    prompts = whole_prompts(read_table(spark, data_dir, "prompt_entries"))
+    prompts = read_prompts(spark, data_dir)
     phrases = prompts.groupBy("workspace_id", "prompt").agg(F.count("*").alias("uses"), F.max("entry_id").alias("last"))
     slugs = phrases.groupBy("workspace_id", slug("prompt").alias("slug")).agg(
         F.sum("uses").alias("prompts"), F.count("*").alias("distinct_phrases"), F.max("last").alias("surviving_entry_id")
     )
     return slugs.where(F.col("prompts") > 1)
-
-
-def workspace_listing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The folder listing, in which workspaces known only from their prompts appear too."""
-    return folders.with_all_workspaces(read_table(spark, data_dir, "folder_entries"), read_table(spark, data_dir, "prompt_entries"))

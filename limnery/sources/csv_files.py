@@ -34,7 +34,7 @@ def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
     if pieces:
         bodies = bodies.unionByName(_pieces(large, piece_bytes, max(task_slots(spark), pieces * piece_bytes // PIECE_BYTES)))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return bodies.select("file_name", F.regexp_replace(text, "\\A\ufeff", "").alias("body"))
+    return bodies.select("file_name", F.regexp_replace(text, r"\A\uFEFF", "").alias("body"))
 
 
 def _pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:

@@ -15,10 +15,10 @@ MAX_FILE_LABELS = 100_000
 def read_label_map(spark: SparkSession, path: str) -> DataFrame:
     """Load a label map as ``cluster_id`` and ``label``, leaving out ids whose label is null."""
     storage.require(spark, path, "label map")
-    # The parser stops after one value, so the text is enclosed to make it notice what trails behind.
-    enclosed = F.concat(F.lit('{"labels":'), F.regexp_replace("value", "\\A\ufeff", ""), F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, "labels MAP<STRING, STRING>, complete BOOLEAN", {"allowSingleQuotes": "false"})
-    documents = spark.read.text(path, wholetext=True).select(F.when(parsed["complete"], parsed["labels"]).alias("labels"))
+    # The parser stops after one value, so the text goes into a list to make it notice what trails behind.
+    enclosed = F.concat(F.lit("["), F.regexp_replace("value", r"\A\uFEFF", ""), F.lit(",null]"))
+    parsed = F.from_json(enclosed, "ARRAY<MAP<STRING, STRING>>", {"allowSingleQuotes": "false"})
+    documents = spark.read.text(path, wholetext=True).select(F.when(F.size(parsed) == 2, parsed[0]).alias("labels"))
     entries = documents.select(F.col("labels").isNotNull().alias("well_formed"), F.explode_outer("labels").alias("key", "label"))
     cluster_id = F.when(F.col("key").rlike(r"\A-?[0-9]+\z"), F.col("key").try_cast("long"))
     entries = entries.withColumn("cluster_id", cluster_id)

@@ -20,7 +20,7 @@ from limnery.sources import storage
 
 log = logging.getLogger(__name__)
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-\w+")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-.+")
 _FULL = "full"
 _COMPACT_AFTER_COMMITS = 16
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from limnery.session import session_settings, task_slots
+from limnery.sources import storage
 from limnery.sources.store import OutputFolder
 
 # A copy may come arbitrarily late, so no watermark can expire the keys that have been seen.
@@ -39,8 +40,13 @@ def append_to(stream: DataFrame, folder: OutputFolder, name: str, partition_by:
 
 
 def for_each_batch(stream: DataFrame, folder: OutputFolder, handle: Callable[[DataFrame, int], object], mode: str) -> None:
-    """Hand every micro-batch and its id to ``handle``, which may see the last one again after a stop."""
+    """Hand every micro-batch and its id to ``handle``, which may see the last one again after a stop.
+
+    As long as nothing has arrived, it gets an empty batch -1, so that its tables come to exist.
+    """
     _run(stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
+    if not storage.entry_names(folder.spark, folder.path("progress/commits")):
+        handle(folder.spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
 def _run(writer: DataStreamWriter, folder: OutputFolder) -> None:

@@ -1 +1,7 @@
 """Helpers of the tests: made-up tables, plain versions of the algorithms, and comparisons."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
