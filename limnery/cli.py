@@ -58,7 +58,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text, allow_abbrev=False)
         command.add_argument("data_dir", help="the project folder")
         command.add_argument(
-            "--use", type=_override, action="append", default=[], metavar="TABLE=PATH", help="read a table from an earlier output"
+            "--use",
+            type=_override,
+            action="append",
+            default=[],
+            metavar="TABLE=PATH",
+            help="read a table from an earlier output",
         )
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of printing it")
@@ -70,14 +75,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [value for name, value in inspect.signature(function).parameters.items() if name not in ("spark", "data_dir")]
+    return [
+        value for name, value in inspect.signature(function).parameters.items() if name not in ("spark", "data_dir")
+    ]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if typing.get_origin(kind) in (types.UnionType, typing.Union):
         kind = typing.get_args(kind)[0]
-    settings = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default, "help": "default: %(default)s"}
+    settings = {"required": True} if parameter.default is parameter.empty else {
+        "default": parameter.default,
+        "help": "default: %(default)s",
+    }
     if typing.get_origin(kind) is Sequence:
         kind, settings["nargs"] = typing.get_args(kind)[0], "+"
     if kind is bool:

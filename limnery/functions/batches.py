@@ -29,6 +29,17 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column end to end, and the length of each list; a null list has none."""
+    return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def lists_like(lists: pa.Array, values: np.ndarray) -> pa.Array:
+    """Undo ``flat_values`` with other values, as floats."""
+    offsets = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0))].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.astype(np.float32, copy=False), mask=lists.is_null())
+
+
 def pack_tensor(tensor: np.ndarray) -> bytes:
     """Store a tensor in a binary column, as a zstd-compressed ``.npy`` file."""
     buffer = io.BytesIO()

@@ -29,6 +29,12 @@ def records(body: Column | str) -> Column:
     return F.array_remove(found, "")
 
 
+def pieces(body: Column | str, records_per_piece: int) -> Column:
+    """A text cut between records: first its header line, then runs of at most ``records_per_piece``."""
+    line = rf"{_BLANK_LINES}{RECORD}{LINE_END}"
+    return F.regexp_extract_all(body, F.lit(rf"\A{line}|(?:{line}){{1,{records_per_piece}}}+|(?s:.++)"), 0)
+
+
 def fields(record: Column | str) -> Column:
     """The fields of a record as they are written, up to any unclosed quote."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)

@@ -6,6 +6,7 @@ job repeats them exactly. Every ``part`` is a Column or a plain value that stand
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +23,14 @@ def key_fraction(key: Column) -> Column:
     return F.conv(F.substring(key, 1, 13), 16, 10).cast("long") / float(16**13)
 
 
+def random_stream(*parts: Part) -> Column:
+    """64 random bits, from which any number of further draws can follow."""
+    return F.xxhash64(*map(F.lit, parts))
+
+
 def uniform(*parts: Part) -> Column:
     """A uniform draw strictly between 0 and 1."""
-    bits = F.shiftrightunsigned(F.xxhash64(*map(F.lit, parts)), 12)
-    return (bits + 0.5) / float(2**52)
+    return (F.shiftrightunsigned(random_stream(*parts), 12) + 0.5) / float(2**52)
 
 
 def uniform_int(bound: int, *parts: Part) -> Column:
@@ -38,11 +43,17 @@ def coin(*parts: Part) -> Column:
     return uniform(*parts) < 0.5
 
 
-def normals_like(array: Column | str, *parts: Part) -> Column:
-    """One independent standard normal float per element of ``array`` (Box-Muller)."""
-
-    def normal(_: Column, index: Column) -> Column:
-        radius = F.sqrt(-2 * F.log(uniform(*parts, index, 0)))
-        return (radius * F.cos(math.tau * uniform(*parts, index, 1))).cast("float")
-
-    return F.transform(array, normal)
+def standard_normals(streams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Inside a task: the first ``lengths[i]`` normal values of each ``random_stream``, end to end.
+
+    A value depends only on its stream and its place in it (SplitMix64, then Box-Muller). Tensors
+    need thousands per row, which numpy draws many times faster than an array expression does.
+    """
+    places = np.arange(1, lengths.sum() + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    bits = np.repeat(streams, lengths).view(np.uint64) + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= np.uint64(factor)
+    bits ^= bits >> 31
+    uniforms = (bits.view(np.uint32).astype(np.float32) + 0.5) / 2**32
+    return np.sqrt(-2 * np.log(uniforms[0::2])) * np.cos(math.tau * uniforms[1::2])

@@ -59,7 +59,9 @@ def cluster_means(sums: np.ndarray, sizes: np.ndarray, centers: np.ndarray) -> n
     return np.divide(sums, sizes[:, None], out=centers.copy(), where=sizes[:, None] > 0)
 
 
-def seed_centers(pool: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, float]:
+def seed_centers(
+    pool: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, float]:
     """At most ``k`` starting centers for a small weighted pool of vectors, and their cost on it.
 
     They are picked by greedy k-means++ (Arthur and Vassilvitskii, 2007) and then settled on the pool.

@@ -94,7 +94,9 @@ def subword_tokenizer(folder: str, length: int = TOKEN_LENGTH, padding_id: int =
         return encode
 
     def tokenize(captions: DataFrame) -> DataFrame:
-        return map_batches(captions, ["caption"], "input_ids ARRAY<INT>, attention_mask ARRAY<INT>", load, ENCODER_BATCH)
+        return map_batches(
+            captions, ["caption"], "input_ids ARRAY<INT>, attention_mask ARRAY<INT>", load, ENCODER_BATCH
+        )
 
     return tokenize
 
@@ -104,7 +106,11 @@ def _load_model(folder: str):
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1  # Spark already runs one task per core.
-    providers = [name for name in ("CUDAExecutionProvider", "CPUExecutionProvider") if name in onnxruntime.get_available_providers()]
+    providers = [
+        name
+        for name in ("CUDAExecutionProvider", "CPUExecutionProvider")
+        if name in onnxruntime.get_available_providers()
+    ]
     return onnxruntime.InferenceSession(read_bytes(f"{folder}/model.onnx"), options, providers)
 
 

@@ -28,7 +28,9 @@ def word_hash_encoder(dims: int = VECTOR_DIMS) -> SentenceEncoder:
             return 2 * (int(digest[:8], 16) % dims) + int(digest[15], 16) % 2
 
         def encode(texts: list[str]) -> np.ndarray:
-            hits = [2 * dims * row + counter_of(word) for row, text in enumerate(texts) for word in find_words(text.lower())]
+            hits = [
+                2 * dims * row + counter_of(word) for row, text in enumerate(texts) for word in find_words(text.lower())
+            ]
             counts = np.bincount(np.array(hits, np.intp), minlength=2 * dims * len(texts))
             sums = (counts[0::2] - counts[1::2]).reshape(len(texts), dims)
             return sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)

@@ -72,7 +72,9 @@ def assign(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int =
     page is searched page by page, and the best match of all pages wins.
     """
     usable = is_vector("embedding", dims)
-    matches = [nearest_match(F.when(usable, F.col("embedding")), page) for page in center_pages(centers, dims, page_bytes)]
+    matches = [
+        nearest_match(F.when(usable, F.col("embedding")), page) for page in center_pages(centers, dims, page_bytes)
+    ]
     status = F.when(~usable, BAD_VECTOR).otherwise(OK if matches else NO_CENTER)
     best = F.array_min(F.array(*matches).cast(f"array<{_MATCH}>"))
     matched = vectors.withColumns({"_match": best, "status": status})
@@ -106,5 +108,11 @@ def recompute_centers(vectors: DataFrame, centers: DataFrame, dims: int, page_by
         .select("cluster_id", "center")
         .join(clusters, "cluster_id", "left")
         .fillna(0, ["size", "cost"])
-        .select("cluster_id", "size", "cost", new_center.alias("new_center"), F.sqrt(squared_distance(new_center, "center")).alias("shift"))
+        .select(
+            "cluster_id",
+            "size",
+            "cost",
+            new_center.alias("new_center"),
+            F.sqrt(squared_distance(new_center, "center")).alias("shift"),
+        )
     )

@@ -33,18 +33,23 @@ class FittedClassifier(NamedTuple):
 def fit_classifier(examples: DataFrame, seed: int) -> FittedClassifier:
     """Learn ``cluster_id`` from ``caption``.
 
-    Equal examples become one weighted row first. Examples are withheld by their words, so that no
-    copy of a withheld text is learned from.
+    Equal examples become one row first. Its weight grows only with the logarithm of their number,
+    so a placeholder text cannot drown the rest of its cluster. Examples are withheld by their words,
+    so that no copy of a withheld text is learned from.
     """
     worded = examples.where(F.col("caption").isNotNull()).select(_words().alias("words"), "cluster_id")
-    distinct = stage(worded.groupBy("words", "cluster_id").agg(F.count("*").alias("weight")))
-    clusters = [str(row[0]) for row in distinct.select("cluster_id").distinct().orderBy("cluster_id").take(_MAX_CLUSTERS + 1)]
+    distinct = stage(worded.groupBy("words", "cluster_id").count()).withColumn("weight", 1 + F.log("count"))
+    clusters = [
+        str(row[0]) for row in distinct.select("cluster_id").distinct().orderBy("cluster_id").take(_MAX_CLUSTERS + 1)
+    ]
     if not clusters:
         raise EmptyInputError("there are no examples with a caption to learn clusters from")
     if len(clusters) > _MAX_CLUSTERS:
         raise InputError(f"the examples have more than {_MAX_CLUSTERS} clusters")
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WEIGHTS // len(clusters)).fit(distinct)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=_MAX_WEIGHTS // len(clusters)
+    ).fit(distinct)
     indexer = StringIndexerModel.from_labels(clusters, inputCol="cluster_id", outputCol="label")
     rows = indexer.transform(counter.transform(distinct))
     learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", rawPredictionCol="", probabilityCol="")
@@ -52,8 +57,10 @@ def fit_classifier(examples: DataFrame, seed: int) -> FittedClassifier:
     is_withheld = uniform(seed, "withheld", F.col("words")) < _WITHHELD_SHARE
     # Withheld rows stay in with a vanishing weight, so that the twin numbers the clusters alike.
     twin = learner.fit(rows.withColumn("weight", F.when(is_withheld, 1e-300).otherwise(F.col("weight"))))
-    right = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0)
-    withheld, agreement = twin.transform(rows.where(is_withheld)).agg(F.sum("weight"), F.sum(right) / F.sum("weight")).first()
+    right = F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0)
+    withheld, agreement = twin.transform(rows.where(is_withheld)).agg(
+        F.sum("count"), F.sum(right) / F.sum("count")
+    ).first()
 
     namer = IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=clusters)
     return FittedClassifier(PipelineModel([counter, learner.fit(rows), namer]), withheld or 0, agreement)

@@ -79,12 +79,18 @@ class Denoiser(NamedTuple):
         if not sums.samples:
             return None
         excess = sums.unexplained(self.weights) - self.variance
-        errors = (1 - (gain := self._gain(level)) * (np.sqrt(1 - level) - gain * level * excess) for level in ALPHA_BARS)
+        errors = (
+            1 - (gain := self._gain(level)) * (np.sqrt(1 - level) - gain * level * excess) for level in ALPHA_BARS
+        )
         return float(np.mean(sum(errors)) / len(ALPHA_BARS))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table with one row per latent element."""
-        columns = {"element": np.arange(len(self.variance)), "weights": to_lists(self.weights.T), "variance": self.variance}
+        columns = {
+            "element": np.arange(len(self.variance)),
+            "weights": to_lists(self.weights.T),
+            "variance": self.variance,
+        }
         return spark.createDataFrame(pa.table(columns))
 
     @classmethod
@@ -121,7 +127,9 @@ def sum_samples(
             means, log_variances = (np.concatenate(part, dtype=float) for part in zip(*parts))
             squares = np.square(means) + np.exp(log_variances.clip(*LOG_VARIANCE_RANGE))
             totals, group_totals = np.zeros((groups, width, len(batch))), batch["totals"].flatten()
-            place = group_totals.field("group").to_numpy(), slice(None), batch["totals"].value_parent_indices().to_numpy()
+            place = group_totals.field("group").to_numpy(), slice(None), batch[
+                "totals"
+            ].value_parent_indices().to_numpy()
             totals[place] = to_matrix(group_totals.field("total"))
             return np.hstack([LATENT_SCALE * totals @ means, LATENT_SCALE**2 * totals[:, :1] @ squares]).ravel()
 

@@ -71,7 +71,9 @@ def encode_pictures(
     return map_batches(pictures, ["image"], "latent_mean ARRAY<FLOAT>, latent_logvar ARRAY<FLOAT>", load, batch_size)
 
 
-def picture_encoder(transforms: Sequence[pixels.Transform], encoder: ImageEncoder) -> Callable[[pa.Array], list[np.ndarray]]:
+def picture_encoder(
+    transforms: Sequence[pixels.Transform], encoder: ImageEncoder
+) -> Callable[[pa.Array], list[np.ndarray]]:
     """Load an image encoder inside a task, as a function from PNG files to flat means and log variances."""
     model = encoder()
 

@@ -16,7 +16,9 @@ def next_runs(listing: DataFrame, checkpoint_steps: Sequence[int]) -> DataFrame:
     """
     run_name = F.when(F.col("folder") == names.GRIDS_FOLDER, F.col("entry_name"))
     runs = listing.select(
-        "workspace_id", names.step_of_run_folder(run_name).alias("step"), names.number_of_run_folder(run_name).alias("number")
+        "workspace_id",
+        names.step_of_run_folder(run_name).alias("step"),
+        names.number_of_run_folder(run_name).alias("number"),
     )
 
     def summary(step: int):

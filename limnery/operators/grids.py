@@ -167,7 +167,9 @@ def _count_off(workspaces: DataFrame) -> DataFrame:
     last = F.col("cells") - 1
     chunks = workspaces.withColumn("chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_CELLS_PER_CHUNK))))
     dealt = chunks.repartition(task_count(workspaces, _LIST_BYTES_PER_TASK), "workspace_id", "chunk")
-    return dealt.withColumn("cell", F.explode(F.sequence("chunk", F.least(F.col("chunk") + _CELLS_PER_CHUNK - 1, last))))
+    return dealt.withColumn(
+        "cell", F.explode(F.sequence("chunk", F.least(F.col("chunk") + _CELLS_PER_CHUNK - 1, last)))
+    )
 
 
 def _flow(prompts: DataFrame, columns: int, file_format: str, sheet: str, num_steps: int, guidance: float) -> DataFrame:

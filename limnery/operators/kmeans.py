@@ -6,6 +6,7 @@ vectors: each task gives per-cluster sums, and only those are merged.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,12 +25,15 @@ from limnery.session import MEGABYTE, task_count
 log = logging.getLogger(__name__)
 
 _BLOCK_ROWS = 2_048
-_BYTES_PER_TASK = 64 * MEGABYTE
+_BYTES_PER_TASK = 32 * MEGABYTE
 
 # A start has settled when moving its centers would save less than this share of its cost.
 _SETTLED_GAIN = 1e-4
 _MAX_PASSES = 300
 
+# A start is out of the race if so many passes at its present gain would not reach the best one.
+_CATCH_UP_PASSES = 50
+
 # Starting centers come from a weighted pool of about this many vectors per cluster. It is drawn
 # again if all vectors cost this many times what the pool predicted, for then it missed a group.
 _POOL_PER_CLUSTER = 80
@@ -99,13 +103,17 @@ class VectorBlocks:
         searches = [(centers, NearestCenter(centers)) for centers in center_sets]
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(np.vstack([_tally_block(block, *search) for search in searches]) for block in _blocks_of(batch)).ravel()
+            return sum(
+                np.vstack([_tally_block(block, *search) for search in searches]) for block in _blocks_of(batch)
+            ).ravel()
 
         ends = np.cumsum([len(centers) for centers in center_sets])
         totals = sum_over_tasks(self._blocks, self._tasks, lambda: measure)
         rows = np.zeros((ends[-1], center_sets[0].shape[1] + 2)) if totals is None else totals.reshape(ends[-1], -1)
         return [
-            Tally(centers, part[:, 0].astype(np.int64), cluster_means(part[:, 2:], part[:, 0], centers), part[:, 1].sum())
+            Tally(
+                centers, part[:, 0].astype(np.int64), cluster_means(part[:, 2:], part[:, 0], centers), part[:, 1].sum()
+            )
             for centers, part in zip(center_sets, np.split(rows, ends[:-1]))
         ]
 
@@ -146,20 +154,31 @@ class VectorBlocks:
         pools = self._blocks.withColumn("task", F.spark_partition_id()).mapInArrow(
             draw, "start BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
         )
-        picked = pools.repartition(starts, "start").groupBy("start").applyInArrow(pick, "start BIGINT, centers BINARY, cost DOUBLE")
-        return [(np.frombuffer(row.centers).reshape(-1, guide.centers.shape[1]), row.cost) for row in sorted(picked.collect())]
+        picked = pools.repartition(starts, "start").groupBy("start").applyInArrow(
+            pick, "start BIGINT, centers BINARY, cost DOUBLE"
+        )
+        return [
+            (np.frombuffer(row.centers).reshape(-1, guide.centers.shape[1]), row.cost)
+            for row in sorted(picked.collect())
+        ]
 
 
-def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int) -> list[Tally]:
+def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int, race: bool = False) -> list[Tally]:
     """Fit k-means ``starts`` times on all vectors, and return each start's final tally.
 
     ``k`` is reduced to the number of vectors, and fewer different vectors give fewer centers.
+    In a ``race`` only the winner matters, so starts that have fallen far behind are not finished.
     """
     require_positive(k=k, starts=starts)
     with VectorBlocks(vectors) as blocks:
         tallies = _first_tallies(blocks, k, starts, seed)
         for _ in range(_MAX_PASSES):
-            moving = [start for start, tally in enumerate(tallies) if tally.gain > _SETTLED_GAIN * tally.cost]
+            to_beat = tallies[cheapest(tallies)].cost if race else math.inf
+            moving = [
+                start
+                for start, tally in enumerate(tallies)
+                if tally.gain > _SETTLED_GAIN * tally.cost and tally.cost - _CATCH_UP_PASSES * tally.gain < to_beat
+            ]
             if not moving:
                 break
             for start, tally in zip(moving, blocks.tally([tallies[start].means for start in moving])):
@@ -174,7 +193,7 @@ def cheapest(tallies: Sequence[Tally]) -> int:
 
 def fit(vectors: DataFrame, k: int, starts: int, seed: int) -> Tally:
     """The cheapest of ``starts`` k-means fits."""
-    tallies = fit_starts(vectors, k, starts, seed)
+    tallies = fit_starts(vectors, k, starts, seed, race=True)
     return tallies[cheapest(tallies)]
 
 

@@ -60,7 +60,9 @@ def estimate_diversity(rows: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
     return rows.groupBy("cluster_id").agg(
-        F.count("*").alias("captions"), distinct("image_id").alias("approx_images"), distinct("caption").alias("approx_texts")
+        F.count("*").alias("captions"),
+        distinct("image_id").alias("approx_images"),
+        distinct("caption").alias("approx_texts"),
     )
 
 

@@ -1,14 +1,17 @@
 """Forward diffusion on tables of latents (Ho, Jain and Abbeel, 2020)."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import BETA_END, BETA_START, LATENT_SCALE, TIMESTEPS
 from limnery.functions.arrays import all_finite, constant_array, finite_pair
-from limnery.functions.draws import normals_like, uniform_int
+from limnery.functions.batches import flat_values, lists_like
+from limnery.functions.draws import random_stream, standard_normals, uniform_int
 from limnery.operators.joins import lookup
-from limnery.operators.validation import BAD_LATENT, OK, status_unless
+from limnery.operators.tasks import map_batches
+from limnery.operators.validation import BAD_LATENT, status_unless
 
 # The range to which a latent's log variance is limited before a draw.
 LOG_VARIANCE_RANGE = (-30.0, 20.0)
@@ -19,6 +22,12 @@ TIMESTEP_BAND = 100
 BETAS = np.linspace(BETA_START, BETA_END, TIMESTEPS)
 ALPHA_BARS = np.cumprod(1 - BETAS)
 
+# What an unscaled latent and its noise are multiplied by at each timestep.
+_SIGNAL = LATENT_SCALE * np.sqrt(ALPHA_BARS)
+_SPREAD = np.sqrt(1 - ALPHA_BARS)
+
+_LATENTS_PER_BATCH = 512
+
 
 def schedule_table(spark: SparkSession) -> DataFrame:
     """``beta`` of every ``timestep``, and ``alpha_bar``, the share of the signal's variance that is left."""
@@ -33,63 +42,72 @@ def timestep_band(timestep: str = "timestep") -> Column:
     return (F.floor(F.col(timestep) / TIMESTEP_BAND) * TIMESTEP_BAND).cast("int")
 
 
-def with_noisy(rows: DataFrame) -> DataFrame:
-    """Add ``noisy``: the scaled ``latent_mean`` mixed with ``noise`` as its ``timestep`` demands."""
-    alpha_bar = _at(ALPHA_BARS, F.col("timestep"))
-    weighted = rows.withColumns({"_signal": F.sqrt(alpha_bar) * LATENT_SCALE, "_spread": F.sqrt(1 - alpha_bar)})
-    noisy = F.zip_with("latent_mean", "noise", lambda mean, noise: F.col("_signal") * mean + F.col("_spread") * noise)
-    return weighted.select(*rows.columns, noisy.alias("noisy"))
-
-
 def draw_latents(latents: DataFrame, seed: int) -> DataFrame:
     """Draw one scaled ``latent`` per picture from the encoder's distribution; unusable rows get a status."""
-    low, high = map(F.lit, LOG_VARIANCE_RANGE)
 
-    def element(draw: Column, index: Column) -> Column:
-        deviation = F.exp(F.greatest(low, F.least(high, F.col("latent_logvar")[index])) / 2)
-        return (LATENT_SCALE * (F.col("latent_mean")[index] + deviation * draw)).cast("float")
-
-    usable = finite_pair("latent_mean", "latent_logvar")
-    drawn = latents.withColumn("draw", F.when(usable, normals_like("latent_mean", seed, "latent", F.col("image_id"))))
-    return drawn.select(
+    def draw(means: pa.Array, log_variances: pa.Array, streams: pa.Array) -> list[pa.Array]:
+        mean, lengths = flat_values(means)
+        deviation = np.exp(flat_values(log_variances)[0].clip(*LOG_VARIANCE_RANGE) / 2, dtype=float)
+        normals = standard_normals(streams.to_numpy(), lengths)
+        return [
+            means.value_lengths(),
+            lists_like(means, normals),
+            lists_like(means, LATENT_SCALE * (mean + deviation * normals)),
+        ]
+
+    usable, moments = finite_pair("latent_mean", "latent_logvar"), ["latent_mean", "latent_logvar"]
+    rows = latents.select(
         "image_id",
-        F.array_size("draw").alias("elements"),
-        "draw",
-        F.transform("draw", element).alias("latent"),
         status_unless(usable, BAD_LATENT).alias("status"),
+        *(F.when(usable, F.col(name)).alias(name) for name in moments),
+        random_stream(seed, "latent", F.col("image_id")).alias("stream"),
     )
+    outputs = "elements INT, draw ARRAY<FLOAT>, latent ARRAY<FLOAT>"
+    return map_batches(rows, [*moments, "stream"], outputs, lambda: draw, _LATENTS_PER_BATCH)
 
 
 def noise_examples(captions: DataFrame, latents: DataFrame, seed: int, epoch: int) -> DataFrame:
     """Give each caption a timestep, fresh noise and its picture's noised latent, or a failing status."""
-    usable = latents.where(all_finite("latent_mean")).select("image_id", "latent_mean")
-    rows = lookup(captions.select("caption_id", "image_id"), usable, ["image_id"])
+
+    def add_noise(means: pa.Array, timesteps: pa.Array, streams: pa.Array) -> list[pa.Array]:
+        mean, lengths = flat_values(means)
+        noise = standard_normals(streams.to_numpy(), lengths)
+        signal, spread = (np.repeat(weights[timesteps.to_numpy()], lengths) for weights in (_SIGNAL, _SPREAD))
+        return [
+            means.value_lengths(),
+            timesteps,
+            lists_like(means, noise),
+            lists_like(means, signal * mean + spread * noise),
+        ]
+
     visit = (seed, epoch, F.col("caption_id"))
-    drawn = rows.withColumn("status", status_unless(F.col("latent_mean").isNotNull(), BAD_LATENT)).withColumns(
-        {
-            "timestep": F.when(F.col("status") == OK, uniform_int(TIMESTEPS, "timestep", *visit)),
-            "noise": normals_like("latent_mean", "noise", *visit),
-        }
-    )
-    return with_noisy(drawn).select(
+    rows = lookup(captions.select("caption_id", "image_id"), _usable_means(latents), ["image_id"]).select(
         "caption_id",
         "image_id",
-        F.array_size("noise").alias("elements"),
-        "timestep",
-        "noise",
-        F.col("noisy").cast("array<float>"),
-        "status",
+        status_unless(F.col("latent_mean").isNotNull(), BAD_LATENT).alias("status"),
+        "latent_mean",
+        uniform_int(TIMESTEPS, "timestep", *visit).alias("timestep"),
+        random_stream("noise", *visit).alias("stream"),
     )
+    outputs = "elements INT, timestep INT, noise ARRAY<FLOAT>, noisy ARRAY<FLOAT>"
+    return map_batches(rows, ["latent_mean", "timestep", "stream"], outputs, lambda: add_noise, _LATENTS_PER_BATCH)
 
 
 def replay(outputs: DataFrame, captions: DataFrame, latents: DataFrame) -> DataFrame:
     """The ``noisy`` latent behind each logged example whose picture, latent and noise are usable."""
     usable = outputs.where(F.col("timestep").between(0, TIMESTEPS - 1) & all_finite("noise"))
     logged = usable.select("output_id", "caption_id", "timestep", "noise").dropna().dropDuplicates(["output_id"])
-    pictured = lookup(logged, captions.select("caption_id", "image_id").dropDuplicates(["caption_id"]), ["caption_id"], "inner")
-    means = latents.where(all_finite("latent_mean")).select("image_id", "latent_mean")
-    matched = lookup(pictured, means, ["image_id"], "inner").where(F.size("noise") == F.size("latent_mean"))
-    return with_noisy(matched)
+    pictured = lookup(
+        logged, captions.select("caption_id", "image_id").dropDuplicates(["caption_id"]), ["caption_id"], "inner"
+    )
+    matched = lookup(pictured, _usable_means(latents), ["image_id"], "inner").where(
+        F.size("noise") == F.size("latent_mean")
+    )
+    weighted = matched.withColumns(
+        {"signal": _at(_SIGNAL, F.col("timestep")), "spread": _at(_SPREAD, F.col("timestep"))}
+    )
+    noisy = F.zip_with("latent_mean", "noise", lambda mean, noise: F.col("signal") * mean + F.col("spread") * noise)
+    return weighted.select(*matched.columns, noisy.alias("noisy"))
 
 
 def fit_lines(examples: DataFrame) -> DataFrame:
@@ -105,8 +123,9 @@ def fit_lines(examples: DataFrame) -> DataFrame:
         F.var_pop("noisy").alias("var_x"),
         F.var_pop("noise").alias("var_y"),
         F.covar_pop("noisy", "noise").alias("covariance"),
+        (F.min("noisy") < F.max("noisy")).alias("varies"),
     )
-    slope = F.nvl(F.try_divide("covariance", "var_x"), F.lit(0.0))
+    slope = F.when(F.col("varies"), F.col("covariance") / F.col("var_x")).otherwise(0.0)
     return moments.select(
         "timestep_from",
         "points",
@@ -116,5 +135,9 @@ def fit_lines(examples: DataFrame) -> DataFrame:
     )
 
 
+def _usable_means(latents: DataFrame) -> DataFrame:
+    return latents.where(all_finite("latent_mean")).select("image_id", "latent_mean")
+
+
 def _at(values: np.ndarray, timestep: Column) -> Column:
     return F.get(constant_array(values.tolist(), "double"), timestep)

@@ -108,12 +108,12 @@ def _number(
     """Number the rows bucket by bucket, and keep those inside any (first, end) span."""
     rows = rows.withColumn("_bucket", bucket)
     if spans is not None:
-        reached = [np.searchsorted(starts, [first, end - 1], "right") - 1 for first, end in spans]
-        rows = rows.where(_within("_bucket", [(int(low), int(high) + 1) for low, high in reached]))
+        reached = np.any([(starts[:-1] < end) & (starts[1:] > first) for first, end in spans], axis=0)
+        rows = rows.where(F.get(constant_array(reached.tolist(), "boolean"), "_bucket"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     numbered = rows.withColumn("position", _start_of(F.col("_bucket"), starts) + rank - 1).drop("_bucket")
-    return numbered if spans is None else numbered.where(_within("position", spans))
-
-
-def _within(column: str, spans: Sequence[tuple[int, int]]) -> Column:
-    return functools.reduce(operator.or_, (F.col(column).between(first, end - 1) for first, end in spans))
+    if spans is None:
+        return numbered
+    return numbered.where(
+        functools.reduce(operator.or_, (F.col("position").between(first, end - 1) for first, end in spans))
+    )

@@ -67,7 +67,9 @@ def _steps_in_memory(vectors: DataFrame, centers: Centers) -> Iterator[_Step]:
         while True:
             (tally,) = blocks.tally([centers.points])
             centers = Centers(centers.ids, tally.means)
-            yield _Step(float(tally.movement.sum()), functools.partial(centers.to_frame, vectors.sparkSession, size=tally.sizes))
+            yield _Step(
+                float(tally.movement.sum()), functools.partial(centers.to_frame, vectors.sparkSession, size=tally.sizes)
+            )
 
 
 def _steps_as_tables(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int) -> Iterator[_Step]:

@@ -64,13 +64,20 @@ def compose_sheets(tiles: DataFrame, sheet: Sequence[str], rows: int, columns: i
             page.update(width=rgb.shape[1], height=rgb.shape[0], pixel_sha256=digest, image=png.encode(rgb))
         return page
 
-    slot = F.struct((F.col("row_idx") % rows).alias("row"), (F.col("col_idx") % columns).alias("column"), "tile_id", "image")
+    slot = F.struct(
+        (F.col("row_idx") % rows).alias("row"), (F.col("col_idx") % columns).alias("column"), "tile_id", "image"
+    )
     pages = tiles.groupBy(*sheet, _page("row_idx", rows).alias("page_row"), _page("col_idx", columns).alias("page_col"))
     outputs = (
         "tiles INT, width INT, height INT, pixel_sha256 STRING, image BINARY, "
         f"undecodable ARRAY<{dict(tiles.dtypes)['tile_id']}>"
     )
-    return map_rows(spread(pages.agg(F.collect_list(slot).alias("slots")), *sheet, "page_row", "page_col"), ["slots"], outputs, compose)
+    return map_rows(
+        spread(pages.agg(F.collect_list(slot).alias("slots")), *sheet, "page_row", "page_col"),
+        ["slots"],
+        outputs,
+        compose,
+    )
 
 
 def _page(index: str, size: int) -> Column:
@@ -89,6 +96,8 @@ def _render(jobs: DataFrame, renderer: Renderer) -> DataFrame:
 
         return render
 
-    requests = jobs.withColumn("request", F.struct("workspace_id", "checkpoint_name", "prompt", "num_steps", "guidance"))
+    requests = jobs.withColumn(
+        "request", F.struct("workspace_id", "checkpoint_name", "prompt", "num_steps", "guidance")
+    )
     rendered = map_batches(requests, ["request"], "image BINARY", load, _PICTURES_PER_BATCH)
     return rendered.withColumn("image_bytes", F.length("image").cast("long"))

@@ -38,9 +38,13 @@ class Setting(NamedTuple):
         )
 
 
-def settings_of(checkpoint_steps: Sequence[int], step_counts: Sequence[int], guidance_scales: Sequence[float]) -> list[Setting]:
+def settings_of(
+    checkpoint_steps: Sequence[int], step_counts: Sequence[int], guidance_scales: Sequence[float]
+) -> list[Setting]:
     """Every different combination of the given values, the guidance scale changing fastest."""
-    return list(dict.fromkeys(Setting(*values) for values in itertools.product(checkpoint_steps, step_counts, guidance_scales)))
+    return list(
+        dict.fromkeys(Setting(*values) for values in itertools.product(checkpoint_steps, step_counts, guidance_scales))
+    )
 
 
 def under(attempts: DataFrame, settings: Iterable[Setting]) -> DataFrame:
@@ -59,7 +63,9 @@ def current_renders(attempts: DataFrame) -> DataFrame:
 
 def current_render_ids(attempts: DataFrame, columns: Mapping[str, Setting]) -> DataFrame:
     """One row per prompt, with the current ``render_id`` under each setting in the named column."""
-    ids = [F.max_by("render_id", F.when(setting.matches(), _recency())).alias(name) for name, setting in columns.items()]
+    ids = [
+        F.max_by("render_id", F.when(setting.matches(), _recency())).alias(name) for name, setting in columns.items()
+    ]
     return under(_succeeded(attempts), columns.values()).groupBy("entry_id").agg(*ids)
 
 

@@ -19,6 +19,7 @@ Measure = Callable[[pa.RecordBatch], np.ndarray]
 
 _HEAVY_BYTES_PER_TASK = 16 * MEGABYTE
 _TASKS_PER_SLOT_AND_WAVE = 4
+_MAX_WAVES = 200
 
 
 def map_batches(
@@ -89,9 +90,10 @@ def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows
     if not total:
         yield work.limit(0)
     slots = task_slots(work.sparkSession)
-    waves = math.ceil(total / (slots * _TASKS_PER_SLOT_AND_WAVE * rows_per_task))
+    waves = min(_MAX_WAVES, math.ceil(total / (slots * _TASKS_PER_SLOT_AND_WAVE * rows_per_task)))
     if waves > 1:
-        work = stage(work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves))), ["wave"])
+        marked = work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
+        work = stage(marked.hint("rebalance", "wave"), ["wave"])
     for number in range(waves):
         wave = work.where(F.col("wave") == number).drop("wave") if waves > 1 else work
         yield deal(wave, slots * math.ceil(total / (waves * slots * rows_per_task)), *together)

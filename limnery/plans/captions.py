@@ -12,7 +12,12 @@ from limnery.sources.tables import DataDir
 
 
 def lean_captions(
-    spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", split: str = TRAIN_SPLIT, output: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    layout: str = "nested",
+    split: str = TRAIN_SPLIT,
+    output: str | None = None,
 ) -> DataFrame:
     """Reduce the source to ids and caption, the table that clustering starts from.
 
@@ -29,7 +34,9 @@ def lean_captions_from_lists(
     return lean_captions(spark, data_dir, layout="list", split=split, output=output)
 
 
-def validate_captions(spark: SparkSession, data_dir: DataDir, *, strict: bool = False, output: str | None = None) -> DataFrame:
+def validate_captions(
+    spark: SparkSession, data_dir: DataDir, *, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Find the rows of both layouts that would abort training, and say why.
 
     Stores every distinct row in ``rows``, under ``status=ok`` or under its reason. With ``strict``
@@ -61,5 +68,7 @@ def dataset_sizes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _both_layouts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    nested, listed = (read_captions(spark, data_dir, name).withColumn("layout", F.lit(name)) for name in ("nested", "list"))
+    nested, listed = (
+        read_captions(spark, data_dir, name).withColumn("layout", F.lit(name)) for name in ("nested", "list")
+    )
     return nested.unionByName(listed)

@@ -19,7 +19,9 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 
 
-def assign_to_centers(spark: SparkSession, data_dir: DataDir, *, dims: int = VECTOR_DIMS, output: str | None = None) -> DataFrame:
+def assign_to_centers(
+    spark: SparkSession, data_dir: DataDir, *, dims: int = VECTOR_DIMS, output: str | None = None
+) -> DataFrame:
     """Give every vector its nearest saved center. Stores ``assignments``, with unusable vectors apart."""
     table = OutputFolder(spark, output, "assign_to_centers").table("assignments")
     return passing(table.replace(saved_assignments(spark, data_dir, dims), ["status"]))
@@ -31,9 +33,13 @@ def update_centers(spark: SparkSession, data_dir: DataDir, *, dims: int = VECTOR
     return recompute_centers(vectors, read_table(spark, data_dir, "cluster_centers"), dims)
 
 
-def central_captions(spark: SparkSession, data_dir: DataDir, *, per_cluster: int = 5, dims: int = VECTOR_DIMS) -> DataFrame:
+def central_captions(
+    spark: SparkSession, data_dir: DataDir, *, per_cluster: int = 5, dims: int = VECTOR_DIMS
+) -> DataFrame:
     """Show each cluster by the captions nearest to its center, to help write or check its label."""
-    members = passing(saved_assignments(spark, data_dir, dims)).join(read_texts(spark, data_dir, split=None), "caption_id")
+    members = passing(saved_assignments(spark, data_dir, dims)).join(
+        read_texts(spark, data_dir, split=None), "caption_id"
+    )
     nearest = top_per_group(members, "cluster_id", ["sq_distance", "caption_id"], per_cluster, "closeness_rank")
     return with_labels(nearest, read_table(spark, data_dir, "cluster_labels")).select(
         "cluster_id", "closeness_rank", "label", "caption_id", "image_id", "caption", "sq_distance"
@@ -64,4 +70,6 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: DataDir, *, dims: i
 
 def saved_assignments(spark: SparkSession, data_dir: DataDir, dims: int) -> DataFrame:
     """Every caption vector once, with its cluster under the saved model and its status."""
-    return assignments(read_table(spark, data_dir, "caption_vectors"), read_table(spark, data_dir, "cluster_centers"), dims)
+    return assignments(
+        read_table(spark, data_dir, "caption_vectors"), read_table(spark, data_dir, "cluster_centers"), dims
+    )

@@ -14,7 +14,7 @@ from limnery.operators.labels import count_clusters, rank_labels, with_labels
 from limnery.operators.sampling import sample_per_group
 from limnery.operators.validation import OK, passing
 from limnery.sources import cluster_files
-from limnery.sources.csv_files import read_csv_files
+from limnery.sources.csv_files import read_csv_files, split_large_bodies
 from limnery.sources.label_maps import read_label_map
 from limnery.sources.store import OutputFolder, StoredTable
 from limnery.sources.tables import DataDir, read_table
@@ -80,13 +80,19 @@ def review_labeled_clusters(
     bars = folder.table("label_counts").replace(rank_labels(count_clusters(records), labels))
     labeled = with_labels(_preview(records, per_cluster, seed), labels).join(bars, "label")
     return labeled.select(
-        "cluster_id", "sample_rank", "label", "cluster_size", F.col("captions").alias("label_size"), "image_ref", "caption"
+        "cluster_id",
+        "sample_rank",
+        "label",
+        "cluster_size",
+        F.col("captions").alias("label_size"),
+        "image_ref",
+        "caption",
     )
 
 
 def _files(spark: SparkSession, data_dir: DataDir, csv_path: str | None) -> DataFrame:
     if csv_path is None:
-        return read_table(spark, data_dir, "cluster_exports")
+        return split_large_bodies(read_table(spark, data_dir, "cluster_exports"))
     exports = StoredTable(spark, csv_path).commits()
     return read_csv_files(spark, exports[-1] if exports else csv_path)
 
@@ -102,7 +108,9 @@ def _preview(records: DataFrame, per_cluster: int, seed: int) -> DataFrame:
 
 def _warn_of_missing_ids(files: DataFrame) -> None:
     preferred = cluster_files.ID_COLUMNS[0]
-    lacking = cluster_files.with_headers(files).where((F.col("file_status") == OK) & ~F.col("id_column").eqNullSafe(preferred))
+    lacking = cluster_files.with_headers(files).where(
+        (F.col("file_status") == OK) & ~F.col("id_column").eqNullSafe(preferred)
+    )
     kinds = lacking.groupBy("id_column").agg(F.count_distinct("file_name"), F.min("file_name"))
     for id_column, count, example in kinds.collect():
         shown = id_column or cluster_files.ABSENT

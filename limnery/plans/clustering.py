@@ -124,7 +124,9 @@ def kmeans_sample_then_assign(
     """Fit k-means on the seeded sample alone, then give every vector its cluster. Stores ``centers``."""
     rows = read_table(spark, data_dir, "caption_vectors")
     sample = stage(seeded_sample(distinct_vectors(rows, dims), "caption_id", sample_size, seed))
-    centers = _store_centers(kmeans.fit(sample, k, starts, seed), OutputFolder(spark, output, "kmeans_sample_then_assign"))
+    centers = _store_centers(
+        kmeans.fit(sample, k, starts, seed), OutputFolder(spark, output, "kmeans_sample_then_assign")
+    )
     placed = lookup(passing(assignments(rows, centers, dims)), sample.select("caption_id", "position"), ["caption_id"])
     return placed.select("caption_id", F.col("position").isNotNull().alias("in_sample"), "cluster_id")
 
@@ -151,7 +153,9 @@ def kmeans_fixed_rounds(
     start = stage(first.select(F.col("position").alias("cluster_id"), F.col("embedding").alias("center")))
     if start.isEmpty():
         raise EmptyInputError("there are no usable vectors to cluster")
-    model = refine(vectors, start, folder.table("centers"), dims=dims, max_rounds=rounds, tolerance=None, save_every=rounds)
+    model = refine(
+        vectors, start, folder.table("centers"), dims=dims, max_rounds=rounds, tolerance=None, save_every=rounds
+    )
     return model.select("cluster_id", "size", "center")
 
 

@@ -38,7 +38,9 @@ def noised_training_examples(
 
     Stores ``examples``, where captions without a usable latent lie apart.
     """
-    examples = noising.noise_examples(read_texts(spark, data_dir), read_table(spark, data_dir, "image_latents"), seed, epoch)
+    examples = noising.noise_examples(
+        read_texts(spark, data_dir), read_table(spark, data_dir, "image_latents"), seed, epoch
+    )
     stored = OutputFolder(spark, output, "noised_training_examples").table("examples").replace(examples, ["status"])
     if skipped := failing(stored).count():
         log.warning("%d captions have no usable latent", skipped)

@@ -100,7 +100,9 @@ def encode_image_latents(
     Stores ``latents``, which can take the place of the ``image_latents`` table.
     """
     pictures = one_picture_per_id(read_captions(spark, data_dir, layout), is_decodable("image")).dropna()
-    latents = encode_pictures(pictures, [resize_and_crop(image_size)], encoder or stand_ins.patch_image_encoder(), batch_size)
+    latents = encode_pictures(
+        pictures, [resize_and_crop(image_size)], encoder or stand_ins.patch_image_encoder(), batch_size
+    )
     return OutputFolder(spark, output, "encode_image_latents").table("latents").replace(latents)
 
 

@@ -130,7 +130,9 @@ def generate_checkpoint_evolution(
     return _generate(cells, folder, renderer, pictures_per_task).drop("sheet_name", "file_name")
 
 
-def export_generated_files(spark: SparkSession, data_dir: DataDir, *, page_size: int = 8, output: str | None = None) -> DataFrame:
+def export_generated_files(
+    spark: SparkSession, data_dir: DataDir, *, page_size: int = 8, output: str | None = None
+) -> DataFrame:
     """Write the pictures of a generation job as PNG files, and its sheets as tiled ones.
 
     ``data_dir`` is that job's output folder. A sheet of more than ``page_size`` rows or columns
@@ -145,7 +147,9 @@ def export_generated_files(spark: SparkSession, data_dir: DataDir, *, page_size:
         path = F.format_string("workspace_%d/%s/%s", "workspace_id", "folder", safe_png_name(name))
         return rows.select("workspace_id", F.lit(kind).alias("kind"), path.alias("path"), "image")
 
-    files = as_files(pictures, "picture", "file_name").union(as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name")))
+    files = as_files(pictures, "picture", "file_name").union(
+        as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name"))
+    )
     return folder.table("manifest").replace(write_files(files, folder.root, "image"))
 
 
@@ -155,7 +159,9 @@ def _with_pictures(cells: DataFrame, folder: OutputFolder) -> DataFrame:
     return cells.join(pictures, "picture_key").withColumn("tile_id", F.col("file_name"))
 
 
-def _renderable_prompts(spark: SparkSession, data_dir: DataDir, steps: Sequence[int], folder: OutputFolder) -> DataFrame:
+def _renderable_prompts(
+    spark: SparkSession, data_dir: DataDir, steps: Sequence[int], folder: OutputFolder
+) -> DataFrame:
     """The whole prompts of workspaces that have all of the checkpoints; the others are reported."""
     workspaces = folders.missing_checkpoints(read_listing(spark, data_dir), steps)
     ready = F.size("missing") == 0
@@ -170,4 +176,6 @@ def _generate(cells: DataFrame, folder: OutputFolder, renderer: Renderer | None,
     """Store the layout, render what is missing, and return the cells with their ``image_bytes``."""
     layout, pictures = folder.table("layout").replace(with_picture_key(cells)), folder.table("pictures")
     render_missing(layout, pictures, renderer or stand_ins.swatch_renderer(), pictures_per_task)
-    return layout.join(pictures.read().select("picture_key", "image_bytes"), "picture_key", "left").drop("picture_key", "folder")
+    return layout.join(
+        pictures.read().select("picture_key", "image_bytes"), "picture_key", "left"
+    ).drop("picture_key", "folder")

@@ -68,7 +68,9 @@ def approx_cluster_diversity(spark: SparkSession, data_dir: DataDir) -> DataFram
     return labels.estimate_diversity(_rows(spark, data_dir))
 
 
-def extend_clusters(spark: SparkSession, data_dir: DataDir, *, seed: int = SEED, output: str | None = None) -> DataFrame:
+def extend_clusters(
+    spark: SparkSession, data_dir: DataDir, *, seed: int = SEED, output: str | None = None
+) -> DataFrame:
     """Extend an earlier clustering to all training captions when only its rows, and no model, were kept.
 
     A classifier learns the cluster from the text. Stores ``report``, with its agreement on a
@@ -78,12 +80,16 @@ def extend_clusters(spark: SparkSession, data_dir: DataDir, *, seed: int = SEED,
     model, withheld, agreement = fit_classifier(rows, seed)
     model_path = folder.table("model").next_folder()
     model.save(model_path)
-    report = pa.table({"model_path": [model_path], "withheld": [withheld], "agreement": pa.array([agreement], pa.float64())})
+    report = pa.table(
+        {"model_path": [model_path], "withheld": [withheld], "agreement": pa.array([agreement], pa.float64())}
+    )
     folder.table("report").replace(spark.createDataFrame(report))
     log.info("agreement on %d withheld examples: %s", withheld, agreement)
 
     captions = labels.with_known_cluster(read_texts(spark, data_dir), rows)
-    return with_predicted_cluster(captions, model).select("caption_id", F.col("cluster_id").alias("known_cluster"), "predicted_cluster")
+    return with_predicted_cluster(captions, model).select(
+        "caption_id", F.col("cluster_id").alias("known_cluster"), "predicted_cluster"
+    )
 
 
 def _rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:

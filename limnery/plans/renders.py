@@ -35,7 +35,9 @@ def pending_renders(
     Every prompt needs one under each of ``settings``: by default its evolution and its parameter grid.
     """
     attempts = read_table(spark, data_dir, "render_results")
-    cells = renders.unfinished_cells(read_prompts(spark, data_dir), attempts, settings or EVOLUTION_SETTINGS + GRID_SETTINGS)
+    cells = renders.unfinished_cells(
+        read_prompts(spark, data_dir), attempts, settings or EVOLUTION_SETTINGS + GRID_SETTINGS
+    )
     jobs = cells.select(*CELL, "workspace_id", "prompt", "failed_attempts")
     return OutputFolder(spark, output, "pending_renders").table("jobs").replace(jobs)
 
@@ -60,7 +62,9 @@ def export_render_files(spark: SparkSession, data_dir: DataDir, *, output: str |
     owners = read_table(spark, data_dir, "prompt_entries").select("entry_id", "workspace_id")
     current = spread(renders.current_renders(read_table(spark, data_dir, "render_results")), "render_id")
     path = F.format_string("workspace_%d/entry_%d_render_%d.png", "workspace_id", "entry_id", "render_id")
-    files = lookup(current, owners, ["entry_id"], "inner").select("render_id", "workspace_id", "entry_id", path.alias("path"), "image")
+    files = lookup(current, owners, ["entry_id"], "inner").select(
+        "render_id", "workspace_id", "entry_id", path.alias("path"), "image"
+    )
     written = write_files(files, folder.root, "image").withColumnRenamed("file_bytes", "image_bytes")
     return folder.table("manifest").replace(written)
 
@@ -93,11 +97,15 @@ def parameter_grid_table(
     columns = {f"{titles[setting.guidance]}_{setting.num_steps}": setting for setting in settings}
     ids = renders.current_render_ids(read_table(spark, data_dir, "render_results"), columns)
     rows = [
-        F.struct(F.lit(steps).alias("num_steps"), *(F.col(f"{title}_{steps}").alias(title) for title in titles.values()))
+        F.struct(
+            F.lit(steps).alias("num_steps"), *(F.col(f"{title}_{steps}").alias(title) for title in titles.values())
+        )
         for steps in dict.fromkeys(step_counts)
     ]
     grid = read_prompts(spark, data_dir).join(ids, "entry_id", "left").select("*", F.inline(F.array(*rows)))
-    return grid.select("entry_id", "num_steps", "workspace_id", "prompt", steps_caption().alias("row_label"), *titles.values())
+    return grid.select(
+        "entry_id", "num_steps", "workspace_id", "prompt", steps_caption().alias("row_label"), *titles.values()
+    )
 
 
 def compose_parameter_sheets(
@@ -142,7 +150,9 @@ def compose_evolution_sheets(
     and the ids of the renders that were ``undecodable``.
     """
     cells = evolution_cells(read_prompts(spark, data_dir), checkpoint_steps, num_steps, guidance)
-    attempts = renders.under(read_table(spark, data_dir, "render_results"), settings_of(checkpoint_steps, [num_steps], [guidance]))
+    attempts = renders.under(
+        read_table(spark, data_dir, "render_results"), settings_of(checkpoint_steps, [num_steps], [guidance])
+    )
     tiles = renders.current_renders(attempts).join(cells, list(CELL)).withColumnRenamed("render_id", "tile_id")
     sheets = compose_sheets(tiles, ["workspace_id"], len(checkpoint_steps), prompts_per_page)
     stored = _store_sheets(sheets, OutputFolder(spark, output, "compose_evolution_sheets"))

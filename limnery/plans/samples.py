@@ -47,6 +47,8 @@ def nested_samples(
     return stored.select("caption_id", "image_id", "caption", "smallest_sample")
 
 
-def take_first_captions(spark: SparkSession, data_dir: DataDir, *, size: int = TRIAL_SAMPLE, layout: str = "nested") -> DataFrame:
+def take_first_captions(
+    spark: SparkSession, data_dir: DataDir, *, size: int = TRIAL_SAMPLE, layout: str = "nested"
+) -> DataFrame:
     """Take the first training captions in source order, which is by id, for a quick start."""
     return first_rows(read_texts(spark, data_dir, layout).drop("split"), "caption_id", size)

@@ -10,13 +10,17 @@ from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 
 
-def caption_vocabulary(spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", output: str | None = None) -> DataFrame:
+def caption_vocabulary(
+    spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", output: str | None = None
+) -> DataFrame:
     """Number the words of the training captions by frequency. Stores ``vocabulary``."""
     vocabulary = build_vocabulary(read_texts(spark, data_dir, layout))
     return OutputFolder(spark, output, "caption_vocabulary").table("vocabulary").replace(vocabulary)
 
 
-def tokenize_captions(spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", length: int = TOKEN_LENGTH) -> DataFrame:
+def tokenize_captions(
+    spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", length: int = TOKEN_LENGTH
+) -> DataFrame:
     """Give the captions of every split token ids and a mask, from the training split's vocabulary."""
     tokenize = word_tokenizer(build_vocabulary(read_texts(spark, data_dir, layout)), length)
     captions = read_texts(spark, data_dir, layout, split=None).drop("image_id")
@@ -25,7 +29,9 @@ def tokenize_captions(spark: SparkSession, data_dir: DataDir, *, layout: str = "
 
 def pad_source_token_ids(spark: SparkSession, data_dir: DataDir, *, length: int = TOKEN_LENGTH) -> DataFrame:
     """Bring the token ids that the nested source already carries to a fixed length, without its nulls."""
-    rows = read_table(spark, data_dir, "caption_records").select("caption_id", "sentences.token_ids").dropna().distinct()
+    rows = read_table(spark, data_dir, "caption_records").select(
+        "caption_id", "sentences.token_ids"
+    ).dropna().distinct()
     ids = F.col("ids")
     return (
         rows.select("caption_id", F.array_compact("token_ids").alias("ids"))
@@ -34,6 +40,8 @@ def pad_source_token_ids(spark: SparkSession, data_dir: DataDir, *, length: int
     )
 
 
-def truncation_report(spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", length: int = TOKEN_LENGTH) -> DataFrame:
+def truncation_report(
+    spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", length: int = TOKEN_LENGTH
+) -> DataFrame:
     """Show per split what the token limit cuts off and how much of the token matrix is padding."""
     return summarize_truncation(read_texts(spark, data_dir, layout, split=None), "split", length)

@@ -79,5 +79,7 @@ def train_denoiser(
     for name, step, sums in [*checkpoints, (FINAL_MODEL, last, seen[steps[-1]])]:
         model = Denoiser.fit(sums)
         folder.table(f"{MODEL_FOLDER}/{name}").replace(model.to_frame(spark))
-        report.append(dict(zip(_REPORT.names, (name, step, sums.samples, model.expected_mse(sums), model.expected_mse(held_out)))))
+        report.append(
+            dict(zip(_REPORT.names, (name, step, sums.samples, model.expected_mse(sums), model.expected_mse(held_out))))
+        )
     return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))

@@ -12,12 +12,16 @@ from limnery.sources.tables import DataDir
 from limnery.sources.workspaces import read_listing, read_prompts
 
 
-def next_run_folder(spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS) -> DataFrame:
+def next_run_folder(
+    spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS
+) -> DataFrame:
     """Pick the next free numbered grid folder for every workspace and checkpoint."""
     return folders.next_runs(read_listing(spark, data_dir), checkpoint_steps)
 
 
-def checkpoint_inventory(spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS) -> DataFrame:
+def checkpoint_inventory(
+    spark: SparkSession, data_dir: DataDir, *, checkpoint_steps: Sequence[int] = CHECKPOINT_STEPS
+) -> DataFrame:
     """Find each workspace's latest checkpoint, and which of the expected ones it lacks."""
     return folders.inventory(read_listing(spark, data_dir), checkpoint_steps)
 
@@ -27,6 +31,8 @@ def slug_collisions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     prompts = read_prompts(spark, data_dir)
     phrases = prompts.groupBy("workspace_id", "prompt").agg(F.count("*").alias("uses"), F.max("entry_id").alias("last"))
     slugs = phrases.groupBy("workspace_id", slug("prompt").alias("slug")).agg(
-        F.sum("uses").alias("prompts"), F.count("*").alias("distinct_phrases"), F.max("last").alias("surviving_entry_id")
+        F.sum("uses").alias("prompts"),
+        F.count("*").alias("distinct_phrases"),
+        F.max("last").alias("surviving_entry_id"),
     )
     return slugs.where(F.col("prompts") > 1)

@@ -60,8 +60,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once.
+
+    A cluster that grows on demand may be nearly empty just now, so its shuffle width stands in.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return slots
 
 
 def estimated_bytes(rows: DataFrame) -> int:

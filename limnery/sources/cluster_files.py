@@ -80,7 +80,9 @@ def report_files(files: DataFrame) -> DataFrame:
     return (
         _records(files)
         .groupBy("file_name", "file_status", "id_column")
-        .agg(F.count_if(after_header & good).alias("good_records"), F.count_if(after_header & ~good).alias("bad_records"))
+        .agg(
+            F.count_if(after_header & good).alias("good_records"), F.count_if(after_header & ~good).alias("bad_records")
+        )
         .withColumnRenamed("file_status", "status")
     )
 
@@ -88,14 +90,20 @@ def report_files(files: DataFrame) -> DataFrame:
 def _records(files: DataFrame) -> DataFrame:
     """Every record with its fields and status. The header is number 0; a file without one gives a null row."""
     records = with_headers(files).select(
-        "file_name", "file_status", "id_column", "header", F.posexplode_outer(csv_records.records("body")).alias("record_no", "record")
+        "file_name",
+        "file_status",
+        "id_column",
+        "header",
+        F.posexplode_outer(csv_records.records("body")).alias("record_no", "record"),
     )
     good = (
         (F.size("fields") == F.size("header"))
         & csv_records.is_closed("record", "fields")
         & _field("cluster_id").rlike(r"\A[0-9]{1,18}\z")
     )
-    return records.withColumn("fields", csv_records.fields("record")).withColumn("status", status_unless(good, BAD_RECORD))
+    return records.withColumn("fields", csv_records.fields("record")).withColumn(
+        "status", status_unless(good, BAD_RECORD)
+    )
 
 
 def _field(name: Column | str) -> Column:

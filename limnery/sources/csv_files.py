@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnery.functions.csv_records import LINE_END, RECORD
-from limnery.operators.tasks import map_rows
-from limnery.session import MEGABYTE, task_slots
+from limnery.functions.csv_records import LINE_END, RECORD, pieces
+from limnery.operators.tasks import deal, map_rows
+from limnery.session import MEGABYTE, task_count, task_slots
 from limnery.sources import storage
 from limnery.sources.files import locate
 
 PIECE_BYTES = 16 * MEGABYTE
 
 _SEARCH_BYTES = 1 << 16
+_LARGE_BODY_BYTES = MEGABYTE
+_RECORDS_PER_PIECE = 2_000
 
 
 def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -32,12 +34,29 @@ def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
     large = files.where(F.col("length") > piece_bytes).select("file_name", "length")
     pieces = large.agg(F.sum(F.ceil(F.col("length") / piece_bytes))).first()[0]
     if pieces:
-        bodies = bodies.unionByName(_pieces(large, piece_bytes, max(task_slots(spark), pieces * piece_bytes // PIECE_BYTES)))
+        bodies = bodies.unionByName(
+            _file_pieces(large, piece_bytes, max(task_slots(spark), pieces * piece_bytes // PIECE_BYTES))
+        )
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return bodies.select("file_name", F.regexp_replace(text, r"\A\uFEFF", "").alias("body"))
 
 
-def _pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+def split_large_bodies(
+    files: DataFrame, body_bytes: int = _LARGE_BODY_BYTES, records_per_piece: int = _RECORDS_PER_PIECE
+) -> DataFrame:
+    """Cut bodies that are already in a table into pieces, so that many tasks share a large one."""
+    is_large = F.nvl(F.octet_length("body"), F.lit(0)) > body_bytes
+    cut = files.where(is_large).select("file_name", pieces("body", records_per_piece).alias("pieces"))
+    runs = cut.select(
+        "file_name",
+        F.col("pieces")[0].alias("header"),
+        F.posexplode_outer(F.slice("pieces", 2, F.size("pieces"))).alias("number", "run"),
+    )
+    dealt = deal(runs, task_count(files, 4 * PIECE_BYTES), "file_name", "number")
+    return files.where(~is_large).unionByName(dealt.select("file_name", F.concat_ws("", "header", "run").alias("body")))
+
+
+def _file_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
     spans = files.withColumn("offset", offsets).repartition(tasks, "file_name", "offset")
     probed = map_rows(

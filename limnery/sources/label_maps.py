@@ -19,7 +19,9 @@ def read_label_map(spark: SparkSession, path: str) -> DataFrame:
     enclosed = F.concat(F.lit("["), F.regexp_replace("value", r"\A\uFEFF", ""), F.lit(",null]"))
     parsed = F.from_json(enclosed, "ARRAY<MAP<STRING, STRING>>", {"allowSingleQuotes": "false"})
     documents = spark.read.text(path, wholetext=True).select(F.when(F.size(parsed) == 2, parsed[0]).alias("labels"))
-    entries = documents.select(F.col("labels").isNotNull().alias("well_formed"), F.explode_outer("labels").alias("key", "label"))
+    entries = documents.select(
+        F.col("labels").isNotNull().alias("well_formed"), F.explode_outer("labels").alias("key", "label")
+    )
     cluster_id = F.when(F.col("key").rlike(r"\A-?[0-9]+\z"), F.col("key").try_cast("long"))
     entries = entries.withColumn("cluster_id", cluster_id)
 

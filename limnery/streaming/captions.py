@@ -24,7 +24,12 @@ _TEXT_COLUMNS = ("caption_id", "image_id", "caption")
 
 
 def stream_ingest_captions(
-    spark: SparkSession, data_dir: DataDir, *, layout: str = "nested", files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    layout: str = "nested",
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Land each complete source row once, without decoding its picture.
 
@@ -65,7 +70,9 @@ def stream_take_captions(
             kept.append(fresh.orderBy("delivery", "caption_id").limit(room).drop("delivery"))
 
     delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery")
-    for_each_batch(_texts(spark, data_dir, layout, files_per_batch).select(*_TEXT_COLUMNS, delivery), folder, take, "append")
+    for_each_batch(
+        _texts(spark, data_dir, layout, files_per_batch).select(*_TEXT_COLUMNS, delivery), folder, take, "append"
+    )
     numbered = with_sorted_position(kept.read(), "caption_id")
     return numbered.select(F.col("position").cast("int").alias("slot"), *_TEXT_COLUMNS)
 
@@ -82,7 +89,9 @@ def stream_embed_captions(
 ) -> DataFrame:
     """Embed training captions as they arrive, each once, and append them to ``vectors``."""
     folder = OutputFolder(spark, output, "stream_embed_captions")
-    return _embed_on_arrival(_texts(spark, data_dir, layout, files_per_batch), folder, encoder, batch_size).drop("caption")
+    return _embed_on_arrival(
+        _texts(spark, data_dir, layout, files_per_batch), folder, encoder, batch_size
+    ).drop("caption")
 
 
 def cluster_streamed_caption_lists(
@@ -148,6 +157,8 @@ def _texts(spark: SparkSession, data_dir: DataDir, layout: str, files_per_batch:
     return rows.where(F.col("caption").isNotNull()).select(*_TEXT_COLUMNS)
 
 
-def _embed_on_arrival(texts: DataFrame, folder: OutputFolder, encoder: SentenceEncoder | None, batch_size: int) -> DataFrame:
+def _embed_on_arrival(
+    texts: DataFrame, folder: OutputFolder, encoder: SentenceEncoder | None, batch_size: int
+) -> DataFrame:
     embedded = embed(first_arrivals(texts, "caption_id"), encoder or stand_ins.word_hash_encoder(), batch_size)
     return append_to(embedded, folder, "vectors")

@@ -12,7 +12,12 @@ from limnery.streaming.runner import append_to, first_arrivals, for_each_batch
 
 
 def stream_assign_clusters(
-    spark: SparkSession, data_dir: DataDir, *, dims: int = VECTOR_DIMS, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    dims: int = VECTOR_DIMS,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Give arriving vectors their saved cluster and its label.
 

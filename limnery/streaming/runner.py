@@ -11,6 +11,8 @@ from limnery.session import session_settings, task_slots
 from limnery.sources import storage
 from limnery.sources.store import OutputFolder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A copy may come arbitrarily late, so no watermark can expire the keys that have been seen.
 # RocksDB keeps them off the heap and checkpoints only what each micro-batch changed.
 _STATE_SETTINGS = {
@@ -39,7 +41,9 @@ def append_to(stream: DataFrame, folder: OutputFolder, name: str, partition_by:
     return folder.spark.read.schema(stream.schema).parquet(folder.path(name)).select(stream.columns)
 
 
-def for_each_batch(stream: DataFrame, folder: OutputFolder, handle: Callable[[DataFrame, int], object], mode: str) -> None:
+def for_each_batch(
+    stream: DataFrame, folder: OutputFolder, handle: Callable[[DataFrame, int], object], mode: str
+) -> None:
     """Hand every micro-batch and its id to ``handle``, which may see the last one again after a stop.
 
     As long as nothing has arrived, it gets an empty batch -1, so that its tables come to exist.
@@ -51,8 +55,9 @@ def for_each_batch(stream: DataFrame, folder: OutputFolder, handle: Callable[[Da
 
 def _run(writer: DataStreamWriter, folder: OutputFolder) -> None:
     spark = folder.spark
-    # State is split once and for all, and nothing merges its partitions, so there is one per core.
-    with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(spark))}):
+    # Nothing merges the partitions of state, so unless their number is set there is one per core.
+    partitions = spark.conf.get(_PARTITIONS, None) or str(task_slots(spark))
+    with session_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: partitions}):
         query = writer.option("checkpointLocation", folder.path("progress")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -15,7 +15,9 @@ def write_text_model(folder: Path) -> str:
     """A model whose state for each token is that token's row of ``WORD_STATES``."""
     tokenizer = Tokenizer(models.WordLevel({word: index for index, word in enumerate(WORDS)}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.post_processor = processors.TemplateProcessing("[START] $A [END]", special_tokens=[("[START]", 1), ("[END]", 2)])
+    tokenizer.post_processor = processors.TemplateProcessing(
+        "[START] $A [END]", special_tokens=[("[START]", 1), ("[END]", 2)]
+    )
     table = _message(*((1, size) for size in WORD_STATES.shape), (2, _FLOAT), (8, "table"), (9, WORD_STATES.tobytes()))
     _write(folder, [(1, "table"), (1, "input_ids"), (4, "Gather")], (5, table), (11, _value("input_ids", _INT64)))
     tokenizer.save(str(folder / "tokenizer.json"))
@@ -43,7 +45,9 @@ def _message(*fields: tuple) -> bytes:
     encoded = b""
     for number, content in fields:
         data = content.encode() if isinstance(content, str) else content
-        encoded += _varint(number << 3) + _varint(data) if isinstance(data, int) else _varint(number << 3 | 2) + _varint(len(data)) + data
+        encoded += _varint(number << 3) + _varint(data) if isinstance(data, int) else _varint(
+            number << 3 | 2
+        ) + _varint(len(data)) + data
     return encoded
 
 

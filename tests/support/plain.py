@@ -27,7 +27,9 @@ def shuffled(keys, *prefix) -> list:
 def caption_rows(data_dir: str, layout: str = "nested") -> dict[int, dict]:
     """The distinct rows of a layout by caption id."""
     rows = {}
-    for caption_id, image_id, image, text, split in read_rows(data_dir, "caption_records" if layout == "nested" else "caption_lists"):
+    for caption_id, image_id, image, text, split in read_rows(
+        data_dir, "caption_records" if layout == "nested" else "caption_lists"
+    ):
         caption = text["raw" if layout == "nested" else 0] if text else None
         rows[caption_id] = {"image_id": image_id, "image": image, "caption": caption, "split": split}
     return rows
@@ -97,7 +99,9 @@ def best_kmeans_cost(points: np.ndarray, k: int) -> float:
 def assert_sound_clustering(points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
     """Check a k-means result, and return each point's squared distance to its cluster's mean."""
     assert 0 <= clusters.min() and clusters.max() < min(k, len(points))
-    assert len(set(zip(map(bytes, points + 0.0), clusters))) == len(set(map(bytes, points + 0.0))), "equal vectors were split"
+    assert len(
+        set(zip(map(bytes, points + 0.0), clusters))
+    ) == len(set(map(bytes, points + 0.0))), "equal vectors were split"
     used, own = np.unique(clusters, return_inverse=True)
     to_means = distances(points, [points[clusters == cluster].mean(axis=0) for cluster in used])
     to_own = to_means[np.arange(len(points)), own]
@@ -149,5 +153,6 @@ def endless_visits(keys, schedule) -> Iterator[Visit]:
 def visits(keys, schedule) -> Iterator[Visit]:
     """What a training loop is served until it reaches a limit."""
     return itertools.takewhile(
-        lambda visit: visit.step <= schedule.max_steps and visit.epoch < schedule.max_epochs, endless_visits(keys, schedule)
+        lambda visit: visit.step <= schedule.max_steps and visit.epoch < schedule.max_epochs,
+        endless_visits(keys, schedule),
     )

@@ -100,7 +100,9 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
-def record(caption_id: int, text: str | None, image: bytes | None = PICTURE, image_id: int = 1, split: str = "train") -> tuple:
+def record(
+    caption_id: int, text: str | None, image: bytes | None = PICTURE, image_id: int = 1, split: str = "train"
+) -> tuple:
     """A row of the nested layout."""
     return caption_id, image_id, image, {"raw": text}, split
 
@@ -204,16 +206,31 @@ def _odd_outputs(chance: random.Random, records: list[tuple]) -> list[tuple]:
 
 def _odd_prompts(chance: random.Random) -> list[tuple]:
     phrases = [*ODD_TEXTS[:-1], None, None, "oil/ink on ../paper", "🌙 in the style of an old master"]
-    kinds = {1: ["prompt"] * 25, 2: ["prompt", "subject", "style", "setting"] * 4, 3: ["subject", "setting", "prompt", "Style"]}
+    kinds = {
+        1: ["prompt"] * 25,
+        2: ["prompt", "subject", "style", "setting"] * 4,
+        3: ["subject", "setting", "prompt", "Style"],
+    }
     kinds |= {4: ["subject", "style", "setting"] * 2, 5: ["prompt"] * 3, 8: ["prompt"]}
     listed = [(workspace_id, kind) for workspace_id in kinds for kind in kinds[workspace_id]]
-    return [(entry_id, *entry, chance.choice(phrases)) for entry_id, entry in zip(chance.sample(range(100), 100), listed)]
+    return [
+        (entry_id, *entry, chance.choice(phrases)) for entry_id, entry in zip(chance.sample(range(100), 100), listed)
+    ]
 
 
 def _odd_folders() -> list[tuple]:
     complete = [f"unet_step_{step:06d}" for step in range(40_000, 200_001, 40_000)]
     misses = ["unet_step_40000", "UNET_STEP_080000", "unet_step_120000\n", " unet_step_160000", "unet_step_" + "9" * 19]
-    runs = ["200000_0", "200000_007", "200000_7", "40000_" + "9" * 18, "200000_" + "9" * 19, "200000_", "040000_5", "200000_9\n"]
+    runs = [
+        "200000_0",
+        "200000_007",
+        "200000_7",
+        "40000_" + "9" * 18,
+        "200000_" + "9" * 19,
+        "200000_",
+        "040000_5",
+        "200000_9\n",
+    ]
     listing = {
         (1, "model"): [*complete, "unet_step_0040000", "unet_step_1234567", "prompt_grids_200000_50"],
         (1, "prompt_grids"): [f"prompt_grids_{run}" for run in runs],

@@ -18,7 +18,12 @@ from tests.support.tables import PICTURE, record, write_project
 
 
 @pytest.mark.parametrize(
-    "job, column", [(lean_captions, "sentences "), (stream_ingest_captions, "sentences "), (lean_captions_from_lists, "sentences_raw")]
+    "job, column",
+    [
+        (lean_captions, "sentences "),
+        (stream_ingest_captions, "sentences "),
+        (lean_captions_from_lists, "sentences_raw"),
+    ],
 )
 def test_files_of_the_other_layout_are_refused(spark, odd_dir, tmp_path, job, column):
     shutil.copytree(f"{odd_dir}/caption_lists.parquet", tmp_path / "caption_records.parquet")
@@ -39,15 +44,25 @@ def test_reading_texts_skips_pictures_and_pushes_the_split_down(spark, odd_dir):
 
 
 def test_a_source_partitioned_by_split_is_read_alike(spark, data_dir, tmp_path):
-    spark.read.parquet(f"{data_dir}/caption_records.parquet").write.parquet(f"{tmp_path}/caption_records.parquet", partitionBy="split")
+    spark.read.parquet(f"{data_dir}/caption_records.parquet").write.parquet(
+        f"{tmp_path}/caption_records.parquet", partitionBy="split"
+    )
     assert_same_rows(take_first_captions(spark, str(tmp_path)), take_first_captions(spark, data_dir))
     assert_same_rows(stream_ingest_captions(spark, str(tmp_path)), stream_ingest_captions(spark, data_dir))
 
 
 def test_validation_names_every_bad_row_and_stores_all_rows_apart(spark, any_dir, output):
-    rows = {(layout, key): row for layout in ("nested", "list") for key, row in plain.caption_rows(any_dir, layout).items()}
+    rows = {
+        (layout, key): row for layout in ("nested", "list") for key, row in plain.caption_rows(any_dir, layout).items()
+    }
     expected = [
-        {"layout": layout, "caption_id": key, "image_id": row["image_id"], "split": row["split"], "reason": plain.fault(row)}
+        {
+            "layout": layout,
+            "caption_id": key,
+            "image_id": row["image_id"],
+            "split": row["split"],
+            "reason": plain.fault(row),
+        }
         for (layout, key), row in rows.items()
         if plain.fault(row)
     ]

@@ -22,7 +22,18 @@ def test_options_reach_the_job_and_its_schedule(spark, odd_dir, output):
 def test_one_jobs_output_feeds_the_next(spark, odd_dir, output, capsys):
     cli.main(["embed_captions", odd_dir, "--output", output])
     assert "embedding" in capsys.readouterr().out
-    cli.main(["kmeans_vectors", odd_dir, "--use", f"caption_vectors={output}/vectors", "--k", "3", "--save", f"{output}/result"])
+    cli.main(
+        [
+            "kmeans_vectors",
+            odd_dir,
+            "--use",
+            f"caption_vectors={output}/vectors",
+            "--k",
+            "3",
+            "--save",
+            f"{output}/result",
+        ]
+    )
     assert spark.read.parquet(f"{output}/result").count() == spark.read.parquet(f"{output}/vectors").count()
 
 

@@ -12,8 +12,8 @@ import pytest
 from limnery.errors import LabelMapError
 from limnery.operators.validation import failing
 from limnery.plans import cluster_files as jobs
-from limnery.sources.cluster_files import parse_records
-from limnery.sources.csv_files import read_csv_files
+from limnery.sources.cluster_files import parse_records, report_files
+from limnery.sources.csv_files import read_csv_files, split_large_bodies
 from limnery.sources.label_maps import read_label_map, write_label_map
 from limnery.sources.store import OutputFolder
 from limnery.sources.tables import read_table
@@ -43,7 +43,9 @@ def test_records_are_read_as_pythons_csv_module_reads_them(spark, any_dir, outpu
     expected = [{"file_name": name, **row} for name, (_, good, _) in files.items() for row in good]
     assert_same_rows(jobs.read_cluster_files(spark, any_dir, output=output), expected)
     quarantined = rows_of(failing(OutputFolder(spark, output).table("records").read()))
-    assert Counter(row["file_name"] for row in quarantined if row["record"]) == +Counter({name: bad for name, (_, _, bad) in files.items()})
+    assert Counter(row["file_name"] for row in quarantined if row["record"]) == +Counter(
+        {name: bad for name, (_, _, bad) in files.items()}
+    )
 
 
 def test_the_report_covers_every_file(spark, any_dir):
@@ -75,7 +77,10 @@ def test_a_file_cut_into_pieces_gives_the_records_of_the_whole(spark, tmp_path,
         (tmp_path / f"file {number}.csv").write_bytes(body.encode())
     pieces = read_csv_files(spark, str(tmp_path), piece_bytes)
     assert pieces.count() > len(bodies) == pieces.select("file_name").distinct().count()
-    assert_same_rows(parse_records(pieces), parse_records(read_csv_files(spark, f"{tmp_path}/*.csv")))
+    whole = read_csv_files(spark, f"{tmp_path}/*.csv")
+    for cut in (pieces, split_large_bodies(whole, piece_bytes // 8, piece_bytes // 7)):
+        assert_same_rows(parse_records(cut), parse_records(whole))
+        assert_same_rows(report_files(cut), report_files(whole))
 
 
 def test_an_export_has_the_bytes_of_fully_quoted_csv_and_reads_back(spark, tmp_path, output):
@@ -98,7 +103,9 @@ def check_preview(preview: list[dict], records: list[dict]) -> None:
     assert sorted((row["cluster_id"], row["sample_rank"], row["cluster_size"]) for row in preview) == [
         (cluster, rank + 1, size) for cluster, size in sorted(sizes.items()) for rank in range(min(5, size))
     ]
-    shown, held = (Counter((row["image_ref"], row["caption"], row["cluster_id"]) for row in rows) for rows in (preview, records))
+    shown, held = (
+        Counter((row["image_ref"], row["caption"], row["cluster_id"]) for row in rows) for rows in (preview, records)
+    )
     assert shown <= held
 
 
@@ -115,20 +122,28 @@ def test_the_labeled_preview_hides_unlabeled_clusters_and_stores_the_chart(spark
     counts = Counter(labels[row["cluster_id"]] for row in records)
     preview = rows_of(jobs.review_labeled_clusters(spark, any_dir, output=output))
     check_preview(preview, records)
-    assert all((row["label"], row["label_size"]) == (labels[row["cluster_id"]], counts[row["label"]]) for row in preview)
+    assert all(
+        (row["label"], row["label_size"]) == (labels[row["cluster_id"]], counts[row["label"]]) for row in preview
+    )
     bars = OutputFolder(spark, output).table("label_counts").read().orderBy("bar_position").drop("bar_position")
     assert bars.collect() == sorted(counts.items(), key=lambda bar: (-bar[1], bar[0]))
 
 
-def test_files_and_a_label_map_on_disk_give_the_same_preview_as_the_tables(spark, odd_dir, tmp_path, output, as_if_large):
+def test_files_and_a_label_map_on_disk_give_the_same_preview_as_the_tables(
+    spark, odd_dir, tmp_path, output, as_if_large
+):
     for name, body in read_rows(odd_dir, "cluster_exports"):
         (tmp_path / name).write_bytes((body or "").encode())
     write_label_map(read_table(spark, odd_dir, "cluster_labels"), f"{output}/labels.json")
-    from_disk = jobs.review_labeled_clusters(spark, "unused", csv_path=f"{tmp_path}/*.csv", label_map=f"{output}/labels.json")
+    from_disk = jobs.review_labeled_clusters(
+        spark, "unused", csv_path=f"{tmp_path}/*.csv", label_map=f"{output}/labels.json"
+    )
     assert_same_rows(from_disk, jobs.review_labeled_clusters(spark, odd_dir))
 
 
-@pytest.mark.parametrize("job", [jobs.read_cluster_files, jobs.cluster_file_report, jobs.review_clusters, jobs.review_labeled_clusters])
+@pytest.mark.parametrize(
+    "job", [jobs.read_cluster_files, jobs.cluster_file_report, jobs.review_clusters, jobs.review_labeled_clusters]
+)
 def test_a_missing_path_is_named_and_no_files_give_no_rows(spark, empty_dir, job):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         job(spark, empty_dir, csv_path=f"{empty_dir}/nowhere.csv")
@@ -137,9 +152,13 @@ def test_a_missing_path_is_named_and_no_files_give_no_rows(spark, empty_dir, job
 
 def test_a_label_map_is_plain_json_and_reads_back_unchanged(spark, output):
     labels = {-1: "negative", 2**40: " Padded ", 3: None, 4: "", **dict(enumerate(hostile_texts(50), 10))}
-    write_label_map(spark.createDataFrame(list(labels.items()), "cluster_id BIGINT, label STRING"), f"{output}/labels.json")
+    write_label_map(
+        spark.createDataFrame(list(labels.items()), "cluster_id BIGINT, label STRING"), f"{output}/labels.json"
+    )
     assert json.loads(Path(output, "labels.json").read_bytes()) == {str(key): label for key, label in labels.items()}
-    assert dict(read_label_map(spark, f"{output}/labels.json").collect()) == {key: label for key, label in labels.items() if label is not None}
+    assert dict(read_label_map(spark, f"{output}/labels.json").collect()) == {
+        key: label for key, label in labels.items() if label is not None
+    }
 
 
 @pytest.mark.parametrize(

@@ -52,18 +52,29 @@ def test_the_model_is_called_once_per_picture_and_each_becomes_a_file(spark, odd
     calls = Diary(tmp_path)
     cells = rows_of(job(spark, odd_dir, renderer=noting(calls, Diary(tmp_path)), output=output))
     assert_same_rows(job(spark, odd_dir, renderer=noting(calls, Diary(tmp_path)), output=output), cells)
-    wanted = [(cell["workspace_id"], cell["prompt"], cell["num_steps"], cell["guidance"]) for cell in cells if cell["image_bytes"]]
+    wanted = [
+        (cell["workspace_id"], cell["prompt"], cell["num_steps"], cell["guidance"])
+        for cell in cells
+        if cell["image_bytes"]
+    ]
     assert Counter(map(tuple, calls.entries())) == Counter(wanted)
 
     stored = OutputFolder(spark, output).table("pictures").read().collect()
     assert len({(row.workspace_id, row.folder, row.file_name) for row in stored}) == len(stored) == len(wanted)
-    assert all(row.image == swatch_renderer()(1, row.checkpoint_name)(row.prompt, row.num_steps, row.guidance) for row in stored)
+    assert all(
+        row.image == swatch_renderer()(1, row.checkpoint_name)(row.prompt, row.num_steps, row.guidance)
+        for row in stored
+    )
 
     root = tmp_path / "files"
     manifest = by("path", generation.export_generated_files(spark, output, page_size=3, output=str(root)))
     files = {str(path.relative_to(root)): path.read_bytes() for path in root.glob("workspace_*/**/*") if path.is_file()}
-    assert {path: row["sha256"] for path, row in manifest.items()} == {path: hashlib.sha256(data).hexdigest() for path, data in files.items()}
-    assert Counter(files[path] for path in files if manifest[path]["kind"] == "picture") == Counter(row.image for row in stored)
+    assert {path: row["sha256"] for path, row in manifest.items()} == {
+        path: hashlib.sha256(data).hexdigest() for path, data in files.items()
+    }
+    assert Counter(
+        files[path] for path in files if manifest[path]["kind"] == "picture"
+    ) == Counter(row.image for row in stored)
     sheets = [plain.rgb(files[path]) for path in files if manifest[path]["kind"] == "sheet"]
     assert sum(np.count_nonzero(sheet.min(axis=2) < 255) for sheet in sheets) == len(wanted) * 16 * 16
     assert max(max(sheet.shape) for sheet in sheets) <= 3 * 16
@@ -77,7 +88,10 @@ def test_after_a_stop_only_the_missing_pictures_are_rendered(spark, tmp_path, ou
         stop_after_commits(patch, "pictures", 1)
         generation.generate_listed_prompts(spark, project, **options)
     assert 0 < len(calls.entries()) < len(prompts)
-    assert_same_rows(generation.generate_listed_prompts(spark, project, **options), generation.generate_listed_prompts(spark, project))
+    assert_same_rows(
+        generation.generate_listed_prompts(spark, project, **options),
+        generation.generate_listed_prompts(spark, project),
+    )
     assert sorted(call[1] for call in calls.entries()) == sorted(prompts)
 
 
@@ -85,14 +99,23 @@ def test_a_file_name_that_passes_to_another_prompt_is_rendered_anew(spark, tmp_p
     def load(*_):
         return lambda prompt, *_: prompt.encode()
 
-    generation.generate_listed_prompts(spark, prompt_project(tmp_path, ["old"], first_id=5), renderer=load, output=output)
+    generation.generate_listed_prompts(
+        spark, prompt_project(tmp_path, ["old"], first_id=5), renderer=load, output=output
+    )
     cells = generation.generate_listed_prompts(spark, prompt_project(tmp_path, ["newer"]), renderer=load, output=output)
-    assert sorted(cells.select("file_name", "image_bytes").collect()) == [("specific_000.png", 5), ("specific_001.png", 3)]
+    assert sorted(cells.select("file_name", "image_bytes").collect()) == [
+        ("specific_000.png", 5),
+        ("specific_001.png", 3),
+    ]
 
 
 def test_a_checkpoint_is_loaded_for_many_prompts_and_a_busy_workspace_is_split(spark, tmp_path):
-    project, loads = prompt_project(tmp_path, ["a kite"] * 600, names=("unet_step_000001", "unet_step_000002")), Diary(tmp_path)
-    generation.generate_checkpoint_evolution(spark, project, checkpoint_steps=[1, 2], renderer=noting(Diary(tmp_path), loads))
+    project, loads = prompt_project(
+        tmp_path, ["a kite"] * 600, names=("unet_step_000001", "unet_step_000002")
+    ), Diary(tmp_path)
+    generation.generate_checkpoint_evolution(
+        spark, project, checkpoint_steps=[1, 2], renderer=noting(Diary(tmp_path), loads)
+    )
     assert {name for _, name in loads.entries()} == {"unet_step_000001", "unet_step_000002"}
     assert min(3, 2 * task_slots(spark)) <= len(loads.entries()) <= 10
 
@@ -106,11 +129,17 @@ def test_workspaces_without_their_checkpoints_are_reported(spark, odd_dir, outpu
 
 def test_prompts_that_share_a_path_keep_their_grids_and_earlier_runs_stay(spark, tmp_path, output):
     options = {"step_counts": [5, 10, 15], "guidance_scales": [3, 7.5], "output": output}
-    cells = generation.generate_parameter_grids(spark, prompt_project(tmp_path, ["A kite", "a kite!"], names=("unet_step_200000",)), **options)
+    cells = generation.generate_parameter_grids(
+        spark, prompt_project(tmp_path, ["A kite", "a kite!"], names=("unet_step_200000",)), **options
+    )
     assert {row.sheet_path for row in cells.collect()} == {"prompt_grids_200000_0/a_kite.png"}
-    generation.generate_parameter_grids(spark, prompt_project(tmp_path, [], names=("prompt_grids_200000_0",)), **options)
+    generation.generate_parameter_grids(
+        spark, prompt_project(tmp_path, [], names=("prompt_grids_200000_0",)), **options
+    )
 
-    sheets, render = OutputFolder(spark, output).table("sheets").read().collect(), swatch_renderer()(1, "unet_step_200000")
+    sheets, render = OutputFolder(spark, output).table("sheets").read().collect(), swatch_renderer()(
+        1, "unet_step_200000"
+    )
     assert sorted((row.sheet_path, row.entry_id) for row in sheets) == [
         (f"prompt_grids_200000_{run}/a_kite.png", entry_id) for run in (0, 1) for entry_id in (0, 1)
     ]

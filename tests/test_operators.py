@@ -35,7 +35,9 @@ def test_sorted_positions_are_dense_across_partitions(spark, as_if_large):
 @pytest.mark.parametrize("partitions", [1, 7, 32])
 def test_the_seeded_order_does_not_depend_on_partitioning(spark, partitions):
     ranked = ordering.with_shuffled_position(spark.range(-50, 950, numPartitions=partitions), "id", 7)
-    assert sorted((row.position, row.id) for row in ranked.collect()) == list(enumerate(plain.shuffled(range(-50, 950), 7)))
+    assert sorted((row.position, row.id) for row in ranked.collect()) == list(
+        enumerate(plain.shuffled(range(-50, 950), 7))
+    )
 
 
 @pytest.mark.parametrize("claimed_bytes", [1, 10**6, 10**15, 10**400], ids=["tiny", "fair", "huge", "joined"])
@@ -43,7 +45,9 @@ def test_the_seeded_order_does_not_depend_on_partitioning(spark, partitions):
 def test_a_sample_is_exact_however_wrong_the_size_estimate(spark, monkeypatch, claimed_bytes, size):
     monkeypatch.setattr(ordering, "estimated_bytes", lambda _: claimed_bytes)
     sample = seeded_sample(spark.range(2_000), "id", size, 42)
-    assert sorted((row.position, row.id) for row in sample.collect()) == list(enumerate(plain.shuffled(range(2_000), 42)[:size]))
+    assert sorted((row.position, row.id) for row in sample.collect()) == list(
+        enumerate(plain.shuffled(range(2_000), 42)[:size])
+    )
 
 
 def test_a_sample_size_must_be_positive(spark):
@@ -55,7 +59,9 @@ def test_epoch_spans_give_exactly_their_positions(spark):
     spans = [(9, 0, 1), (9, 490, 500), (2, 100, 230), (2, 200, 260)]
     found = ordering.with_epoch_position(spark.range(500), "id", 42, 500, spans)
     expected = {
-        (plain.shuffled(range(500), 42, epoch)[position], epoch, position) for epoch, first, end in spans for position in range(first, end)
+        (plain.shuffled(range(500), 42, epoch)[position], epoch, position)
+        for epoch, first, end in spans
+        for position in range(first, end)
     }
     assert sorted(found.collect()) == sorted(expected)
 
@@ -83,7 +89,9 @@ def test_group_samples_follow_the_seed_and_not_the_input_order(spark):
     rows = spark.range(600).selectExpr("nullif(id % 4, 3) AS group", "id % 50 AS value")
     drawn = sorted(map(repr, sample_per_group(rows, "group", 3, 42).collect()))
     assert len(drawn) == 12
-    assert sorted(map(repr, sample_per_group(rows.orderBy(F.rand(1)).repartition(5), "group", 3, 42).collect())) == drawn
+    assert sorted(
+        map(repr, sample_per_group(rows.orderBy(F.rand(1)).repartition(5), "group", 3, 42).collect())
+    ) == drawn
     assert sorted(map(repr, sample_per_group(rows, "group", 3, 43).collect())) != drawn
 
 
@@ -118,24 +126,33 @@ def test_words_beyond_the_broadcast_part_of_the_vocabulary_keep_their_ids(spark,
     tokenize = word_tokenizer(build_vocabulary(read_texts(spark, odd_dir)), common_words=5)
     found = dict(tokenize(read_texts(spark, odd_dir, split=None)).select("caption_id", "input_ids").collect())
     ids_of = plain.token_ids(odd_dir)
-    assert found == {key: ids_of(row["caption"]) for key, row in plain.caption_rows(odd_dir).items() if row["caption"] is not None}
+    assert found == {
+        key: ids_of(row["caption"]) for key, row in plain.caption_rows(odd_dir).items() if row["caption"] is not None
+    }
 
 
 def test_batches_are_full_across_arrow_batch_borders(spark):
     rows = spark.range(100, numPartitions=1).withColumn("input", F.col("id"))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
-        mapped = map_batches(rows, ["input"], "echo BIGINT, size INT", lambda: lambda batch: [batch, [len(batch)] * len(batch)], 30)
+        mapped = map_batches(
+            rows, ["input"], "echo BIGINT, size INT", lambda: lambda batch: [batch, [len(batch)] * len(batch)], 30
+        )
         assert mapped.collect() == [(number, number, 30 if number < 90 else 10) for number in range(100)]
 
 
 def test_small_work_is_spread_even_right_after_an_aggregate_on_the_same_key(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_slots(spark))}):
-        assert spread(spark.range(1_000).selectExpr("id % 500 AS key").distinct(), "key").rdd.getNumPartitions() == task_slots(spark)
+        assert spread(
+            spark.range(1_000).selectExpr("id % 500 AS key").distinct(), "key"
+        ).rdd.getNumPartitions() == task_slots(spark)
 
 
 def test_waves_cover_all_work_once_and_keep_groups_together(spark):
     total = 100 * task_slots(spark)
-    waves = [wave.collect() for wave in in_waves(spark.range(total).selectExpr("id", "id DIV 4 AS group"), total, ["group"], 10)]
+    waves = [
+        wave.collect()
+        for wave in in_waves(spark.range(total).selectExpr("id", "id DIV 4 AS group"), total, ["group"], 10)
+    ]
     assert len(waves) == 3
     assert sorted(row.id for wave in waves for row in wave) == list(range(total))
     assert sum(len({row.group for row in wave}) for wave in waves) == total // 4

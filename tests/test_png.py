@@ -77,7 +77,9 @@ def test_the_decoder_and_encoder_agree_with_sparks_image_source(spark, data_dir,
         assert np.array_equal(plain.rgb(image), plain.rgb(files[int(origin.rsplit("/")[-1])]))
 
 
-@pytest.mark.parametrize("width, height", [(64, 48), (21, 50), (1, 1), (90, 2), (32, 32), (333, 257), (35, 32), (37, 32)])
+@pytest.mark.parametrize(
+    "width, height", [(64, 48), (21, 50), (1, 1), (90, 2), (32, 32), (333, 257), (35, 32), (37, 32)]
+)
 def test_resize_and_crop_matches_resizing_the_whole_picture(width, height):
     rgb = scene(width, height, 3)
     found = pixels.to_unit_range(pixels.resize_and_crop(32)(rgb.transpose(2, 0, 1)))

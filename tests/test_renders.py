@@ -38,7 +38,12 @@ def sheet_summary(tiles: dict[tuple, np.ndarray], rows: int, columns: int) -> di
         return np.pad(tile, [(0, height - tile.shape[0]), (0, width - tile.shape[1]), (0, 0)], constant_values=255)
 
     sheet = np.vstack([np.hstack([slot((row, column)) for column in range(columns)]) for row in range(rows)])
-    return {"tiles": len(tiles), "width": columns * width, "height": rows * height, "pixel_sha256": hashlib.sha256(sheet.tobytes()).hexdigest()}
+    return {
+        "tiles": len(tiles),
+        "width": columns * width,
+        "height": rows * height,
+        "pixel_sha256": hashlib.sha256(sheet.tobytes()).hexdigest(),
+    }
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -49,7 +54,9 @@ def test_deliveries_in_any_order_and_repeated_give_the_current_renders(spark, od
     deliveries = [read_table(spark, project, "render_results") for project in [*projects, projects[0]]]
     result = jobs.upsert_renders(spark, deliveries, output=output)
     assert stored_current(spark, output) == current(attempts)
-    assert sorted(result.select("render_id", "image_bytes").collect()) == sorted((key, len(image)) for key, image in current(attempts).values())
+    assert sorted(result.select("render_id", "image_bytes").collect()) == sorted(
+        (key, len(image)) for key, image in current(attempts).values()
+    )
     assert spark.read.parquet(OutputFolder(spark, output).table("current").commits()[-1]).isEmpty()
 
 
@@ -58,11 +65,15 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, odd_dir, output, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after_commits(patch, "current", 1)
         jobs.upsert_renders(spark, [attempts.where("render_id < 100"), attempts], output=output)
-    assert stored_current(spark, output) == current([row for row in read_rows(odd_dir, "render_results") if row[0] < 100])
+    assert stored_current(spark, output) == current(
+        [row for row in read_rows(odd_dir, "render_results") if row[0] < 100]
+    )
 
 
 def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_dir, output):
-    manifest, images = by("path", jobs.export_render_files(spark, odd_dir, output=output)), dict(current(read_rows(odd_dir, "render_results")).values())
+    manifest, images = by("path", jobs.export_render_files(spark, odd_dir, output=output)), dict(
+        current(read_rows(odd_dir, "render_results")).values()
+    )
     damaged, lost, untouched, *_ = (Path(output, path) for path in manifest)
     damaged.write_bytes(b"made-up damage")
     lost.unlink()
@@ -76,7 +87,9 @@ def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_
 
 def test_parameter_sheets_tile_the_current_decodable_renders(spark, any_dir, output):
     sheets, undecodable = defaultdict(dict), []
-    for (entry_id, step, num_steps, guidance), (render_id, image) in current(read_rows(any_dir, "render_results")).items():
+    for (entry_id, step, num_steps, guidance), (render_id, image) in current(
+        read_rows(any_dir, "render_results")
+    ).items():
         if step == 200_000 and num_steps in (50, 75) and guidance in (5.0, 7.5):
             if plain.rgb(image) is None:
                 undecodable.append(render_id)
@@ -87,7 +100,11 @@ def test_parameter_sheets_tile_the_current_decodable_renders(spark, any_dir, out
 
     stored = rows_of(OutputFolder(spark, output).table("sheets").read())
     assert sorted(key for row in stored for key in row["undecodable"]) == sorted(undecodable)
-    assert all(hashlib.sha256(plain.rgb(row["image"]).tobytes()).hexdigest() == row["pixel_sha256"] for row in stored if row["tiles"])
+    assert all(
+        hashlib.sha256(plain.rgb(row["image"]).tobytes()).hexdigest() == row["pixel_sha256"]
+        for row in stored
+        if row["tiles"]
+    )
 
 
 def test_evolution_sheets_page_through_each_workspaces_prompts(spark, any_dir):
@@ -102,7 +119,10 @@ def test_evolution_sheets_page_through_each_workspaces_prompts(spark, any_dir):
                 _, image = cells.get((entry_id, 40_000 * (row + 1), 32, 7.5), (None, None))
                 if plain.rgb(image) is not None:
                     pages[workspace_id, number // 3][row, number % 3] = plain.rgb(image)
-    expected = [{"workspace_id": workspace_id, "page": page, **sheet_summary(tiles, 5, 3)} for (workspace_id, page), tiles in pages.items()]
+    expected = [
+        {"workspace_id": workspace_id, "page": page, **sheet_summary(tiles, 5, 3)}
+        for (workspace_id, page), tiles in pages.items()
+    ]
     assert_same_rows(jobs.compose_evolution_sheets(spark, any_dir), expected)
 
 

@@ -71,7 +71,9 @@ def test_landed_splits_and_quarantined_rows_lie_apart(spark, odd_dir, output):
     reasons = {key: plain.fault(row) for key, row in rows.items() if plain.fault(row) not in (None, "bad_image")}
     assert dict(landed.where("status != 'ok'").select("caption_id", "status").collect()) == reasons
     validation = spark.read.parquet(f"{output}/landed/status=ok/split=validation").select("caption_id", "image")
-    assert dict(validation.collect()) == {key: row["image"] for key, row in rows.items() if row["split"] == "validation" and key not in reasons}
+    assert dict(validation.collect()) == {
+        key: row["image"] for key, row in rows.items() if row["split"] == "validation" and key not in reasons
+    }
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
@@ -79,7 +81,9 @@ def test_taking_prefers_earlier_deliveries_and_stops_at_the_limit(spark, tmp_pat
     def deliver_and_take(*deliveries: list[int]) -> list[tuple]:
         for keys in deliveries:
             write_table(tmp_path, "caption_records", [record(key, f"kite {key}") for key in keys] + [record(0, None)])
-        taken = captions.stream_take_captions(spark, str(tmp_path), size=5, files_per_batch=files_per_batch, output=output)
+        taken = captions.stream_take_captions(
+            spark, str(tmp_path), size=5, files_per_batch=files_per_batch, output=output
+        )
         return sorted(taken.select("slot", "caption_id").collect())
 
     assert deliver_and_take([90, 80, 90]) == list(enumerate([80, 90]))
@@ -91,23 +95,32 @@ def test_taking_prefers_earlier_deliveries_and_stops_at_the_limit(spark, tmp_pat
 def test_taking_from_a_long_stream_gives_exactly_a_thousand_source_rows(spark, data_dir):
     taken, rows = by("caption_id", captions.stream_take_captions(spark, data_dir)), plain.caption_rows(data_dir)
     assert [taken[key]["slot"] for key in sorted(taken)] == list(range(1_000))
-    assert all((row["image_id"], row["caption"], "train") == (rows[key]["image_id"], rows[key]["caption"], rows[key]["split"]) for key, row in taken.items())
+    assert all(
+        (row["image_id"], row["caption"], "train") == (rows[key]["image_id"], rows[key]["caption"], rows[key]["split"])
+        for key, row in taken.items()
+    )
 
 
 def test_counts_are_published_after_each_delivery(spark, tmp_path, output):
     write_project(tmp_path, cluster_labels=[(1, "kites")], cluster_rows=[(1, "a", 1)])
-    clusters.stream_label_counts(spark, write_project(tmp_path, cluster_rows=[(1, "a", 1)] * 2), files_per_batch=1, output=output)
+    clusters.stream_label_counts(
+        spark, write_project(tmp_path, cluster_rows=[(1, "a", 1)] * 2), files_per_batch=1, output=output
+    )
     published = [spark.read.parquet(str(folder)).collect() for folder in sorted(Path(output, "counts").iterdir())]
     assert published == [[("kites", 1, 1)], [("kites", 3, 1)]]
 
 
-def test_a_streamed_training_set_survives_a_stop_between_its_tables_and_keeps_its_vocabulary(spark, tmp_path, output, monkeypatch):
+def test_a_streamed_training_set_survives_a_stop_between_its_tables_and_keeps_its_vocabulary(
+    spark, tmp_path, output, monkeypatch
+):
     arrivals = [(1, 1, PICTURE, ["boat"], "train"), (2, 1, None, ["boat"], "train")]
     project = write_project(tmp_path, caption_records=[record(1, "kite kite boat")], caption_lists=arrivals)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         stop_after_commits(patch, "items", 0)
         captions.prepare_streamed_training_set(spark, project, output=output)
-    write_project(tmp_path, caption_records=[record(2, "boat " * 9)], caption_lists=[(3, 1, PICTURE, ["boat"], "train")])
+    write_project(
+        tmp_path, caption_records=[record(2, "boat " * 9)], caption_lists=[(3, 1, PICTURE, ["boat"], "train")]
+    )
     items = captions.prepare_streamed_training_set(spark, project, output=output).collect()
     assert sorted((item.caption_id, item.input_ids[1]) for item in items) == [(1, 5), (3, 5)]
     stored = TrainingSet(OutputFolder(spark, output))
