@@ -91,8 +91,10 @@ def parameter_cells(
     ``sheet_path`` follows from the prompt's slug and may be shared. ``sheet_name`` and ``file_name``
     also hold the entry's id, so no sheet takes the place of another.
     """
-    cells = prompts.select("*", slug("prompt").alias("slug"), _axis(step_counts, "int").alias("row_idx", "num_steps")).select(
-        "*", _axis(guidance_scales, "double").alias("col_idx", "guidance")
+    cells = (
+        prompts.withColumn("slug", slug("prompt"))
+        .select("*", _axis(step_counts, "int").alias("row_idx", "num_steps"))
+        .select("*", _axis(guidance_scales, "double").alias("col_idx", "guidance"))
     )
     return cells.select(
         "entry_id",

@@ -27,15 +27,11 @@ class Setting(NamedTuple):
 
     def matches(self) -> Column:
         """Whether a row was rendered under this setting."""
-        return F.expr(
-            f"checkpoint_step = {self.checkpoint_step:d} AND num_steps = {self.num_steps:d} AND guidance = {self.guidance}D"
-        )
+        return functools.reduce(operator.and_, (F.col(name) == value for name, value in self._asdict().items()))
 
     def as_struct(self) -> Column:
-        """The setting as a literal with the types of the render table."""
-        return F.expr(
-            f"struct({self.checkpoint_step:d}L AS checkpoint_step, {self.num_steps:d} AS num_steps, {self.guidance}D AS guidance)"
-        )
+        """The setting as a literal with the names and types of the render table."""
+        return F.struct(*map(F.lit, self)).cast("struct<checkpoint_step: bigint, num_steps: int, guidance: double>")
 
 
 def settings_of(

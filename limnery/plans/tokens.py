@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import TOKEN_LENGTH
-from limnery.operators.tokens import SOURCE_MARKERS, build_vocabulary, padded, room, summarize_truncation, word_tokenizer
+from limnery.operators.tokens import (
+    SOURCE_MARKERS,
+    build_vocabulary,
+    padded,
+    room,
+    summarize_truncation,
+    word_tokenizer,
+)
 from limnery.sources.captions import read_texts
 from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table

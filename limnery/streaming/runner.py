@@ -16,7 +16,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 # A copy may come arbitrarily late, so no watermark can expire the keys that have been seen.
 # RocksDB keeps them off the heap and checkpoints only what each micro-batch changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
