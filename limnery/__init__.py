@@ -1,8 +1,14 @@
 """The data work around a text-to-image model, as Spark jobs.
 
-``plans`` and ``streaming`` hold the jobs. They are put together from ``sources`` (reading and
-storing), ``operators`` (DataFrame to DataFrame), ``functions`` (column expressions and per-value
-helpers) and ``models`` (replaceable encoders and renderers).
+Each package uses only those listed before it:
+
+- ``functions``: column expressions, and small helpers that run inside tasks
+- ``runtime``: sessions, stored tables, and running Python code over a table
+- ``sources``: the project's tables and exchange files
+- ``models``: replaceable encoders and renderers
+- ``operators``: building blocks from DataFrames to DataFrames or fitted models
+- ``plans``: the batch jobs
+- ``streaming``: the streaming jobs
 """
 
 import sys

@@ -13,11 +13,12 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from limnery import plans, streaming
 from limnery.errors import InputError
-from limnery.session import build_session
+from limnery.runtime.session import build_session
 from limnery.sources.tables import SCHEMAS, Project
 
 
@@ -44,6 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(build_session(), Project(options["data_dir"], dict(options["use"])), **_keywords(job, options))
     except (InputError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if options["save"]:
         result.write.parquet(options["save"])
     else:
@@ -63,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="TABLE=PATH",
-            help="read a table from an earlier output",
+            help="read a table from elsewhere, such as an earlier output",
         )
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of printing it")
@@ -84,10 +89,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation
     if typing.get_origin(kind) in (types.UnionType, typing.Union):
         kind = typing.get_args(kind)[0]
-    settings = {"required": True} if parameter.default is parameter.empty else {
-        "default": parameter.default,
-        "help": "default: %(default)s",
-    }
+    if parameter.default is parameter.empty:
+        settings = {"required": True}
+    else:
+        settings = {"default": parameter.default, "help": "default: %(default)s"}
     if typing.get_origin(kind) is Sequence:
         kind, settings["nargs"] = typing.get_args(kind)[0], "+"
     if kind is bool:

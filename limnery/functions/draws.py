@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 Part = Column | int | str
 
+# The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_SPLITMIX_LAST_SHIFT = 31
+
 
 def shuffle_key(*parts: Part) -> Column:
     """Sort key of the shared shuffle order: the hex MD5 of the parts joined by colons."""
@@ -43,17 +48,22 @@ def coin(*parts: Part) -> Column:
     return uniform(*parts) < 0.5
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Inside a task: 64 random bits for each 64-bit integer."""
+    bits = values.astype(np.uint64) * np.uint64(_SPLITMIX_STEP)
+    for shift, factor in _SPLITMIX_MIXERS:
+        bits ^= bits >> shift
+        bits *= np.uint64(factor)
+    return bits ^ bits >> _SPLITMIX_LAST_SHIFT
+
+
 def standard_normals(streams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Inside a task: the first ``lengths[i]`` normal values of each ``random_stream``, end to end.
 
-    A value depends only on its stream and its place in it (SplitMix64, then Box-Muller). Tensors
-    need thousands per row, which numpy draws many times faster than an array expression does.
+    A value depends only on its stream and its place in it (by Box-Muller). Tensors need thousands
+    per row, which numpy draws many times faster than an array expression does.
     """
-    places = np.arange(1, lengths.sum() + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    bits = np.repeat(streams, lengths).view(np.uint64) + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> shift
-        bits *= np.uint64(factor)
-    bits ^= bits >> 31
-    uniforms = (bits.view(np.uint32).astype(np.float32) + 0.5) / 2**32
+    firsts = np.cumsum(lengths) - lengths
+    counters = np.repeat(streams - firsts, lengths) + np.arange(lengths.sum())
+    uniforms = (scramble(counters).view(np.uint32).astype(np.float32) + 0.5) / 2**32
     return np.sqrt(-2 * np.log(uniforms[0::2])) * np.cos(math.tau * uniforms[1::2])

@@ -7,6 +7,10 @@ function. Weights are thus read where they are used and never travel with the jo
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+# Not a loader: it takes rows with a unique caption_id and a caption, and adds input_ids and attention_mask.
+Tokenizer = Callable[[DataFrame], DataFrame]
 
 # texts -> one vector per text
 SentenceEncoder = Callable[[], Callable[[list[str]], np.ndarray]]

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from limnery.defaults import ENCODER_BATCH, TOKEN_LENGTH
 from limnery.functions.batches import to_lists
-from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder
-from limnery.operators.tasks import map_batches
-from limnery.operators.tokens import SOURCE_MARKERS, Tokenizer
-from limnery.sources.files import read_bytes
+from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder, Tokenizer
+from limnery.runtime.files import read_bytes
+from limnery.runtime.tasks import map_batches
 
 
 def sentence_encoder(folder: str, window: int = 256) -> SentenceEncoder:
@@ -25,7 +24,6 @@ def sentence_encoder(folder: str, window: int = 256) -> SentenceEncoder:
     def load():
         tokenizer, encode_tokens = _load_tokenizer(folder), token_encoder(folder)()
         tokenizer.enable_truncation(window)
-        tokenizer.no_padding()
 
         def state_sums(sequences: list[list[int]]) -> np.ndarray:
             lengths = np.array([len(sequence) for sequence in sequences])
@@ -78,13 +76,17 @@ def image_encoder(folder: str) -> ImageEncoder:
     return load
 
 
-def subword_tokenizer(folder: str, length: int = TOKEN_LENGTH, padding_id: int = SOURCE_MARKERS.padding) -> Tokenizer:
-    """The tokenizer that came with a text model, for use in place of the word tokenizer."""
+def subword_tokenizer(folder: str, length: int = TOKEN_LENGTH, padding_id: int | None = None) -> Tokenizer:
+    """The tokenizer that came with a text model, for use in place of the word tokenizer.
+
+    Without a ``padding_id`` it pads with its end marker.
+    """
 
     def load():
         tokenizer = _load_tokenizer(folder)
         tokenizer.enable_truncation(length)
-        tokenizer.enable_padding(length=length, pad_id=padding_id)
+        pad_id = tokenizer.encode("").ids[-1] if padding_id is None else padding_id
+        tokenizer.enable_padding(length=length, pad_id=pad_id)
 
         def encode(captions: pa.Array) -> list[pa.Array]:
             encoded = tokenizer.encode_batch(captions.to_pylist())
@@ -117,4 +119,6 @@ def _load_model(folder: str):
 def _load_tokenizer(folder: str):
     import tokenizers
 
-    return tokenizers.Tokenizer.from_buffer(read_bytes(f"{folder}/tokenizer.json"))
+    tokenizer = tokenizers.Tokenizer.from_buffer(read_bytes(f"{folder}/tokenizer.json"))
+    tokenizer.no_padding()
+    return tokenizer

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnery.sources.store import KeyedTable
+from limnery.runtime.store import KeyedTable
 
 RELEASE_VALUES = ("image_id", "split", "caption")
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from limnery.functions.arrays import elementwise, is_vector, squared_distance
 from limnery.functions.batches import to_lists, to_matrix
 from limnery.functions.geometry import NearestCenter, squared_distances
-from limnery.operators.validation import BAD_VECTOR, OK, passing
-from limnery.session import MEGABYTE
-
-NO_CENTER = "no_center"
+from limnery.functions.status import BAD_VECTOR, NO_CENTER, OK, passing
+from limnery.runtime.session import MEGABYTE
+from limnery.runtime.store import small_table, stage
 
 # The most bytes of centers that are collected and sent to the tasks in one piece.
 PAGE_BYTES = 64 * MEGABYTE
@@ -30,7 +29,7 @@ class Centers(NamedTuple):
 
     def to_frame(self, spark: SparkSession, **columns: np.ndarray) -> DataFrame:
         """The model as a table, with further columns of one value per center."""
-        return spark.createDataFrame(pa.table({"cluster_id": self.ids, **columns, "center": to_lists(self.points)}))
+        return small_table(spark, {"cluster_id": self.ids, **columns, "center": to_lists(self.points)})
 
 
 def center_pages(centers: DataFrame, dims: int, page_bytes: int = PAGE_BYTES) -> Iterator[Centers]:
@@ -69,16 +68,18 @@ def assign(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int =
     """Add ``cluster_id``, ``sq_distance`` and a ``status`` to every row. Works on tables and streams.
 
     Nothing is shuffled and no pair of vector and center becomes a row. A model too large for one
-    page is searched page by page, and the best match of all pages wins.
+    page is searched in one pass per page, and every row carries its best match so far.
     """
     usable = is_vector("embedding", dims)
-    matches = [
-        nearest_match(F.when(usable, F.col("embedding")), page) for page in center_pages(centers, dims, page_bytes)
-    ]
-    status = F.when(~usable, BAD_VECTOR).otherwise(OK if matches else NO_CENTER)
-    best = F.array_min(F.array(*matches).cast(f"array<{_MATCH}>"))
-    matched = vectors.withColumns({"_match": best, "status": status})
-    return matched.select(*vectors.columns, "_match.cluster_id", "_match.sq_distance", "status")
+    rows = vectors.withColumn("_match", F.lit(None).cast(_MATCH))
+    outcome = NO_CENTER
+    for number, page in enumerate(center_pages(centers, dims, page_bytes)):
+        if number and not rows.isStreaming:
+            rows = stage(rows)
+        rows = rows.withColumn("_match", F.least("_match", nearest_match(F.when(usable, F.col("embedding")), page)))
+        outcome = OK
+    status = F.when(usable, outcome).otherwise(BAD_VECTOR)
+    return rows.select(*vectors.columns, "_match.cluster_id", "_match.sq_distance", status.alias("status"))
 
 
 def assignments(vectors: DataFrame, centers: DataFrame, dims: int) -> DataFrame:

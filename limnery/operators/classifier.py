@@ -5,17 +5,18 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnery.errors import EmptyInputError, InputError
 from limnery.functions.draws import uniform
 from limnery.functions.text import words
-from limnery.sources.store import stage
+from limnery.runtime.session import task_slots
+from limnery.runtime.store import stage
 
 # The model has one weight per cluster and word and goes to every task, so its size is limited:
 # it knows the most frequent words that fit.
-_MAX_WEIGHTS = 1 << 23
+_MAX_WEIGHTS = 1 << 22
 _MAX_CLUSTERS = 1 << 13
 
 _SMOOTHING = 0.1
@@ -23,7 +24,7 @@ _WITHHELD_SHARE = 0.2
 
 
 class FittedClassifier(NamedTuple):
-    """A model fitted on all examples, and how often a twin was right on the examples it had not seen."""
+    """A model fitted on all examples, and how often one fitted on most of them was right on the rest."""
 
     model: PipelineModel
     withheld: int
@@ -39,31 +40,16 @@ def fit_classifier(examples: DataFrame, seed: int) -> FittedClassifier:
     """
     worded = examples.where(F.col("caption").isNotNull()).select(_words().alias("words"), "cluster_id")
     distinct = stage(worded.groupBy("words", "cluster_id").count()).withColumn("weight", 1 + F.log("count"))
-    clusters = [
-        str(row[0]) for row in distinct.select("cluster_id").distinct().orderBy("cluster_id").take(_MAX_CLUSTERS + 1)
-    ]
-    if not clusters:
-        raise EmptyInputError("there are no examples with a caption to learn clusters from")
-    if len(clusters) > _MAX_CLUSTERS:
-        raise InputError(f"the examples have more than {_MAX_CLUSTERS} clusters")
-
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_MAX_WEIGHTS // len(clusters)
-    ).fit(distinct)
+    clusters = _cluster_names(distinct)
+    known_words = _MAX_WEIGHTS // len(clusters)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=known_words).fit(distinct)
     indexer = StringIndexerModel.from_labels(clusters, inputCol="cluster_id", outputCol="label")
-    rows = indexer.transform(counter.transform(distinct))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=clusters)
     learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", rawPredictionCol="", probabilityCol="")
 
-    is_withheld = uniform(seed, "withheld", F.col("words")) < _WITHHELD_SHARE
-    # Withheld rows stay in with a vanishing weight, so that the twin numbers the clusters alike.
-    twin = learner.fit(rows.withColumn("weight", F.when(is_withheld, 1e-300).otherwise(F.col("weight"))))
-    right = F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0)
-    withheld, agreement = twin.transform(rows.where(is_withheld)).agg(
-        F.sum("count"), F.sum(right) / F.sum("count")
-    ).first()
-
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=clusters)
-    return FittedClassifier(PipelineModel([counter, learner.fit(rows), namer]), withheld or 0, agreement)
+    # Every task hands in sums as large as the model, so there is only one task per core.
+    rows = indexer.transform(counter.transform(distinct.coalesce(task_slots(examples.sparkSession))))
+    return FittedClassifier(PipelineModel([counter, learner.fit(rows), namer]), *_try_out(learner, rows, seed))
 
 
 def with_predicted_cluster(captions: DataFrame, model: PipelineModel) -> DataFrame:
@@ -72,7 +58,26 @@ def with_predicted_cluster(captions: DataFrame, model: PipelineModel) -> DataFra
     return predicted.select(*captions.columns, F.col("predicted_cluster").cast("long"))
 
 
-def _words():
+def _cluster_names(examples: DataFrame) -> list[str]:
+    found = examples.select("cluster_id").distinct().orderBy("cluster_id").take(_MAX_CLUSTERS + 1)
+    if not found:
+        raise EmptyInputError("there are no examples with a caption to learn clusters from")
+    if len(found) > _MAX_CLUSTERS:
+        raise InputError(f"the examples have more than {_MAX_CLUSTERS} clusters")
+    return [str(row.cluster_id) for row in found]
+
+
+def _try_out(learner: NaiveBayes, rows: DataFrame, seed: int) -> tuple[int, float | None]:
+    """The number of withheld examples, and the share of them that a model of the others gets right."""
+    is_withheld = uniform(seed, "withheld", F.col("words")) < _WITHHELD_SHARE
+    # They stay in with a vanishing weight, because a cluster without rows would shift the others' numbers.
+    twin = learner.fit(rows.withColumn("weight", F.when(is_withheld, 1e-300).otherwise(F.col("weight"))))
+    right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0))
+    withheld, agreement = twin.transform(rows.where(is_withheld)).agg(F.sum("count"), right / F.sum("count")).first()
+    return withheld or 0, agreement
+
+
+def _words() -> Column:
     """A text without words counts as the empty word, so the model's vocabulary is never empty."""
     found = words("caption")
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("")))

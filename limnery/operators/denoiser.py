@@ -6,7 +6,7 @@ error has a closed form at every timestep. So has its expected error over random
 noise. Fitting therefore comes down to weighted least squares, whose sums Spark adds up in one pass.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ from limnery.functions.pixels import Transform
 from limnery.models import ImageEncoder
 from limnery.operators.encoding import picture_encoder
 from limnery.operators.noising import ALPHA_BARS, LOG_VARIANCE_RANGE
-from limnery.operators.tasks import deal, sum_over_tasks
-from limnery.session import MEGABYTE, task_count
+from limnery.runtime.session import task_slots
+from limnery.runtime.store import small_table
+from limnery.runtime.tasks import deal, sum_over_tasks
 
 # Penalty on the text weights, per sample. It keeps them defined where captions are few or alike.
 _RIDGE = 1e-4
 
-_BYTES_PER_TASK = 16 * MEGABYTE
 _PICTURES_PER_PRODUCT = 256
+_SUMS_PER_MERGE = 4
 
 
 class Sums(NamedTuple):
@@ -45,7 +46,7 @@ class Sums(NamedTuple):
         """How many samples were summed."""
         return round(self.gram[0, 0])
 
-    def plus(self, other: "Sums") -> "Sums":
+    def plus(self, other: Self) -> Self:
         """The sums over both sets of samples."""
         return Sums(*map(np.add, self, other))
 
@@ -62,7 +63,7 @@ class Denoiser(NamedTuple):
     variance: np.ndarray
 
     @classmethod
-    def fit(cls, sums: Sums) -> "Denoiser":
+    def fit(cls, sums: Sums) -> Self:
         """The model with the least error on the summed samples."""
         penalty = np.diag([0.0] + [_RIDGE * sums.samples] * (len(sums.gram) - 1))
         # Not ``solve``: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark does.
@@ -78,23 +79,21 @@ class Denoiser(NamedTuple):
         """The training objective on the summed samples, averaged over all timesteps and all noise."""
         if not sums.samples:
             return None
-        excess = sums.unexplained(self.weights) - self.variance
-        errors = (
-            1 - (gain := self._gain(level)) * (np.sqrt(1 - level) - gain * level * excess) for level in ALPHA_BARS
-        )
-        return float(np.mean(sum(errors)) / len(ALPHA_BARS))
+        unexplained, total = sums.unexplained(self.weights), 0.0
+        for alpha_bar in ALPHA_BARS:
+            gain = self._gain(alpha_bar)
+            missed_noise = np.square(1 - gain * np.sqrt(1 - alpha_bar))
+            mistaken_signal = np.square(gain) * alpha_bar * unexplained
+            total += (missed_noise + mistaken_signal).mean()
+        return float(total / len(ALPHA_BARS))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table with one row per latent element."""
-        columns = {
-            "element": np.arange(len(self.variance)),
-            "weights": to_lists(self.weights.T),
-            "variance": self.variance,
-        }
-        return spark.createDataFrame(pa.table(columns))
+        elements, weights = np.arange(len(self.variance)), to_lists(self.weights.T)
+        return small_table(spark, {"element": elements, "weights": weights, "variance": self.variance})
 
     @classmethod
-    def from_frame(cls, model: DataFrame) -> "Denoiser":
+    def from_frame(cls, model: DataFrame) -> Self:
         """Undo ``to_frame``."""
         table = model.toArrow().sort_by("element")
         return cls(to_matrix(table["weights"].combine_chunks()).T, table["variance"].to_numpy())
@@ -113,39 +112,55 @@ def sum_samples(
     """
     width = samples.select(F.size("embedding") + 1).first()[0]
     samples = samples.withColumn("features", F.array_prepend(F.col("embedding").cast("array<double>"), 1.0))
+    per_picture = (
+        samples.groupBy("image_id", "group")
+        .agg(elementwise("sum(visits * features[{}])", width).alias("features"))
+        .groupBy("image_id")
+        .agg(F.collect_list(F.struct("group", "features")).alias("totals"))
+    )
+    grams = _sum_feature_products(samples, groups, width)
+    latent_sums = _sum_latent_products(pictures.join(per_picture, "image_id"), groups, width, transforms, encoder)
+    return [Sums(gram, latent[:-1], latent[-1]) for gram, latent in zip(grams, latent_sums)]
 
-    def gram_of(batch: pa.RecordBatch) -> np.ndarray:
-        features, group, visits = to_matrix(batch["features"]), batch["group"].to_numpy(), batch["visits"].to_numpy()
-        members = [group == number for number in range(groups)]
+
+def _sum_feature_products(samples: DataFrame, groups: int, width: int) -> np.ndarray:
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        features, visits = to_matrix(batch["features"]), batch["visits"].to_numpy()
+        members = [batch["group"].to_numpy() == group for group in range(groups)]
         return np.ravel([(features[rows].T * visits[rows]) @ features[rows] for rows in members])
 
-    def load_latent_sums():
+    tasks = task_slots(samples.sparkSession)
+    rows = samples.select("group", "visits", "features").coalesce(tasks)
+    return sum_over_tasks(rows, tasks, lambda: measure).reshape(groups, width, width)
+
+
+def _sum_latent_products(
+    pictures: DataFrame, groups: int, width: int, transforms: list[Transform], encoder: ImageEncoder
+) -> np.ndarray:
+    """Per group, a row of feature times latent for each feature, and then a row of squared latents."""
+
+    def load():
         encode = picture_encoder(transforms, encoder)
 
-        def latent_sums_of(batch: pa.RecordBatch) -> np.ndarray:
-            parts = [encode(batch["image"][start : start + BATCH_SIZE]) for start in range(0, len(batch), BATCH_SIZE)]
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            parts = [encode(batch["image"].slice(start, BATCH_SIZE)) for start in range(0, len(batch), BATCH_SIZE)]
             means, log_variances = (np.concatenate(part, dtype=float) for part in zip(*parts))
             squares = np.square(means) + np.exp(log_variances.clip(*LOG_VARIANCE_RANGE))
-            totals, group_totals = np.zeros((groups, width, len(batch))), batch["totals"].flatten()
-            place = group_totals.field("group").to_numpy(), slice(None), batch[
-                "totals"
-            ].value_parent_indices().to_numpy()
-            totals[place] = to_matrix(group_totals.field("total"))
-            return np.hstack([LATENT_SCALE * totals @ means, LATENT_SCALE**2 * totals[:, :1] @ squares]).ravel()
+            features = _dense_totals(batch["totals"], groups, width)
+            visits = features[:, :1]
+            return np.hstack([LATENT_SCALE * features @ means, LATENT_SCALE**2 * visits @ squares]).ravel()
 
-        return latent_sums_of
+        return measure
 
-    totals = (
-        samples.groupBy("image_id", "group")
-        .agg(elementwise("sum(visits * features[{}])", width).alias("total"))
-        .groupBy("image_id")
-        .agg(F.collect_list(F.struct("group", "total")).alias("totals"))
-    )
-    tasks = task_count(pictures, _BYTES_PER_TASK)
-    grams = sum_over_tasks(samples.select("group", "visits", "features").coalesce(tasks), tasks, lambda: gram_of)
-    work = deal(pictures.join(totals, "image_id"), tasks, "image_id")
-    latent_sums = sum_over_tasks(work, tasks, load_latent_sums, _PICTURES_PER_PRODUCT, fan_in=4)
-    return [
-        Sums(gram, latent[:-1], latent[-1])
-        for gram, latent in zip(grams.reshape(groups, width, width), latent_sums.reshape(groups, width + 1, -1))
-    ]
+    # Every task hands in sums as large as the model, so there is only one task per core.
+    tasks = task_slots(pictures.sparkSession)
+    sums = sum_over_tasks(deal(pictures, tasks, "image_id"), tasks, load, _PICTURES_PER_PRODUCT, _SUMS_PER_MERGE)
+    return sums.reshape(groups, width + 1, -1)
+
+
+def _dense_totals(totals: pa.Array, groups: int, width: int) -> np.ndarray:
+    """Each picture's list of summed features per group, as groups x features x pictures."""
+    dense, entries = np.zeros((groups, width, len(totals))), totals.flatten()
+    group, picture = entries.field("group").to_numpy(), totals.value_parent_indices().to_numpy()
+    dense[group, :, picture] = to_matrix(entries.field("features"))
+    return dense

@@ -13,7 +13,7 @@ from limnery.functions import pixels, png
 from limnery.functions.batches import chunks, pack_tensor, to_lists, to_matrix
 from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder
 from limnery.operators.pictures import transformed
-from limnery.operators.tasks import map_batches
+from limnery.runtime.tasks import map_batches
 
 
 def embed(captions: DataFrame, encoder: SentenceEncoder, batch_size: int) -> DataFrame:
@@ -62,13 +62,21 @@ def encode_pictures(
     """Turn each decodable ``image`` into ``latent_mean`` and ``latent_logvar``, channel by channel.
 
     Decoding, transforming and encoding share one task, so the large pixel tensors are never stored.
+    ``elements``, ``latent_std`` (of the mean's elements) and ``mean_logvar`` describe each latent.
     """
 
     def load():
         encode = picture_encoder(transforms, encoder)
-        return lambda images: [to_lists(part) for part in encode(images)]
 
-    return map_batches(pictures, ["image"], "latent_mean ARRAY<FLOAT>, latent_logvar ARRAY<FLOAT>", load, batch_size)
+        def run(images: pa.Array) -> list:
+            means, log_variances = encode(images)
+            summary = [means.shape[1]] * len(means), means.std(axis=1), log_variances.mean(axis=1)
+            return [to_lists(means), to_lists(log_variances), *summary]
+
+        return run
+
+    outputs = "latent_mean ARRAY<FLOAT>, latent_logvar ARRAY<FLOAT>, elements INT, latent_std FLOAT, mean_logvar FLOAT"
+    return map_batches(pictures, ["image"], outputs, load, batch_size)
 
 
 def picture_encoder(

@@ -22,7 +22,7 @@ from limnery.functions.arrays import constant_array
 from limnery.functions.text import slug
 from limnery.operators.joins import lookup
 from limnery.operators.ordering import with_sorted_position
-from limnery.session import MEGABYTE, task_count
+from limnery.runtime.session import MEGABYTE, task_count
 
 PROMPT_PARTS = ("subject", "style", "setting")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnery.session import fits_broadcast
+from limnery.runtime.session import fits_broadcast
 
 _ROWS_PER_SPLIT = 50_000
 _MAX_SPLITS = 8_192

@@ -1,32 +1,27 @@
 """Fitting k-means, with all restarts sharing each pass over the data.
 
-Ten separate fits would read the vectors ten times per iteration. Here the vectors are cached once
-as dense blocks, and one pass tallies every restart that is still moving. A pass shuffles no
-vectors: each task gives per-cluster sums, and only those are merged.
+Ten fits of Spark ML's KMeans would read the vectors ten times per iteration. Here one pass tallies
+every restart that is still moving. Each restart begins with centers that already fit a small
+weighted pool of vectors, so about ten passes over all vectors are enough.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from limnery.errors import EmptyInputError, require_positive
+from limnery.errors import require_positive
 from limnery.functions.batches import to_lists, to_matrix
-from limnery.functions.geometry import NearestCenter, cluster_means, cluster_sums, seed_centers, squared_distances
-from limnery.operators.centers import Centers
-from limnery.operators.tasks import deal, sum_over_tasks
-from limnery.session import MEGABYTE, task_count
+from limnery.functions.draws import scramble
+from limnery.functions.geometry import NearestCenter, seed_centers, squared_distances
+from limnery.operators.vector_blocks import Tally, VectorBlocks, unpack_blocks
 
 log = logging.getLogger(__name__)
 
-_BLOCK_ROWS = 2_048
-_BYTES_PER_TASK = 32 * MEGABYTE
-
 # A start has settled when moving its centers would save less than this share of its cost.
 _SETTLED_GAIN = 1e-4
 _MAX_PASSES = 300
@@ -34,133 +29,26 @@ _MAX_PASSES = 300
 # A start is out of the race if so many passes at its present gain would not reach the best one.
 _CATCH_UP_PASSES = 50
 
-# Starting centers come from a weighted pool of about this many vectors per cluster. It is drawn
-# again if all vectors cost this many times what the pool predicted, for then it missed a group.
+# A pool holds about this many vectors per cluster, however large the input is.
 _POOL_PER_CLUSTER = 80
+_MIN_POOL = 800
+
+# Pools are drawn again if all vectors cost this many times what they predicted, for then they missed a group.
 _POOL_MISJUDGED = 1.5
 _MAX_POOLS = 4
 
 
-@dataclass(frozen=True)
-class Tally:
-    """What one pass found for one set of centers: the vectors that each attracts, and the total cost."""
+class _Start(NamedTuple):
+    """Starting centers, and the cost on all vectors that their pool predicts."""
 
     centers: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    cost: float
-
-    @property
-    def movement(self) -> np.ndarray:
-        """Squared distance from each center to the mean of its vectors."""
-        return squared_distances(self.means, self.centers)
-
-    @property
-    def gain(self) -> float:
-        """The cost that moving every center to its mean saves."""
-        return float(self.sizes @ self.movement)
-
-    @property
-    def model(self) -> Centers:
-        """The centers, numbered from 0."""
-        return Centers(np.arange(len(self.centers)), self.centers)
-
+    expected_cost: float
 
-class VectorBlocks:
-    """Usable, equally long vectors cached as dense blocks for the length of a ``with`` block.
 
-    The blocks are a function of the rows and the number of tasks, not of the input order, and a
-    lost block is rebuilt from its lineage.
-    """
-
-    def __init__(self, vectors: DataFrame, key: str = "caption_id"):
-        self._tasks = task_count(vectors, _BYTES_PER_TASK)
-        ordered = deal(vectors, self._tasks, key).sortWithinPartitions(key)
-        embeddings = ordered.select(F.col("embedding").cast("array<float>"))
-        self._blocks = embeddings.mapInArrow(_pack_blocks, "vectors INT, block BINARY")
-
-    def __enter__(self) -> "VectorBlocks":
-        self._blocks.persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-
-    def as_one_cluster(self) -> Tally:
-        """The tally of a single center at the mean of all vectors."""
-
-        def measure(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(np.r_[len(block), np.square(block).sum(), block.sum(axis=0)] for block in _blocks_of(batch))
-
-        totals = sum_over_tasks(self._blocks, self._tasks, lambda: measure)
-        if totals is None:
-            raise EmptyInputError("there are no usable vectors to cluster")
-        count, squares, mean = totals[0], totals[1], totals[2:] / totals[0]
-        return Tally(mean[None], np.array([int(count)]), mean[None], max(0.0, squares - count * (mean @ mean)))
-
-    def tally(self, center_sets: Sequence[np.ndarray]) -> list[Tally]:
-        """Give every vector to its nearest center, for several sets of centers in one pass."""
-        searches = [(centers, NearestCenter(centers)) for centers in center_sets]
-
-        def measure(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(
-                np.vstack([_tally_block(block, *search) for search in searches]) for block in _blocks_of(batch)
-            ).ravel()
-
-        ends = np.cumsum([len(centers) for centers in center_sets])
-        totals = sum_over_tasks(self._blocks, self._tasks, lambda: measure)
-        rows = np.zeros((ends[-1], center_sets[0].shape[1] + 2)) if totals is None else totals.reshape(ends[-1], -1)
-        return [
-            Tally(
-                centers, part[:, 0].astype(np.int64), cluster_means(part[:, 2:], part[:, 0], centers), part[:, 1].sum()
-            )
-            for centers, part in zip(center_sets, np.split(rows, ends[:-1]))
-        ]
-
-    def seed(self, guide: Tally, k: int, starts: int, seed: Sequence[int]) -> list[tuple[np.ndarray, float]]:
-        """Starting centers for each start, with the cost that they are expected to have.
-
-        Each start draws its own weighted pool, which favors vectors that lie in small clusters of
-        the ``guide`` or far from their center (a coreset; Bachem, Lucic and Krause, 2018). The pool's
-        size depends on ``k`` alone, and one task per start picks centers from it.
-        """
-        nearest, pool_size = NearestCenter(guide.centers), _POOL_PER_CLUSTER * max(k, 10)
-
-        def chances_of(block: np.ndarray) -> np.ndarray:
-            found = nearest(block)
-            by_size = 1 / (np.count_nonzero(guide.sizes) * guide.sizes[found])
-            by_cost = squared_distances(block, guide.centers[found]) / guide.cost if guide.cost else by_size
-            return np.minimum(1, pool_size * (by_size + by_cost) / 2)
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = None
-            for batch in filter(len, batches):
-                random = random or np.random.default_rng([*seed, 0, batch["task"][0].as_py()])
-                for block in _blocks_of(batch):
-                    chances = chances_of(block)
-                    start, row = np.nonzero(random.random((starts, len(block))) < chances)
-                    yield pa.record_batch({"start": start, "weight": 1 / chances[row], "vector": to_lists(block[row])})
-
-        def pick(pool: pa.Table) -> pa.Table:
-            start = pool["start"][0].as_py()
-            # Sorting and merging equal vectors makes the pool independent of the shuffle's order.
-            vectors, first, copies = np.unique(
-                to_matrix(pool["vector"].combine_chunks()), axis=0, return_index=True, return_counts=True
-            )
-            weights = pool["weight"].to_numpy()[first] * copies
-            centers, cost = seed_centers(vectors, weights, k, np.random.default_rng([*seed, 1, start]))
-            return pa.table({"start": [start], "centers": [centers.tobytes()], "cost": [cost]})
-
-        pools = self._blocks.withColumn("task", F.spark_partition_id()).mapInArrow(
-            draw, "start BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>"
-        )
-        picked = pools.repartition(starts, "start").groupBy("start").applyInArrow(
-            pick, "start BIGINT, centers BINARY, cost DOUBLE"
-        )
-        return [
-            (np.frombuffer(row.centers).reshape(-1, guide.centers.shape[1]), row.cost)
-            for row in sorted(picked.collect())
-        ]
+def fit(vectors: DataFrame, k: int, starts: int, seed: int) -> Tally:
+    """The cheapest of ``starts`` k-means fits."""
+    tallies = fit_starts(vectors, k, starts, seed, race=True)
+    return tallies[cheapest(tallies)]
 
 
 def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int, race: bool = False) -> list[Tally]:
@@ -174,11 +62,7 @@ def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int, race: bool =
         tallies = _first_tallies(blocks, k, starts, seed)
         for _ in range(_MAX_PASSES):
             to_beat = tallies[cheapest(tallies)].cost if race else math.inf
-            moving = [
-                start
-                for start, tally in enumerate(tallies)
-                if tally.gain > _SETTLED_GAIN * tally.cost and tally.cost - _CATCH_UP_PASSES * tally.gain < to_beat
-            ]
+            moving = [start for start, tally in enumerate(tallies) if _worth_another_pass(tally, to_beat)]
             if not moving:
                 break
             for start, tally in zip(moving, blocks.tally([tallies[start].means for start in moving])):
@@ -191,10 +75,8 @@ def cheapest(tallies: Sequence[Tally]) -> int:
     return int(np.argmin([tally.cost for tally in tallies]))
 
 
-def fit(vectors: DataFrame, k: int, starts: int, seed: int) -> Tally:
-    """The cheapest of ``starts`` k-means fits."""
-    tallies = fit_starts(vectors, k, starts, seed, race=True)
-    return tallies[cheapest(tallies)]
+def _worth_another_pass(tally: Tally, to_beat: float) -> bool:
+    return tally.gain > _SETTLED_GAIN * tally.cost and tally.cost - _CATCH_UP_PASSES * tally.gain < to_beat
 
 
 def _first_tallies(blocks: VectorBlocks, k: int, starts: int, seed: int) -> list[Tally]:
@@ -202,29 +84,53 @@ def _first_tallies(blocks: VectorBlocks, k: int, starts: int, seed: int) -> list
     count = guide.sizes.item()
     if count < k:
         log.warning("k is reduced from %d to %d, the number of vectors", k, count)
-    for attempt in range(_MAX_POOLS):
-        center_sets, expected = zip(*blocks.seed(guide, min(k, count), starts, [seed % 2**64, attempt]))
-        tallies = blocks.tally(center_sets)
-        guide = tallies[best := cheapest(tallies)]
-        if guide.cost <= _POOL_MISJUDGED * expected[best]:
+        k = count
+    for start_seeds in np.random.default_rng(seed % 2**64).integers(2**62, size=(_MAX_POOLS, starts)):
+        pools = _draw_pools(blocks, guide, max(_MIN_POOL, _POOL_PER_CLUSTER * k), start_seeds)
+        seeded = _pick_centers(pools, k, start_seeds)
+        tallies = blocks.tally([start.centers for start in seeded])
+        best = cheapest(tallies)
+        guide = tallies[best]
+        if guide.cost <= _POOL_MISJUDGED * seeded[best].expected_cost:
             break
     return tallies
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCK_ROWS):
-            block = to_matrix(batch["embedding"].slice(start, _BLOCK_ROWS))
-            yield pa.record_batch({"vectors": pa.array([len(block)], pa.int32()), "block": [block.tobytes()]})
+def _draw_pools(blocks: VectorBlocks, guide: Tally, size: int, start_seeds: np.ndarray) -> DataFrame:
+    """For each ``start``, about ``size`` vectors with the ``weight`` that each stands for.
+
+    The draw favors vectors that lie in small clusters of the ``guide`` or far from their center,
+    which makes the pool a coreset (Bachem, Lucic and Krause, 2018).
+    """
+    nearest = NearestCenter(guide.centers)
+
+    def chances_of(vectors: np.ndarray) -> np.ndarray:
+        found = nearest(vectors)
+        by_size = 1 / (np.count_nonzero(guide.sizes) * guide.sizes[found])
+        by_cost = squared_distances(vectors, guide.centers[found]) / guide.cost if guide.cost else by_size
+        return np.minimum(1, size * (by_size + by_cost) / 2)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key_hashes, vectors in (block for batch in batches for block in unpack_blocks(batch)):
+            chances = chances_of(vectors)
+            start, row = np.nonzero(scramble(start_seeds[:, None] ^ key_hashes) / 2.0**64 <= chances)
+            yield pa.record_batch(
+                {"start": start, "key": key_hashes[row], "weight": 1 / chances[row], "vector": to_lists(vectors[row])}
+            )
+
+    return blocks.frame.mapInArrow(draw, "start BIGINT, key BIGINT, weight DOUBLE, vector ARRAY<DOUBLE>")
 
 
-def _blocks_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for vectors, block in zip(batch["vectors"].to_pylist(), batch["block"]):
-        yield np.frombuffer(block.as_buffer(), np.float32).reshape(vectors, -1).astype(float)
+def _pick_centers(pools: DataFrame, k: int, start_seeds: np.ndarray) -> list[_Start]:
+    """Seed all starts side by side, each from its own pool."""
 
+    def pick(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by("key")
+        start = pool["start"][0].as_py()
+        vectors, weights = to_matrix(pool["vector"].combine_chunks()), pool["weight"].to_numpy()
+        centers, cost = seed_centers(vectors, weights, k, np.random.default_rng(start_seeds[start]))
+        return pa.table({"start": [start], "centers": [centers.tolist()], "cost": [cost]})
 
-def _tally_block(block: np.ndarray, centers: np.ndarray, nearest: NearestCenter) -> np.ndarray:
-    """One row per center: its vectors' number, cost and sum."""
-    found, k = nearest(block), len(centers)
-    costs = np.bincount(found, squared_distances(block, centers[found]), k)
-    return np.column_stack([np.bincount(found, minlength=k), costs, cluster_sums(block, found, k)])
+    by_start = pools.repartition(len(start_seeds), "start").groupBy("start")
+    picked = by_start.applyInArrow(pick, "start BIGINT, centers ARRAY<ARRAY<DOUBLE>>, cost DOUBLE")
+    return [_Start(np.array(row.centers), row.cost) for row in sorted(picked.collect())]

@@ -9,9 +9,9 @@ from limnery.defaults import BETA_END, BETA_START, LATENT_SCALE, TIMESTEPS
 from limnery.functions.arrays import all_finite, constant_array, finite_pair
 from limnery.functions.batches import flat_values, lists_like
 from limnery.functions.draws import random_stream, standard_normals, uniform_int
+from limnery.functions.status import BAD_LATENT, ok_if
 from limnery.operators.joins import lookup
-from limnery.operators.tasks import map_batches
-from limnery.operators.validation import BAD_LATENT, status_unless
+from limnery.runtime.tasks import map_batches, spread
 
 # The range to which a latent's log variance is limited before a draw.
 LOG_VARIANCE_RANGE = (-30.0, 20.0)
@@ -26,7 +26,8 @@ ALPHA_BARS = np.cumprod(1 - BETAS)
 _SIGNAL = LATENT_SCALE * np.sqrt(ALPHA_BARS)
 _SPREAD = np.sqrt(1 - ALPHA_BARS)
 
-_LATENTS_PER_BATCH = 512
+# A row of full-size latents takes 32 KB, so only this many are computed or stored together.
+LATENTS_PER_GROUP = 256
 
 
 def schedule_table(spark: SparkSession) -> DataFrame:
@@ -58,12 +59,12 @@ def draw_latents(latents: DataFrame, seed: int) -> DataFrame:
     usable, moments = finite_pair("latent_mean", "latent_logvar"), ["latent_mean", "latent_logvar"]
     rows = latents.select(
         "image_id",
-        status_unless(usable, BAD_LATENT).alias("status"),
+        ok_if(usable, BAD_LATENT).alias("status"),
         *(F.when(usable, F.col(name)).alias(name) for name in moments),
         random_stream(seed, "latent", F.col("image_id")).alias("stream"),
     )
     outputs = "elements INT, draw ARRAY<FLOAT>, latent ARRAY<FLOAT>"
-    return map_batches(rows, [*moments, "stream"], outputs, lambda: draw, _LATENTS_PER_BATCH)
+    return map_batches(rows, [*moments, "stream"], outputs, lambda: draw, LATENTS_PER_GROUP)
 
 
 def noise_examples(captions: DataFrame, latents: DataFrame, seed: int, epoch: int) -> DataFrame:
@@ -81,16 +82,17 @@ def noise_examples(captions: DataFrame, latents: DataFrame, seed: int, epoch: in
         ]
 
     visit = (seed, epoch, F.col("caption_id"))
-    rows = lookup(captions.select("caption_id", "image_id"), _usable_means(latents), ["image_id"]).select(
+    ids = spread(captions.select("caption_id", "image_id"), "caption_id")
+    rows = lookup(ids, _usable_means(latents), ["image_id"]).select(
         "caption_id",
         "image_id",
-        status_unless(F.col("latent_mean").isNotNull(), BAD_LATENT).alias("status"),
+        ok_if(F.col("latent_mean").isNotNull(), BAD_LATENT).alias("status"),
         "latent_mean",
         uniform_int(TIMESTEPS, "timestep", *visit).alias("timestep"),
         random_stream("noise", *visit).alias("stream"),
     )
     outputs = "elements INT, timestep INT, noise ARRAY<FLOAT>, noisy ARRAY<FLOAT>"
-    return map_batches(rows, ["latent_mean", "timestep", "stream"], outputs, lambda: add_noise, _LATENTS_PER_BATCH)
+    return map_batches(rows, ["latent_mean", "timestep", "stream"], outputs, lambda: add_noise, LATENTS_PER_GROUP)
 
 
 def replay(outputs: DataFrame, captions: DataFrame, latents: DataFrame) -> DataFrame:

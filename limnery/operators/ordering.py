@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from limnery.functions.arrays import constant_array
 from limnery.functions.draws import key_fraction, shuffle_key
-from limnery.session import MEGABYTE, estimated_bytes, task_count
-from limnery.sources.store import stage
+from limnery.runtime.session import MEGABYTE, estimated_bytes, task_count
+from limnery.runtime.store import stage
 
 _MAX_BUCKETS = 1 << 18
 _BUCKETS_PER_TASK = 8

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from limnery.errors import require_positive
 from limnery.operators.centers import PAGE_BYTES, Centers, center_pages, recompute_centers
-from limnery.operators.kmeans import VectorBlocks
-from limnery.sources.store import StoredTable, stage
+from limnery.operators.vector_blocks import VectorBlocks
+from limnery.runtime.store import StoredTable, stage
 
 
 class _Step(NamedTuple):

@@ -2,18 +2,19 @@
 
 import functools
 import hashlib
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnery.errors import require_positive
 from limnery.functions import pixels, png
 from limnery.models import Renderer
 from limnery.operators.joins import lookup
-from limnery.operators.tasks import in_waves, map_batches, map_rows, spread
-from limnery.sources.store import StoredTable
+from limnery.runtime.store import StoredTable
+from limnery.runtime.tasks import in_waves, map_batches, map_rows, spread
 
 PICTURES_PER_TASK = 2_000
 SHEET = ("workspace_id", "folder", "sheet_name")
@@ -24,10 +25,14 @@ _PICTURE = ("workspace_id", "folder", "file_name", "checkpoint_name", "prompt",
 # A model with more pictures than this is loaded by several tasks, each taking about so many.
 _PICTURES_PER_LOAD = 128
 _PICTURES_PER_BATCH = 64
+_TILES_PER_BATCH = 512
 
 
 def with_picture_key(cells: DataFrame) -> DataFrame:
-    """Add the digest by which a cell finds its stored picture. A blank cell's key matches none."""
+    """Add the digest by which a cell finds its stored picture.
+
+    Blank cells get keys of their own that match nothing, since null would be one hot key.
+    """
     place = [F.when(F.col("prompt").isNull(), F.col(name)).alias(name) for name in ("row_idx", "col_idx")]
     return cells.withColumn("picture_key", F.md5(F.to_json(F.struct(*_PICTURE, *place))))
 
@@ -52,36 +57,34 @@ def compose_sheets(tiles: DataFrame, sheet: Sequence[str], rows: int, columns: i
     ``tile_id`` of pictures that left their slot white. A page with no other has 0 ``tiles`` and no ``image``.
     """
     require_positive(rows=rows, columns=columns)
-
-    def compose(slots: list[dict]) -> dict:
-        opened = [(slot, png.parse(slot["image"])) for slot in slots]
-        placed = [(slot["row"], slot["column"], png.to_rgb(picture)) for slot, picture in opened if picture]
-        page = {"tiles": len(placed), "undecodable": sorted(slot["tile_id"] for slot, picture in opened if not picture)}
-        if placed:
-            used = [1 + max(slot[axis] for slot in slots) for axis in ("row", "column")]
-            rgb = pixels.tile(placed, *(used if trim else (rows, columns)))
-            digest = hashlib.sha256(rgb).hexdigest()
-            page.update(width=rgb.shape[1], height=rgb.shape[0], pixel_sha256=digest, image=png.encode(rgb))
-        return page
-
-    slot = F.struct(
-        (F.col("row_idx") % rows).alias("row"), (F.col("col_idx") % columns).alias("column"), "tile_id", "image"
+    page = [*sheet, "page_row", "page_col"]
+    slots = tiles.selectExpr(
+        *sheet,
+        f"row_idx DIV {rows} AS page_row",
+        f"col_idx DIV {columns} AS page_col",
+        f"struct(row_idx % {rows} AS down, col_idx % {columns} AS across, tile_id, image) AS slot",
     )
-    pages = tiles.groupBy(*sheet, _page("row_idx", rows).alias("page_row"), _page("col_idx", columns).alias("page_col"))
-    outputs = (
-        "tiles INT, width INT, height INT, pixel_sha256 STRING, image BINARY, "
-        f"undecodable ARRAY<{dict(tiles.dtypes)['tile_id']}>"
-    )
-    return map_rows(
-        spread(pages.agg(F.collect_list(slot).alias("slots")), *sheet, "page_row", "page_col"),
-        ["slots"],
-        outputs,
-        compose,
-    )
-
-
-def _page(index: str, size: int) -> Column:
-    return F.expr(f"{index} DIV {size}")
+    pages = spread(slots.groupBy(*page).agg(F.collect_list("slot").alias("slots")), *page)
+    id_type = tiles.schema["tile_id"].dataType.simpleString()
+    outputs = f"tiles INT, width INT, height INT, pixel_sha256 STRING, image BINARY, undecodable ARRAY<{id_type}>"
+    compose = functools.partial(_compose_page, shape=None if trim else (rows, columns))
+    return map_rows(pages, ["slots"], outputs, compose, math.ceil(_TILES_PER_BATCH / (rows * columns)))
+
+
+def _compose_page(slots: list[dict], shape: tuple[int, int] | None) -> dict:
+    placed, undecodable = [], []
+    for slot in slots:
+        if picture := png.parse(slot["image"]):
+            placed.append((slot["down"], slot["across"], png.to_rgb(picture)))
+        else:
+            undecodable.append(slot["tile_id"])
+    page = {"tiles": len(placed), "undecodable": sorted(undecodable)}
+    if not placed:
+        return page
+    rgb = pixels.tile(placed, *(shape or [1 + max(slot[axis] for slot in slots) for axis in ("down", "across")]))
+    height, width, _ = rgb.shape
+    digest = hashlib.sha256(rgb).hexdigest()
+    return {**page, "width": width, "height": height, "pixel_sha256": digest, "image": png.encode(rgb)}
 
 
 def _render(jobs: DataFrame, renderer: Renderer) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnery.sources.store import KeyedTable
+from limnery.runtime.store import KeyedTable
 
 CELL = ("entry_id", "checkpoint_step", "num_steps", "guidance")
 

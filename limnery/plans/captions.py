@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import TRAIN_SPLIT
+from limnery.functions.status import failing
 from limnery.operators.captions import count_captions, merge_release
-from limnery.operators.validation import check_rows, failing, require_valid
+from limnery.operators.validation import check_rows, require_valid
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_captions, read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from limnery.defaults import VECTOR_DIMS
 from limnery.functions.arrays import is_vector
+from limnery.functions.status import passing
 from limnery.operators.centers import assignments, distinct_vectors, recompute_centers
 from limnery.operators.labels import elect_labels, with_known_cluster, with_labels
 from limnery.operators.sampling import top_per_group
-from limnery.operators.validation import passing
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

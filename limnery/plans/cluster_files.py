@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import SEED
+from limnery.functions.status import OK, passing
+from limnery.operators.joins import lookup
 from limnery.operators.labels import count_clusters, rank_labels, with_labels
 from limnery.operators.sampling import sample_per_group
-from limnery.operators.validation import OK, passing
+from limnery.runtime.store import OutputFolder, StoredTable
 from limnery.sources import cluster_files
 from limnery.sources.csv_files import read_csv_files, split_large_bodies
 from limnery.sources.label_maps import read_label_map
-from limnery.sources.store import OutputFolder, StoredTable
 from limnery.sources.tables import DataDir, read_table
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,8 @@ def review_clusters(
     """Show the size and a few random captions of every cluster in the files, to see what each is about."""
     files = _files(spark, data_dir, csv_path)
     _warn_of_missing_ids(files)
-    return _preview(_load(files, OutputFolder(spark, output, "review_clusters")), per_cluster, seed)
+    records = _load(files, OutputFolder(spark, output, "review_clusters"))
+    return _preview(records, per_cluster, seed).orderBy("cluster_id", "sample_rank")
 
 
 def review_labeled_clusters(
@@ -78,15 +80,11 @@ def review_labeled_clusters(
     labels = read_label_map(spark, label_map) if label_map else read_table(spark, data_dir, "cluster_labels")
     records = _load(_files(spark, data_dir, csv_path), folder)
     bars = folder.table("label_counts").replace(rank_labels(count_clusters(records), labels))
-    labeled = with_labels(_preview(records, per_cluster, seed), labels).join(bars, "label")
-    return labeled.select(
-        "cluster_id",
-        "sample_rank",
-        "label",
-        "cluster_size",
-        F.col("captions").alias("label_size"),
-        "image_ref",
-        "caption",
+    label_sizes = bars.select("label", F.col("captions").alias("label_size"))
+    return (
+        lookup(with_labels(_preview(records, per_cluster, seed), labels), label_sizes, ["label"], "inner")
+        .select("cluster_id", "sample_rank", "label", "cluster_size", "label_size", "image_ref", "caption")
+        .orderBy("cluster_id", "sample_rank")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from limnery.defaults import CLUSTERING_SAMPLE, CLUSTERS, ENCODER_BATCH, KMEANS_STARTS, SEED, VECTOR_DIMS
 from limnery.errors import EmptyInputError
 from limnery.functions.arrays import is_vector
+from limnery.functions.status import BAD_VECTOR, ok_if, passing
 from limnery.models import SentenceEncoder, stand_ins
 from limnery.operators import kmeans
 from limnery.operators.centers import assignments, distinct_vectors, nearest_match
@@ -16,10 +17,10 @@ from limnery.operators.encoding import embed
 from limnery.operators.joins import lookup
 from limnery.operators.refinement import refine
 from limnery.operators.sampling import seeded_sample
-from limnery.operators.validation import BAD_VECTOR, passing, status_unless
+from limnery.operators.vector_blocks import Tally
+from limnery.runtime.store import OutputFolder, small_table, stage
 from limnery.sources.captions import read_texts
 from limnery.sources.cluster_files import write_cluster_csv
-from limnery.sources.store import OutputFolder, stage
 from limnery.sources.tables import DataDir, read_table
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ def kmeans_vectors(
     usable = is_vector("embedding", dims)
     match = nearest_match(F.when(usable, F.col("embedding")), best.model, measure_to=best.means)
     assigned = rows.withColumn("match", match).select(
-        "caption_id", "match.cluster_id", "match.sq_distance", status_unless(usable, BAD_VECTOR).alias("status")
+        "caption_id", "match.cluster_id", "match.sq_distance", ok_if(usable, BAD_VECTOR).alias("status")
     )
     return passing(folder.table("assignments").replace(assigned.dropDuplicates(["caption_id"]), ["status"]))
 
@@ -107,7 +108,7 @@ def kmeans_restart_costs(
         "cost": [tally.cost for tally in tallies],
         "chosen": [start == kmeans.cheapest(tallies) for start in range(starts)],
     }
-    return spark.createDataFrame(pa.table(columns))
+    return small_table(spark, columns)
 
 
 def kmeans_sample_then_assign(
@@ -193,5 +194,5 @@ def _vectors(spark: SparkSession, data_dir: DataDir, dims: int) -> DataFrame:
     return distinct_vectors(read_table(spark, data_dir, "caption_vectors"), dims)
 
 
-def _store_centers(tally: kmeans.Tally, folder: OutputFolder) -> DataFrame:
+def _store_centers(tally: Tally, folder: OutputFolder) -> DataFrame:
     return folder.table("centers").replace(tally.model.to_frame(folder.spark, size=tally.sizes))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import SEED
+from limnery.functions.status import failing, passing
 from limnery.operators import noising
-from limnery.operators.validation import failing, passing
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,8 @@ def sample_latents(spark: SparkSession, data_dir: DataDir, *, seed: int = SEED,
     Stores ``latents``, with unusable rows apart.
     """
     drawn = noising.draw_latents(read_table(spark, data_dir, "image_latents"), seed)
-    return passing(OutputFolder(spark, output, "sample_latents").table("latents").replace(drawn, ["status"]))
+    table = OutputFolder(spark, output, "sample_latents").table("latents", noising.LATENTS_PER_GROUP)
+    return passing(table.replace(drawn, ["status"]))
 
 
 def noise_schedule(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -38,10 +39,9 @@ def noised_training_examples(
 
     Stores ``examples``, where captions without a usable latent lie apart.
     """
-    examples = noising.noise_examples(
-        read_texts(spark, data_dir), read_table(spark, data_dir, "image_latents"), seed, epoch
-    )
-    stored = OutputFolder(spark, output, "noised_training_examples").table("examples").replace(examples, ["status"])
+    captions, latents = read_texts(spark, data_dir), read_table(spark, data_dir, "image_latents")
+    table = OutputFolder(spark, output, "noised_training_examples").table("examples", noising.LATENTS_PER_GROUP)
+    stored = table.replace(noising.noise_examples(captions, latents, seed, epoch), ["status"])
     if skipped := failing(stored).count():
         log.warning("%d captions have no usable latent", skipped)
     return passing(stored)

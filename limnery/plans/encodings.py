@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from limnery.defaults import BATCH_SIZE, ENCODER_BATCH, IMAGE_SIZE
 from limnery.functions.pixels import resize_and_crop
-from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder, pretrained, stand_ins
+from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder, Tokenizer, pretrained, stand_ins
 from limnery.operators.encoding import embed, encode_pictures, encode_tokens
 from limnery.operators.joins import lookup
+from limnery.operators.noising import LATENTS_PER_GROUP
 from limnery.operators.pictures import one_picture_per_id
-from limnery.operators.tasks import in_waves
-from limnery.operators.tokens import Tokenizer, build_vocabulary, word_tokenizer
+from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.operators.validation import is_decodable
-from limnery.sources import storage
+from limnery.runtime import storage
+from limnery.runtime.store import OutputFolder
+from limnery.runtime.tasks import in_waves
 from limnery.sources.captions import read_captions, read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir
 
 _SEQUENCES_PER_TASK = 10_000
@@ -95,15 +96,16 @@ def encode_image_latents(
     layout: str = "nested",
     output: str | None = None,
 ) -> DataFrame:
-    """Give every decodable picture its latent mean and log variance, unscaled.
+    """Store the unscaled latent mean and log variance of every decodable picture, and return a summary of each.
 
-    Stores ``latents``, which can take the place of the ``image_latents`` table.
+    They go to ``latents``, which can take the place of the ``image_latents`` table.
     """
     pictures = one_picture_per_id(read_captions(spark, data_dir, layout), is_decodable("image")).dropna()
     latents = encode_pictures(
         pictures, [resize_and_crop(image_size)], encoder or stand_ins.patch_image_encoder(), batch_size
     )
-    return OutputFolder(spark, output, "encode_image_latents").table("latents").replace(latents)
+    table = OutputFolder(spark, output, "encode_image_latents").table("latents", LATENTS_PER_GROUP)
+    return table.replace(latents).drop("latent_mean", "latent_logvar")
 
 
 def _store_vectors(embedded: DataFrame, folder: OutputFolder) -> DataFrame:

@@ -21,8 +21,8 @@ from limnery.models import Renderer, stand_ins
 from limnery.operators import folders, grids
 from limnery.operators.joins import lookup
 from limnery.operators.rendering import PICTURES_PER_TASK, SHEET, compose_sheets, render_missing, with_picture_key
-from limnery.sources.files import write_files
-from limnery.sources.store import OutputFolder
+from limnery.runtime.files import write_files
+from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 from limnery.sources.workspaces import read_listing, read_prompts
 
@@ -176,6 +176,5 @@ def _generate(cells: DataFrame, folder: OutputFolder, renderer: Renderer | None,
     """Store the layout, render what is missing, and return the cells with their ``image_bytes``."""
     layout, pictures = folder.table("layout").replace(with_picture_key(cells)), folder.table("pictures")
     render_missing(layout, pictures, renderer or stand_ins.swatch_renderer(), pictures_per_task)
-    return layout.join(
-        pictures.read().select("picture_key", "image_bytes"), "picture_key", "left"
-    ).drop("picture_key", "folder")
+    sizes = pictures.read().select("picture_key", "image_bytes")
+    return layout.join(sizes, "picture_key", "left").drop("picture_key", "folder")

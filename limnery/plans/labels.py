@@ -11,8 +11,8 @@ from limnery.operators import labels
 from limnery.operators.classifier import fit_classifier, with_predicted_cluster
 from limnery.operators.joins import lookup
 from limnery.operators.sampling import sample_per_group
+from limnery.runtime.store import OutputFolder, small_table
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 
 log = logging.getLogger(__name__)
@@ -80,10 +80,8 @@ def extend_clusters(
     model, withheld, agreement = fit_classifier(rows, seed)
     model_path = folder.table("model").next_folder()
     model.save(model_path)
-    report = pa.table(
-        {"model_path": [model_path], "withheld": [withheld], "agreement": pa.array([agreement], pa.float64())}
-    )
-    folder.table("report").replace(spark.createDataFrame(report))
+    report = {"model_path": [model_path], "withheld": [withheld], "agreement": pa.array([agreement], pa.float64())}
+    folder.table("report").replace(small_table(spark, report))
     log.info("agreement on %d withheld examples: %s", withheld, agreement)
 
     captions = labels.with_known_cluster(read_texts(spark, data_dir), rows)

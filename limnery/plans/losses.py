@@ -38,9 +38,8 @@ def loss_by_label(spark: SparkSession, data_dir: DataDir, *, dims: int = VECTOR_
     total_examples = F.sum("examples").alias("examples")
     per_caption = _examples(spark, data_dir).groupBy("run_id", "caption_id").agg(example_count(), *sums)
     clusters = saved_assignments(spark, data_dir, dims).select("caption_id", "cluster_id")
-    per_cluster = per_caption.join(
-        clusters, "caption_id", "left"
-    ).groupBy("run_id", "cluster_id").agg(total_examples, *sums)
+    clustered = per_caption.join(clusters, "caption_id", "left")
+    per_cluster = clustered.groupBy("run_id", "cluster_id").agg(total_examples, *sums)
     labeled = with_labels(per_cluster, read_table(spark, data_dir, "cluster_labels"))
     return labeled.groupBy("run_id", "label").agg(total_examples, mean_squared_error())
 

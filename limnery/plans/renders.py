@@ -13,9 +13,9 @@ from limnery.operators.grids import evolution_cells, steps_caption
 from limnery.operators.joins import lookup
 from limnery.operators.rendering import compose_sheets
 from limnery.operators.renders import CELL, Setting, settings_of
-from limnery.operators.tasks import spread
-from limnery.sources.files import write_files
-from limnery.sources.store import OutputFolder
+from limnery.runtime.files import write_files
+from limnery.runtime.store import OutputFolder
+from limnery.runtime.tasks import spread
 from limnery.sources.tables import DataDir, read_table
 from limnery.sources.workspaces import read_prompts
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from limnery.defaults import CLUSTERING_SAMPLE, SEED, TRAIN_SPLIT, TRAINING_SAMPLE, TRIAL_SAMPLE
 from limnery.operators.ordering import with_shuffled_position
 from limnery.operators.sampling import first_rows, seeded_sample
-from limnery.sources.captions import read_captions, read_texts
-from limnery.sources.store import OutputFolder
+from limnery.runtime.store import OutputFolder
+from limnery.sources.captions import captioned_once, read_captions, read_texts
 from limnery.sources.tables import DataDir
 
 
@@ -39,8 +39,8 @@ def nested_samples(
     Stores ``samples`` with the pictures, partitioned by that mark, so the filter
     ``smallest_sample <= size`` reads one sample and nothing else.
     """
-    rows = read_captions(spark, data_dir, layout, TRAIN_SPLIT).where(F.col("caption").isNotNull())
-    sample = seeded_sample(rows.drop("split").dropDuplicates(["caption_id"]), "caption_id", max(sizes), seed)
+    rows = captioned_once(read_captions(spark, data_dir, layout, TRAIN_SPLIT).drop("split"))
+    sample = seeded_sample(rows, "caption_id", max(sizes), seed)
     smallest = F.coalesce(*(F.when(F.col("position") < size, size) for size in sorted(sizes)))
     table = OutputFolder(spark, output, "nested_samples").table("samples")
     stored = table.replace(sample.withColumn("smallest_sample", smallest), ["smallest_sample"])

@@ -12,8 +12,8 @@ from limnery.operators.tokens import (
     summarize_truncation,
     word_tokenizer,
 )
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table
 
 
@@ -36,12 +36,12 @@ def tokenize_captions(
 
 def pad_source_token_ids(spark: SparkSession, data_dir: DataDir, *, length: int = TOKEN_LENGTH) -> DataFrame:
     """Bring the token ids that the nested source already carries to a fixed length, without its nulls."""
-    rows = read_table(spark, data_dir, "caption_records").select(
-        "caption_id", "sentences.token_ids"
-    ).dropna().distinct()
+    rows = read_table(spark, data_dir, "caption_records").select("caption_id", "sentences.token_ids")
     ids = F.col("ids")
     return (
-        rows.select("caption_id", F.array_compact("token_ids").alias("ids"))
+        rows.where(F.col("token_ids").isNotNull())
+        .distinct()
+        .select("caption_id", F.array_compact("token_ids").alias("ids"))
         .withColumns({**padded(ids, SOURCE_MARKERS, length), "truncated": F.size(ids) > room(length)})
         .drop("ids")
     )

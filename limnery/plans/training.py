@@ -11,26 +11,17 @@ from limnery.errors import EmptyInputError
 from limnery.functions.arrays import constant_array
 from limnery.functions.names import CHECKPOINT_FORMAT, FINAL_MODEL, MODEL_FOLDER
 from limnery.functions.pixels import resize_and_crop
+from limnery.functions.status import passing
 from limnery.models import ImageEncoder, SentenceEncoder, stand_ins
 from limnery.operators.batching import Schedule, count_visits
 from limnery.operators.denoiser import Denoiser, Sums, sum_samples
 from limnery.operators.encoding import embed
 from limnery.operators.pictures import one_picture_per_id
-from limnery.operators.validation import check_rows, passing
+from limnery.operators.validation import check_rows, is_decodable
+from limnery.runtime.store import OutputFolder, small_table, stage
 from limnery.sources.captions import read_captions
-from limnery.sources.store import OutputFolder, stage
 from limnery.sources.tables import DataDir
 
-_REPORT = pa.schema(
-    {
-        "checkpoint_name": pa.string(),
-        "step": pa.int64(),
-        "samples_seen": pa.int64(),
-        "train_mse": pa.float64(),
-        "held_out_mse": pa.float64(),
-    }
-)
-
 
 def train_denoiser(
     spark: SparkSession,
@@ -53,9 +44,9 @@ def train_denoiser(
     """
     folder = OutputFolder(spark, output, "train_denoiser")
     source = read_captions(spark, data_dir, layout).where(F.col("split").isin(TRAIN_SPLIT, held_out_split))
-    sound = passing(check_rows(source.dropDuplicates(["caption_id"])))
+    sound = passing(check_rows(source)).drop("image").dropDuplicates(["caption_id"])
     rows = stage(embed(sound, text_encoder or stand_ins.word_hash_encoder(), ENCODER_BATCH).drop("caption"))
-    items = rows.where(F.col("split") == TRAIN_SPLIT).drop("image")
+    items = rows.where(F.col("split") == TRAIN_SPLIT)
     total = items.count()
     if not total:
         raise EmptyInputError("there are no training captions with a decodable picture to learn from")
@@ -68,18 +59,27 @@ def train_denoiser(
     held_out, *intervals = sum_samples(
         visited.union(unseen),
         len(steps) + 1,
-        one_picture_per_id(rows, F.lit(True)),
+        one_picture_per_id(source, is_decodable("image")),
         [resize_and_crop(image_size)],
         image_encoder or stand_ins.patch_image_encoder(),
     )
 
     seen = dict(zip(steps, itertools.accumulate(intervals, Sums.plus)))
     checkpoints = [(CHECKPOINT_FORMAT % step, step, seen[step]) for step in steps if step <= last]
-    report = []
-    for name, step, sums in [*checkpoints, (FINAL_MODEL, last, seen[steps[-1]])]:
-        model = Denoiser.fit(sums)
-        folder.table(f"{MODEL_FOLDER}/{name}").replace(model.to_frame(spark))
-        report.append(
-            dict(zip(_REPORT.names, (name, step, sums.samples, model.expected_mse(sums), model.expected_mse(held_out))))
-        )
-    return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
+    return _save_models([*checkpoints, (FINAL_MODEL, last, seen[steps[-1]])], held_out, folder)
+
+
+def _save_models(checkpoints: list[tuple[str, int, Sums]], held_out: Sums, folder: OutputFolder) -> DataFrame:
+    """Fit and store a model for each (name, step, samples so far), and report their losses."""
+    names, steps, served = zip(*checkpoints)
+    models = [Denoiser.fit(sums) for sums in served]
+    for name, model in zip(names, models):
+        folder.table(f"{MODEL_FOLDER}/{name}").replace(model.to_frame(folder.spark))
+    report = {
+        "checkpoint_name": names,
+        "step": steps,
+        "samples_seen": [sums.samples for sums in served],
+        "train_mse": [model.expected_mse(sums) for model, sums in zip(models, served)],
+        "held_out_mse": pa.array([model.expected_mse(held_out) for model in models], pa.float64()),
+    }
+    return small_table(folder.spark, report)

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from limnery.operators.tasks import map_batches
-from limnery.sources import storage
+from limnery.runtime import storage
+from limnery.runtime.tasks import map_batches
 
 _FILES_PER_BATCH = 256
 

@@ -8,15 +8,16 @@ disturbed, and expiring old commits is left to the storage's retention rules.
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from limnery.errors import SettingsChangedError
-from limnery.session import scratch_folder
-from limnery.sources import storage
+from limnery.runtime import storage
+from limnery.runtime.session import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +37,27 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def small_table(spark: SparkSession, columns: Mapping[str, object]) -> DataFrame:
+    """Columns that are already in memory, such as a model or a report, as a DataFrame that is stored as one file."""
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
+
+
 def commit_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker even on clusters that have turned it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 class StoredTable:
-    """A table made of its last finished replacement and all finished additions since."""
+    """A table made of its last finished replacement and all finished additions since.
+
+    Spark reads thousands of rows at a time, but never past the end of a Parquet row group. For rows
+    that hold long arrays, ``group_rows`` keeps the groups short enough for a reader's memory.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, group_rows: int | None = None):
         self.spark = spark
         self.path = path
+        self._options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
         self._schema: StructType | None = None
 
     def commits(self) -> list[str]:
@@ -95,7 +106,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrame:
         folder = self.next_folder(kind)
-        commit_writer(rows).parquet(folder, partitionBy=list(partition_by))
+        commit_writer(rows).options(**self._options).parquet(folder, partitionBy=list(partition_by))
         self._schema = rows.schema
         return self._read([folder]).drop("commit")
 
@@ -153,9 +164,9 @@ class OutputFolder:
         """The place of ``name`` inside the folder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, group_rows: int | None = None) -> StoredTable:
         """The stored table ``name``, whether or not it exists yet."""
-        return StoredTable(self.spark, self.path(name))
+        return StoredTable(self.spark, self.path(name), group_rows)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """The keyed table ``name``, whether or not it exists yet."""

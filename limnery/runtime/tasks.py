@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from limnery.errors import require_positive
-from limnery.session import MEGABYTE, task_count, task_slots
-from limnery.sources.store import stage
+from limnery.runtime.session import MEGABYTE, task_count, task_slots
+from limnery.runtime.store import stage
 
 BatchFunction = Callable[..., Sequence[pa.Array | list]]
 Measure = Callable[[pa.RecordBatch], np.ndarray]

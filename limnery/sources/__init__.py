@@ -1 +1 @@
-"""Reading the project's tables and files, and storing what jobs produce."""
+"""The project's tables, and the file formats in which it exchanges data."""

@@ -6,13 +6,12 @@ again: rows that share a ``caption_id`` are copies.
 
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import TRAIN_SPLIT
-from limnery.errors import InputError, LayoutError
-from limnery.sources.tables import DataDir, read_table, stream_table, table_path
+from limnery.errors import InputError
+from limnery.sources.tables import DataDir, read_table, require_declared_columns, stream_table
 
 
 class Layout(NamedTuple):
@@ -32,8 +31,8 @@ def read_captions(
     spark: SparkSession, data_dir: DataDir, layout: str = "nested", split: str | None = None
 ) -> DataFrame:
     """All delivered rows of one split, or of all splits. Copies and missing captions stay."""
-    rows = read_table(spark, data_dir, _layout(layout).table)
-    return _flatten(rows, data_dir, layout, split)
+    rows = read_table(spark, data_dir, _checked_table(spark, data_dir, layout))
+    return _flatten(rows, layout, split)
 
 
 def stream_captions(
@@ -44,49 +43,35 @@ def stream_captions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of ``read_captions`` as a stream."""
-    rows = stream_table(spark, data_dir, _layout(layout).table, files_per_batch)
-    return _flatten(rows, data_dir, layout, split)
+    rows = stream_table(spark, data_dir, _checked_table(spark, data_dir, layout), files_per_batch)
+    return _flatten(rows, layout, split)
 
 
 def read_texts(
     spark: SparkSession, data_dir: DataDir, layout: str = "nested", split: str | None = TRAIN_SPLIT
 ) -> DataFrame:
     """Every caption that has a text, once, without its picture."""
-    rows = read_captions(spark, data_dir, layout, split).where(F.col("caption").isNotNull())
-    return rows.drop("image").dropDuplicates(["caption_id"])
+    return captioned_once(read_captions(spark, data_dir, layout, split).drop("image"))
 
 
 def read_training_rows(spark: SparkSession, data_dir: DataDir, layout: str = "nested") -> DataFrame:
     """Every training row that has both a text and a picture, once."""
-    rows = read_captions(spark, data_dir, layout, TRAIN_SPLIT)
-    return rows.where(F.col("caption").isNotNull() & F.col("image").isNotNull()).dropDuplicates(["caption_id"])
+    return captioned_once(read_captions(spark, data_dir, layout, TRAIN_SPLIT).where(F.col("image").isNotNull()))
 
 
-def _layout(name: str) -> Layout:
-    if name not in LAYOUTS:
-        raise InputError(f"unknown layout {name!r}; choose from {', '.join(LAYOUTS)}")
-    return LAYOUTS[name]
+def captioned_once(rows: DataFrame) -> DataFrame:
+    """The rows that have a text, without copies. Each task drops its own copies before the shuffle."""
+    return rows.where(F.col("caption").isNotNull()).dropDuplicates(["caption_id"])
 
 
-def _flatten(rows: DataFrame, data_dir: DataDir, layout: str, split: str | None) -> DataFrame:
-    table, caption = LAYOUTS[layout]
-    _require_layout(rows, table_path(data_dir, table), layout)
+def _checked_table(spark: SparkSession, data_dir: DataDir, layout: str) -> str:
+    if layout not in LAYOUTS:
+        raise InputError(f"unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
+    require_declared_columns(spark, data_dir, LAYOUTS[layout].table)
+    return LAYOUTS[layout].table
+
+
+def _flatten(rows: DataFrame, layout: str, split: str | None) -> DataFrame:
     if split is not None:
         rows = rows.where(F.col("split") == split)
-    return rows.selectExpr("caption_id", "image_id", "split", f"{caption} AS caption", "image")
-
-
-def _require_layout(declared: DataFrame, path: str, layout: str) -> None:
-    """Under a declared schema, files of another layout would silently read as null captions."""
-    try:
-        found = dict(declared.sparkSession.read.parquet(path).dtypes)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return  # Nothing has been delivered yet.
-        raise
-    for column, expected in declared.dtypes:
-        if found.get(column) != expected:
-            raise LayoutError(
-                f"{path} is not in the {layout} layout: "
-                f"column {column} should be {expected} but is {found.get(column, 'missing')}"
-            )
+    return rows.selectExpr("caption_id", "image_id", "split", f"{LAYOUTS[layout].caption} AS caption", "image")

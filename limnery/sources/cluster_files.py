@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.functions import csv_records
-from limnery.operators.validation import OK, status_unless
-from limnery.sources.store import StoredTable, commit_writer
+from limnery.functions.status import BAD_RECORD, OK, ok_if
+from limnery.runtime.store import StoredTable, commit_writer
 from limnery.sources.tables import SCHEMAS
 
-BAD_RECORD = "bad_record"
-
 # Names of the id column, by preference, and what stands for the values of a column that a file lacks.
 ID_COLUMNS = ("imgid", "image_id")
 ABSENT = "N/A"
@@ -64,7 +62,8 @@ def parse_records(files: DataFrame) -> DataFrame:
     def text_of(name: Column | str) -> Column:
         return F.when(good, F.when(F.array_contains("header", name), _field(name)).otherwise(ABSENT))
 
-    return _records(files).where(F.col("record_no") > 0).select(
+    records = _records(files).where(F.col("record_no") > 0)
+    return records.select(
         "file_name",
         text_of(F.col("id_column")).alias("image_ref"),
         text_of("caption").alias("caption"),
@@ -101,9 +100,7 @@ def _records(files: DataFrame) -> DataFrame:
         & csv_records.is_closed("record", "fields")
         & _field("cluster_id").rlike(r"\A[0-9]{1,18}\z")
     )
-    return records.withColumn("fields", csv_records.fields("record")).withColumn(
-        "status", status_unless(good, BAD_RECORD)
-    )
+    return records.withColumn("fields", csv_records.fields("record")).withColumn("status", ok_if(good, BAD_RECORD))
 
 
 def _field(name: Column | str) -> Column:

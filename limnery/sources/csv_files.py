@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnery.functions.csv_records import LINE_END, RECORD, pieces
-from limnery.operators.tasks import deal, map_rows
-from limnery.session import MEGABYTE, task_count, task_slots
-from limnery.sources import storage
-from limnery.sources.files import locate
+from limnery.runtime import storage
+from limnery.runtime.files import locate
+from limnery.runtime.session import MAX_TASKS, MEGABYTE, task_count, task_slots
+from limnery.runtime.tasks import deal, map_rows
 
 PIECE_BYTES = 16 * MEGABYTE
 
+_BYTES_PER_TASK = 64 * MEGABYTE
 _SEARCH_BYTES = 1 << 16
 _LARGE_BODY_BYTES = MEGABYTE
 _RECORDS_PER_PIECE = 2_000
@@ -32,11 +33,9 @@ def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
     files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
     bodies = files.where(F.col("length") <= piece_bytes).select("file_name", "content")
     large = files.where(F.col("length") > piece_bytes).select("file_name", "length")
-    pieces = large.agg(F.sum(F.ceil(F.col("length") / piece_bytes))).first()[0]
-    if pieces:
-        bodies = bodies.unionByName(
-            _file_pieces(large, piece_bytes, max(task_slots(spark), pieces * piece_bytes // PIECE_BYTES))
-        )
+    if large_bytes := large.agg(F.sum("length")).first()[0]:
+        tasks = max(task_slots(spark), min(MAX_TASKS, large_bytes // _BYTES_PER_TASK))
+        bodies = bodies.unionByName(_file_pieces(large, piece_bytes, tasks))
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return bodies.select("file_name", F.regexp_replace(text, r"\A\uFEFF", "").alias("body"))
 
@@ -52,41 +51,50 @@ def split_large_bodies(
         F.col("pieces")[0].alias("header"),
         F.posexplode_outer(F.slice("pieces", 2, F.size("pieces"))).alias("number", "run"),
     )
-    dealt = deal(runs, task_count(files, 4 * PIECE_BYTES), "file_name", "number")
+    dealt = deal(runs, task_count(files, _BYTES_PER_TASK), "file_name", "number")
     return files.where(~is_large).unionByName(dealt.select("file_name", F.concat_ws("", "header", "run").alias("body")))
 
 
 def _file_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """The ``content`` of about ``piece_bytes`` of whole records at a time, each behind its file's header."""
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
-    spans = files.withColumn("offset", offsets).repartition(tasks, "file_name", "offset")
+    spans = deal(files.withColumn("offset", offsets), tasks, "file_name", "offset")
     probed = map_rows(
-        spans.withColumn("span", F.struct("file_name", "offset", F.lit(piece_bytes).alias("size"))),
+        spans.withColumn("span", F.struct("file_name", "offset")),
         ["span"],
         "header BINARY, first_line BIGINT, after_quotes BIGINT, opens INT, stays_open INT",
-        lambda span: _probe(**span),
+        lambda span: _probe(**span, size=piece_bytes),
     )
+    ranges = deal(_record_ranges(probed), tasks, "file_name", "offset")
+    wanted = ranges.select("file_name", F.struct("file_name", "header", "start", "end").alias("piece"))
+    return map_rows(wanted, ["piece"], "content BINARY", lambda piece: _read_piece(**piece), batch_size=1)
 
-    # A span that ends the same from both states settles the state. Any other span keeps or flips it.
+
+def _record_ranges(probed: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of the records that begin in each span. The window sees one small row per span.
+
+    A span that ends alike from both states settles the state. Any other span keeps it or flips it.
+    """
     in_order = Window.partitionBy("file_name").orderBy("offset")
     settles = F.col("opens") == F.col("stays_open")
     flips = F.sum(F.when(settles, 0).otherwise(F.col("opens"))).over(in_order)
     settled = F.last(F.when(settles, F.col("opens") + F.col("flips")), ignorenulls=True).over(in_order)
     starts_open = F.lag((F.nvl("settled", F.lit(0)) + F.col("flips")) % 2, 1, 0).over(in_order) == 1
-    borders = (
+    return (
         probed.withColumns({"flips": flips, "header": F.first("header").over(in_order)})
         .withColumn("settled", settled)
         .withColumn("start", F.when(starts_open, F.col("after_quotes")).otherwise(F.col("first_line")))
         .dropna(subset="start")
         .withColumn("end", F.nvl(F.lead("start").over(in_order), "length"))
     )
-    pieces = borders.repartition(tasks, "file_name", "offset").select(
-        "file_name", F.struct("file_name", "header", "start", "end").alias("piece")
-    )
-    return map_rows(pieces, ["piece"], "content BINARY", lambda piece: _read_piece(**piece), batch_size=1)
 
 
 def _probe(file_name: str, offset: int, size: int) -> dict:
-    """How the lines that start within a span end, and where the first record among them starts."""
+    """Look at the lines that start within a span.
+
+    If they start outside quotes, the first record starts at ``first_line``, and ``opens`` tells
+    whether they end inside quotes. Otherwise ``after_quotes`` and ``stays_open`` tell the same.
+    """
     one_record = re.compile(f"{RECORD}{LINE_END}".encode())
     all_records = re.compile(f"(?:{RECORD}{LINE_END})*+".encode())
     file_system, path = locate(file_name)
@@ -109,9 +117,13 @@ def _header(file: pa.NativeFile) -> bytes:
     """The start of a file up to the end of its first record."""
     first_record = re.compile(b"(?:%s)?+" % codecs.BOM_UTF8 + f"(?:{LINE_END})*+{RECORD}{LINE_END}".encode())
     size = _SEARCH_BYTES
-    while not (found := first_record.match(start := file.read_at(min(size, file.size()), 0))) and size < file.size():
+    while True:
+        start = file.read_at(min(size, file.size()), 0)
+        if found := first_record.match(start):
+            return found[0]
+        if size >= file.size():
+            return start
         size *= 2
-    return found[0] if found else start
 
 
 def _line_start(file: pa.NativeFile, place: int) -> int:

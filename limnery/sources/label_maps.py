@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.errors import LabelMapError
-from limnery.sources import storage
+from limnery.runtime import storage
 
 # A map that people edit as one file. Larger ones belong in the ``cluster_labels`` table.
 MAX_FILE_LABELS = 100_000

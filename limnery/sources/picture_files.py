@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from limnery.functions import png
-from limnery.operators.tasks import map_rows
-from limnery.sources import storage
+from limnery.runtime import storage
+from limnery.runtime.tasks import map_rows
 
 
 def read_picture_files(spark: SparkSession, path: str) -> DataFrame:

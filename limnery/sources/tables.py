@@ -6,13 +6,15 @@ Table ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or as a folder
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from limnery.operators.validation import passing
-from limnery.session import MEGABYTE, task_slots
-from limnery.sources import storage
-from limnery.sources.store import StoredTable
+from limnery.errors import InputError, LayoutError
+from limnery.functions.status import passing
+from limnery.runtime import storage
+from limnery.runtime.session import MEGABYTE, task_slots
+from limnery.runtime.store import StoredTable
 
 SCHEMAS = {
     "caption_records": (
@@ -45,13 +47,14 @@ _STREAM_BYTES_PER_SLOT = 1024 * MEGABYTE
 
 @dataclass(frozen=True)
 class Project:
-    """A project folder in which tables stored by earlier jobs take the place of some of its own.
+    """A project folder in which some tables come from elsewhere.
 
+    Such a table is a DataFrame, a Parquet path or a table stored by an earlier job. For example,
     ``Project(folder, {"cluster_centers": f"{fit_output}/centers"})`` makes every job use a fresh model.
     """
 
     folder: str
-    outputs: Mapping[str, str]
+    tables: Mapping[str, str | DataFrame]
 
     def __str__(self) -> str:
         return str(self.folder)
@@ -60,17 +63,15 @@ class Project:
 DataDir = str | Project
 
 
-def table_path(data_dir: DataDir, name: str) -> str:
-    """Where a table lies in the project folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    if isinstance(data_dir, Project) and name in data_dir.outputs:
-        stored = StoredTable(spark, data_dir.outputs[name]).read()
-        return (passing(stored) if "status" in stored.columns else stored).to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    source = _override(data_dir, name)
+    if source is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    rows, schema = _as_stored(spark, source), StructType.fromDDL(SCHEMAS[name])
+    if missing := [column for column in schema.names if column not in rows.columns]:
+        raise LayoutError(f"the table given for {name} lacks {', '.join(missing)}")
+    return (passing(rows) if "status" in rows.columns else rows).to(schema)
 
 
 def stream_table(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,8 +84,42 @@ def stream_table(spark: SparkSession, data_dir: DataDir, name: str, files_per_ba
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", task_slots(spark) * _STREAM_BYTES_PER_SLOT)
-    path = table_path(data_dir, name)
+    path = _override(data_dir, name) or _path(data_dir, name)
+    if isinstance(path, DataFrame):
+        raise InputError(f"a stream follows files, so {name} must be given as a path")
     if storage.is_file(spark, path):
         # The file source follows folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str) -> None:
+    """Check a table's files against its schema, under which a missing column would silently read as null."""
+    path = _override(data_dir, name) or _path(data_dir, name)
+    if isinstance(path, DataFrame):
+        return
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return  # Nothing has been delivered yet.
+        raise
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+        if actual != expected:
+            raise LayoutError(f"{path} has another layout: column {field.name} should be {expected} but is {actual}")
+
+
+def _path(data_dir: DataDir, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def _override(data_dir: DataDir, name: str) -> str | DataFrame | None:
+    return data_dir.tables.get(name) if isinstance(data_dir, Project) else None
+
+
+def _as_stored(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    stored = StoredTable(spark, source)
+    return stored.read() if stored.exists() else spark.read.parquet(source)

@@ -1,9 +1,15 @@
 """The prompt lists and folders of workspaces. A workspace is one user's output root."""
 
+from collections.abc import Mapping, Sequence
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnery.sources.tables import DataDir, read_table
+from limnery.functions.names import GRIDS_FOLDER, MODEL_FOLDER
+from limnery.runtime.files import locate
+from limnery.runtime.tasks import map_rows, spread
+from limnery.sources.tables import SCHEMAS, DataDir, read_table
 
 
 def read_prompts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -17,3 +23,23 @@ def read_listing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The folder listing, plus nameless rows by which workspaces that have only prompt lists appear too."""
     with_lists = read_table(spark, data_dir, "prompt_entries").select("workspace_id")
     return read_table(spark, data_dir, "folder_entries").unionByName(with_lists, allowMissingColumns=True)
+
+
+def prompt_lists(spark: SparkSession, lists: Mapping[str, Sequence[str]], workspace_id: int = 0) -> DataFrame:
+    """Phrases by kind (prompt, subject, style, setting) as a ``prompt_entries`` table, for trying out ideas."""
+    entries = [(workspace_id, kind, phrase) for kind, phrases in lists.items() for phrase in phrases]
+    return spark.createDataFrame([(number, *entry) for number, entry in enumerate(entries)], SCHEMAS["prompt_entries"])
+
+
+def list_folders(workspaces: DataFrame) -> DataFrame:
+    """Look into the ``root`` of each ``workspace_id``, many at a time, to make a ``folder_entries`` table."""
+
+    def entries(location: str) -> dict:
+        file_system, path = locate(location)
+        found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return {"names": [entry.base_name for entry in found]}
+
+    folder = F.explode(F.array(F.lit(MODEL_FOLDER), F.lit(GRIDS_FOLDER)))
+    folders = workspaces.withColumn("folder", folder).withColumn("location", F.concat_ws("/", "root", "folder"))
+    listed = map_rows(spread(folders, "location"), ["location"], "names ARRAY<STRING>", entries)
+    return listed.select("workspace_id", "folder", F.explode("names").alias("entry_name"))

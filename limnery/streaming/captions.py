@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from limnery import defaults
 from limnery.errors import require_positive
 from limnery.functions.pixels import Transform
-from limnery.models import SentenceEncoder, stand_ins
+from limnery.functions.status import passing
+from limnery.models import SentenceEncoder, Tokenizer, stand_ins
 from limnery.operators.encoding import embed
 from limnery.operators.ordering import with_sorted_position
-from limnery.operators.tokens import Tokenizer, build_vocabulary, word_tokenizer
+from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.operators.training_set import ITEM_SUMMARY, TrainingSet
-from limnery.operators.validation import passing, row_status
+from limnery.operators.validation import row_status
 from limnery.plans.clustering import cluster_embedded
+from limnery.runtime.store import OutputFolder, stage
 from limnery.sources.captions import read_texts, stream_captions
-from limnery.sources.store import OutputFolder, stage
 from limnery.sources.tables import DataDir
 from limnery.streaming.runner import append_to, first_arrivals, for_each_batch
 
@@ -70,9 +71,8 @@ def stream_take_captions(
             kept.append(fresh.orderBy("delivery", "caption_id").limit(room).drop("delivery"))
 
     delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery")
-    for_each_batch(
-        _texts(spark, data_dir, layout, files_per_batch).select(*_TEXT_COLUMNS, delivery), folder, take, "append"
-    )
+    texts = _texts(spark, data_dir, layout, files_per_batch).select(*_TEXT_COLUMNS, delivery)
+    for_each_batch(texts, folder, take, "append")
     numbered = with_sorted_position(kept.read(), "caption_id")
     return numbered.select(F.col("position").cast("int").alias("slot"), *_TEXT_COLUMNS)
 
@@ -89,9 +89,8 @@ def stream_embed_captions(
 ) -> DataFrame:
     """Embed training captions as they arrive, each once, and append them to ``vectors``."""
     folder = OutputFolder(spark, output, "stream_embed_captions")
-    return _embed_on_arrival(
-        _texts(spark, data_dir, layout, files_per_batch), folder, encoder, batch_size
-    ).drop("caption")
+    texts = first_arrivals(_texts(spark, data_dir, layout, files_per_batch), "caption_id")
+    return _embed_on_arrival(texts, folder, encoder, batch_size).drop("caption")
 
 
 def cluster_streamed_caption_lists(
@@ -99,6 +98,7 @@ def cluster_streamed_caption_lists(
     data_dir: DataDir,
     *,
     layout: str = "list",
+    limit: int | None = None,
     k: int = defaults.CLUSTERS,
     starts: int = defaults.KMEANS_STARTS,
     encoder: SentenceEncoder | None = None,
@@ -109,11 +109,12 @@ def cluster_streamed_caption_lists(
 ) -> DataFrame:
     """Embed training captions as they arrive, then cluster all that have come and write the cluster CSV.
 
-    Appends to ``vectors``, and replaces ``centers`` and ``clusters_csv``.
+    With a ``limit``, only that many are taken in all. Appends to ``vectors``, and replaces ``centers``
+    and ``clusters_csv``.
     """
     folder = OutputFolder(spark, output, "cluster_streamed_caption_lists")
-    embedded = _embed_on_arrival(_texts(spark, data_dir, layout, files_per_batch), folder, encoder, batch_size)
-    return cluster_embedded(embedded, folder, k, starts, seed)
+    texts = first_arrivals(_texts(spark, data_dir, layout, files_per_batch), "caption_id", limit)
+    return cluster_embedded(_embed_on_arrival(texts, folder, encoder, batch_size), folder, k, starts, seed)
 
 
 def prepare_streamed_training_set(
@@ -121,6 +122,7 @@ def prepare_streamed_training_set(
     data_dir: DataDir,
     *,
     layout: str = "list",
+    limit: int | None = None,
     seed: int = defaults.SEED,
     image_size: int = defaults.IMAGE_SIZE,
     tokenizer: Tokenizer | None = None,
@@ -130,8 +132,8 @@ def prepare_streamed_training_set(
 ) -> DataFrame:
     """Add arriving training rows to a stored training set, and bad ones to its quarantine.
 
-    Without a ``tokenizer``, the vocabulary of the nested release is stored on the first run and
-    stays fixed, so a word keeps its id for the life of the set.
+    With a ``limit``, only that many rows are taken in all. Without a ``tokenizer``, the vocabulary of
+    the nested release is stored on the first run and stays fixed, so a word keeps its id for good.
     """
     folder = OutputFolder(spark, output, "prepare_streamed_training_set")
     folder.pin(image_size=image_size, seed=seed)
@@ -148,7 +150,7 @@ def prepare_streamed_training_set(
         stored.items.append_once(items, batch_id)
 
     rows = stream_captions(spark, data_dir, layout, defaults.TRAIN_SPLIT, files_per_batch)
-    for_each_batch(first_arrivals(rows, "caption_id"), folder, prepare, "append")
+    for_each_batch(first_arrivals(rows, "caption_id", limit), folder, prepare, "append")
     return stored.items.read().select(*ITEM_SUMMARY)
 
 
@@ -160,5 +162,5 @@ def _texts(spark: SparkSession, data_dir: DataDir, layout: str, files_per_batch:
 def _embed_on_arrival(
     texts: DataFrame, folder: OutputFolder, encoder: SentenceEncoder | None, batch_size: int
 ) -> DataFrame:
-    embedded = embed(first_arrivals(texts, "caption_id"), encoder or stand_ins.word_hash_encoder(), batch_size)
+    embedded = embed(texts, encoder or stand_ins.word_hash_encoder(), batch_size)
     return append_to(embedded, folder, "vectors")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from limnery.defaults import VECTOR_DIMS
+from limnery.functions.status import passing
 from limnery.operators.centers import assign
 from limnery.operators.labels import count_clusters, count_labels, with_labels
-from limnery.operators.validation import passing
-from limnery.sources.store import OutputFolder
+from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table, stream_table
 from limnery.streaming.runner import append_to, first_arrivals, for_each_batch
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from limnery.defaults import GRID_GUIDANCE, GRID_STEPS, MAX_STEPS
 from limnery.operators.losses import example_count, mean_squared_error, usable_errors
 from limnery.operators.renders import settings_of, under
-from limnery.sources.store import OutputFolder
+from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, stream_table
 from limnery.streaming.runner import first_arrivals, for_each_batch
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from limnery.session import session_settings, task_slots
-from limnery.sources import storage
-from limnery.sources.store import OutputFolder
+from limnery.runtime import storage
+from limnery.runtime.session import session_settings, task_slots
+from limnery.runtime.store import OutputFolder
+from limnery.runtime.tasks import deal
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,8 +24,8 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Let each value of the non-null ``key`` through once, however often or late it arrives.
+def first_arrivals(stream: DataFrame, key: str, limit: int | None = None) -> DataFrame:
+    """Let each value of the non-null ``key`` through once, however often or late it arrives, up to ``limit``.
 
     Spark's stateful deduplication does not combine before its shuffle, so every batch is thinned
     first. A row that is delivered very many times then no longer floods one state partition.
@@ -34,7 +35,8 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    once = stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return once if limit is None else deal(once.limit(limit), task_slots(stream.sparkSession), key)
 
 
 def append_to(stream: DataFrame, folder: OutputFolder, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

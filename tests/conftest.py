@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from limnery.session import build_session, session_settings
+from limnery.runtime.session import build_session, session_settings
 from tests.support import tables
 
 

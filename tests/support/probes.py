@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from limnery.sources.store import StoredTable
+from limnery.runtime.store import StoredTable
 
 
 class Diary:

@@ -8,8 +8,8 @@ import pytest
 from limnery.errors import InputError, InvalidRowError, LayoutError
 from limnery.plans.captions import lean_captions, lean_captions_from_lists, merge_caption_releases, validate_captions
 from limnery.plans.samples import nested_samples, sample_captions, take_first_captions
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.streaming.captions import stream_ingest_captions
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by, rows_of

@@ -42,7 +42,15 @@ def test_transforms_are_named_by_import_path(spark, odd_dir, output):
     assert spark.read.parquet(output).select("block_means").distinct().collect() == [([-1.0] * 48,)]
 
 
-def test_bad_input_ends_with_a_message_and_no_traceback(spark, odd_dir, capsys):
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["review_clusters", "{}", "--csv-path", "{}/nowhere.csv"], "CSV input not found"),
+        (["lean_captions", "{}/nowhere"], "does not exist"),
+        (["cluster_counts", "{}", "--use", "cluster_rows={}/cluster_labels.parquet"], "lacks image_id, caption"),
+    ],
+)
+def test_bad_input_ends_with_a_message_and_no_traceback(spark, odd_dir, capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="1"):
-        cli.main(["review_clusters", odd_dir, "--csv-path", f"{odd_dir}/nowhere.csv"])
-    assert "CSV input not found" in capsys.readouterr().err
+        cli.main([argument.format(odd_dir) for argument in arguments])
+    assert complaint in capsys.readouterr().err

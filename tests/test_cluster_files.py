@@ -10,12 +10,12 @@ from pathlib import Path
 import pytest
 
 from limnery.errors import LabelMapError
-from limnery.operators.validation import failing
+from limnery.functions.status import failing
 from limnery.plans import cluster_files as jobs
+from limnery.runtime.store import OutputFolder
 from limnery.sources.cluster_files import parse_records, report_files
 from limnery.sources.csv_files import read_csv_files, split_large_bodies
 from limnery.sources.label_maps import read_label_map, write_label_map
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of

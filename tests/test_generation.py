@@ -10,9 +10,10 @@ import pytest
 from limnery.models.stand_ins import swatch_renderer
 from limnery.operators import grids
 from limnery.plans import generation
-from limnery.session import task_slots
-from limnery.sources.store import OutputFolder
-from limnery.sources.tables import read_table
+from limnery.runtime.session import task_slots
+from limnery.runtime.store import OutputFolder
+from limnery.sources.tables import Project, read_table
+from limnery.sources.workspaces import list_folders, prompt_lists
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by, rows_of
 from tests.support.probes import Diary, physical_plan, stop_after_commits
@@ -158,3 +159,15 @@ def test_a_large_product_of_lists_is_numbered_right_without_a_join_of_the_lists(
     assert sorted(cells.select("cell", "prompt").collect()) == list(enumerate([*expected, None, None]))
     assert cells.where("cell = 12345").first().file_name == "all_combo_12345.png"
     assert not any(node in physical_plan(cells) for node in ("Cartesian", "NestedLoop", "Window"))
+
+
+def test_lists_from_code_and_real_folders_can_stand_in_for_the_tables(spark, tmp_path):
+    for name in ("model/unet_step_200000", "prompt_grids/prompt_grids_200000_4"):
+        (tmp_path / "workspace_0" / name).mkdir(parents=True)
+    roots = spark.createDataFrame([(key, f"{tmp_path}/workspace_{key}") for key in (0, 1)], ["workspace_id", "root"])
+    tables = {"prompt_entries": prompt_lists(spark, {"prompt": ["A kite"]}), "folder_entries": list_folders(roots)}
+    for run in (5, 6):
+        cells = generation.generate_parameter_grids(spark, Project("unused", tables), output=f"{tmp_path}/job")
+        assert {row.sheet_path for row in cells.collect()} == {f"prompt_grids_200000_{run}/a_kite.png"}
+        generation.export_generated_files(spark, f"{tmp_path}/job", output=str(tmp_path))
+    assert len(list(tmp_path.glob("workspace_0/prompt_grids/*/entry_0_a_kite.png"))) == 2

@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 from limnery.errors import EmptyInputError
 from limnery.operators.classifier import with_predicted_cluster
 from limnery.plans import labels as jobs
+from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
-from limnery.sources.store import OutputFolder
 from limnery.sources.tables import Project
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from limnery.errors import InputError
 from limnery.operators import joins, ordering
 from limnery.operators.sampling import sample_per_group, seeded_sample, top_per_group
-from limnery.operators.tasks import in_waves, map_batches, spread, sum_over_tasks
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.plans.labels import sample_per_cluster
-from limnery.session import session_settings, task_slots
+from limnery.runtime.session import session_settings, task_slots
+from limnery.runtime.tasks import in_waves, map_batches, spread, sum_over_tasks
 from limnery.sources.captions import read_texts
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of

@@ -10,7 +10,7 @@ import pytest
 
 from limnery.operators.renders import CELL
 from limnery.plans import renders as jobs
-from limnery.sources.store import OutputFolder
+from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by, rows_of

@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from limnery.errors import SettingsChangedError
-from limnery.session import scratch_folder, session_settings
-from limnery.sources import storage
-from limnery.sources.files import locate, write_files
-from limnery.sources.store import OutputFolder, StoredTable, stage
+from limnery.runtime import storage
+from limnery.runtime.files import locate, write_files
+from limnery.runtime.session import scratch_folder, session_settings
+from limnery.runtime.store import OutputFolder, StoredTable, stage
 from tests.support.probes import stop_after_commits
 
 
@@ -52,6 +53,12 @@ def test_a_replayed_stream_batch_is_added_once(spark, output):
     assert ids(table.read()) == [1, 11]
 
 
+def test_row_groups_can_be_kept_short(spark, output):
+    StoredTable(spark, output, group_rows=256).replace(spark.range(1_000, numPartitions=1))
+    (file,) = Path(output).glob("*/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups == 4
+
+
 def test_a_missing_table_is_named(spark, output):
     with pytest.raises(FileNotFoundError, match="job output"):
         StoredTable(spark, output).read()

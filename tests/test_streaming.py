@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from limnery.operators.training_set import TrainingSet
-from limnery.sources.store import OutputFolder
+from limnery.runtime.store import OutputFolder
 from limnery.streaming import captions, clusters, progress
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by
@@ -125,3 +125,21 @@ def test_a_streamed_training_set_survives_a_stop_between_its_tables_and_keeps_it
     assert sorted((item.caption_id, item.input_ids[1]) for item in items) == [(1, 5), (3, 5)]
     stored = TrainingSet(OutputFolder(spark, output))
     assert stored.quarantine.read().count() == stored.pictures.read().count() == 1
+
+
+@pytest.mark.parametrize("job", [captions.cluster_streamed_caption_lists, captions.prepare_streamed_training_set])
+def test_a_limit_holds_across_deliveries_and_restarts(spark, tmp_path, output, job):
+    project = write_project(tmp_path, caption_records=[record(1, "kite")])
+    taken = []
+    for keys in ([1, 2, 2], [2, 3, 4, 5], [6]):
+        write_table(project, "caption_lists", [(key, 1, PICTURE, [f"kite {key}"], "train") for key in keys])
+        taken.append(set(by("caption_id", job(spark, project, limit=4, output=output))))
+    assert {1, 2} == taken[0] < taken[1] == taken[2]
+    assert len(taken[2]) == 4
+
+
+def test_any_text_can_be_a_split(spark, tmp_path):
+    splits = ["", " ", "a/b", "100%", "x=1", "007", "..", "_hidden", "null"]
+    project = write_project(tmp_path, caption_records=[record(key, "", split=name) for key, name in enumerate(splits)])
+    landed = captions.stream_ingest_captions(spark, project).select("caption_id", "split")
+    assert sorted(landed.collect()) == list(enumerate(splits))
