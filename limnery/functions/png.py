@@ -138,7 +138,9 @@ def _average(left: int, up: int, _corner: int) -> int:
 
 
 def _paeth(left: int, up: int, corner: int) -> int:
-    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    to_left = abs(up - corner)
+    to_up = abs(left - corner)
+    to_corner = abs(left + up - 2 * corner)
     if to_left <= to_up and to_left <= to_corner:
         return left
     return up if to_up <= to_corner else corner

@@ -90,7 +90,8 @@ def subword_tokenizer(folder: str, length: int = TOKEN_LENGTH, padding_id: int |
 
         def encode(captions: pa.Array) -> list[pa.Array]:
             encoded = tokenizer.encode_batch(captions.to_pylist())
-            ids, masks = [item.ids for item in encoded], [item.attention_mask for item in encoded]
+            ids = [item.ids for item in encoded]
+            masks = [item.attention_mask for item in encoded]
             return [to_lists(np.array(values, np.int32)) for values in (ids, masks)]
 
         return encode

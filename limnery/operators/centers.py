@@ -58,7 +58,8 @@ def nearest_match(embedding: Column | str, centers: Centers, measure_to: np.ndar
             present = embeddings.is_valid().to_numpy(zero_copy_only=False)
             vectors = to_matrix(embeddings.drop_null()).astype(float)
             found = nearest(vectors)
-            distances[present], ids[present] = squared_distances(vectors, targets[found]), centers.ids[found]
+            distances[present] = squared_distances(vectors, targets[found])
+            ids[present] = centers.ids[found]
         return pa.StructArray.from_arrays([distances, ids], ["sq_distance", "cluster_id"], mask=embeddings.is_null())
 
     return F.arrow_udf(match, _MATCH)(embedding)

@@ -34,7 +34,7 @@ _POOL_PER_CLUSTER = 80
 _MIN_POOL = 800
 
 # Pools are drawn again if all vectors cost this many times what they predicted, for then they missed a group.
-_POOL_MISJUDGED = 1.5
+_POOL_SURPRISE = 1.5
 _MAX_POOLS = 4
 
 
@@ -91,7 +91,7 @@ def _first_tallies(blocks: VectorBlocks, k: int, starts: int, seed: int) -> list
         tallies = blocks.tally([start.centers for start in seeded])
         best = cheapest(tallies)
         guide = tallies[best]
-        if guide.cost <= _POOL_MISJUDGED * seeded[best].expected_cost:
+        if guide.cost <= _POOL_SURPRISE * seeded[best].expected_cost:
             break
     return tallies
 

@@ -56,7 +56,8 @@ def draw_latents(latents: DataFrame, seed: int) -> DataFrame:
             lists_like(means, LATENT_SCALE * (mean + deviation * normals)),
         ]
 
-    usable, moments = finite_pair("latent_mean", "latent_logvar"), ["latent_mean", "latent_logvar"]
+    usable = finite_pair("latent_mean", "latent_logvar")
+    moments = ["latent_mean", "latent_logvar"]
     rows = latents.select(
         "image_id",
         ok_if(usable, BAD_LATENT).alias("status"),

@@ -38,9 +38,8 @@ def settings_of(
     checkpoint_steps: Sequence[int], step_counts: Sequence[int], guidance_scales: Sequence[float]
 ) -> list[Setting]:
     """Every different combination of the given values, the guidance scale changing fastest."""
-    return list(
-        dict.fromkeys(Setting(*values) for values in itertools.product(checkpoint_steps, step_counts, guidance_scales))
-    )
+    combinations = itertools.product(checkpoint_steps, step_counts, guidance_scales)
+    return [Setting(*values) for values in dict.fromkeys(combinations)]
 
 
 def under(attempts: DataFrame, settings: Iterable[Setting]) -> DataFrame:

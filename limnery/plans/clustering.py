@@ -1,4 +1,4 @@
-"""Jobs that fit k-means. The ``centers`` table that they store is the whole model."""
+"""Jobs that fit k-means. The ``centers`` table that they store can take the place of ``cluster_centers``."""
 
 import logging
 
@@ -19,6 +19,7 @@ from limnery.operators.refinement import refine
 from limnery.operators.sampling import seeded_sample
 from limnery.operators.vector_blocks import Tally
 from limnery.runtime.store import OutputFolder, small_table, stage
+from limnery.runtime.tasks import spread
 from limnery.sources.captions import read_texts
 from limnery.sources.cluster_files import write_cluster_csv
 from limnery.sources.tables import DataDir, read_table
@@ -48,8 +49,8 @@ def cluster_captions(
     captions = read_texts(spark, data_dir, layout).drop("split")
     if sample_size is not None:
         captions = seeded_sample(captions, "caption_id", sample_size, seed).drop("position")
-    embedded = folder.table("vectors").replace(embed(captions, encoder or stand_ins.word_hash_encoder(), batch_size))
-    return cluster_embedded(embedded, folder, k, starts, seed)
+    embedded = embed(spread(captions, "caption_id"), encoder or stand_ins.word_hash_encoder(), batch_size)
+    return cluster_embedded(folder.table("vectors").replace(embedded), folder, k, starts, seed)
 
 
 def cluster_embedded(embedded: DataFrame, folder: OutputFolder, k: int, starts: int, seed: int) -> DataFrame:
@@ -75,13 +76,15 @@ def kmeans_vectors(
 ) -> DataFrame:
     """Cluster ready-made vectors, and give each its squared distance to its cluster's mean.
 
-    Stores ``centers``, under which every vector gets the same cluster again, and ``assignments``,
-    where unusable vectors lie apart.
+    Stores ``assignments``, where unusable vectors lie apart, and ``model``, the whole fit in one row.
+    Its ``centers`` are also stored as a table, under which other jobs give each vector the same cluster.
     """
     folder = OutputFolder(spark, output, "kmeans_vectors")
     rows = read_table(spark, data_dir, "caption_vectors")
     best = kmeans.fit(distinct_vectors(rows, dims), k, starts, seed)
     _store_centers(best, folder)
+    model = {"seed": [seed], "starts": [starts], "cost": [best.cost], "centers": [best.centers.tolist()]}
+    folder.table("model").replace(small_table(spark, model))
     usable = is_vector("embedding", dims)
     match = nearest_match(F.when(usable, F.col("embedding")), best.model, measure_to=best.means)
     assigned = rows.withColumn("match", match).select(
@@ -172,15 +175,18 @@ def refine_saved_centers(
 ) -> DataFrame:
     """Continue k-means from the saved centers on today's vectors until it settles, keeping the ids.
 
-    It has settled when the centers' squared movements sum to ``tolerance`` at most. The saved model
-    is left as it is. ``centers`` is stored every ``save_every`` iterations, and a stopped run goes
-    on from there.
+    It has settled when the centers' squared movements sum to ``tolerance`` at most. The old model is
+    kept as ``start_centers``. Beside it, ``centers`` is stored every ``save_every`` iterations, and a
+    stopped run goes on from there.
     """
     folder = OutputFolder(spark, output, "refine_saved_centers")
     folder.pin(tolerance=tolerance, dims=dims)
+    start = folder.table("start_centers")
+    if not start.exists():
+        start.replace(read_table(spark, data_dir, "cluster_centers"))
     model = refine(
         _vectors(spark, data_dir, dims),
-        read_table(spark, data_dir, "cluster_centers"),
+        start.read(),
         folder.table("centers"),
         dims=dims,
         max_rounds=max_rounds,

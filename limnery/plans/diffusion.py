@@ -39,7 +39,8 @@ def noised_training_examples(
 
     Stores ``examples``, where captions without a usable latent lie apart.
     """
-    captions, latents = read_texts(spark, data_dir), read_table(spark, data_dir, "image_latents")
+    captions = read_texts(spark, data_dir)
+    latents = read_table(spark, data_dir, "image_latents")
     table = OutputFolder(spark, output, "noised_training_examples").table("examples", noising.LATENTS_PER_GROUP)
     stored = table.replace(noising.noise_examples(captions, latents, seed, epoch), ["status"])
     if skipped := failing(stored).count():

@@ -14,7 +14,7 @@ from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.operators.validation import is_decodable
 from limnery.runtime import storage
 from limnery.runtime.store import OutputFolder
-from limnery.runtime.tasks import in_waves
+from limnery.runtime.tasks import in_waves, spread
 from limnery.sources.captions import read_captions, read_texts
 from limnery.sources.tables import DataDir
 
@@ -31,8 +31,9 @@ def embed_captions(
     output: str | None = None,
 ) -> DataFrame:
     """Embed every training caption; word hashing stands in without an ``encoder``. Stores ``vectors``."""
-    embedded = embed(read_texts(spark, data_dir, layout), encoder or stand_ins.word_hash_encoder(), batch_size)
-    return _store_vectors(embedded, OutputFolder(spark, output, "embed_captions"))
+    folder = OutputFolder(spark, output, "embed_captions")
+    captions = read_texts(spark, data_dir, layout)
+    return _embed_and_store(captions, encoder or stand_ins.word_hash_encoder(), batch_size, folder)
 
 
 def embed_captions_pretrained(
@@ -51,8 +52,9 @@ def embed_captions_pretrained(
     """
     model = storage.qualified(spark, f"{models_dir}/{model_name}")
     storage.require(spark, f"{model}/model.onnx", f"sentence encoder {model_name!r}")
-    embedded = embed(read_texts(spark, data_dir, layout, split=None), pretrained.sentence_encoder(model), batch_size)
-    return _store_vectors(embedded, OutputFolder(spark, output, "embed_captions_pretrained"))
+    folder = OutputFolder(spark, output, "embed_captions_pretrained")
+    captions = read_texts(spark, data_dir, layout, split=None)
+    return _embed_and_store(captions, pretrained.sentence_encoder(model), batch_size, folder)
 
 
 def encode_token_states(
@@ -108,5 +110,6 @@ def encode_image_latents(
     return table.replace(latents).drop("latent_mean", "latent_logvar")
 
 
-def _store_vectors(embedded: DataFrame, folder: OutputFolder) -> DataFrame:
+def _embed_and_store(captions: DataFrame, encoder: SentenceEncoder, batch_size: int, folder: OutputFolder) -> DataFrame:
+    embedded = embed(spread(captions, "caption_id"), encoder, batch_size)
     return folder.table("vectors").replace(embedded.select("caption_id", "image_id", "embedding"))

@@ -103,8 +103,10 @@ def generate_parameter_grids(
     cells = grids.parameter_cells(placed, checkpoint_step, step_counts, guidance_scales)
     rendered = _generate(cells, folder, renderer, pictures_per_task)
 
-    sheets, sheet = folder.table("sheets"), [*SHEET, "sheet_path", "entry_id"]
-    tiles = _with_pictures(sheets.missing(folder.table("layout").read(), sheet), folder)
+    sheets = folder.table("sheets")
+    sheet = [*SHEET, "sheet_path", "entry_id", "prompt", "axes"]
+    axes = f"steps={list(step_counts)} guidance={list(guidance_scales)}"
+    tiles = _with_pictures(sheets.missing(folder.table("layout").read().withColumn("axes", F.lit(axes)), sheet), folder)
     sheets.append(compose_sheets(tiles, sheet, len(set(step_counts)), len(set(guidance_scales))))
     return rendered.drop("checkpoint_name", "sheet_name", "file_name")
 
@@ -138,7 +140,8 @@ def export_generated_files(
     ``data_dir`` is that job's output folder. A sheet of more than ``page_size`` rows or columns
     continues in further files. Stores and returns the ``manifest``, with paths relative to ``output``.
     """
-    generated, folder = OutputFolder(spark, str(data_dir)), OutputFolder(spark, output, "export_generated_files")
+    generated = OutputFolder(spark, str(data_dir))
+    folder = OutputFolder(spark, output, "export_generated_files")
     pictures = _with_pictures(generated.table("layout").read(), generated)
     pages = compose_sheets(pictures, SHEET, page_size, page_size, trim=True).where(F.col("tiles") > 0)
     page = F.when(F.col("page_row") + F.col("page_col") > 0, F.format_string("page_%d_%d", "page_row", "page_col"))
@@ -147,9 +150,8 @@ def export_generated_files(
         path = F.format_string("workspace_%d/%s/%s", "workspace_id", "folder", safe_png_name(name))
         return rows.select("workspace_id", F.lit(kind).alias("kind"), path.alias("path"), "image")
 
-    files = as_files(pictures, "picture", "file_name").union(
-        as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name"))
-    )
+    sheets = as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name"))
+    files = as_files(pictures, "picture", "file_name").union(sheets)
     return folder.table("manifest").replace(write_files(files, folder.root, "image"))
 
 
@@ -174,7 +176,8 @@ def _renderable_prompts(
 
 def _generate(cells: DataFrame, folder: OutputFolder, renderer: Renderer | None, pictures_per_task: int) -> DataFrame:
     """Store the layout, render what is missing, and return the cells with their ``image_bytes``."""
-    layout, pictures = folder.table("layout").replace(with_picture_key(cells)), folder.table("pictures")
+    layout = folder.table("layout").replace(with_picture_key(cells))
+    pictures = folder.table("pictures")
     render_missing(layout, pictures, renderer or stand_ins.swatch_renderer(), pictures_per_task)
     sizes = pictures.read().select("picture_key", "image_bytes")
     return layout.join(sizes, "picture_key", "left").drop("picture_key", "folder")

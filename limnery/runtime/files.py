@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from limnery.runtime import storage
-from limnery.runtime.tasks import map_batches
+from limnery.runtime.tasks import BatchFunction, map_batches
 
 _FILES_PER_BATCH = 256
 
@@ -34,28 +34,20 @@ def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
 
     The column gives way to the ``file_bytes`` and ``sha256`` of what was written, and nothing is
     written before an action runs on the result. A file is finished under ``_drafts`` and then
-    moved, so no path ever holds a partial one; those already in place are not written again.
+    moved, so no path ever holds a partial one. A file that is already in place is kept; if it has
+    other content, the job fails rather than replace it.
     """
     location = storage.qualified(rows.sparkSession, folder)
 
-    def load():
+    def load() -> BatchFunction:
         file_system, root = locate(location)
         draft = f"{root}/_drafts/{uuid.uuid4().hex}"
-        file_system.create_dir(posixpath.dirname(draft))
 
         def write(paths: pa.Array, contents: pa.Array) -> list[list]:
             targets = [_below(root, path) for path in paths.to_pylist()]
-            for parent in set(map(posixpath.dirname, targets)):
+            for parent in set(map(posixpath.dirname, [draft, *targets])):
                 file_system.create_dir(parent)
-            written = []
-            for target, wanted in zip(file_system.get_file_info(targets), contents.to_pylist()):
-                found = _content(file_system, target.path) if target.is_file else None
-                if found != wanted:
-                    with file_system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(wanted)
-                    file_system.move(draft, target.path)
-                    found = _content(file_system, target.path)
-                written.append(found)
+            written = [_place(file_system, *file, draft) for file in zip(targets, contents.to_pylist())]
             return [[len(data) for data in written], [hashlib.sha256(data).hexdigest() for data in written]]
 
         return write
@@ -64,6 +56,18 @@ def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
     return map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
 
 
+def _place(file_system: fs.FileSystem, target: str, content: bytes, draft: str) -> bytes:
+    """See to it that ``target`` holds ``content``, and return what reading it gives."""
+    if not file_system.get_file_info(target).is_file:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, target)
+    found = _content(file_system, target)
+    if found != content:
+        raise FileExistsError(f"{target} already exists with other content")
+    return found
+
+
 def _below(root: str, path: str) -> str:
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain path inside the output folder")

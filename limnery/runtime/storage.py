@@ -1,5 +1,7 @@
 """Small file operations between jobs, on any file system that Spark itself can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,7 +58,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(content)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from limnery.errors import require_positive
-from limnery.runtime.session import MEGABYTE, task_count, task_slots
+from limnery.runtime.session import MAX_TASKS, MEGABYTE, task_count, task_slots
 from limnery.runtime.store import stage
 
 BatchFunction = Callable[..., Sequence[pa.Array | list]]
@@ -93,7 +93,8 @@ def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows
     waves = min(_MAX_WAVES, math.ceil(total / (slots * _TASKS_PER_SLOT_AND_WAVE * rows_per_task)))
     if waves > 1:
         marked = work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
-        work = stage(marked.hint("rebalance", "wave"), ["wave"])
+        lane = F.pmod(F.hash(*together), F.lit(slots))  # Each wave is staged as one file per core.
+        work = stage(deal(marked, min(MAX_TASKS, waves * slots), "wave", lane), ["wave"])
     for number in range(waves):
         wave = work.where(F.col("wave") == number).drop("wave") if waves > 1 else work
         yield deal(wave, slots * math.ceil(total / (waves * slots * rows_per_task)), *together)

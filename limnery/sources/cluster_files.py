@@ -8,7 +8,7 @@ from limnery.functions.status import BAD_RECORD, OK, ok_if
 from limnery.runtime.store import StoredTable, commit_writer
 from limnery.sources.tables import SCHEMAS
 
-# Names of the id column, by preference, and what stands for the values of a column that a file lacks.
+# Names of the id column, best first, and what stands for the values of a column that a file lacks.
 ID_COLUMNS = ("imgid", "image_id")
 ABSENT = "N/A"
 

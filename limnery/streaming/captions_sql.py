@@ -1,5 +1,6 @@
 """The final results of the streams in ``captions``, in DuckDB SQL."""
 
+from limnery.plans.encodings_sql import WORD_HASH_VECTORS_SQL
 from limnery.plans.shared_sql import NESTED_ROWS
 
 LANDED_CAPTIONS_SQL = f"""
@@ -7,3 +8,5 @@ SELECT caption_id, image_id, split, caption, octet_length(image) AS image_bytes
 FROM {NESTED_ROWS}
 WHERE caption IS NOT NULL AND image IS NOT NULL
 """
+
+STREAMED_VECTORS_SQL = WORD_HASH_VECTORS_SQL

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)  # A failed task gets a second attempt, as on a cluster.
     session.sparkContext.setLogLevel("ERROR")
     return session
 

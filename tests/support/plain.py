@@ -27,14 +27,19 @@ def shuffled(keys, *prefix) -> list:
 def caption_rows(data_dir: str, layout: str = "nested") -> dict[int, dict]:
     """The distinct rows of a layout by caption id."""
     rows = {}
-    for caption_id, image_id, image, text, split in read_rows(
-        data_dir, "caption_records" if layout == "nested" else "caption_lists"
-    ):
+    table = "caption_records" if layout == "nested" else "caption_lists"
+    for caption_id, image_id, image, text, split in read_rows(data_dir, table):
         caption = text["raw" if layout == "nested" else 0] if text else None
         rows[caption_id] = {"image_id": image_id, "image": image, "caption": caption, "split": split}
     return rows
 
 
+def training_captions(data_dir: str, layout: str = "nested") -> dict[int, dict]:
+    """The distinct training rows that have a text."""
+    rows = caption_rows(data_dir, layout).items()
+    return {key: row for key, row in rows if row["split"] == "train" and row["caption"] is not None}
+
+
 def fault(row: dict) -> str | None:
     """Why a caption row cannot be trained on."""
     if row["caption"] is None:
@@ -51,7 +56,7 @@ def rgb(image: bytes | None) -> np.ndarray | None:
 
 def token_ids(data_dir: str):
     """A function from a text to its 77 ids under the project's training vocabulary."""
-    texts = [row["caption"] or "" for row in caption_rows(data_dir).values() if row["split"] == "train"]
+    texts = [row["caption"] for row in training_captions(data_dir).values()]
     counts = Counter(word for text in texts for word in words(text))
     ids = {word: rank + 4 for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word)))}
     return lambda text: [1, *(ids.get(word, 3) for word in words(text)[:75]), 2, *[0] * 75][:77]
@@ -99,9 +104,8 @@ def best_kmeans_cost(points: np.ndarray, k: int) -> float:
 def assert_sound_clustering(points: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
     """Check a k-means result, and return each point's squared distance to its cluster's mean."""
     assert 0 <= clusters.min() and clusters.max() < min(k, len(points))
-    assert len(
-        set(zip(map(bytes, points + 0.0), clusters))
-    ) == len(set(map(bytes, points + 0.0))), "equal vectors were split"
+    placements = set(zip(map(tuple, points), clusters))
+    assert len(placements) == len(dict(placements)), "equal vectors were split"
     used, own = np.unique(clusters, return_inverse=True)
     to_means = distances(points, [points[clusters == cluster].mean(axis=0) for cluster in used])
     to_own = to_means[np.arange(len(points)), own]

@@ -4,6 +4,7 @@ import json
 import uuid
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from limnery.runtime.store import StoredTable
@@ -23,11 +24,25 @@ class Diary:
         return [json.loads(path.read_text()) for path in self.folder.iterdir()]
 
 
+def dying(function, diary: Diary):
+    """The function, except that it kills each task's first attempt at its second call."""
+    calls = []
+
+    def call(*arguments):
+        calls.append(None)
+        if len(calls) == 2 and TaskContext.get().attemptNumber() == 0:
+            diary.note("died")
+            raise OSError("made-up loss of an executor")
+        return function(*arguments)
+
+    return call
+
+
 def stop_after_commits(monkeypatch, table_name: str, commits: int) -> None:
     """Make the job die, as in a crash, when it goes to write to a table that has so many commits."""
     next_folder = StoredTable.next_folder
 
-    def dying(table: StoredTable, *kind: str) -> str:
+    def crashing(table: StoredTable, *kind: str) -> str:
         folder = next_folder(table, *kind)
         if table.path.endswith(f"/{table_name}") and len(list(Path(table.path).glob("*/_SUCCESS"))) >= commits:
             Path(folder).mkdir(parents=True)
@@ -35,7 +50,7 @@ def stop_after_commits(monkeypatch, table_name: str, commits: int) -> None:
             raise InterruptedError("stopped")
         return folder
 
-    monkeypatch.setattr(StoredTable, "next_folder", dying)
+    monkeypatch.setattr(StoredTable, "next_folder", crashing)
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -13,7 +13,10 @@ import pyarrow.parquet as pq
 
 from tests.support.pictures import png_file, scene
 
-_ID, _TEXT, _FLOATS, _TIME = pa.int64(), pa.string(), pa.list_(pa.float32()), pa.timestamp("us", "UTC")
+_ID = pa.int64()
+_TEXT = pa.string()
+_FLOATS = pa.list_(pa.float32())
+_TIME = pa.timestamp("us", "UTC")
 _SENTENCE = pa.struct({"raw": _TEXT, "tokens": pa.list_(_TEXT), "token_ids": pa.list_(_ID)})
 _PICTURED = {"caption_id": _ID, "image_id": _ID, "image": pa.binary()}
 
@@ -245,7 +248,8 @@ def _odd_folders() -> list[tuple]:
 def _odd_renders(chance: random.Random, entries: list[tuple]) -> list[tuple]:
     settings = [(step, 32, 7.5) for step in range(40_000, 200_001, 40_000)] + [(200_000, 50, 3.0), (75_000, 32, 7.5)]
     settings += [(200_000, *grid) for grid in itertools.product((50, 75), (5.0, 7.5))] * 3
-    entry_ids, pictures = [999, *(row[0] for row in entries[::4])], [*odd_pictures(), None, None]
+    entry_ids = [999, *(row[0] for row in entries[::4])]
+    pictures = [*odd_pictures(), None, None]
     return [
         (
             render_id,

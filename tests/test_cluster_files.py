@@ -43,9 +43,8 @@ def test_records_are_read_as_pythons_csv_module_reads_them(spark, any_dir, outpu
     expected = [{"file_name": name, **row} for name, (_, good, _) in files.items() for row in good]
     assert_same_rows(jobs.read_cluster_files(spark, any_dir, output=output), expected)
     quarantined = rows_of(failing(OutputFolder(spark, output).table("records").read()))
-    assert Counter(row["file_name"] for row in quarantined if row["record"]) == +Counter(
-        {name: bad for name, (_, _, bad) in files.items()}
-    )
+    bad_counts = {name: bad for name, (_, _, bad) in files.items() if bad}
+    assert Counter(row["file_name"] for row in quarantined if row["record"]) == bad_counts
 
 
 def test_the_report_covers_every_file(spark, any_dir):
@@ -70,7 +69,8 @@ def test_a_very_long_field_is_read_whole(spark):
 
 @pytest.mark.parametrize("piece_bytes", [7, 64, 1_000])
 def test_a_file_cut_into_pieces_gives_the_records_of_the_whole(spark, tmp_path, piece_bytes):
-    chance, rows = random.Random(2), [(number, text, 3) for number, text in enumerate(hostile_texts(150))]
+    chance = random.Random(2)
+    rows = [(number, text, 3) for number, text in enumerate(hostile_texts(150))]
     noise = ["a,cluster_id\n" + "".join(chance.choices('"",,\n\n1\r', k=300)) for _ in range(10)]
     bodies = [*filter(None, ODD_CSV_BODIES), *noise, as_csv(rows), "\ufeff" + as_csv(rows, quoting=csv.QUOTE_ALL)]
     for number, body in enumerate(bodies):

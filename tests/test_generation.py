@@ -73,9 +73,8 @@ def test_the_model_is_called_once_per_picture_and_each_becomes_a_file(spark, odd
     assert {path: row["sha256"] for path, row in manifest.items()} == {
         path: hashlib.sha256(data).hexdigest() for path, data in files.items()
     }
-    assert Counter(
-        files[path] for path in files if manifest[path]["kind"] == "picture"
-    ) == Counter(row.image for row in stored)
+    pictures = [files[path] for path in files if manifest[path]["kind"] == "picture"]
+    assert Counter(pictures) == Counter(row.image for row in stored)
     sheets = [plain.rgb(files[path]) for path in files if manifest[path]["kind"] == "sheet"]
     assert sum(np.count_nonzero(sheet.min(axis=2) < 255) for sheet in sheets) == len(wanted) * 16 * 16
     assert max(max(sheet.shape) for sheet in sheets) <= 3 * 16
@@ -111,9 +110,8 @@ def test_a_file_name_that_passes_to_another_prompt_is_rendered_anew(spark, tmp_p
 
 
 def test_a_checkpoint_is_loaded_for_many_prompts_and_a_busy_workspace_is_split(spark, tmp_path):
-    project, loads = prompt_project(
-        tmp_path, ["a kite"] * 600, names=("unet_step_000001", "unet_step_000002")
-    ), Diary(tmp_path)
+    project = prompt_project(tmp_path, ["a kite"] * 600, names=("unet_step_000001", "unet_step_000002"))
+    loads = Diary(tmp_path)
     generation.generate_checkpoint_evolution(
         spark, project, checkpoint_steps=[1, 2], renderer=noting(Diary(tmp_path), loads)
     )
@@ -138,9 +136,8 @@ def test_prompts_that_share_a_path_keep_their_grids_and_earlier_runs_stay(spark,
         spark, prompt_project(tmp_path, [], names=("prompt_grids_200000_0",)), **options
     )
 
-    sheets, render = OutputFolder(spark, output).table("sheets").read().collect(), swatch_renderer()(
-        1, "unet_step_200000"
-    )
+    sheets = OutputFolder(spark, output).table("sheets").read().collect()
+    render = swatch_renderer()(1, "unet_step_200000")
     assert sorted((row.sheet_path, row.entry_id) for row in sheets) == [
         (f"prompt_grids_200000_{run}/a_kite.png", entry_id) for run in (0, 1) for entry_id in (0, 1)
     ]

@@ -28,9 +28,8 @@ def test_renumbered_rows_keep_their_labels_and_get_their_new_ids(spark, odd_dir,
     mapping = jobs.renumber_clusters(spark, odd_dir, output=output)
     renumbered = Project(odd_dir, {name: f"{output}/{name}" for name in ("cluster_rows", "cluster_labels")})
     assert_same_rows(*(jobs.attach_labels(spark, folder).drop("cluster_id") for folder in (renumbered, odd_dir)))
-    assert jobs.cluster_counts(spark, renumbered).collect() == sorted(
-        mapping.select("new_cluster_id", "captions").collect()
-    )
+    sizes = sorted(mapping.select("new_cluster_id", "captions").collect())
+    assert jobs.cluster_counts(spark, renumbered).collect() == sizes
 
 
 def test_diversity_estimates_are_close_for_clusters_of_any_size(spark, odd_dir, tmp_path):
@@ -52,9 +51,12 @@ def naive_bayes(examples: list[tuple]):
         for word in plain.words(text):
             counts[word][clusters.index(cluster)] += 1
     totals, prior = sum(counts.values()), np.log(list(sizes.values()))
-    return lambda text: clusters[
-        np.argmax(prior + sum(np.log(counts[word] / totals) for word in plain.words(text) if word in counts))
-    ]
+
+    def classify(text: str) -> int:
+        evidence = sum(np.log(counts[word] / totals) for word in plain.words(text) if word in counts)
+        return clusters[np.argmax(prior + evidence)]
+
+    return classify
 
 
 def test_clusters_are_extended_to_every_training_caption_by_a_model_that_reloads(spark, any_dir, output):
@@ -63,11 +65,7 @@ def test_clusters_are_extended_to_every_training_caption_by_a_model_that_reloads
         (row for row in read_rows(any_dir, "cluster_rows") if row[1] is not None), key=lambda row: -row[2]
     )
     known = {(image_id, text): cluster for image_id, text, cluster in examples}
-    rows = {
-        key: row
-        for key, row in plain.caption_rows(any_dir).items()
-        if row["split"] == "train" and row["caption"] is not None
-    }
+    rows = plain.training_captions(any_dir)
     assert {key: row["known_cluster"] for key, row in result.items()} == {
         key: known.get((row["image_id"], row["caption"])) for key, row in rows.items()
     }
@@ -91,7 +89,8 @@ def test_withheld_texts_are_classified_as_well_as_by_plain_naive_bayes(spark, da
     project = write_project(
         tmp_path, cluster_rows=taught, caption_records=[record(key, row[1]) for key, row in enumerate(withheld)]
     )
-    result, baseline = by("caption_id", jobs.extend_clusters(spark, project)), naive_bayes(taught)
+    result = by("caption_id", jobs.extend_clusters(spark, project))
+    baseline = naive_bayes(taught)
     accuracy = np.mean([result[key]["predicted_cluster"] == row[2] for key, row in enumerate(withheld)])
     assert accuracy >= max(0.75, np.mean([baseline(text) == cluster for _, text, cluster in withheld]) - 0.05)
 

@@ -24,20 +24,25 @@ def largest_partition(frame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def ids_in_order(ranked) -> list[int]:
+    """The ids by position, which must count from 0 without gaps."""
+    positions, ids = zip(*sorted((row.position, row.id) for row in ranked.collect()))
+    assert positions == tuple(range(len(ids)))
+    return list(ids)
+
+
 def test_sorted_positions_are_dense_across_partitions(spark, as_if_large):
     rows = spark.range(5_000).withColumn("weight", F.col("id") % 3)
     ranked = ordering.with_sorted_position(rows, F.desc("weight"), "id")
     assert len(ranked.inputFiles()) > 1
     expected = sorted(range(5_000), key=lambda number: (-(number % 3), number))
-    assert sorted((row.position, row.id) for row in ranked.collect()) == list(enumerate(expected))
+    assert ids_in_order(ranked) == expected
 
 
 @pytest.mark.parametrize("partitions", [1, 7, 32])
 def test_the_seeded_order_does_not_depend_on_partitioning(spark, partitions):
     ranked = ordering.with_shuffled_position(spark.range(-50, 950, numPartitions=partitions), "id", 7)
-    assert sorted((row.position, row.id) for row in ranked.collect()) == list(
-        enumerate(plain.shuffled(range(-50, 950), 7))
-    )
+    assert ids_in_order(ranked) == plain.shuffled(range(-50, 950), 7)
 
 
 @pytest.mark.parametrize("claimed_bytes", [1, 10**6, 10**15, 10**400], ids=["tiny", "fair", "huge", "joined"])
@@ -45,9 +50,7 @@ def test_the_seeded_order_does_not_depend_on_partitioning(spark, partitions):
 def test_a_sample_is_exact_however_wrong_the_size_estimate(spark, monkeypatch, claimed_bytes, size):
     monkeypatch.setattr(ordering, "estimated_bytes", lambda _: claimed_bytes)
     sample = seeded_sample(spark.range(2_000), "id", size, 42)
-    assert sorted((row.position, row.id) for row in sample.collect()) == list(
-        enumerate(plain.shuffled(range(2_000), 42)[:size])
-    )
+    assert ids_in_order(sample) == plain.shuffled(range(2_000), 42)[:size]
 
 
 def test_a_sample_size_must_be_positive(spark):
@@ -89,9 +92,8 @@ def test_group_samples_follow_the_seed_and_not_the_input_order(spark):
     rows = spark.range(600).selectExpr("nullif(id % 4, 3) AS group", "id % 50 AS value")
     drawn = sorted(map(repr, sample_per_group(rows, "group", 3, 42).collect()))
     assert len(drawn) == 12
-    assert sorted(
-        map(repr, sample_per_group(rows.orderBy(F.rand(1)).repartition(5), "group", 3, 42).collect())
-    ) == drawn
+    reordered = rows.orderBy(F.rand(1)).repartition(5)
+    assert sorted(map(repr, sample_per_group(reordered, "group", 3, 42).collect())) == drawn
     assert sorted(map(repr, sample_per_group(rows, "group", 3, 43).collect())) != drawn
 
 
@@ -99,7 +101,8 @@ def test_every_copy_of_a_row_has_the_same_chance(spark):
     groups = 6_000
     rows = spark.range(groups).selectExpr("id AS group", "explode(split('aaaaaabbbc', '')) AS value")
     drawn = sample_per_group(rows, "group", 2, 42).groupBy("group").pivot("sample_rank", [1, 2]).agg(F.first("value"))
-    pairs, copies = Counter((row["1"], row["2"]) for row in drawn.collect()), {"a": 6, "b": 3, "c": 1}
+    pairs = Counter((row["1"], row["2"]) for row in drawn.collect())
+    copies = {"a": 6, "b": 3, "c": 1}
     for first in copies:
         for second in copies:
             expected = groups * copies[first] / 10 * (copies[second] - (first == second)) / 9
@@ -142,9 +145,8 @@ def test_batches_are_full_across_arrow_batch_borders(spark):
 
 def test_small_work_is_spread_even_right_after_an_aggregate_on_the_same_key(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_slots(spark))}):
-        assert spread(
-            spark.range(1_000).selectExpr("id % 500 AS key").distinct(), "key"
-        ).rdd.getNumPartitions() == task_slots(spark)
+        keys = spark.range(1_000).selectExpr("id % 500 AS key").distinct()
+        assert spread(keys, "key").rdd.getNumPartitions() == task_slots(spark)
 
 
 def test_waves_cover_all_work_once_and_keep_groups_together(spark):

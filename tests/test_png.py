@@ -28,7 +28,8 @@ FORMATS += [(mode, depth) for mode in ("LA", "RGB", "RGBA") for depth in (8, 16)
 )
 def test_every_format_and_filter_decodes_to_its_pixels(form, width, height, filters, interlaced):
     (mode, depth), random = form, np.random.default_rng(width * height)
-    samples, palette = random.integers(0, 2**depth, (height, width, SAMPLES[mode])), random.integers(0, 256, (256, 3))
+    samples = random.integers(0, 2**depth, (height, width, SAMPLES[mode]))
+    palette = random.integers(0, 256, (256, 3))
     picture = png.parse(png_file(samples, mode, depth, filters, palette if mode == "P" else None, interlaced))
     values = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
     expected = palette[samples[..., 0]] if mode == "P" else values[..., [0, 1, 2] if "RGB" in mode else [0, 0, 0]]

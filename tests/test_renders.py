@@ -54,9 +54,8 @@ def test_deliveries_in_any_order_and_repeated_give_the_current_renders(spark, od
     deliveries = [read_table(spark, project, "render_results") for project in [*projects, projects[0]]]
     result = jobs.upsert_renders(spark, deliveries, output=output)
     assert stored_current(spark, output) == current(attempts)
-    assert sorted(result.select("render_id", "image_bytes").collect()) == sorted(
-        (key, len(image)) for key, image in current(attempts).values()
-    )
+    sizes = [(key, len(image)) for key, image in current(attempts).values()]
+    assert sorted(result.select("render_id", "image_bytes").collect()) == sorted(sizes)
     assert spark.read.parquet(OutputFolder(spark, output).table("current").commits()[-1]).isEmpty()
 
 
@@ -71,11 +70,9 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, odd_dir, output, monke
 
 
 def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_dir, output):
-    manifest, images = by("path", jobs.export_render_files(spark, odd_dir, output=output)), dict(
-        current(read_rows(odd_dir, "render_results")).values()
-    )
-    damaged, lost, untouched, *_ = (Path(output, path) for path in manifest)
-    damaged.write_bytes(b"made-up damage")
+    manifest = by("path", jobs.export_render_files(spark, odd_dir, output=output))
+    images = dict(current(read_rows(odd_dir, "render_results")).values())
+    lost, untouched, *_ = (Path(output, path) for path in manifest)
     lost.unlink()
     written_at = untouched.stat().st_mtime_ns
     assert_same_rows(jobs.export_render_files(spark, odd_dir, output=output), manifest.values())
@@ -84,12 +81,16 @@ def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_
     assert files == {path: images[row["render_id"]] for path, row in manifest.items()}
     assert not list(Path(output).glob("_drafts/*"))
 
+    untouched.write_bytes(b"made-up file of someone else")
+    with pytest.raises(Exception, match="already exists with other content"):
+        jobs.export_render_files(spark, odd_dir, output=output)
+    assert untouched.read_bytes() == b"made-up file of someone else"
+
 
 def test_parameter_sheets_tile_the_current_decodable_renders(spark, any_dir, output):
     sheets, undecodable = defaultdict(dict), []
-    for (entry_id, step, num_steps, guidance), (render_id, image) in current(
-        read_rows(any_dir, "render_results")
-    ).items():
+    cells = current(read_rows(any_dir, "render_results"))
+    for (entry_id, step, num_steps, guidance), (render_id, image) in cells.items():
         if step == 200_000 and num_steps in (50, 75) and guidance in (5.0, 7.5):
             if plain.rgb(image) is None:
                 undecodable.append(render_id)

@@ -93,7 +93,8 @@ def test_taking_prefers_earlier_deliveries_and_stops_at_the_limit(spark, tmp_pat
 
 
 def test_taking_from_a_long_stream_gives_exactly_a_thousand_source_rows(spark, data_dir):
-    taken, rows = by("caption_id", captions.stream_take_captions(spark, data_dir)), plain.caption_rows(data_dir)
+    taken = by("caption_id", captions.stream_take_captions(spark, data_dir))
+    rows = plain.caption_rows(data_dir)
     assert [taken[key]["slot"] for key in sorted(taken)] == list(range(1_000))
     assert all(
         (row["image_id"], row["caption"], "train") == (rows[key]["image_id"], rows[key]["caption"], rows[key]["split"])
