@@ -105,10 +105,11 @@ def recompute_centers(vectors: DataFrame, centers: DataFrame, dims: int, page_by
         .agg(F.count("*").alias("size"), F.sum("sq_distance").alias("cost"), mean.alias("mean"))
     )
     new_center = F.coalesce("mean", "center")
+    # A left join would give the same rows, but Spark would then search twice, once only to rule out null keys.
     return (
         centers.where(is_vector("center", dims))
         .select("cluster_id", "center")
-        .join(clusters, "cluster_id", "left")
+        .join(clusters, "cluster_id", "full")
         .fillna(0, ["size", "cost"])
         .select(
             "cluster_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import SEED
-from limnery.functions.status import OK, passing
+from limnery.functions.status import passing
 from limnery.operators.joins import lookup
 from limnery.operators.labels import count_clusters, rank_labels, with_labels
 from limnery.operators.sampling import sample_per_group
@@ -37,7 +37,8 @@ def read_cluster_files(
 
     Stores ``records``, where bad records lie apart with their file name and text.
     """
-    return _load(_files(spark, data_dir, csv_path), OutputFolder(spark, output, "read_cluster_files"))
+    folder = OutputFolder(spark, output, "read_cluster_files")
+    return _load(_files(spark, data_dir, csv_path), folder).drop("id_column")
 
 
 def cluster_file_report(spark: SparkSession, data_dir: DataDir, *, csv_path: str | None = None) -> DataFrame:
@@ -55,9 +56,8 @@ def review_clusters(
     output: str | None = None,
 ) -> DataFrame:
     """Show the size and a few random captions of every cluster in the files, to see what each is about."""
-    files = _files(spark, data_dir, csv_path)
-    _warn_of_missing_ids(files)
-    records = _load(files, OutputFolder(spark, output, "review_clusters"))
+    records = _load(_files(spark, data_dir, csv_path), OutputFolder(spark, output, "review_clusters"))
+    _warn_of_missing_ids(records)
     return _preview(records, per_cluster, seed).orderBy("cluster_id", "sample_rank")
 
 
@@ -100,15 +100,13 @@ def _load(files: DataFrame, folder: OutputFolder) -> DataFrame:
 
 
 def _preview(records: DataFrame, per_cluster: int, seed: int) -> DataFrame:
-    drawn = sample_per_group(records.drop("file_name"), "cluster_id", per_cluster, seed)
+    drawn = sample_per_group(records.drop("file_name", "id_column"), "cluster_id", per_cluster, seed)
     return drawn.select("cluster_id", "sample_rank", F.col("group_size").alias("cluster_size"), "image_ref", "caption")
 
 
-def _warn_of_missing_ids(files: DataFrame) -> None:
+def _warn_of_missing_ids(records: DataFrame) -> None:
     preferred = cluster_files.ID_COLUMNS[0]
-    lacking = cluster_files.with_headers(files).where(
-        (F.col("file_status") == OK) & ~F.col("id_column").eqNullSafe(preferred)
-    )
+    lacking = records.where(~F.col("id_column").eqNullSafe(preferred))
     kinds = lacking.groupBy("id_column").agg(F.count_distinct("file_name"), F.min("file_name"))
     for id_column, count, example in kinds.collect():
         shown = id_column or cluster_files.ABSENT

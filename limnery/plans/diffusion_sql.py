@@ -7,16 +7,18 @@ _SCHEDULE = """(
     FROM (SELECT range::INT AS timestep, 1e-4 + 1.99e-2 * range / 999 AS beta FROM range(1000))
 )"""
 
-_REPLAYED = f"""(
-    SELECT output_id, image_id, timestep, noise, list_transform(
-        list_zip(latent_mean, noise),
-        lambda p: sqrt(alpha_bar) * 0.18215 * p[1]::DOUBLE + sqrt(1 - alpha_bar) * p[2]::DOUBLE
-    ) AS noisy
-    FROM (SELECT DISTINCT * FROM denoiser_outputs)
-    JOIN (SELECT DISTINCT caption_id, image_id FROM caption_records) USING (caption_id)
-    JOIN image_latents USING (image_id)
-    JOIN {_SCHEDULE} USING (timestep)
-    WHERE {finite("noise")} AND {finite("latent_mean")} AND len(noise) = len(latent_mean)
+# The lengths are subtracted, because DuckDB would take their equality for a key to join on first.
+_POINTS = f"""(
+    SELECT *, sqrt(alpha_bar) * 0.18215 * mean + sqrt(1 - alpha_bar) * y AS x
+    FROM (
+        SELECT output_id, image_id, timestep, alpha_bar,
+            generate_subscripts(noise, 1) AS slot, unnest(latent_mean)::DOUBLE AS mean, unnest(noise)::DOUBLE AS y
+        FROM (SELECT DISTINCT * FROM denoiser_outputs)
+        JOIN (SELECT DISTINCT caption_id, image_id FROM caption_records) USING (caption_id)
+        JOIN image_latents USING (image_id)
+        JOIN {_SCHEDULE} USING (timestep)
+        WHERE {finite("noise")} AND {finite("latent_mean")} AND len(noise) - len(latent_mean) = 0
+    )
 )"""
 
 NOISE_SCHEDULE_SQL = f"""
@@ -25,13 +27,12 @@ FROM {_SCHEDULE} LEFT JOIN denoiser_outputs USING (timestep)
 GROUP BY ALL
 """
 
-REPLAYED_LATENTS_SQL = f"SELECT output_id, image_id, timestep, noisy FROM {_REPLAYED}"
+REPLAYED_LATENTS_SQL = f"""
+SELECT output_id, image_id, timestep, list(x ORDER BY slot) AS noisy FROM {_POINTS} GROUP BY ALL
+"""
 
 LINEAR_DENOISER_SQL = f"""
-WITH points AS MATERIALIZED (
-    SELECT (timestep // 100 * 100)::INT AS timestep_from, unnest(noisy) AS x, unnest(noise)::DOUBLE AS y
-    FROM {_REPLAYED}
-),
+WITH points AS MATERIALIZED (SELECT (timestep // 100 * 100)::INT AS timestep_from, x, y FROM {_POINTS}),
 lines AS (
     SELECT timestep_from, if(min(x) = max(x), 0, regr_slope(y, x)) AS slope, avg(y) - slope * avg(x) AS intercept
     FROM points

@@ -19,6 +19,7 @@ from limnery import defaults
 from limnery.functions.names import safe_png_name
 from limnery.models import Renderer, stand_ins
 from limnery.operators import folders, grids
+from limnery.operators.figures import draw_grids
 from limnery.operators.joins import lookup
 from limnery.operators.rendering import PICTURES_PER_TASK, SHEET, compose_sheets, render_missing, with_picture_key
 from limnery.runtime.files import write_files
@@ -135,24 +136,31 @@ def generate_checkpoint_evolution(
 def export_generated_files(
     spark: SparkSession, data_dir: DataDir, *, page_size: int = 8, output: str | None = None
 ) -> DataFrame:
-    """Write the pictures of a generation job as PNG files, and its sheets as tiled ones.
+    """Write the pictures of a generation job as PNG files, and each sheet as a tiled PNG and a captioned SVG.
 
     ``data_dir`` is that job's output folder. A sheet of more than ``page_size`` rows or columns
     continues in further files. Stores and returns the ``manifest``, with paths relative to ``output``.
     """
     generated = OutputFolder(spark, str(data_dir))
     folder = OutputFolder(spark, output, "export_generated_files")
-    pictures = _with_pictures(generated.table("layout").read(), generated)
-    pages = compose_sheets(pictures, SHEET, page_size, page_size, trim=True).where(F.col("tiles") > 0)
+    layout = generated.table("layout").read()
+    pictures = _with_pictures(layout, generated)
+    picture_file = safe_png_name("file_name")
+    sheets = compose_sheets(pictures, SHEET, page_size, page_size, trim=True).where(F.col("tiles") > 0)
+    figures = draw_grids(layout, SHEET, picture_file, page_size)
     page = F.when(F.col("page_row") + F.col("page_col") > 0, F.format_string("page_%d_%d", "page_row", "page_col"))
-
-    def as_files(rows: DataFrame, kind: str, name: Column | str) -> DataFrame:
-        path = F.format_string("workspace_%d/%s/%s", "workspace_id", "folder", safe_png_name(name))
-        return rows.select("workspace_id", F.lit(kind).alias("kind"), path.alias("path"), "image")
-
-    sheets = as_files(pages, "sheet", F.concat_ws("_", page, "sheet_name"))
-    files = as_files(pictures, "picture", "file_name").union(sheets)
-    return folder.table("manifest").replace(write_files(files, folder.root, "image"))
+    sheet_file = safe_png_name(F.concat_ws("_", page, "sheet_name"))
+    files = (
+        _as_files(pictures, "picture", picture_file, "image")
+        .union(_as_files(sheets, "sheet", sheet_file, "image"))
+        .union(_as_files(figures, "figure", F.concat(sheet_file, F.lit(".svg")), "svg"))
+    )
+    return folder.table("manifest").replace(write_files(files, folder.root, "content"))
+
+
+def _as_files(rows: DataFrame, kind: str, name: Column, content: str) -> DataFrame:
+    path = F.format_string("workspace_%d/%s/%s", "workspace_id", "folder", name)
+    return rows.select("workspace_id", F.lit(kind).alias("kind"), path.alias("path"), F.col(content).alias("content"))
 
 
 def _with_pictures(cells: DataFrame, folder: OutputFolder) -> DataFrame:

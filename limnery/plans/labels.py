@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from limnery.defaults import SEED
 from limnery.operators import labels
 from limnery.operators.classifier import fit_classifier, with_predicted_cluster
+from limnery.operators.figures import draw_bars
 from limnery.operators.joins import lookup
 from limnery.operators.sampling import sample_per_group
+from limnery.runtime.files import write_files
 from limnery.runtime.store import OutputFolder, small_table
 from limnery.sources.captions import read_texts
 from limnery.sources.tables import DataDir, read_table
@@ -28,6 +30,20 @@ def label_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return labels.rank_labels(labels.count_clusters(_rows(spark, data_dir)), _labels(spark, data_dir))
 
 
+def draw_label_chart(
+    spark: SparkSession, data_dir: DataDir, *, bars_per_page: int = 60, output: str | None = None
+) -> DataFrame:
+    """Draw the captions per label as an SVG bar chart, to see at a glance which themes dominate.
+
+    Stores and returns the ``manifest`` of its pages, with paths relative to ``output``.
+    """
+    folder = OutputFolder(spark, output, "draw_label_chart")
+    pages = draw_bars(label_counts(spark, data_dir), bars_per_page)
+    # The digest in the name lets the charts of later runs lie beside earlier ones.
+    path = F.format_string("charts/label_counts_%d_%.8s.svg", "page", F.md5("svg"))
+    return folder.table("manifest").replace(write_files(pages.withColumn("path", path), folder.root, "svg"))
+
+
 def label_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which clusters lack a label and so are hidden from the labeled preview, and which labels are unused."""
     return labels.coverage(labels.count_clusters(_rows(spark, data_dir)), _labels(spark, data_dir))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 MEGABYTE = 1 << 20
 MAX_TASKS = 200_000
 
+# What the optimizer gives as the size of an input that has no statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -71,8 +74,8 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which runs no job. It is far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The optimizer's size estimate, which runs no job. It is far too high after a join or without statistics."""
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -82,6 +85,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
-    """Enough tasks to keep every core busy and to give each about ``bytes_per_task`` of ``rows``."""
-    wanted = math.ceil(min(estimated_bytes(rows), MAX_TASKS * bytes_per_task) / bytes_per_task)
-    return max(task_slots(rows.sparkSession), wanted)
+    """Enough tasks to keep every core busy and to give each about ``bytes_per_task`` of ``rows``.
+
+    A join is taken to be no larger than its inputs. Rows of unknown size get the session's shuffle width.
+    """
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(_size_of(inputs.apply(index)) for index in range(inputs.size()))
+    if input_bytes >= _UNKNOWN_BYTES:
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        wanted = math.ceil(min(estimated_bytes(rows), input_bytes) / bytes_per_task)
+    return max(task_slots(spark), min(MAX_TASKS, wanted))
+
+
+def _size_of(plan) -> int:
+    return int(plan.stats().sizeInBytes())

@@ -69,6 +69,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         text_of("caption").alias("caption"),
         F.when(good, _field("cluster_id").try_cast("long")).alias("cluster_id"),
         F.when(~good, F.col("record")).alias("record"),
+        "id_column",
         "status",
     )
 

@@ -3,6 +3,8 @@
 import hashlib
 import itertools
 from collections import Counter
+from urllib.parse import unquote
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
@@ -79,6 +81,15 @@ def test_the_model_is_called_once_per_picture_and_each_becomes_a_file(spark, odd
     assert sum(np.count_nonzero(sheet.min(axis=2) < 255) for sheet in sheets) == len(wanted) * 16 * 16
     assert max(max(sheet.shape) for sheet in sheets) <= 3 * 16
 
+    shown, captions = [], []
+    for figure in root.glob("workspace_*/**/*.svg"):
+        drawing = ElementTree.parse(figure)
+        shown += [(figure.parent / unquote(image.get("href"))).read_bytes() for image in drawing.findall("{*}image")]
+        captions += [plain.words(text.text or "") for text in drawing.findall("{*}text")]
+    assert Counter(shown) == Counter(pictures)
+    texts = [text for cell in cells for text in (cell.get("col_title", cell["prompt"]), cell.get("row_label"))]
+    assert sorted(captions) == sorted(plain.words(text) for text in texts if text is not None)
+
 
 def test_after_a_stop_only_the_missing_pictures_are_rendered(spark, tmp_path, output, monkeypatch):
     prompts = [f"kite {number}" for number in range(10 * task_slots(spark))]

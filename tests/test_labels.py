@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from pathlib import Path
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
@@ -32,6 +33,21 @@ def test_renumbered_rows_keep_their_labels_and_get_their_new_ids(spark, odd_dir,
     assert jobs.cluster_counts(spark, renumbered).collect() == sizes
 
 
+def test_the_chart_shows_every_label_in_order_on_one_scale(spark, tmp_path, output):
+    sizes = {"kites & <boats>": 8, "100%d \0 café": 4, "]]>": 1}
+    rows = [(1, "", cluster) for cluster, size in enumerate([*sizes.values(), 20]) for _ in range(size)]
+    project = write_project(tmp_path, cluster_rows=rows, cluster_labels=list(enumerate(sizes)))
+    pages = sorted(jobs.draw_label_chart(spark, project, bars_per_page=2, output=output).collect())
+    charts = [ElementTree.parse(f"{output}/{page.path}") for page in pages]
+    assert [[float(bar.get("height")) for bar in chart.findall("{*}rect")] for chart in charts] == [[400, 200], [50]]
+    texts = [text.text for chart in charts for text in chart.findall("{*}text")]
+    assert texts == ["8", "kites & <boats>", "4", "100%d   café", "1", "]]>"]
+
+
+def test_no_labels_give_no_chart(spark, empty_dir):
+    assert jobs.draw_label_chart(spark, empty_dir).collect() == []
+
+
 def test_diversity_estimates_are_close_for_clusters_of_any_size(spark, odd_dir, tmp_path):
     large = [(number % 70_000, f"text {number % 9_000}", 100) for number in range(150_000)]
     rows = read_rows(odd_dir, "cluster_rows") + large

@@ -11,7 +11,7 @@ from limnery.operators import joins, ordering
 from limnery.operators.sampling import sample_per_group, seeded_sample, top_per_group
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.plans.labels import sample_per_cluster
-from limnery.runtime.session import session_settings, task_slots
+from limnery.runtime.session import session_settings, task_count, task_slots
 from limnery.runtime.tasks import in_waves, map_batches, spread, sum_over_tasks
 from limnery.sources.captions import read_texts
 from tests.support import plain
@@ -149,6 +149,13 @@ def test_small_work_is_spread_even_right_after_an_aggregate_on_the_same_key(spar
         assert spread(keys, "key").rdd.getNumPartitions() == task_slots(spark)
 
 
+def test_task_counts_follow_the_input_and_not_an_inflated_estimate(spark):
+    large, without_statistics = spark.range(10**9), spark.createDataFrame([(1, "a")], "id BIGINT, name STRING")
+    assert task_count(large, 8 * 10**6) == 1_000
+    assert task_count(large.join(large, "id"), 8 * 10**6) == 2_000
+    assert task_count(without_statistics.select("id"), 8 * 10**6) == max(8, task_slots(spark))
+
+
 def test_waves_cover_all_work_once_and_keep_groups_together(spark):
     total = 100 * task_slots(spark)
     waves = [
