@@ -35,12 +35,10 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted last parts of the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

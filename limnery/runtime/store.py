@@ -102,7 +102,8 @@ class StoredTable:
         return f"{self.path}/commit={max(numbers, default=0) + 1:08d}-{kind}"
 
     def _folder_names(self) -> list[str]:
-        return [name for name in storage.entry_names(self.spark, self.path) if _COMMIT_FOLDER.fullmatch(name)]
+        names = storage.matching_names(self.spark, f"{self.path}/commit=*")
+        return [name for name in names if _COMMIT_FOLDER.fullmatch(name)]
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrame:
         folder = self.next_folder(kind)

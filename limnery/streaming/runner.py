@@ -53,7 +53,7 @@ def for_each_batch(
     As long as nothing has arrived, it gets an empty batch -1, so that its tables come to exist.
     """
     _run(stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
-    if not storage.entry_names(folder.spark, folder.path("progress/commits")):
+    if not storage.matching_names(folder.spark, folder.path("progress/commits/[0-9]*")):
         handle(folder.spark.createDataFrame([], stream.schema).limit(0), -1)
 
 

@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tests run the same plans on several projects, so compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.default.parallelism": "4",
     }
     session = build_session("local[*,2]", settings)  # A failed task gets a second attempt, as on a cluster.
     session.sparkContext.setLogLevel("ERROR")

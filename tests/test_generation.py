@@ -127,7 +127,7 @@ def test_a_checkpoint_is_loaded_for_many_prompts_and_a_busy_workspace_is_split(s
         spark, project, checkpoint_steps=[1, 2], renderer=noting(Diary(tmp_path), loads)
     )
     assert {name for _, name in loads.entries()} == {"unet_step_000001", "unet_step_000002"}
-    assert min(3, 2 * task_slots(spark)) <= len(loads.entries()) <= 10
+    assert 3 <= len(loads.entries()) <= 10
 
 
 def test_workspaces_without_their_checkpoints_are_reported(spark, odd_dir, output, caplog):
