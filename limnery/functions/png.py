@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -125,25 +126,27 @@ def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
         if filters[y] == 2:
             rows[y] += above
         else:
-            predict = _average if filters[y] == 3 else _paeth
-            row, up = [0] * step + rows[y].tolist(), [0] * step + above.tolist()
-            for x in range(step, len(row)):
-                row[x] = (row[x] + predict(row[x - step], up[x], up[x - step])) & 255
-            rows[y] = row[step:]
+            undo = _undo_average if filters[y] == 3 else _undo_paeth
+            for first in range(step):
+                rows[y, first::step] = list(undo(rows[y, first::step].tolist(), above[first::step].tolist()))
     return rows
 
 
-def _average(left: int, up: int, _corner: int) -> int:
-    return (left + up) >> 1
+def _undo_average(differences: list[int], above: list[int]) -> Iterator[int]:
+    left = 0
+    for difference, up in zip(differences, above):
+        left = (difference + (left + up) // 2) & 255
+        yield left
 
 
-def _paeth(left: int, up: int, corner: int) -> int:
-    to_left = abs(up - corner)
-    to_up = abs(left - corner)
-    to_corner = abs(left + up - 2 * corner)
-    if to_left <= to_up and to_left <= to_corner:
-        return left
-    return up if to_up <= to_corner else corner
+def _undo_paeth(differences: list[int], above: list[int]) -> Iterator[int]:
+    left = corner = 0
+    for difference, up in zip(differences, above):
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        if to_left > to_up or to_left > to_corner:
+            left = up if to_up <= to_corner else corner
+        left, corner = (left + difference) & 255, up
+        yield left
 
 
 def _one_byte_samples(rows: np.ndarray, depth: int) -> np.ndarray:

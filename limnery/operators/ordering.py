@@ -4,8 +4,6 @@ Rows are cut into buckets that follow the wanted order. Only the bucket sizes ar
 running total says where each bucket starts, and every bucket is then numbered on its own.
 """
 
-import functools
-import operator
 from collections.abc import Sequence
 
 import numpy as np
@@ -114,6 +112,5 @@ def _number(
     numbered = rows.withColumn("position", _start_of(F.col("_bucket"), starts) + rank - 1).drop("_bucket")
     if spans is None:
         return numbered
-    return numbered.where(
-        functools.reduce(operator.or_, (F.col("position").between(first, end - 1) for first, end in spans))
-    )
+    wanted, position = constant_array(spans, "array<long>"), F.col("position")
+    return numbered.where(F.exists(wanted, lambda span: (span[0] <= position) & (position < span[1])))

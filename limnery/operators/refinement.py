@@ -36,21 +36,25 @@ def refine(
     """Move each center to the mean of its vectors until they move by ``tolerance`` at most.
 
     Without a tolerance exactly ``max_rounds`` iterations run. The state (``cluster_id``, ``size``,
-    ``center``, ``rounds``, ``settled``) is saved to ``model`` every few iterations and at the end.
-    If ``model`` already holds a state, work goes on from there and arrives at the same result.
+    ``center``, ``rounds``, ``finished``) is saved to ``model`` every few iterations and at the end.
+    If ``model`` holds an unfinished state, work goes on from there and arrives at the same result.
     """
     require_positive(max_rounds=max_rounds, save_every=save_every)
-    done, settled = 0, False
-    if model.exists():
-        centers = model.read()
-        done, settled = centers.select("rounds", "settled").first() or (0, True)
-    with closing(_steps(vectors, centers, dims, page_bytes)) as steps:
-        while not settled and done < max_rounds:
+    done = stopped_after(model)
+    with closing(_steps(vectors, model.read() if done else centers, dims, page_bytes)) as steps:
+        while True:
             step, done = next(steps), done + 1
-            settled = tolerance is not None and step.movement <= tolerance
-            if settled or done == max_rounds or done % save_every == 0:
-                centers = model.replace(step.model().withColumns({"rounds": F.lit(done), "settled": F.lit(settled)}))
-    return centers
+            finished = done >= max_rounds or (tolerance is not None and step.movement <= tolerance)
+            if finished or done % save_every == 0:
+                saved = model.replace(step.model().withColumns({"rounds": F.lit(done), "finished": F.lit(finished)}))
+                if finished:
+                    return saved.drop("finished")
+
+
+def stopped_after(model: StoredTable) -> int:
+    """The iterations behind an unfinished saved state; 0 if there is nothing to resume."""
+    state = model.read().select("rounds", "finished").first() if model.exists() else None
+    return state.rounds if state and not state.finished else 0
 
 
 def _steps(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int) -> Iterator[_Step]:
@@ -67,9 +71,8 @@ def _steps_in_memory(vectors: DataFrame, centers: Centers) -> Iterator[_Step]:
         while True:
             (tally,) = blocks.tally([centers.points])
             centers = Centers(centers.ids, tally.means)
-            yield _Step(
-                float(tally.movement.sum()), functools.partial(centers.to_frame, vectors.sparkSession, size=tally.sizes)
-            )
+            as_table = functools.partial(centers.to_frame, vectors.sparkSession, size=tally.sizes)
+            yield _Step(float(tally.movement.sum()), as_table)
 
 
 def _steps_as_tables(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int) -> Iterator[_Step]:

@@ -77,7 +77,7 @@ def merge_delivery(table: KeyedTable, attempts: DataFrame) -> None:
     """Bring a table of current renders up to date, in one commit that holds only the newer pictures."""
     delivered = current_renders(attempts).withColumn("image_bytes", F.length("image").cast("long"))
     if table.exists():
-        stored = table.read().select(*CELL, _recency().alias("stored"))
+        stored = table.read_for(delivered, CELL, "finished_at", "render_id").select(*CELL, _recency().alias("stored"))
         is_newer = F.col("stored").isNull() | (_recency() > F.col("stored"))
         delivered = delivered.join(stored, list(CELL), "left").where(is_newer).drop("stored")
     table.upsert(delivered)

@@ -15,7 +15,7 @@ from limnery.operators import kmeans
 from limnery.operators.centers import assignments, distinct_vectors, nearest_match
 from limnery.operators.encoding import embed
 from limnery.operators.joins import lookup
-from limnery.operators.refinement import refine
+from limnery.operators.refinement import refine, stopped_after
 from limnery.operators.sampling import seeded_sample
 from limnery.operators.vector_blocks import Tally
 from limnery.runtime.store import OutputFolder, small_table, stage
@@ -126,11 +126,10 @@ def kmeans_sample_then_assign(
     output: str | None = None,
 ) -> DataFrame:
     """Fit k-means on the seeded sample alone, then give every vector its cluster. Stores ``centers``."""
+    folder = OutputFolder(spark, output, "kmeans_sample_then_assign")
     rows = read_table(spark, data_dir, "caption_vectors")
     sample = stage(seeded_sample(distinct_vectors(rows, dims), "caption_id", sample_size, seed))
-    centers = _store_centers(
-        kmeans.fit(sample, k, starts, seed), OutputFolder(spark, output, "kmeans_sample_then_assign")
-    )
+    centers = _store_centers(kmeans.fit(sample, k, starts, seed), folder)
     placed = lookup(passing(assignments(rows, centers, dims)), sample.select("caption_id", "position"), ["caption_id"])
     return placed.select("caption_id", F.col("position").isNotNull().alias("in_sample"), "cluster_id")
 
@@ -151,7 +150,6 @@ def kmeans_fixed_rounds(
     Stores ``centers``.
     """
     folder = OutputFolder(spark, output, "kmeans_fixed_rounds")
-    folder.pin(k=k, rounds=rounds, seed=seed, dims=dims)
     vectors = _vectors(spark, data_dir, dims)
     first = seeded_sample(vectors, "caption_id", k, seed)
     start = stage(first.select(F.col("position").alias("cluster_id"), F.col("embedding").alias("center")))
@@ -180,20 +178,21 @@ def refine_saved_centers(
     stopped run goes on from there.
     """
     folder = OutputFolder(spark, output, "refine_saved_centers")
-    folder.pin(tolerance=tolerance, dims=dims)
+    folder.pin(dims=dims)
     start = folder.table("start_centers")
-    if not start.exists():
+    model = folder.table("centers")
+    if not stopped_after(model):
         start.replace(read_table(spark, data_dir, "cluster_centers"))
-    model = refine(
+    refined = refine(
         _vectors(spark, data_dir, dims),
         start.read(),
-        folder.table("centers"),
+        model,
         dims=dims,
         max_rounds=max_rounds,
         tolerance=tolerance,
         save_every=save_every,
     )
-    return model.select("cluster_id", "size", "center", "rounds")
+    return refined.select("cluster_id", "size", "center", "rounds")
 
 
 def _vectors(spark: SparkSession, data_dir: DataDir, dims: int) -> DataFrame:

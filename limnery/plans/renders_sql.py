@@ -1,14 +1,6 @@
 """The results of the jobs in ``renders``, in DuckDB SQL."""
 
-from limnery.plans.shared_sql import CHECKPOINT_STEPS, PROMPTS
-
-_CURRENT = """(
-    SELECT * FROM render_results
-    WHERE image IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY entry_id, checkpoint_step, num_steps, guidance ORDER BY finished_at DESC, render_id DESC
-    ) = 1
-)"""
+from limnery.plans.shared_sql import CHECKPOINT_STEPS, CURRENT_RENDERS, PROMPTS
 
 PENDING_RENDERS_SQL = f"""
 WITH settings(checkpoint_step, num_steps, guidance) AS (
@@ -28,7 +20,7 @@ RENDER_MANIFEST_SQL = f"""
 SELECT render_id, workspace_id, entry_id,
     printf('workspace_%d/entry_%d_render_%d.png', workspace_id, entry_id, render_id) AS path,
     octet_length(image) AS image_bytes, sha256(image) AS sha256
-FROM {_CURRENT} JOIN prompt_entries USING (entry_id)
+FROM {CURRENT_RENDERS} JOIN prompt_entries USING (entry_id)
 """
 
 CHECKPOINT_COMPARISON_SQL = f"""
@@ -38,7 +30,7 @@ SELECT entry_id, workspace_id, prompt,
     max(render_id) FILTER (checkpoint_step = 120000) AS step_120000,
     max(render_id) FILTER (checkpoint_step = 160000) AS step_160000,
     max(render_id) FILTER (checkpoint_step = 200000) AS step_200000
-FROM {PROMPTS} LEFT JOIN (SELECT * FROM {_CURRENT} WHERE num_steps = 32 AND guidance = 7.5) USING (entry_id)
+FROM {PROMPTS} LEFT JOIN (SELECT * FROM {CURRENT_RENDERS} WHERE num_steps = 32 AND guidance = 7.5) USING (entry_id)
 GROUP BY ALL
 """
 
@@ -47,6 +39,6 @@ SELECT entry_id, num_steps, workspace_id, prompt, 'steps=' || num_steps AS row_l
     max(render_id) FILTER (guidance = 5.0) AS g_5_0,
     max(render_id) FILTER (guidance = 7.5) AS g_7_5
 FROM (SELECT *, unnest([50, 75]) AS num_steps FROM {PROMPTS})
-LEFT JOIN (SELECT * FROM {_CURRENT} WHERE checkpoint_step = 200000) USING (entry_id, num_steps)
+LEFT JOIN (SELECT * FROM {CURRENT_RENDERS} WHERE checkpoint_step = 200000) USING (entry_id, num_steps)
 GROUP BY ALL
 """

@@ -73,3 +73,11 @@ PROMPTS = """(
     SELECT entry_id, workspace_id, phrase AS prompt FROM prompt_entries WHERE kind = 'prompt' AND phrase IS NOT NULL
 )"""
 CHECKPOINT_STEPS = "[40000, 80000, 120000, 160000, 200000]::BIGINT[]"
+
+CURRENT_RENDERS = """(
+    SELECT * FROM render_results
+    WHERE image IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY entry_id, checkpoint_step, num_steps, guidance ORDER BY finished_at DESC, render_id DESC
+    ) = 1
+)"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from limnery.errors import SettingsChangedError
 from limnery.runtime import storage
-from limnery.runtime.session import scratch_folder
+from limnery.runtime.session import fits_broadcast, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -92,9 +92,19 @@ class StoredTable:
         if not any(folder.endswith(f"-{kind}") for folder in self.commits()):
             self._write(rows, kind, ())
 
+    def read_for(self, rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+        """The stored ``keys`` and ``columns``, for a join with ``rows`` on those keys.
+
+        A large table is first cut down to the keys of a small delivery, so that it is not shuffled whole.
+        """
+        stored, wanted = self.read().select(*keys, *columns), rows.select(*keys)
+        if fits_broadcast(wanted) and not fits_broadcast(stored):
+            return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+        return stored
+
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose keys the table does not hold yet."""
-        return rows.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else rows
+        return rows.join(self.read_for(rows, keys), list(keys), "left_anti") if self.exists() else rows
 
     def next_folder(self, kind: str = _FULL) -> str:
         """Where the next commit goes. The numbers of unfinished commits are not used again."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limnery.defaults import GRID_GUIDANCE, GRID_STEPS, MAX_STEPS
 from limnery.operators.losses import example_count, mean_squared_error, usable_errors
-from limnery.operators.renders import settings_of, under
+from limnery.operators.renders import CELL, merge_delivery, settings_of, under
 from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, stream_table
 from limnery.streaming.runner import first_arrivals, for_each_batch
@@ -64,6 +64,17 @@ def stream_grid_completion(
     return _keep_current(grids, folder, "grids", ["entry_id"])
 
 
+def stream_upsert_renders(
+    spark: SparkSession, data_dir: DataDir, *, files_per_batch: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Keep each cell's newest picture in the keyed table ``current`` while render workers report."""
+    folder = OutputFolder(spark, output, "stream_upsert_renders")
+    table = folder.keyed_table("current", CELL)
+    attempts = stream_table(spark, data_dir, "render_results", files_per_batch)
+    for_each_batch(attempts, folder, lambda delivery, _: merge_delivery(table, delivery), "append")
+    return table.read().drop("image")
+
+
 def _keep_current(aggregate: DataFrame, folder: OutputFolder, name: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the groups that each micro-batch changed. They are totals, so a replayed batch does no harm."""
     table = folder.keyed_table(name, keys)

@@ -1,6 +1,6 @@
 """The final results of the streams in ``progress``, in DuckDB SQL."""
 
-from limnery.plans.shared_sql import EXAMPLES
+from limnery.plans.shared_sql import CURRENT_RENDERS, EXAMPLES
 
 HOURLY_LOSS_SQL = f"""
 SELECT run_id, to_timestamp(3600 * floor(epoch(logged_at) / 3600)) AS hour_start,
@@ -20,3 +20,8 @@ FROM (
 )
 GROUP BY entry_id
 """
+
+CURRENT_RENDERS_SQL = f"""
+SELECT entry_id, checkpoint_step, num_steps, guidance, render_id, finished_at, octet_length(image) AS image_bytes
+FROM {CURRENT_RENDERS}
+"""

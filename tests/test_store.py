@@ -11,7 +11,7 @@ from limnery.runtime import storage
 from limnery.runtime.files import locate, write_files
 from limnery.runtime.session import scratch_folder, session_settings
 from limnery.runtime.store import OutputFolder, StoredTable, stage
-from tests.support.probes import stop_after_commits
+from tests.support.probes import physical_plan, stop_after_commits
 
 
 def ids(frame) -> list[int]:
@@ -59,6 +59,15 @@ def test_row_groups_can_be_kept_short(spark, output):
     assert pq.ParquetFile(file).num_row_groups == 4
 
 
+def test_a_small_delivery_is_checked_against_a_large_table_without_shuffling_it(spark, output):
+    table = StoredTable(spark, output)
+    table.replace(spark.range(50_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        missing = table.missing(spark.range(49_998, 50_002), ["id"])
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(missing)
+        assert ids(missing) == [50_000, 50_001]
+
+
 def test_a_missing_table_is_named(spark, output):
     with pytest.raises(FileNotFoundError, match="job output"):
         StoredTable(spark, output).read()

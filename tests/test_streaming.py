@@ -22,6 +22,7 @@ SOURCES = {
     clusters.stream_label_counts: "cluster_rows",
     progress.stream_training_loss: "denoiser_outputs",
     progress.stream_grid_completion: "render_results",
+    progress.stream_upsert_renders: "render_results",
 }
 
 
