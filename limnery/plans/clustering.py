@@ -150,6 +150,7 @@ def kmeans_fixed_rounds(
     Stores ``centers``.
     """
     folder = OutputFolder(spark, output, "kmeans_fixed_rounds")
+    folder.pin(k=k, rounds=rounds, seed=seed, dims=dims)
     vectors = _vectors(spark, data_dir, dims)
     first = seeded_sample(vectors, "caption_id", k, seed)
     start = stage(first.select(F.col("position").alias("cluster_id"), F.col("embedding").alias("center")))
@@ -178,7 +179,7 @@ def refine_saved_centers(
     stopped run goes on from there.
     """
     folder = OutputFolder(spark, output, "refine_saved_centers")
-    folder.pin(dims=dims)
+    folder.pin(tolerance=tolerance, max_rounds=max_rounds, dims=dims)
     start = folder.table("start_centers")
     model = folder.table("centers")
     if not stopped_after(model):
