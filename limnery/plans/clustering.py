@@ -150,16 +150,15 @@ def kmeans_fixed_rounds(
     Stores ``centers``.
     """
     folder = OutputFolder(spark, output, "kmeans_fixed_rounds")
-    folder.pin(k=k, rounds=rounds, seed=seed, dims=dims)
+    model = folder.table("centers")
+    folder.pin({"k": k, "rounds": rounds, "seed": seed, "dims": dims}, resuming=stopped_after(model) > 0)
     vectors = _vectors(spark, data_dir, dims)
     first = seeded_sample(vectors, "caption_id", k, seed)
     start = stage(first.select(F.col("position").alias("cluster_id"), F.col("embedding").alias("center")))
     if start.isEmpty():
         raise EmptyInputError("there are no usable vectors to cluster")
-    model = refine(
-        vectors, start, folder.table("centers"), dims=dims, max_rounds=rounds, tolerance=None, save_every=rounds
-    )
-    return model.select("cluster_id", "size", "center")
+    fitted = refine(vectors, start, model, dims=dims, max_rounds=rounds, tolerance=None, save_every=rounds)
+    return fitted.select("cluster_id", "size", "center")
 
 
 def refine_saved_centers(
@@ -179,10 +178,10 @@ def refine_saved_centers(
     stopped run goes on from there.
     """
     folder = OutputFolder(spark, output, "refine_saved_centers")
-    folder.pin(tolerance=tolerance, max_rounds=max_rounds, dims=dims)
-    start = folder.table("start_centers")
-    model = folder.table("centers")
-    if not stopped_after(model):
+    start, model = folder.table("start_centers"), folder.table("centers")
+    resuming = stopped_after(model) > 0
+    folder.pin({"tolerance": tolerance, "max_rounds": max_rounds, "dims": dims}, resuming)
+    if not resuming:
         start.replace(read_table(spark, data_dir, "cluster_centers"))
     refined = refine(
         _vectors(spark, data_dir, dims),

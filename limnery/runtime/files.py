@@ -2,10 +2,10 @@
 
 import hashlib
 import posixpath
-import uuid
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from limnery.runtime import storage
@@ -41,13 +41,13 @@ def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
 
     def load() -> BatchFunction:
         file_system, root = locate(location)
-        draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+        drafts = f"{root}/_drafts"
 
         def write(paths: pa.Array, contents: pa.Array) -> list[list]:
             targets = [_below(root, path) for path in paths.to_pylist()]
-            for parent in set(map(posixpath.dirname, [draft, *targets])):
+            for parent in {drafts, *map(posixpath.dirname, targets)}:
                 file_system.create_dir(parent)
-            written = [_place(file_system, *file, draft) for file in zip(targets, contents.to_pylist())]
+            written = [_place(file_system, *file, drafts) for file in zip(targets, contents.to_pylist())]
             return [[len(data) for data in written], [hashlib.sha256(data).hexdigest() for data in written]]
 
         return write
@@ -56,9 +56,11 @@ def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
     return map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
 
 
-def _place(file_system: fs.FileSystem, target: str, content: bytes, draft: str) -> bytes:
+def _place(file_system: fs.FileSystem, target: str, content: bytes, drafts: str) -> bytes:
     """See to it that ``target`` holds ``content``, and return what reading it gives."""
     if not file_system.get_file_info(target).is_file:
+        # A rerun takes up the draft that a stop left behind, but concurrent attempts don't share one.
+        draft = f"{drafts}/{hashlib.sha256(target.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         file_system.move(draft, target)

@@ -17,13 +17,19 @@ from pyspark.sql.types import StringType, StructType
 
 from limnery.errors import SettingsChangedError
 from limnery.runtime import storage
-from limnery.runtime.session import fits_broadcast, scratch_folder
+from limnery.runtime.session import estimated_bytes, fits_broadcast, scratch_folder
 
 log = logging.getLogger(__name__)
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-.+")
+
+# Kinds of commit that supersede earlier ones: a whole table, and all changes since the last whole table.
 _FULL = "full"
-_COMPACT_AFTER_COMMITS = 16
+_MERGED = "merged"
+
+# A keyed table merges its changes after so many commits, and is rewritten once they are this share of it.
+_MERGE_AFTER_COMMITS = 16
+_REWRITE_AT_SHARE = 0.25
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,11 +68,13 @@ class StoredTable:
 
     def commits(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        live = []
+        live, merged = [], False
         for name in reversed(self._folder_names()):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            is_full = name.endswith(_FULL)
+            if (is_full or not merged) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.append(f"{self.path}/{name}")
-                if name.endswith(f"-{_FULL}"):
+                merged = name.endswith(_MERGED)
+                if is_full:
                     break
         return live[::-1]
 
@@ -117,25 +125,34 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrame:
         folder = self.next_folder(kind)
-        commit_writer(rows).options(**self._options).parquet(folder, partitionBy=list(partition_by))
+        writer = commit_writer(rows).options(**self._options)
+        if partition_by:
+            # Folder names don't keep the types of partition columns, and no rows leave no file at all.
+            storage.create_file(self.spark, f"{folder}/_schema.json", rows.schema.json().encode())
+            writer = writer.mode("append").partitionBy(*partition_by)
+        writer.parquet(folder)
         self._schema = rows.schema
         return self._read([folder]).drop("commit")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
         if self._schema is None:
-            self._schema = reader.parquet(*folders).drop("commit").schema
+            self._schema = self._stored_schema(folders[-1])
         schema = StructType(list(self._schema)).add("commit", StringType())
-        return reader.schema(schema).parquet(*folders).select(schema.names)
+        return self.spark.read.option("basePath", self.path).schema(schema).parquet(*folders).select(schema.names)
+
+    def _stored_schema(self, folder: str) -> StructType:
+        if storage.exists(self.spark, f"{folder}/_schema.json"):
+            return StructType.fromJson(json.loads(storage.read_text(self.spark, f"{folder}/_schema.json")))
+        return self.spark.read.parquet(folder).schema
 
 
 class KeyedTable(StoredTable):
     """A stored table with one row per key, where a later commit wins.
 
-    An upsert writes only the changed rows. Reading lays the changes over the first commit, and
-    every few upserts they are folded into a new full commit to keep reading cheap.
+    An upsert writes only the changed rows, and reading lays the changes over the last whole table.
+    To keep that cheap, changes are merged every few upserts, and into the table once they are large.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -148,18 +165,27 @@ class KeyedTable(StoredTable):
         base = self._read(commits[:1]).drop("commit")
         if len(commits) == 1:
             return base
-        changes = self._read(commits[1:])
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(commits) > 2:
-            newest = [F.max_by(name, "commit").alias(name) for name in base.columns if name not in self.keys]
-            changes = changes.groupBy(*self.keys).agg(*newest)
-        return changes.select(base.columns).unionByName(untouched)
+        untouched = base.join(self._read(commits[1:]).select(*self.keys), self.keys, "left_anti")
+        return self._newest(commits[1:]).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
-        self.append(rows)
-        if len(self.commits()) > _COMPACT_AFTER_COMMITS:
+        self._write(rows, "added" if self.exists() else _FULL, ())
+        base, *changes = self.commits()
+        if len(changes) < _MERGE_AFTER_COMMITS:
+            return
+        if estimated_bytes(self._read(changes)) >= _REWRITE_AT_SHARE * estimated_bytes(self._read([base])):
             self.replace(self.read())
+        else:
+            self._write(self._newest(changes), _MERGED, ())
+
+    def _newest(self, changes: Sequence[str]) -> DataFrame:
+        rows = self._read(changes)
+        columns = rows.drop("commit").columns
+        if len(changes) > 1:
+            newest = [F.max_by(name, "commit").alias(name) for name in columns if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(columns)
 
 
 class OutputFolder:
@@ -183,10 +209,13 @@ class OutputFolder:
         """The keyed table ``name``, whether or not it exists yet."""
         return KeyedTable(self.spark, self.path(name), keys)
 
-    def pin(self, **settings: object) -> None:
-        """Note the settings of a first run, and refuse to resume its work under other ones."""
-        path, wanted = self.path("settings.json"), json.dumps(settings, sort_keys=True)
-        if not storage.exists(self.spark, path):
-            storage.create_file(self.spark, path, wanted.encode())
-        elif (found := storage.read_text(self.spark, path)) != wanted:
-            raise SettingsChangedError(f"{self.root} was started with {found}, not with {wanted}")
+    def pin(self, settings: Mapping[str, object], resuming: bool) -> None:
+        """Note a run's settings. A run that is ``resuming`` stored work must have the ones noted last."""
+        wanted = json.dumps(settings, sort_keys=True)
+        notes = storage.matching_names(self.spark, self.path("settings/*.json"))
+        noted = storage.read_text(self.spark, self.path(f"settings/{notes[-1]}")) if notes else None
+        if noted == wanted:
+            return
+        if resuming:
+            raise SettingsChangedError(f"{self.root} holds work begun with {noted}; use a new output for {wanted}")
+        storage.create_file(self.spark, self.path(f"settings/{len(notes):08d}.json"), wanted.encode())

@@ -15,15 +15,16 @@ from limnery.sources.tables import DataDir, read_table, require_declared_columns
 
 
 class Layout(NamedTuple):
-    """The table that holds a layout, and the SQL expression for a row's caption."""
+    """The table that holds a layout, the column that only it has, and the SQL expression for a row's caption."""
 
     table: str
+    column: str
     caption: str
 
 
 LAYOUTS = {
-    "nested": Layout("caption_records", "sentences.raw"),
-    "list": Layout("caption_lists", "get(sentences_raw, 0)"),
+    "nested": Layout("caption_records", "sentences", "sentences.raw"),
+    "list": Layout("caption_lists", "sentences_raw", "get(sentences_raw, 0)"),
 }
 
 
@@ -67,7 +68,8 @@ def captioned_once(rows: DataFrame) -> DataFrame:
 def _checked_table(spark: SparkSession, data_dir: DataDir, layout: str) -> str:
     if layout not in LAYOUTS:
         raise InputError(f"unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    require_declared_columns(spark, data_dir, LAYOUTS[layout].table)
+    foreign = {other.column for name, other in LAYOUTS.items() if name != layout}
+    require_declared_columns(spark, data_dir, LAYOUTS[layout].table, foreign)
     return LAYOUTS[layout].table
 
 

@@ -21,13 +21,18 @@ from limnery.runtime.tasks import deal, map_rows
 
 PIECE_BYTES = 16 * MEGABYTE
 
+# A quote that is still open after so many bytes is taken to be unclosed.
+MAX_RECORD_BYTES = 128 * MEGABYTE
+
 _BYTES_PER_TASK = 64 * MEGABYTE
 _SEARCH_BYTES = 1 << 16
 _LARGE_BODY_BYTES = MEGABYTE
 _RECORDS_PER_PIECE = 2_000
 
 
-def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES, record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The non-empty UTF-8 files at a path, in a folder or under a glob pattern."""
     storage.require(spark, path, "CSV input")
     files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
@@ -35,7 +40,7 @@ def read_csv_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
     large = files.where(F.col("length") > piece_bytes).select("file_name", "length")
     if large_bytes := large.agg(F.sum("length")).first()[0]:
         tasks = max(task_slots(spark), min(MAX_TASKS, large_bytes // _BYTES_PER_TASK))
-        bodies = bodies.unionByName(_file_pieces(large, piece_bytes, tasks))
+        bodies = bodies.unionByName(_file_pieces(large, piece_bytes, record_bytes, tasks))
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return bodies.select("file_name", F.regexp_replace(text, r"\A\uFEFF", "").alias("body"))
 
@@ -55,7 +60,7 @@ def split_large_bodies(
     return files.where(~is_large).unionByName(dealt.select("file_name", F.concat_ws("", "header", "run").alias("body")))
 
 
-def _file_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+def _file_pieces(files: DataFrame, piece_bytes: int, record_bytes: int, tasks: int) -> DataFrame:
     """The ``content`` of about ``piece_bytes`` of whole records at a time, each behind its file's header."""
     offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
     spans = deal(files.withColumn("offset", offsets), tasks, "file_name", "offset")
@@ -66,7 +71,8 @@ def _file_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
         lambda span: _probe(**span, size=piece_bytes),
     )
     ranges = deal(_record_ranges(probed), tasks, "file_name", "offset")
-    wanted = ranges.select("file_name", F.struct("file_name", "header", "start", "end").alias("piece"))
+    end = F.least("end", F.col("start") + piece_bytes + record_bytes).alias("end")
+    wanted = ranges.select("file_name", F.struct("file_name", "header", "start", end).alias("piece"))
     return map_rows(wanted, ["piece"], "content BINARY", lambda piece: _read_piece(**piece), batch_size=1)
 
 

@@ -3,7 +3,7 @@
 Table ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or as a folder of files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -79,27 +79,31 @@ def stream_table(spark: SparkSession, data_dir: DataDir, name: str, files_per_ba
 
     A micro-batch takes ``files_per_batch`` files, or else a volume that suits the cluster's size.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a new file whose date is a week behind the newest, as in a backfill.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", task_slots(spark) * _STREAM_BYTES_PER_SLOT)
     path = _override(data_dir, name) or _path(data_dir, name)
-    if isinstance(path, DataFrame):
-        raise InputError(f"a stream follows files, so {name} must be given as a path")
+    if isinstance(path, DataFrame) or StoredTable(spark, path).exists():
+        raise InputError(f"a stream follows a folder that only grows, so {name} cannot be a DataFrame or stored table")
     if storage.is_file(spark, path):
         # The file source follows folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
-def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str) -> None:
-    """Check a table's files against its schema, under which a missing column would silently read as null."""
+def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str, foreign: Collection[str]) -> None:
+    """Check a table's files against its schema, under which a missing column would silently read as null.
+
+    Only the footers are read. A ``foreign`` column in any of them betrays a file of another layout.
+    """
     path = _override(data_dir, name) or _path(data_dir, name)
     if isinstance(path, DataFrame):
         return
     try:
-        found = dict(spark.read.parquet(path).dtypes)
+        found = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return  # Nothing has been delivered yet.
@@ -108,6 +112,8 @@ def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str)
         expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
         if actual != expected:
             raise LayoutError(f"{path} has another layout: column {field.name} should be {expected} but is {actual}")
+    if strays := sorted(found.keys() & foreign):
+        raise LayoutError(f"{path} also holds files of another layout, with column {', '.join(strays)}")
 
 
 def _path(data_dir: DataDir, name: str) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery import defaults
-from limnery.errors import require_positive
 from limnery.functions.pixels import Transform
 from limnery.functions.status import passing
 from limnery.models import SentenceEncoder, Tokenizer, stand_ins
@@ -17,9 +16,10 @@ from limnery.operators.training_set import ITEM_SUMMARY, TrainingSet
 from limnery.operators.validation import row_status
 from limnery.plans.clustering import cluster_embedded
 from limnery.runtime.store import OutputFolder, stage
+from limnery.runtime.tasks import spread
 from limnery.sources.captions import read_texts, stream_captions
 from limnery.sources.tables import DataDir
-from limnery.streaming.runner import append_to, first_arrivals, for_each_batch
+from limnery.streaming.runner import append_to, first_arrivals, for_each_batch, has_begun, take_first
 
 _TEXT_COLUMNS = ("caption_id", "image_id", "caption")
 
@@ -58,22 +58,11 @@ def stream_take_captions(
 ) -> DataFrame:
     """Collect the first ``size`` training captions of a stream of unknown length, earlier files first.
 
-    The table ``kept`` is the only state. Once it is full, further files are not even read.
+    Stores them in ``kept``. The limit holds across deliveries and restarts.
     """
-    require_positive(size=size)
     folder = OutputFolder(spark, output, "stream_take_captions")
-    kept = folder.table("kept")
-
-    def take(batch: DataFrame, _batch_id: int) -> None:
-        room = size - (kept.read().count() if kept.exists() else 0)
-        if room > 0:
-            fresh = kept.missing(batch, ["caption_id"]).groupBy(*_TEXT_COLUMNS).agg(F.min("delivery").alias("delivery"))
-            kept.append(fresh.orderBy("delivery", "caption_id").limit(room).drop("delivery"))
-
-    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery")
-    texts = _texts(spark, data_dir, layout, files_per_batch).select(*_TEXT_COLUMNS, delivery)
-    for_each_batch(texts, folder, take, "append")
-    numbered = with_sorted_position(kept.read(), "caption_id")
+    kept = take_first(_texts(spark, data_dir, layout, files_per_batch), "caption_id", size, folder)
+    numbered = with_sorted_position(kept, "caption_id")
     return numbered.select(F.col("position").cast("int").alias("slot"), *_TEXT_COLUMNS)
 
 
@@ -89,8 +78,8 @@ def stream_embed_captions(
 ) -> DataFrame:
     """Embed training captions as they arrive, each once, and append them to ``vectors``."""
     folder = OutputFolder(spark, output, "stream_embed_captions")
-    texts = first_arrivals(_texts(spark, data_dir, layout, files_per_batch), "caption_id")
-    return _embed_on_arrival(texts, folder, encoder, batch_size).drop("caption")
+    texts = _texts(spark, data_dir, layout, files_per_batch)
+    return _embed_on_arrival(texts, folder, encoder or stand_ins.word_hash_encoder(), batch_size).drop("caption")
 
 
 def cluster_streamed_caption_lists(
@@ -113,8 +102,15 @@ def cluster_streamed_caption_lists(
     and ``clusters_csv``.
     """
     folder = OutputFolder(spark, output, "cluster_streamed_caption_lists")
-    texts = first_arrivals(_texts(spark, data_dir, layout, files_per_batch), "caption_id", limit)
-    return cluster_embedded(_embed_on_arrival(texts, folder, encoder, batch_size), folder, k, starts, seed)
+    folder.pin({"limited": limit is not None}, resuming=has_begun(folder))
+    texts = _texts(spark, data_dir, layout, files_per_batch)
+    encoder = encoder or stand_ins.word_hash_encoder()
+    if limit is None:
+        embedded = _embed_on_arrival(texts, folder, encoder, batch_size)
+    else:
+        taken = spread(take_first(texts, "caption_id", limit, folder), "caption_id")
+        embedded = folder.table("vectors").replace(embed(taken, encoder, batch_size))
+    return cluster_embedded(embedded, folder, k, starts, seed)
 
 
 def prepare_streamed_training_set(
@@ -136,7 +132,7 @@ def prepare_streamed_training_set(
     the nested release is stored on the first run and stays fixed, so a word keeps its id for good.
     """
     folder = OutputFolder(spark, output, "prepare_streamed_training_set")
-    folder.pin(image_size=image_size, seed=seed)
+    folder.pin({"image_size": image_size, "seed": seed, "limited": limit is not None}, resuming=has_begun(folder))
     stored = TrainingSet(folder)
     if tokenizer is None:
         if not stored.vocabulary.exists():
@@ -144,13 +140,14 @@ def prepare_streamed_training_set(
         tokenizer = word_tokenizer(stored.vocabulary.read())
 
     def prepare(batch: DataFrame, batch_id: int) -> None:
-        index = stored.add_pictures(stage(batch), image_size, transforms)
-        items, quarantined = stored.assemble(index, tokenizer, seed)
-        stored.quarantine.append_once(quarantined, batch_id)
-        stored.items.append_once(items, batch_id)
+        stored.append_items(stored.add_pictures(stage(batch), image_size, transforms), tokenizer, seed, batch_id)
 
     rows = stream_captions(spark, data_dir, layout, defaults.TRAIN_SPLIT, files_per_batch)
-    for_each_batch(first_arrivals(rows, "caption_id", limit), folder, prepare, "append")
+    if limit is None:
+        for_each_batch(first_arrivals(rows, "caption_id"), folder, prepare, "append")
+    else:
+        taken = take_first(rows, "caption_id", limit, folder)
+        stored.replace_items(stored.add_pictures(taken, image_size, transforms), tokenizer, seed)
     return stored.items.read().select(*ITEM_SUMMARY)
 
 
@@ -159,8 +156,5 @@ def _texts(spark: SparkSession, data_dir: DataDir, layout: str, files_per_batch:
     return rows.where(F.col("caption").isNotNull()).select(*_TEXT_COLUMNS)
 
 
-def _embed_on_arrival(
-    texts: DataFrame, folder: OutputFolder, encoder: SentenceEncoder | None, batch_size: int
-) -> DataFrame:
-    embedded = embed(texts, encoder or stand_ins.word_hash_encoder(), batch_size)
-    return append_to(embedded, folder, "vectors")
+def _embed_on_arrival(texts: DataFrame, folder: OutputFolder, encoder: SentenceEncoder, batch_size: int) -> DataFrame:
+    return append_to(embed(first_arrivals(texts, "caption_id"), encoder, batch_size), folder, "vectors")

@@ -10,7 +10,7 @@ from limnery.operators.losses import example_count, mean_squared_error, usable_e
 from limnery.operators.renders import CELL, merge_delivery, settings_of, under
 from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, stream_table
-from limnery.streaming.runner import first_arrivals, for_each_batch
+from limnery.streaming.runner import first_arrivals, for_each_batch, has_begun
 
 _HOUR_SECONDS = 3_600
 
@@ -48,7 +48,7 @@ def stream_grid_completion(
     """
     folder = OutputFolder(spark, output, "stream_grid_completion")
     settings = settings_of([checkpoint_step], step_counts, guidance_scales)
-    folder.pin(settings=settings)
+    folder.pin({"settings": settings}, resuming=has_begun(folder))
     attempts = under(stream_table(spark, data_dir, "render_results", files_per_batch), settings)
     outcomes = attempts.withColumn("done_at", F.when(F.col("image").isNotNull(), F.col("finished_at"))).drop("image")
     done = F.array_compact(F.array(*(F.min(F.when(setting.matches(), F.col("done_at"))) for setting in settings)))

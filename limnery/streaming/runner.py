@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from limnery.errors import require_positive
 from limnery.runtime import storage
 from limnery.runtime.session import session_settings, task_slots
 from limnery.runtime.store import OutputFolder
-from limnery.runtime.tasks import deal
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -24,8 +25,8 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: str, limit: int | None = None) -> DataFrame:
-    """Let each value of the non-null ``key`` through once, however often or late it arrives, up to ``limit``.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Let each value of the non-null ``key`` through once, however often or late it arrives.
 
     Spark's stateful deduplication does not combine before its shuffle, so every batch is thinned
     first. A row that is delivered very many times then no longer floods one state partition.
@@ -35,8 +36,28 @@ def first_arrivals(stream: DataFrame, key: str, limit: int | None = None) -> Dat
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    once = stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-    return once if limit is None else deal(once.limit(limit), task_slots(stream.sparkSession), key)
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
+def take_first(stream: DataFrame, key: str, size: int, folder: OutputFolder) -> DataFrame:
+    """Store the first ``size`` different rows of a file stream in ``kept``, earlier files first, and return them.
+
+    That table is the only state. Rows are chosen by their keys alone, and once the table is full,
+    further files are not even read.
+    """
+    require_positive(size=size)
+    kept = folder.table("kept")
+
+    def take(batch: DataFrame, _batch_id: int) -> None:
+        room = size - (kept.read().count() if kept.exists() else 0)
+        if room > 0:
+            fresh = kept.missing(batch.groupBy(key).agg(F.min("delivery").alias("delivery")), [key])
+            chosen = fresh.orderBy("delivery", key).limit(room)
+            kept.append(batch.drop("delivery").dropDuplicates([key]).join(chosen, key, "left_semi"))
+
+    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    for_each_batch(stream.withColumn("delivery", delivery), folder, take, "append")
+    return kept.read()
 
 
 def append_to(stream: DataFrame, folder: OutputFolder, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -53,10 +74,15 @@ def for_each_batch(
     As long as nothing has arrived, it gets an empty batch -1, so that its tables come to exist.
     """
     _run(stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
-    if not storage.matching_names(folder.spark, folder.path("progress/commits/[0-9]*")):
+    if not has_begun(folder):
         handle(folder.spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
+def has_begun(folder: OutputFolder) -> bool:
+    """Whether the stream of this folder has ever taken up a file."""
+    return bool(storage.matching_names(folder.spark, folder.path("progress/offsets/[0-9]*")))
+
+
 def _run(writer: DataStreamWriter, folder: OutputFolder) -> None:
     spark = folder.spark
     # Nothing merges the partitions of state, so unless their number is set there is one per core.

@@ -32,6 +32,13 @@ def test_files_of_the_other_layout_are_refused(spark, odd_dir, tmp_path, job, co
         job(spark, str(tmp_path))
 
 
+def test_one_stray_file_of_the_other_layout_is_noticed(spark, odd_dir, tmp_path):
+    project = write_project(tmp_path, caption_records=[record(1, "a kite")])
+    shutil.copy(f"{odd_dir}/caption_lists.parquet/part-000.parquet", f"{project}/caption_records.parquet/stray.parquet")
+    with pytest.raises(LayoutError, match="also holds.*sentences_raw"):
+        lean_captions(spark, project)
+
+
 def test_an_unknown_layout_is_refused(spark, odd_dir):
     with pytest.raises(InputError, match="nested, list"):
         lean_captions(spark, odd_dir, layout="flat")

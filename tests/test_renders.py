@@ -73,7 +73,8 @@ def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_
     manifest = by("path", jobs.export_render_files(spark, odd_dir, output=output))
     images = dict(current(read_rows(odd_dir, "render_results")).values())
     lost, untouched, *_ = (Path(output, path) for path in manifest)
-    lost.unlink()
+    # As if the job had been stopped just before it moved this file into place.
+    lost.rename(Path(output, "_drafts", f"{hashlib.sha256(bytes(lost)).hexdigest()}-0"))
     written_at = untouched.stat().st_mtime_ns
     assert_same_rows(jobs.export_render_files(spark, odd_dir, output=output), manifest.values())
     assert untouched.stat().st_mtime_ns == written_at

@@ -10,7 +10,7 @@ from limnery.errors import SettingsChangedError
 from limnery.runtime import storage
 from limnery.runtime.files import locate, write_files
 from limnery.runtime.session import scratch_folder, session_settings
-from limnery.runtime.store import OutputFolder, StoredTable, stage
+from limnery.runtime.store import OutputFolder, StoredTable, small_table, stage
 from tests.support.probes import physical_plan, stop_after_commits
 
 
@@ -73,22 +73,34 @@ def test_a_missing_table_is_named(spark, output):
         StoredTable(spark, output).read()
 
 
-def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, output):
-    table, expected = OutputFolder(spark, output).keyed_table("rows", ["key"]), {}
-    for turn in range(19):
+@pytest.mark.parametrize("base_rows, kinds", [(1, ["full", "added"]), (100_000, ["full", "merged", "added"])])
+def test_the_newest_row_wins_and_only_large_changes_rewrite_the_table(spark, output, base_rows, kinds):
+    table, expected = OutputFolder(spark, output).keyed_table("rows", ["key"]), dict.fromkeys(range(base_rows), -1)
+    table.upsert(spark.range(base_rows, numPartitions=1).selectExpr("id AS key", "-1L AS value"))
+    for turn in range(17):
         changes = {turn % 5: turn, 10 + turn: turn, 99: None if turn % 2 else turn}
-        table.upsert(spark.createDataFrame(list(changes.items()), "key INT, value INT").coalesce(1))
+        table.upsert(small_table(spark, {"key": list(changes), "value": list(changes.values())}))
         expected |= changes
-        if turn in (0, 1, 3, 15, 16, 18):
+        if turn in (0, 1, 14, 15, 16):
             assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.commits()) < 5
+    assert [folder.rsplit("-")[-1] for folder in table.commits()] == kinds
 
 
-def test_work_is_not_resumed_under_other_settings(spark, output):
-    OutputFolder(spark, output).pin(size=256)
-    OutputFolder(spark, output).pin(size=256)
-    with pytest.raises(SettingsChangedError, match="256.*128"):
-        OutputFolder(spark, output).pin(size=128)
+def test_a_partitioned_table_keeps_its_schema_even_without_rows(spark, output):
+    for count in (0, 2):
+        rows = spark.range(count).selectExpr("id AS part", "'x' AS value")
+        StoredTable(spark, output).replace(rows, ["part"])
+        stored = StoredTable(spark, output).read()
+        assert (stored.dtypes, stored.count()) == (rows.dtypes, count)
+
+
+def test_settings_can_change_unless_work_is_resumed(spark, output):
+    folder = OutputFolder(spark, output)
+    folder.pin({"size": 64}, resuming=False)
+    folder.pin({"size": 256}, resuming=False)
+    folder.pin({"size": 256}, resuming=True)
+    with pytest.raises(SettingsChangedError, match="256.*64"):
+        folder.pin({"size": 64}, resuming=True)
 
 
 def test_rows_are_staged_in_the_shared_folder(spark):

@@ -1,11 +1,14 @@
 """Streams that are cut into deliveries, stopped, replayed and resumed."""
 
+import os
 from pathlib import Path
 
 import pytest
 
+from limnery.errors import InputError
 from limnery.operators.training_set import TrainingSet
 from limnery.runtime.store import OutputFolder
+from limnery.sources.tables import Project, read_table
 from limnery.streaming import captions, clusters, progress
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by
@@ -145,3 +148,16 @@ def test_any_text_can_be_a_split(spark, tmp_path):
     project = write_project(tmp_path, caption_records=[record(key, "", split=name) for key, name in enumerate(splits)])
     landed = captions.stream_ingest_captions(spark, project).select("caption_id", "split")
     assert sorted(landed.collect()) == list(enumerate(splits))
+
+
+def test_a_backfilled_file_with_an_old_date_is_taken_up(spark, tmp_path, output):
+    captions.stream_ingest_captions(spark, write_project(tmp_path, caption_records=[record(1, "")]), output=output)
+    project = write_project(tmp_path, caption_records=[record(2, "")])
+    os.utime(max(tmp_path.glob("caption_records.parquet/*")), (1, 1))
+    assert captions.stream_ingest_captions(spark, project, output=output).count() == 2
+
+
+def test_a_table_whose_commits_supersede_each_other_is_no_stream(spark, odd_dir, output):
+    OutputFolder(spark, output).table("rows").replace(read_table(spark, odd_dir, "cluster_rows"))
+    with pytest.raises(InputError, match="only grows"):
+        clusters.stream_label_counts(spark, Project(odd_dir, {"cluster_rows": f"{output}/rows"}))
