@@ -53,8 +53,8 @@ def refine(
 
 def stopped_after(model: StoredTable) -> int:
     """The iterations behind an unfinished saved state; 0 if there is nothing to resume."""
-    state = model.read().select("rounds", "finished").first() if model.exists() else None
-    return state.rounds if state and not state.finished else 0
+    state = model.read().first() if model.exists() else None
+    return state.rounds if state and "finished" in state and not state.finished else 0
 
 
 def _steps(vectors: DataFrame, centers: DataFrame, dims: int, page_bytes: int) -> Iterator[_Step]:

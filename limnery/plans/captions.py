@@ -8,7 +8,7 @@ from limnery.functions.status import failing
 from limnery.operators.captions import count_captions, merge_release
 from limnery.operators.validation import check_rows, require_valid
 from limnery.runtime.store import OutputFolder
-from limnery.sources.captions import read_captions, read_texts
+from limnery.sources.captions import read_captions, read_texts, require_one_layout
 from limnery.sources.tables import DataDir
 
 
@@ -25,6 +25,7 @@ def lean_captions(
     Pictures are never read. A row without a text stays, with a null caption. Stores ``captions``.
     """
     rows = read_captions(spark, data_dir, layout, split).select("caption_id", "image_id", "caption")
+    require_one_layout(spark, data_dir, layout)
     return OutputFolder(spark, output, "lean_captions").table("captions").replace(rows.dropDuplicates(["caption_id"]))
 
 

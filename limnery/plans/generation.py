@@ -139,7 +139,8 @@ def export_generated_files(
     """Write the pictures of a generation job as PNG files, and each sheet as a tiled PNG and a captioned SVG.
 
     ``data_dir`` is that job's output folder. A sheet of more than ``page_size`` rows or columns
-    continues in further files. Stores and returns the ``manifest``, with paths relative to ``output``.
+    continues in further files. Stores and returns the ``manifest``, with paths relative to
+    ``<output>/files``.
     """
     generated = OutputFolder(spark, str(data_dir))
     folder = OutputFolder(spark, output, "export_generated_files")
@@ -155,7 +156,7 @@ def export_generated_files(
         .union(_as_files(sheets, "sheet", sheet_file, "image"))
         .union(_as_files(figures, "figure", F.concat(sheet_file, F.lit(".svg")), "svg"))
     )
-    return folder.table("manifest").replace(write_files(files, folder.root, "content"))
+    return write_files(files, folder, "content")
 
 
 def _as_files(rows: DataFrame, kind: str, name: Column, content: str) -> DataFrame:

@@ -35,13 +35,13 @@ def draw_label_chart(
 ) -> DataFrame:
     """Draw the captions per label as an SVG bar chart, to see at a glance which themes dominate.
 
-    Stores and returns the ``manifest`` of its pages, with paths relative to ``output``.
+    Stores and returns the ``manifest`` of its pages, with paths relative to ``<output>/files``.
     """
     folder = OutputFolder(spark, output, "draw_label_chart")
     pages = draw_bars(label_counts(spark, data_dir), bars_per_page)
     # The digest in the name lets the charts of later runs lie beside earlier ones.
-    path = F.format_string("charts/label_counts_%d_%.8s.svg", "page", F.md5("svg"))
-    return folder.table("manifest").replace(write_files(pages.withColumn("path", path), folder.root, "svg"))
+    path = F.format_string("label_counts_%d_%.8s.svg", "page", F.md5("svg"))
+    return write_files(pages.withColumn("path", path), folder, "svg")
 
 
 def label_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -56,7 +56,7 @@ def upsert_renders(spark: SparkSession, deliveries: Iterable[DataFrame], *, outp
 def export_render_files(spark: SparkSession, data_dir: DataDir, *, output: str | None = None) -> DataFrame:
     """Write each current render of an existing prompt as one PNG file in its workspace's folder.
 
-    Stores and returns the ``manifest``, whose paths are relative to ``output``.
+    Stores and returns the ``manifest``, whose paths are relative to ``<output>/files``.
     """
     folder = OutputFolder(spark, output, "export_render_files")
     owners = read_table(spark, data_dir, "prompt_entries").select("entry_id", "workspace_id")
@@ -65,8 +65,7 @@ def export_render_files(spark: SparkSession, data_dir: DataDir, *, output: str |
     files = lookup(current, owners, ["entry_id"], "inner").select(
         "render_id", "workspace_id", "entry_id", path.alias("path"), "image"
     )
-    written = write_files(files, folder.root, "image").withColumnRenamed("file_bytes", "image_bytes")
-    return folder.table("manifest").replace(written)
+    return write_files(files, folder, "image").withColumnRenamed("file_bytes", "image_bytes")
 
 
 def checkpoint_comparison_table(

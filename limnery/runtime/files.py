@@ -2,13 +2,14 @@
 
 import hashlib
 import posixpath
+import uuid
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from limnery.runtime import storage
+from limnery.runtime.store import OutputFolder
 from limnery.runtime.tasks import BatchFunction, map_batches
 
 _FILES_PER_BATCH = 256
@@ -29,19 +30,19 @@ def read_bytes(location: str) -> bytes:
     return _content(*locate(location))
 
 
-def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
-    """Write column ``content`` of each row to the row's unique ``path`` below ``folder``.
+def write_files(rows: DataFrame, folder: OutputFolder, content: str) -> DataFrame:
+    """Write column ``content`` of each row to the row's unique ``path`` below ``files`` in the output folder.
 
-    The column gives way to the ``file_bytes`` and ``sha256`` of what was written, and nothing is
-    written before an action runs on the result. A file is finished under ``_drafts`` and then
-    moved, so no path ever holds a partial one. A file that is already in place is kept; if it has
-    other content, the job fails rather than replace it.
+    Stores and returns the ``manifest``, where that column gives way to the ``file_bytes`` and
+    ``sha256`` of what was written. A file is finished elsewhere and then moved in, so ``files`` never
+    holds a partial one. A file that is already in place is kept; if it has other content, the job
+    fails rather than replace it.
     """
-    location = storage.qualified(rows.sparkSession, folder)
+    location = storage.qualified(rows.sparkSession, folder.root)
 
     def load() -> BatchFunction:
-        file_system, root = locate(location)
-        drafts = f"{root}/_drafts"
+        file_system, output = locate(location)
+        root, drafts = f"{output}/files", f"{output}/_drafts"
 
         def write(paths: pa.Array, contents: pa.Array) -> list[list]:
             targets = [_below(root, path) for path in paths.to_pylist()]
@@ -53,14 +54,14 @@ def write_files(rows: DataFrame, folder: str, content: str) -> DataFrame:
         return write
 
     targeted = rows.withColumn("_target", rows["path"])
-    return map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
+    written = map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
+    return folder.table("manifest").replace(written)
 
 
 def _place(file_system: fs.FileSystem, target: str, content: bytes, drafts: str) -> bytes:
     """See to it that ``target`` holds ``content``, and return what reading it gives."""
     if not file_system.get_file_info(target).is_file:
-        # A rerun takes up the draft that a stop left behind, but concurrent attempts don't share one.
-        draft = f"{drafts}/{hashlib.sha256(target.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}"
+        draft = f"{drafts}/{uuid.uuid4().hex}"  # Two attempts at one task may run at once.
         with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         file_system.move(draft, target)

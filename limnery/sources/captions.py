@@ -6,12 +6,12 @@ again: rows that share a ``caption_id`` are copies.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import TRAIN_SPLIT
-from limnery.errors import InputError
-from limnery.sources.tables import DataDir, read_table, require_declared_columns, stream_table
+from limnery.errors import InputError, LayoutError
+from limnery.sources.tables import DataDir, read_table, require_declared_columns, stored_columns, stream_table
 
 
 class Layout(NamedTuple):
@@ -55,9 +55,11 @@ def read_texts(
     return captioned_once(read_captions(spark, data_dir, layout, split).drop("image"))
 
 
-def read_training_rows(spark: SparkSession, data_dir: DataDir, layout: str = "nested") -> DataFrame:
-    """Every training row that has both a text and a picture, once."""
-    return captioned_once(read_captions(spark, data_dir, layout, TRAIN_SPLIT).where(F.col("image").isNotNull()))
+def read_training_rows(spark: SparkSession, data_dir: DataDir, layout: str, *columns: Column | str) -> DataFrame:
+    """``caption_id`` and ``columns`` of every training row that has both a text and a picture, once."""
+    rows = read_captions(spark, data_dir, layout, TRAIN_SPLIT)
+    complete = rows.where(F.col("caption").isNotNull() & F.col("image").isNotNull())
+    return complete.select("caption_id", *columns).dropDuplicates(["caption_id"])
 
 
 def captioned_once(rows: DataFrame) -> DataFrame:
@@ -65,11 +67,19 @@ def captioned_once(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("caption").isNotNull()).dropDuplicates(["caption_id"])
 
 
+def require_one_layout(spark: SparkSession, data_dir: DataDir, layout: str) -> None:
+    """Look through the footers of all files for any of another layout. The readers check only the first."""
+    table = LAYOUTS[layout].table
+    found = stored_columns(spark, data_dir, table, every_file=True)
+    for name, other in LAYOUTS.items():
+        if name != layout and other.column in found:
+            raise LayoutError(f"{table} also holds files of the {name} layout, with column {other.column}")
+
+
 def _checked_table(spark: SparkSession, data_dir: DataDir, layout: str) -> str:
     if layout not in LAYOUTS:
         raise InputError(f"unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    foreign = {other.column for name, other in LAYOUTS.items() if name != layout}
-    require_declared_columns(spark, data_dir, LAYOUTS[layout].table, foreign)
+    require_declared_columns(spark, data_dir, LAYOUTS[layout].table)
     return LAYOUTS[layout].table
 
 

@@ -25,6 +25,7 @@ PIECE_BYTES = 16 * MEGABYTE
 MAX_RECORD_BYTES = 128 * MEGABYTE
 
 _BYTES_PER_TASK = 64 * MEGABYTE
+_HEADER_BYTES = 1 << 16
 _SEARCH_BYTES = 1 << 16
 _LARGE_BODY_BYTES = MEGABYTE
 _RECORDS_PER_PIECE = 2_000
@@ -68,7 +69,7 @@ def _file_pieces(files: DataFrame, piece_bytes: int, record_bytes: int, tasks: i
         spans.withColumn("span", F.struct("file_name", "offset")),
         ["span"],
         "header BINARY, first_line BIGINT, after_quotes BIGINT, opens INT, stays_open INT",
-        lambda span: _probe(**span, size=piece_bytes),
+        lambda span: _probe(**span, size=piece_bytes, overhang=record_bytes),
     )
     ranges = deal(_record_ranges(probed), tasks, "file_name", "offset")
     end = F.least("end", F.col("start") + piece_bytes + record_bytes).alias("end")
@@ -95,7 +96,7 @@ def _record_ranges(probed: DataFrame) -> DataFrame:
     )
 
 
-def _probe(file_name: str, offset: int, size: int) -> dict:
+def _probe(file_name: str, offset: int, size: int, overhang: int) -> dict:
     """Look at the lines that start within a span.
 
     If they start outside quotes, the first record starts at ``first_line``, and ``opens`` tells
@@ -106,8 +107,10 @@ def _probe(file_name: str, offset: int, size: int) -> dict:
     file_system, path = locate(file_name)
     with file_system.open_input_file(path) as file:
         header = _header(file)
+        if header is None:
+            return {"header": b"", "first_line": None if offset else file.size()}  # One empty, unreadable piece.
         start, end = (_line_start(file, max(place, len(header))) for place in (offset, offset + size))
-        lines = file.read_at(end - start, start)
+        lines = file.read_at(min(end - start, size + overhang), start)
     continued = b'"' + lines
     closing = one_record.match(continued)
     return {
@@ -119,17 +122,12 @@ def _probe(file_name: str, offset: int, size: int) -> dict:
     }
 
 
-def _header(file: pa.NativeFile) -> bytes:
-    """The start of a file up to the end of its first record."""
+def _header(file: pa.NativeFile) -> bytes | None:
+    """The start of a file up to the end of its first record, if that comes soon enough to be a header."""
     first_record = re.compile(b"(?:%s)?+" % codecs.BOM_UTF8 + f"(?:{LINE_END})*+{RECORD}{LINE_END}".encode())
-    size = _SEARCH_BYTES
-    while True:
-        start = file.read_at(min(size, file.size()), 0)
-        if found := first_record.match(start):
-            return found[0]
-        if size >= file.size():
-            return start
-        size *= 2
+    start = file.read_at(min(_HEADER_BYTES, file.size()), 0)
+    found = first_record.match(start + b"\n" if len(start) == file.size() else start)
+    return found and start[: found.end()]
 
 
 def _line_start(file: pa.NativeFile, place: int) -> int:

@@ -3,9 +3,10 @@
 Table ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or as a folder of files.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,26 +95,30 @@ def stream_table(spark: SparkSession, data_dir: DataDir, name: str, files_per_ba
     return reader.parquet(path)
 
 
-def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str, foreign: Collection[str]) -> None:
-    """Check a table's files against its schema, under which a missing column would silently read as null.
+def require_declared_columns(spark: SparkSession, data_dir: DataDir, name: str) -> None:
+    """Check a table's first file against its schema, under which a missing column would silently read as null."""
+    found = stored_columns(spark, data_dir, name, every_file=False)
+    for field in StructType.fromDDL(SCHEMAS[name]) if found else []:
+        expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+        if actual != expected:
+            raise LayoutError(f"{name} has another layout: column {field.name} should be {expected} but is {actual}")
 
-    Only the footers are read. A ``foreign`` column in any of them betrays a file of another layout.
-    """
+
+def stored_columns(spark: SparkSession, data_dir: DataDir, name: str, every_file: bool) -> dict[str, str]:
+    """The columns and types in the footer of a table's first file or of all its files; none without files."""
     path = _override(data_dir, name) or _path(data_dir, name)
     if isinstance(path, DataFrame):
-        return
+        return {}
     try:
-        found = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
+        return dict(spark.read.parquet(path, mergeSchema=every_file).dtypes)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return  # Nothing has been delivered yet.
+            return {}
+        raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error):
+            raise LayoutError(f"the files of {name} disagree on the type of a column") from error
         raise
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-        if actual != expected:
-            raise LayoutError(f"{path} has another layout: column {field.name} should be {expected} but is {actual}")
-    if strays := sorted(found.keys() & foreign):
-        raise LayoutError(f"{path} also holds files of another layout, with column {', '.join(strays)}")
 
 
 def _path(data_dir: DataDir, name: str) -> str:

@@ -61,6 +61,7 @@ def stream_take_captions(
     Stores them in ``kept``. The limit holds across deliveries and restarts.
     """
     folder = OutputFolder(spark, output, "stream_take_captions")
+    folder.pin({"size": size}, resuming=has_begun(folder))
     kept = take_first(_texts(spark, data_dir, layout, files_per_batch), "caption_id", size, folder)
     numbered = with_sorted_position(kept, "caption_id")
     return numbered.select(F.col("position").cast("int").alias("slot"), *_TEXT_COLUMNS)
@@ -102,14 +103,16 @@ def cluster_streamed_caption_lists(
     and ``clusters_csv``.
     """
     folder = OutputFolder(spark, output, "cluster_streamed_caption_lists")
-    folder.pin({"limited": limit is not None}, resuming=has_begun(folder))
+    folder.pin({"limit": limit}, resuming=has_begun(folder))
     texts = _texts(spark, data_dir, layout, files_per_batch)
     encoder = encoder or stand_ins.word_hash_encoder()
     if limit is None:
         embedded = _embed_on_arrival(texts, folder, encoder, batch_size)
     else:
-        taken = spread(take_first(texts, "caption_id", limit, folder), "caption_id")
-        embedded = folder.table("vectors").replace(embed(taken, encoder, batch_size))
+        vectors = folder.table("vectors")
+        fresh = vectors.missing(take_first(texts, "caption_id", limit, folder), ["caption_id"])
+        vectors.append(embed(spread(fresh, "caption_id"), encoder, batch_size))
+        embedded = vectors.read()
     return cluster_embedded(embedded, folder, k, starts, seed)
 
 
@@ -129,13 +132,14 @@ def prepare_streamed_training_set(
     """Add arriving training rows to a stored training set, and bad ones to its quarantine.
 
     With a ``limit``, only that many rows are taken in all. Without a ``tokenizer``, the vocabulary of
-    the nested release is stored on the first run and stays fixed, so a word keeps its id for good.
+    the nested release is used, fixed from the first delivery on so that a word keeps its id for good.
     """
     folder = OutputFolder(spark, output, "prepare_streamed_training_set")
-    folder.pin({"image_size": image_size, "seed": seed, "limited": limit is not None}, resuming=has_begun(folder))
     stored = TrainingSet(folder)
+    resuming = has_begun(folder) or stored.pictures.exists()
+    folder.pin({"image_size": image_size, "seed": seed, "limit": limit}, resuming)
     if tokenizer is None:
-        if not stored.vocabulary.exists():
+        if not (has_begun(folder) and stored.vocabulary.exists()):
             stored.vocabulary.replace(build_vocabulary(read_texts(spark, data_dir)))
         tokenizer = word_tokenizer(stored.vocabulary.read())
 

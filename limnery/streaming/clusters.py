@@ -36,7 +36,7 @@ def stream_label_counts(
 ) -> DataFrame:
     """Keep running caption counts per label, and publish them in ``counts`` after every micro-batch.
 
-    The state counts by cluster, so a label that is changed later applies to all earlier rows too.
+    The state counts by cluster, so from the next delivery on, a changed label applies to earlier rows too.
     """
     folder = OutputFolder(spark, output, "stream_label_counts")
     counts, labels = folder.table("counts"), read_table(spark, data_dir, "cluster_labels")

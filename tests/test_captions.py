@@ -37,6 +37,9 @@ def test_one_stray_file_of_the_other_layout_is_noticed(spark, odd_dir, tmp_path)
     shutil.copy(f"{odd_dir}/caption_lists.parquet/part-000.parquet", f"{project}/caption_records.parquet/stray.parquet")
     with pytest.raises(LayoutError, match="also holds.*sentences_raw"):
         lean_captions(spark, project)
+    spark.sql("SELECT 'flat text' AS sentences").write.parquet(f"{project}/caption_records.parquet", mode="append")
+    with pytest.raises(LayoutError, match="disagree"):
+        lean_captions(spark, project)
 
 
 def test_an_unknown_layout_is_refused(spark, odd_dir):

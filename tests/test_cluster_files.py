@@ -83,11 +83,15 @@ def test_a_file_cut_into_pieces_gives_the_records_of_the_whole(spark, tmp_path,
         assert_same_rows(report_files(cut), report_files(whole))
 
 
-def test_an_unclosed_quote_does_not_pull_the_rest_of_a_large_file_into_one_piece(spark, tmp_path):
-    (tmp_path / "large.csv").write_text('caption,cluster_id\na kite,1\n"cut off,2\n' + "a boat,3\n" * 10_000)
+@pytest.mark.parametrize(
+    "start, report",
+    [('caption,cluster_id\na kite,1\n"cut off,2\n', ("ok", 1, 1)), ('"caption,cluster_id\n', ("unreadable", 0, 0))],
+)
+def test_an_unclosed_quote_does_not_pull_the_rest_of_a_large_file_into_one_piece(spark, tmp_path, start, report):
+    (tmp_path / "large.csv").write_text(start + "a boat,3\n" * 10_000)
     pieces = read_csv_files(spark, str(tmp_path), piece_bytes=1_000, record_bytes=500)
-    assert max(len(piece.body) for piece in pieces.collect()) < 1_600
-    assert report_files(pieces).select("good_records", "bad_records").collect() == [(1, 1)]
+    assert sum(len(piece.body) for piece in pieces.collect()) < 1_600
+    assert report_files(pieces).select("status", "good_records", "bad_records").collect() == [report]
 
 
 def test_an_export_has_the_bytes_of_fully_quoted_csv_and_reads_back(spark, tmp_path, output):

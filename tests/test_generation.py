@@ -70,7 +70,7 @@ def test_the_model_is_called_once_per_picture_and_each_becomes_a_file(spark, odd
     )
 
     root = tmp_path / "files"
-    manifest = by("path", generation.export_generated_files(spark, output, page_size=3, output=str(root)))
+    manifest = by("path", generation.export_generated_files(spark, output, page_size=3, output=str(tmp_path)))
     files = {str(path.relative_to(root)): path.read_bytes() for path in root.glob("workspace_*/**/*") if path.is_file()}
     assert {path: row["sha256"] for path, row in manifest.items()} == {
         path: hashlib.sha256(data).hexdigest() for path, data in files.items()
@@ -171,11 +171,13 @@ def test_a_large_product_of_lists_is_numbered_right_without_a_join_of_the_lists(
 
 def test_lists_from_code_and_real_folders_can_stand_in_for_the_tables(spark, tmp_path):
     for name in ("model/unet_step_200000", "prompt_grids/prompt_grids_200000_4"):
-        (tmp_path / "workspace_0" / name).mkdir(parents=True)
-    roots = spark.createDataFrame([(key, f"{tmp_path}/workspace_{key}") for key in (0, 1)], ["workspace_id", "root"])
+        (tmp_path / "files" / "workspace_0" / name).mkdir(parents=True)
+    roots = spark.createDataFrame(
+        [(key, f"{tmp_path}/files/workspace_{key}") for key in (0, 1)], ["workspace_id", "root"]
+    )
     tables = {"prompt_entries": prompt_lists(spark, {"prompt": ["A kite"]}), "folder_entries": list_folders(roots)}
     for run in (5, 6):
         cells = generation.generate_parameter_grids(spark, Project("unused", tables), output=f"{tmp_path}/job")
         assert {row.sheet_path for row in cells.collect()} == {f"prompt_grids_200000_{run}/a_kite.png"}
         generation.export_generated_files(spark, f"{tmp_path}/job", output=str(tmp_path))
-    assert len(list(tmp_path.glob("workspace_0/prompt_grids/*/entry_0_a_kite.png"))) == 2
+    assert len(list(tmp_path.glob("files/workspace_0/prompt_grids/*/entry_0_a_kite.png"))) == 2

@@ -38,7 +38,7 @@ def test_the_chart_shows_every_label_in_order_on_one_scale(spark, tmp_path, outp
     rows = [(1, "", cluster) for cluster, size in enumerate([*sizes.values(), 20]) for _ in range(size)]
     project = write_project(tmp_path, cluster_rows=rows, cluster_labels=list(enumerate(sizes)))
     pages = sorted(jobs.draw_label_chart(spark, project, bars_per_page=2, output=output).collect())
-    charts = [ElementTree.parse(f"{output}/{page.path}") for page in pages]
+    charts = [ElementTree.parse(f"{output}/files/{page.path}") for page in pages]
     assert [[float(bar.get("height")) for bar in chart.findall("{*}rect")] for chart in charts] == [[400, 200], [50]]
     texts = [text.text for chart in charts for text in chart.findall("{*}text")]
     assert texts == ["8", "kites & <boats>", "4", "100%d   café", "1", "]]>"]

@@ -72,13 +72,13 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, odd_dir, output, monke
 def test_exported_files_hold_the_pictures_and_a_rerun_completes_them(spark, odd_dir, output):
     manifest = by("path", jobs.export_render_files(spark, odd_dir, output=output))
     images = dict(current(read_rows(odd_dir, "render_results")).values())
-    lost, untouched, *_ = (Path(output, path) for path in manifest)
-    # As if the job had been stopped just before it moved this file into place.
-    lost.rename(Path(output, "_drafts", f"{hashlib.sha256(bytes(lost)).hexdigest()}-0"))
+    lost, untouched, *_ = (Path(output, "files", path) for path in manifest)
+    lost.unlink()
     written_at = untouched.stat().st_mtime_ns
     assert_same_rows(jobs.export_render_files(spark, odd_dir, output=output), manifest.values())
     assert untouched.stat().st_mtime_ns == written_at
-    files = {str(path.relative_to(output)): path.read_bytes() for path in Path(output).glob("workspace_*/*")}
+    root = Path(output, "files")
+    files = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
     assert files == {path: images[row["render_id"]] for path, row in manifest.items()}
     assert not list(Path(output).glob("_drafts/*"))
 

@@ -131,5 +131,5 @@ def test_local_locations_are_taken_literally(location):
 def test_files_cannot_be_written_outside_their_folder(spark, output, path):
     rows = spark.createDataFrame([(path, b"x")], "path STRING, content BINARY")
     with pytest.raises(Exception, match="not a plain path"):
-        write_files(rows, output, "content").collect()
-    assert not [entry for entry in Path(output).parent.rglob("*") if entry.is_file()]
+        write_files(rows, OutputFolder(spark, output), "content")
+    assert not [entry for entry in Path(output).parent.rglob("*") if entry.name in ("escaped", "absolute", "b")]

@@ -119,6 +119,9 @@ def test_a_streamed_training_set_survives_a_stop_between_its_tables_and_keeps_it
     spark, tmp_path, output, monkeypatch
 ):
     arrivals = [(1, 1, PICTURE, ["boat"], "train"), (2, 1, None, ["boat"], "train")]
+    for name in ("caption_records", "caption_lists"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert captions.prepare_streamed_training_set(spark, str(tmp_path), output=output).isEmpty()
     project = write_project(tmp_path, caption_records=[record(1, "kite kite boat")], caption_lists=arrivals)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         stop_after_commits(patch, "items", 0)
