@@ -58,10 +58,12 @@ def patch_image_encoder() -> ImageEncoder:
 
     def encode(pictures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = pictures.shape[-1] // _PATCH
-        pool = np.repeat(np.eye(cells, dtype=np.float32), _PATCH, axis=1) / _PATCH
-        pictures = pictures[..., : cells * _PATCH, : cells * _PATCH]
-        means = pool @ pictures @ pool.T
-        variances = (pool @ np.square(pictures) @ pool.T - np.square(means)).clip(1e-4) / _PATCH**2
+        side = cells * _PATCH
+        bands = pictures[..., :side, :side].reshape(len(pictures), 3, cells, _PATCH, side)
+        pool = np.repeat(np.eye(cells, dtype=np.float32), _PATCH, axis=0) / _PATCH**2
+        means = bands.sum(axis=3) @ pool
+        squares = np.einsum("...yx,...yx->...x", bands, bands) @ pool
+        variances = (squares - np.square(means)).clip(1e-4) / _PATCH**2
         means, variances = (np.hstack([part, part.mean(axis=1, keepdims=True)]) for part in (means, variances))
         return means, np.log(variances)
 

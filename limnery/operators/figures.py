@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from limnery.errors import require_positive
 
-_DOCUMENT = (
-    '<svg xmlns="http://www.w3.org/2000/svg" viewBox="%d %d %d %d" font-family="sans-serif" font-size="12">\n'
-    "%s\n</svg>\n"
-)
+_DOCUMENT = '<svg xmlns="http://www.w3.org/2000/svg" viewBox="%d %d %d %d" font-family="sans-serif">\n%s\n</svg>\n'
 
 # Sizes in pixels.
 _MARGIN = 160
@@ -23,6 +20,10 @@ _BAR_WIDTH = 18
 _CHART_HEIGHT = 400
 _CELL_PITCH = 300
 _PICTURE_SIDE = 256
+_FONT_SIZE = 12
+
+# So many letters of full size fit above a picture.
+_FULL_SIZE_LETTERS = 48
 
 
 def draw_bars(bars: DataFrame, bars_per_page: int) -> DataFrame:
@@ -90,9 +91,10 @@ def _join_parts(parts: DataFrame, page: Sequence[str]) -> DataFrame:
 
 
 def _text(text: Column, x: Column, y: Column, anchor: str, degrees: int) -> Column:
-    """A text element; null for a null text."""
-    element = f'<text transform="translate(%d %d) rotate({degrees})" text-anchor="{anchor}">%s</text>'
-    return F.when(text.isNotNull(), F.format_string(element, x.cast("long"), y.cast("long"), _escaped(text)))
+    """A text element, in smaller letters if it is long; null for a null text."""
+    element = f'<text transform="translate(%d %d) rotate({degrees})" text-anchor="{anchor}" font-size="%.1f">%s</text>'
+    size = _FONT_SIZE * _FULL_SIZE_LETTERS / F.greatest(F.length(text), F.lit(_FULL_SIZE_LETTERS))
+    return F.when(text.isNotNull(), F.format_string(element, x.cast("long"), y.cast("long"), size, _escaped(text)))
 
 
 def _escaped(text: Column) -> Column:
