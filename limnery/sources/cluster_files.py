@@ -12,6 +12,8 @@ from limnery.sources.tables import SCHEMAS
 ID_COLUMNS = ("imgid", "image_id")
 ABSENT = "N/A"
 
+_WANTED = ("image_ref", "caption", "cluster_id")
+
 # The exchange format: a header, quotes doubled inside quotes, LF, and nothing trimmed.
 _DIALECT = {
     "header": True,
@@ -40,17 +42,6 @@ def read_cluster_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
 
 
-def with_headers(files: DataFrame) -> DataFrame:
-    """Add each ``body``'s ``header`` names, its ``id_column`` and its ``file_status``."""
-    header = F.col("header")
-    id_column = F.coalesce(*(F.when(F.array_contains(header, name), name) for name in ID_COLUMNS))
-    status = F.when(header.isNull(), "unreadable").when(F.array_contains(header, "cluster_id"), OK)
-    names = F.transform(csv_records.fields(csv_records.first_record("body")), csv_records.unquoted)
-    return files.withColumn("header", names).withColumns(
-        {"id_column": id_column, "file_status": status.otherwise("no_cluster_column")}
-    )
-
-
 def parse_records(files: DataFrame) -> DataFrame:
     """The records of cluster files from anywhere, each read by its own file's header.
 
@@ -59,15 +50,15 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
     good = F.col("status") == OK
 
-    def text_of(name: Column | str) -> Column:
-        return F.when(good, F.when(F.array_contains("header", name), _field(name)).otherwise(ABSENT))
+    def text_of(name: str) -> Column:
+        return F.when(good, F.when(F.col(f"{name}_at") >= 0, F.col(name)).otherwise(ABSENT)).alias(name)
 
     records = _records(files).where(F.col("record_no") > 0)
     return records.select(
         "file_name",
-        text_of(F.col("id_column")).alias("image_ref"),
-        text_of("caption").alias("caption"),
-        F.when(good, _field("cluster_id").try_cast("long")).alias("cluster_id"),
+        text_of("image_ref"),
+        text_of("caption"),
+        F.when(good, F.col("cluster_id").try_cast("long")).alias("cluster_id"),
         F.when(~good, F.col("record")).alias("record"),
         "id_column",
         "status",
@@ -87,22 +78,36 @@ def report_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """Every record with its fields and status. The header is number 0; a file without one gives a null row."""
-    records = with_headers(files).select(
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Add what each file's header says: its status, id column and ``width``, and where the wanted fields are."""
+    header = F.col("header")
+    names = F.transform(csv_records.fields(csv_records.first_record("body")), csv_records.unquoted)
+    id_column = F.coalesce(*(F.when(F.array_contains(header, name), name) for name in ID_COLUMNS))
+    status = F.when(header.isNull(), "unreadable").when(F.array_contains(header, "cluster_id"), OK)
+    sources = zip(_WANTED, (id_column, "caption", "cluster_id"))
+    return files.withColumn("header", names).select(
         "file_name",
-        "file_status",
-        "id_column",
-        "header",
-        F.posexplode_outer(csv_records.records("body")).alias("record_no", "record"),
+        "body",
+        status.otherwise("no_cluster_column").alias("file_status"),
+        id_column.alias("id_column"),
+        F.size(header).alias("width"),
+        *((F.array_position(header, source) - 1).cast("int").alias(f"{name}_at") for name, source in sources),
     )
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """Every record with its wanted fields and status. The header is number 0; an empty file gives a null row."""
+    numbered = F.posexplode_outer(csv_records.records("body")).alias("record_no", "record")
+    wanted = {name: csv_records.unquoted(F.get("fields", f"{name}_at")) for name in _WANTED}
     good = (
-        (F.size("fields") == F.size("header"))
+        (F.size("fields") == F.col("width"))
         & csv_records.is_closed("record", "fields")
-        & _field("cluster_id").rlike(r"\A[0-9]{1,18}\z")
+        & F.col("cluster_id").rlike(r"\A[0-9]{1,18}\z")
+    )
+    return (
+        _with_headers(files)
+        .select("*", numbered)
+        .withColumn("fields", csv_records.fields("record"))
+        .withColumns(wanted)
+        .withColumn("status", ok_if(good, BAD_RECORD))
     )
-    return records.withColumn("fields", csv_records.fields("record")).withColumn("status", ok_if(good, BAD_RECORD))
-
-
-def _field(name: Column | str) -> Column:
-    return csv_records.unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
