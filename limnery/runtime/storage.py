@@ -64,3 +64,9 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not move the finished file to {path}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

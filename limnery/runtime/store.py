@@ -8,6 +8,7 @@ disturbed, and expiring old commits is left to the storage's retention rules.
 import json
 import logging
 import re
+import weakref
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StringType, StructType
 
 from limnery.errors import SettingsChangedError
 from limnery.runtime import storage
-from limnery.runtime.session import estimated_bytes, fits_broadcast, scratch_folder
+from limnery.runtime.session import estimated_bytes, fits_broadcast, scratch_folder, session_settings
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +32,33 @@ _MERGED = "merged"
 _MERGE_AFTER_COMMITS = 16
 _REWRITE_AT_SHARE = 0.25
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folder behind each DataFrame that ``stage`` has returned.
+_staged_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    true size of the rows.
+    true size of the rows. The shuffle files that led to them are freed at once.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    staged = staged.select(rows.columns) if partition_by else staged
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` made and that nothing will read again. Any other DataFrame is left alone."""
+    for rows in staged:
+        if folder := _staged_folders.pop(rows, None):
+            storage.remove(rows.sparkSession, folder)
 
 
 def small_table(spark: SparkSession, columns: Mapping[str, object]) -> DataFrame:
