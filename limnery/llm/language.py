@@ -58,7 +58,7 @@ _OVERLAP = 3
 _RULED_OUT = -1e4
 
 # Viterbi keeps one number per word and language, and advances all texts of a slice together.
-_SLICE_BYTES_TIMES_LANGUAGES = 32 * MEGABYTE
+_SLICE_BYTES_TIMES_LANGUAGES = 16 * MEGABYTE
 
 _OUTPUTS = "lang_pred STRING, score DOUBLE, n_letters LONG, spans ARRAY<STRUCT<start: LONG, end: LONG, lang: STRING>>"
 
