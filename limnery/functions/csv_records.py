@@ -23,6 +23,21 @@ def first_record(body: Column | str) -> Column:
     return F.nullif(F.regexp_extract(body, rf"\A{_BLANK_LINES}({_CLOSED_RECORD})", 1), F.lit(""))
 
 
+def first_line(body: Column | str) -> Column:
+    """A text up to its first line end outside quotes; empty if there is none."""
+    return F.regexp_extract(body, rf"\A{RECORD}{LINE_END}", 0)
+
+
+def is_blank(body: Column | str) -> Column:
+    """Whether a text holds no record."""
+    return F.regexp_like(body, F.lit(rf"\A{_BLANK_LINES}\z"))
+
+
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether a text of whole lines leaves a quote open."""
+    return ~lines.rlike(rf"\A(?:{RECORD}{LINE_END})*+\z")
+
+
 def records(body: Column | str) -> Column:
     """All records of a text, without blank lines. An unclosed quote makes the rest one record."""
     found = F.regexp_extract_all(body, F.lit(rf"{_BLANK_LINES}({_CLOSED_RECORD}|(?s:.++))"), 1)

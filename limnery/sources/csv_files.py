@@ -1,49 +1,43 @@
 """CSV files as rows of ``file_name`` and ``body``, with large files cut into pieces.
 
-A record may span lines, so Spark would give a whole file to one task. Here a large file is probed
-in spans instead: each span tells whether it ends inside quotes, for both states it might start in.
-Chaining those answers finds the true record borders, and each piece is read with the file's header
-in front, as if it were a file of its own.
+A record may span lines, so Spark's CSV reader would give a whole file to one task. Here the text
+source splits files at line ends instead. Each span of lines tells whether it ends inside quotes, for
+both states that it might start in. Chaining those answers finds the true record borders, and each
+piece gets the file's header in front, as if it were a file of its own.
 """
 
-import codecs
-import re
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnery.functions.csv_records import LINE_END, RECORD, pieces
+from limnery.functions import csv_records
 from limnery.runtime import storage
-from limnery.runtime.files import locate
-from limnery.runtime.session import MAX_TASKS, MEGABYTE, task_count, task_slots
-from limnery.runtime.tasks import deal, map_rows
-
-PIECE_BYTES = 16 * MEGABYTE
-
-# A quote that is still open after so many bytes is taken to be unclosed.
-MAX_RECORD_BYTES = 128 * MEGABYTE
+from limnery.runtime.session import MEGABYTE, task_count
+from limnery.runtime.store import stage
+from limnery.runtime.tasks import deal
+from limnery.sources.listings import file_names, plain_name
 
+_LINES_PER_SPAN = 10_000
 _BYTES_PER_TASK = 64 * MEGABYTE
-_HEADER_BYTES = 1 << 16
-_SEARCH_BYTES = 1 << 16
 _LARGE_BODY_BYTES = MEGABYTE
 _RECORDS_PER_PIECE = 2_000
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES, record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
-    """The non-empty UTF-8 files at a path, in a folder or under a glob pattern."""
+def read_csv_files(spark: SparkSession, path: str, lines_per_span: int = _LINES_PER_SPAN) -> DataFrame:
+    """The UTF-8 files at a path, in a folder or under a glob pattern. One without records has a null body.
+
+    No record is ever cut, however long it is. After an unclosed quote, that is the rest of the file.
+    """
     storage.require(spark, path, "CSV input")
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    bodies = files.where(F.col("length") <= piece_bytes).select("file_name", "content")
-    large = files.where(F.col("length") > piece_bytes).select("file_name", "length")
-    if large_bytes := large.agg(F.sum("length")).first()[0]:
-        tasks = max(task_slots(spark), min(MAX_TASKS, large_bytes // _BYTES_PER_TASK))
-        bodies = bodies.unionByName(_file_pieces(large, piece_bytes, record_bytes, tasks))
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return bodies.select("file_name", F.regexp_replace(text, r"\A\uFEFF", "").alias("body"))
+    lines = spark.read.text(path, lineSep="\n")
+    pieces = stage(_whole_records(_spans(lines, lines_per_span)).where(~csv_records.is_blank("body")))
+    starts = pieces.select("file_name", "piece", csv_records.first_record("body").alias("header"))
+    headers = starts.groupBy("file_name").agg(F.min("piece").alias("first"), F.min_by("header", "piece").alias("header"))
+    body = F.when(F.col("piece") == F.col("first"), F.col("body")).otherwise(F.concat("header", F.lit("\r\n"), "body"))
+    # Both sides are stored, which leaves Spark free to split the pieces of one huge file over many tasks.
+    files = stage(file_names(lines).join(headers, "file_name", "left"))
+    return files.join(pieces, "file_name").select("file_name", body.alias("body")).union(
+        files.where(F.col("first").isNull()).select("file_name", F.lit(None))
+    )
 
 
 def split_large_bodies(
@@ -51,7 +45,7 @@ def split_large_bodies(
 ) -> DataFrame:
     """Cut bodies that are already in a table into pieces, so that many tasks share a large one."""
     is_large = F.nvl(F.octet_length("body"), F.lit(0)) > body_bytes
-    cut = files.where(is_large).select("file_name", pieces("body", records_per_piece).alias("pieces"))
+    cut = files.where(is_large).select("file_name", csv_records.pieces("body", records_per_piece).alias("pieces"))
     runs = cut.select(
         "file_name",
         F.col("pieces")[0].alias("header"),
@@ -61,85 +55,61 @@ def split_large_bodies(
     return files.where(~is_large).unionByName(dealt.select("file_name", F.concat_ws("", "header", "run").alias("body")))
 
 
-def _file_pieces(files: DataFrame, piece_bytes: int, record_bytes: int, tasks: int) -> DataFrame:
-    """The ``content`` of about ``piece_bytes`` of whole records at a time, each behind its file's header."""
-    offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes)))
-    spans = deal(files.withColumn("offset", offsets), tasks, "file_name", "offset")
-    probed = map_rows(
-        spans.withColumn("span", F.struct("file_name", "offset")),
-        ["span"],
-        "header BINARY, first_line BIGINT, after_quotes BIGINT, opens INT, stays_open INT",
-        lambda span: _probe(**span, size=piece_bytes, overhang=record_bytes),
+def _spans(lines: DataFrame, size: int) -> DataFrame:
+    """The ``text`` of up to ``size`` lines at a time. ``span`` gives their order in the file.
+
+    ``opens`` tells whether they end inside quotes if they start outside, and ``stays_open`` if they
+    start inside. In that case the first ``closing`` characters finish an earlier record, or all if null.
+    """
+    numbered = lines.select(
+        plain_name(F.col("_metadata.file_path")).alias("file_name"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("number"),
+        F.concat("value", F.lit("\n")).alias("line"),
     )
-    ranges = deal(_record_ranges(probed), tasks, "file_name", "offset")
-    end = F.least("end", F.col("start") + piece_bytes + record_bytes).alias("end")
-    wanted = ranges.select("file_name", F.struct("file_name", "header", "start", end).alias("piece"))
-    return map_rows(wanted, ["piece"], "content BINARY", lambda piece: _read_piece(**piece), batch_size=1)
+    span = F.struct("file_block_start", F.expr(f"number DIV {size}").alias("part")).alias("span")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "")
+    spans = numbered.groupBy("file_name", "file_size", span).agg(
+        F.make_valid_utf8(in_order).alias("text"), F.sum(F.octet_length("line")).alias("bytes")
+    )
+    continued = F.concat(F.lit('"'), "text")
+    probes = {
+        "opens": csv_records.ends_inside_quotes(F.col("text")).cast("int"),
+        "stays_open": csv_records.ends_inside_quotes(continued).cast("int"),
+        "closing": F.nullif(F.length(csv_records.first_line(continued)) - 1, F.lit(-1)),
+    }
+    return stage(spans.withColumns(probes))
 
 
-def _record_ranges(probed: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` of the records that begin in each span. The window sees one small row per span.
+def _whole_records(spans: DataFrame) -> DataFrame:
+    """For each ``piece``, the ``body`` of the records that begin in that span.
 
-    A span that ends alike from both states settles the state. Any other span keeps it or flips it.
+    The windows see one small row per span. A span that ends alike from both states settles the
+    state; any other keeps it or flips it.
     """
-    in_order = Window.partitionBy("file_name").orderBy("offset")
+    whole_file = Window.partitionBy("file_name")
+    in_order = whole_file.orderBy("span")
     settles = F.col("opens") == F.col("stays_open")
     flips = F.sum(F.when(settles, 0).otherwise(F.col("opens"))).over(in_order)
     settled = F.last(F.when(settles, F.col("opens") + F.col("flips")), ignorenulls=True).over(in_order)
     starts_open = F.lag((F.nvl("settled", F.lit(0)) + F.col("flips")) % 2, 1, 0).over(in_order) == 1
-    return (
-        probed.withColumns({"flips": flips, "header": F.first("header").over(in_order)})
+    last_start = F.last(F.when(F.col("owed").isNotNull(), F.col("span")), ignorenulls=True)
+    # Every line was given a line end, and the source skips a byte order mark of three bytes.
+    end_was_added = (F.sum("bytes").over(whole_file) - F.col("file_size")).isin(1, 1 - 3)
+    states = (
+        spans.drop("text")
+        .withColumn("flips", flips)
         .withColumn("settled", settled)
-        .withColumn("start", F.when(starts_open, F.col("after_quotes")).otherwise(F.col("first_line")))
-        .dropna(subset="start")
-        .withColumn("end", F.nvl(F.lead("start").over(in_order), "length"))
+        .withColumn("owed", F.when(starts_open, F.col("closing")).otherwise(0))
+        .withColumn("owed_to", last_start.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("excess", (end_was_added & F.lead("span").over(in_order).isNull()).cast("int"))
     )
-
-
-def _probe(file_name: str, offset: int, size: int, overhang: int) -> dict:
-    """Look at the lines that start within a span.
-
-    If they start outside quotes, the first record starts at ``first_line``, and ``opens`` tells
-    whether they end inside quotes. Otherwise ``after_quotes`` and ``stays_open`` tell the same.
-    """
-    one_record = re.compile(f"{RECORD}{LINE_END}".encode())
-    all_records = re.compile(f"(?:{RECORD}{LINE_END})*+".encode())
-    file_system, path = locate(file_name)
-    with file_system.open_input_file(path) as file:
-        header = _header(file)
-        if header is None:
-            return {"header": b"", "first_line": None if offset else file.size()}  # One empty, unreadable piece.
-        start, end = (_line_start(file, max(place, len(header))) for place in (offset, offset + size))
-        lines = file.read_at(min(end - start, size + overhang), start)
-    continued = b'"' + lines
-    closing = one_record.match(continued)
-    return {
-        "header": None if offset else header,
-        "first_line": start,
-        "after_quotes": closing and start + closing.end() - 1,
-        "opens": int(all_records.match(lines).end() < len(lines)),
-        "stays_open": int(all_records.match(continued).end() < len(continued)),
-    }
-
-
-def _header(file: pa.NativeFile) -> bytes | None:
-    """The start of a file up to the end of its first record, if that comes soon enough to be a header."""
-    first_record = re.compile(b"(?:%s)?+" % codecs.BOM_UTF8 + f"(?:{LINE_END})*+{RECORD}{LINE_END}".encode())
-    start = file.read_at(min(_HEADER_BYTES, file.size()), 0)
-    found = first_record.match(start + b"\n" if len(start) == file.size() else start)
-    return found and start[: found.end()]
-
-
-def _line_start(file: pa.NativeFile, place: int) -> int:
-    """The first position from ``place`` on that follows a line feed, or the end of the file."""
-    for start in range(place - 1, file.size(), _SEARCH_BYTES):
-        found = file.read_at(min(_SEARCH_BYTES, file.size() - start), start).find(b"\n")
-        if found >= 0:
-            return start + found + 1
-    return file.size()
-
-
-def _read_piece(file_name: str, header: bytes, start: int, end: int) -> dict:
-    file_system, path = locate(file_name)
-    with file_system.open_input_file(path) as file:
-        return {"content": header + file.read_at(end - start, start)}
+    texts = spans.select("file_name", "span", "text").join(states, ["file_name", "span"])
+    text = F.left("text", F.length("text") - F.col("excess"))
+    owed = F.nvl("owed", F.length("text"))
+    halves = (("owed_to", F.left(text, owed)), ("span", F.substr(text, owed + 1)))
+    both = F.inline(F.array(*(F.struct(F.col(piece).alias("piece"), part.alias("part")) for piece, part in halves)))
+    parts = texts.select("file_name", "span", both).where(F.col("part") != "")
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("span", "part")))["part"], "")
+    return parts.groupBy("file_name", "piece").agg(body.alias("body"))
