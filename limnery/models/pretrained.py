@@ -6,15 +6,23 @@ and ``tokenizers`` are needed only on executors, and only when one of these load
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from limnery.defaults import ENCODER_BATCH, TOKEN_LENGTH
 from limnery.functions.batches import to_lists
 from limnery.models import ImageEncoder, SentenceEncoder, TokenEncoder, Tokenizer
+from limnery.runtime import storage
 from limnery.runtime.files import read_bytes
 from limnery.runtime.tasks import map_batches
 
 
+def named_sentence_encoder(spark: SparkSession, models_dir: str, model_name: str) -> SentenceEncoder:
+    """The sentence encoder in ``<models_dir>/<model_name>``. A wrong name fails here and not in a task."""
+    folder = storage.qualified(spark, f"{models_dir}/{model_name}")
+    storage.require(spark, f"{folder}/model.onnx", f"sentence encoder {model_name!r}")
+    return sentence_encoder(folder)
+
+
 def sentence_encoder(folder: str, window: int = 256) -> SentenceEncoder:
     """The mean of a text model's token states, scaled to length 1.
 

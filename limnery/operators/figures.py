@@ -69,6 +69,9 @@ def draw_grids(cells: DataFrame, sheet: Sequence[str], picture_file: Column, pag
         _escaped(F.col("prompt")),
     )
     has_axes = "col_title" in cells.columns
+    if has_axes:
+        cells = _on_every_page(cells, [*sheet, "col_idx"], "col_title", F.col("row_idx") % page_size == 0)
+        cells = _on_every_page(cells, [*sheet, "row_idx"], "row_label", F.col("col_idx") % page_size == 0)
     captions = [_text(F.col("col_title" if has_axes else "prompt"), left + _PICTURE_SIDE // 2, top - 8, "middle", 0)]
     if has_axes:
         captions.append(_text(F.col("row_label"), left - 8, top + _PICTURE_SIDE // 2, "middle", -90))
@@ -83,6 +86,12 @@ def draw_grids(cells: DataFrame, sheet: Sequence[str], picture_file: Column, pag
     return _join_parts(parts, [*sheet, "page_row", "page_col"])
 
 
+def _on_every_page(cells: DataFrame, line: list[str], caption: str, opens_page: Column) -> DataFrame:
+    """Repeat the caption of a row or column wherever it enters a new page."""
+    captions = cells.dropna(subset=caption).select(*line, caption)
+    return cells.drop(caption).join(captions, line, "left").withColumn(caption, F.when(opens_page, F.col(caption)))
+
+
 def _join_parts(parts: DataFrame, page: Sequence[str]) -> DataFrame:
     """One document per page, with a margin around the ``right`` and ``bottom`` that its parts reach."""
     body = F.array_join(F.sort_array(F.collect_list(F.struct("bottom", "right", "part")))["part"], "\n")

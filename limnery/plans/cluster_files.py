@@ -1,7 +1,7 @@
 """Jobs that write, load and preview cluster CSV files.
 
-Those that load read the files at ``csv_path`` (a file, a folder, a glob pattern or an export of
-this library), or else the file contents kept in the ``cluster_exports`` table.
+Those that load read the files at ``csv_path`` (a file, a folder or a glob pattern), or else the
+file contents kept in the ``cluster_exports`` table.
 """
 
 import logging
@@ -14,7 +14,7 @@ from limnery.functions.status import passing
 from limnery.operators.joins import lookup
 from limnery.operators.labels import count_clusters, rank_labels, with_labels
 from limnery.operators.sampling import sample_per_group
-from limnery.runtime.store import OutputFolder, StoredTable
+from limnery.runtime.store import OutputFolder
 from limnery.sources import cluster_files
 from limnery.sources.csv_files import read_csv_files, split_large_bodies
 from limnery.sources.label_maps import read_label_map
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def export_cluster_csv(spark: SparkSession, data_dir: DataDir, *, output: str | None = None) -> DataFrame:
     """Write the cluster rows as fully quoted CSV to ``clusters_csv``, and return what reading it gives."""
-    target = OutputFolder(spark, output, "export_cluster_csv").table("clusters_csv")
+    target = OutputFolder(spark, output, "export_cluster_csv")
     folder = cluster_files.write_cluster_csv(read_table(spark, data_dir, "cluster_rows"), target)
     return cluster_files.read_cluster_csv(spark, folder)
 
@@ -91,8 +91,7 @@ def review_labeled_clusters(
 def _files(spark: SparkSession, data_dir: DataDir, csv_path: str | None) -> DataFrame:
     if csv_path is None:
         return split_large_bodies(read_table(spark, data_dir, "cluster_exports"))
-    exports = StoredTable(spark, csv_path).commits()
-    return read_csv_files(spark, exports[-1] if exports else csv_path)
+    return read_csv_files(spark, csv_path)
 
 
 def _load(files: DataFrame, folder: OutputFolder) -> DataFrame:

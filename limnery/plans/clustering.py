@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import CLUSTERING_SAMPLE, CLUSTERS, ENCODER_BATCH, KMEANS_STARTS, SEED, VECTOR_DIMS
-from limnery.errors import EmptyInputError
+from limnery.errors import EmptyInputError, InputError
 from limnery.functions.arrays import is_vector
 from limnery.functions.status import BAD_VECTOR, ok_if, passing
-from limnery.models import SentenceEncoder, stand_ins
+from limnery.models import SentenceEncoder, pretrained, stand_ins
 from limnery.operators import kmeans
 from limnery.operators.centers import assignments, distinct_vectors, nearest_match
 from limnery.operators.encoding import embed
@@ -36,6 +36,8 @@ def cluster_captions(
     k: int = CLUSTERS,
     starts: int = KMEANS_STARTS,
     encoder: SentenceEncoder | None = None,
+    model_name: str | None = None,
+    models_dir: str = ".",
     batch_size: int = ENCODER_BATCH,
     seed: int = SEED,
     output: str | None = None,
@@ -45,21 +47,33 @@ def cluster_captions(
     All captions are clustered unless ``sample_size`` is given. Stores ``vectors``, ``centers`` with
     the size of every cluster, and ``clusters_csv``.
     """
+    encoder = choose_encoder(spark, encoder, models_dir, model_name)
     folder = OutputFolder(spark, output, "cluster_captions")
     captions = read_texts(spark, data_dir, layout).drop("split")
     if sample_size is not None:
         captions = seeded_sample(captions, "caption_id", sample_size, seed).drop("position")
-    embedded = embed(spread(captions, "caption_id"), encoder or stand_ins.word_hash_encoder(), batch_size)
+    embedded = embed(spread(captions, "caption_id"), encoder, batch_size)
     return cluster_embedded(folder.table("vectors").replace(embedded), folder, k, starts, seed)
 
 
+def choose_encoder(
+    spark: SparkSession, encoder: SentenceEncoder | None, models_dir: str, model_name: str | None
+) -> SentenceEncoder:
+    """The given encoder, the ONNX export ``<models_dir>/<model_name>``, or else word hashing."""
+    if encoder and model_name:
+        raise InputError("give an encoder or a model name, not both")
+    if model_name:
+        return pretrained.named_sentence_encoder(spark, models_dir, model_name)
+    return encoder or stand_ins.word_hash_encoder()
+
+
 def cluster_embedded(embedded: DataFrame, folder: OutputFolder, k: int, starts: int, seed: int) -> DataFrame:
     """The part of a clustering job that follows the embedding, whether that ran in batch or as a stream."""
     best = kmeans.fit(embedded, k, starts, seed)
     _store_centers(best, folder)
     cluster_id = nearest_match("embedding", best.model)["cluster_id"]
     clustered = stage(embedded.select("caption_id", "image_id", "caption", cluster_id.alias("cluster_id")))
-    log.info("cluster CSV written to %s", write_cluster_csv(clustered, folder.table("clusters_csv")))
+    log.info("cluster CSV written to %s", write_cluster_csv(clustered, folder))
     log.info("captions per cluster: %s", dict(enumerate(best.sizes.tolist())))
     return clustered
 

@@ -12,7 +12,6 @@ from limnery.operators.noising import LATENTS_PER_GROUP
 from limnery.operators.pictures import one_picture_per_id
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.operators.validation import is_decodable
-from limnery.runtime import storage
 from limnery.runtime.store import OutputFolder
 from limnery.runtime.tasks import in_waves, spread
 from limnery.sources.captions import read_captions, read_texts
@@ -50,11 +49,10 @@ def embed_captions_pretrained(
 
     Stores ``vectors``.
     """
-    model = storage.qualified(spark, f"{models_dir}/{model_name}")
-    storage.require(spark, f"{model}/model.onnx", f"sentence encoder {model_name!r}")
+    encoder = pretrained.named_sentence_encoder(spark, models_dir, model_name)
     folder = OutputFolder(spark, output, "embed_captions_pretrained")
     captions = read_texts(spark, data_dir, layout, split=None)
-    return _embed_and_store(captions, pretrained.sentence_encoder(model), batch_size, folder)
+    return _embed_and_store(captions, encoder, batch_size, folder)
 
 
 def encode_token_states(

@@ -7,6 +7,7 @@ import uuid
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from limnery.runtime import storage
 from limnery.runtime.store import OutputFolder
@@ -35,40 +36,49 @@ def write_files(rows: DataFrame, folder: OutputFolder, content: str) -> DataFram
 
     Stores and returns the ``manifest``, where that column gives way to the ``file_bytes`` and
     ``sha256`` of what was written. A file is finished elsewhere and then moved in, so ``files`` never
-    holds a partial one. A file that is already in place is kept; if it has other content, the job
-    fails rather than replace it.
+    holds a partial one. A file with other content gives way only if it is as the last manifest lists
+    it, and is then kept under ``_earlier``. Any other file in the way fails the job.
     """
     location = storage.qualified(rows.sparkSession, folder.root)
 
     def load() -> BatchFunction:
         file_system, output = locate(location)
-        root, drafts = f"{output}/files", f"{output}/_drafts"
 
-        def write(paths: pa.Array, contents: pa.Array) -> list[list]:
-            targets = [_below(root, path) for path in paths.to_pylist()]
-            for parent in {drafts, *map(posixpath.dirname, targets)}:
+        def write(paths: pa.Array, contents: pa.Array, listed: pa.Array) -> list[list]:
+            targets = [_below(f"{output}/files", path) for path in paths.to_pylist()]
+            for parent in {f"{output}/_drafts", *map(posixpath.dirname, targets)}:
                 file_system.create_dir(parent)
-            written = [_place(file_system, *file, drafts) for file in zip(targets, contents.to_pylist())]
+            files = zip(targets, contents.to_pylist(), listed.to_pylist())
+            written = [_place(file_system, output, *file) for file in files]
             return [[len(data) for data in written], [hashlib.sha256(data).hexdigest() for data in written]]
 
         return write
 
-    targeted = rows.withColumn("_target", rows["path"])
-    written = map_batches(targeted, ["_target", content], "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH)
-    return folder.table("manifest").replace(written)
+    manifest = folder.table("manifest")
+    if manifest.exists():
+        earlier = manifest.read().select("path", F.col("sha256").alias("_listed"))
+        rows = rows.join(earlier, "path", "left").select(*rows.columns, "_listed")
+    else:
+        rows = rows.withColumn("_listed", F.lit(None).cast("string"))
+    targeted, inputs = rows.withColumn("_target", F.col("path")), ["_target", content, "_listed"]
+    return manifest.replace(map_batches(targeted, inputs, "file_bytes BIGINT, sha256 STRING", load, _FILES_PER_BATCH))
 
 
-def _place(file_system: fs.FileSystem, target: str, content: bytes, drafts: str) -> bytes:
+def _place(file_system: fs.FileSystem, output: str, target: str, content: bytes, listed: str | None) -> bytes:
     """See to it that ``target`` holds ``content``, and return what reading it gives."""
-    if not file_system.get_file_info(target).is_file:
-        draft = f"{drafts}/{uuid.uuid4().hex}"  # Two attempts at one task may run at once.
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        file_system.move(draft, target)
-    found = _content(file_system, target)
-    if found != content:
-        raise FileExistsError(f"{target} already exists with other content")
-    return found
+    if file_system.get_file_info(target).is_file:
+        found = _content(file_system, target)
+        if found == content:
+            return found
+        if hashlib.sha256(found).hexdigest() != listed:
+            raise FileExistsError(f"{target} already exists with other content")
+        file_system.create_dir(f"{output}/_earlier/{listed}")
+        file_system.move(target, f"{output}/_earlier/{listed}/{posixpath.basename(target)}")
+    draft = f"{output}/_drafts/{uuid.uuid4().hex}"  # Two attempts at one task may run at once.
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, target)
+    return _content(file_system, target)
 
 
 def _below(root: str, path: str) -> str:

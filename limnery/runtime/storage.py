@@ -66,6 +66,14 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not move the finished file to {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this run made."""
     file_system, location = _locate(spark, folder)

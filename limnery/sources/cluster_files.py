@@ -1,11 +1,14 @@
 """The cluster file: CSV of image id, caption and cluster id, in which clusterings are exchanged."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.functions import csv_records
 from limnery.functions.status import BAD_RECORD, OK, ok_if
-from limnery.runtime.store import StoredTable, commit_writer
+from limnery.runtime import storage
+from limnery.runtime.store import OutputFolder, commit_writer
 from limnery.sources.tables import SCHEMAS
 
 # Names of the id column, best first, and what stands for the values of a column that a file lacks.
@@ -28,12 +31,20 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_cluster_csv(rows: DataFrame, target: StoredTable) -> str:
-    """Replace ``target`` by fully quoted CSV files, and return the folder that holds them."""
-    folder = target.next_folder()
+def write_cluster_csv(rows: DataFrame, folder: OutputFolder) -> str:
+    """Make fully quoted CSV files the whole content of ``clusters_csv``, and return that path.
+
+    Other tools read it, so the files are finished elsewhere and moved in together. The export of an
+    earlier run is kept under ``_earlier``.
+    """
+    run = uuid.uuid4().hex[:12]
+    draft, target = folder.path(f"_drafts/{run}"), folder.path("clusters_csv")
     writer = commit_writer(rows.select("image_id", "caption", "cluster_id"))
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
-    return folder
+    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(draft)
+    if storage.exists(folder.spark, target):
+        storage.move(folder.spark, target, folder.path(f"_earlier/{run}/clusters_csv"))
+    storage.move(folder.spark, draft, target)
+    return target
 
 
 def read_cluster_csv(spark: SparkSession, folder: str) -> DataFrame:

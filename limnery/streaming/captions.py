@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from limnery import defaults
 from limnery.functions.pixels import Transform
 from limnery.functions.status import passing
-from limnery.models import SentenceEncoder, Tokenizer, stand_ins
+from limnery.models import SentenceEncoder, Tokenizer
 from limnery.operators.encoding import embed
 from limnery.operators.ordering import with_sorted_position
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.operators.training_set import ITEM_SUMMARY, TrainingSet
 from limnery.operators.validation import row_status
-from limnery.plans.clustering import cluster_embedded
-from limnery.runtime.store import OutputFolder, stage
+from limnery.plans.clustering import choose_encoder, cluster_embedded
+from limnery.runtime.store import OutputFolder, release, stage
 from limnery.runtime.tasks import spread
 from limnery.sources.captions import read_texts, stream_captions
 from limnery.sources.tables import DataDir
@@ -72,6 +72,8 @@ def stream_embed_captions(
     data_dir: DataDir,
     *,
     encoder: SentenceEncoder | None = None,
+    model_name: str | None = None,
+    models_dir: str = ".",
     batch_size: int = defaults.ENCODER_BATCH,
     layout: str = "nested",
     files_per_batch: int | None = None,
@@ -80,7 +82,8 @@ def stream_embed_captions(
     """Embed training captions as they arrive, each once, and append them to ``vectors``."""
     folder = OutputFolder(spark, output, "stream_embed_captions")
     texts = _texts(spark, data_dir, layout, files_per_batch)
-    return _embed_on_arrival(texts, folder, encoder or stand_ins.word_hash_encoder(), batch_size).drop("caption")
+    encoder = choose_encoder(spark, encoder, models_dir, model_name)
+    return _embed_on_arrival(texts, folder, encoder, batch_size).drop("caption")
 
 
 def cluster_streamed_caption_lists(
@@ -92,6 +95,8 @@ def cluster_streamed_caption_lists(
     k: int = defaults.CLUSTERS,
     starts: int = defaults.KMEANS_STARTS,
     encoder: SentenceEncoder | None = None,
+    model_name: str | None = None,
+    models_dir: str = ".",
     batch_size: int = defaults.ENCODER_BATCH,
     seed: int = defaults.SEED,
     files_per_batch: int | None = None,
@@ -105,7 +110,7 @@ def cluster_streamed_caption_lists(
     folder = OutputFolder(spark, output, "cluster_streamed_caption_lists")
     folder.pin({"limit": limit}, resuming=has_begun(folder))
     texts = _texts(spark, data_dir, layout, files_per_batch)
-    encoder = encoder or stand_ins.word_hash_encoder()
+    encoder = choose_encoder(spark, encoder, models_dir, model_name)
     if limit is None:
         embedded = _embed_on_arrival(texts, folder, encoder, batch_size)
     else:
@@ -144,7 +149,10 @@ def prepare_streamed_training_set(
         tokenizer = word_tokenizer(stored.vocabulary.read())
 
     def prepare(batch: DataFrame, batch_id: int) -> None:
-        stored.append_items(stored.add_pictures(stage(batch), image_size, transforms), tokenizer, seed, batch_id)
+        arrived = stage(batch)
+        index = stored.add_pictures(arrived, image_size, transforms)
+        stored.append_items(index, tokenizer, seed, batch_id)
+        release(arrived, index)
 
     rows = stream_captions(spark, data_dir, layout, defaults.TRAIN_SPLIT, files_per_batch)
     if limit is None:

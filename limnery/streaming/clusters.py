@@ -1,6 +1,7 @@
 """Streaming jobs that apply a saved clustering and its labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnery.defaults import VECTOR_DIMS
 from limnery.functions.status import passing
@@ -8,7 +9,7 @@ from limnery.operators.centers import assign
 from limnery.operators.labels import count_clusters, count_labels, with_labels
 from limnery.runtime.store import OutputFolder
 from limnery.sources.tables import DataDir, read_table, stream_table
-from limnery.streaming.runner import append_to, first_arrivals, for_each_batch
+from limnery.streaming.runner import append_to, first_arrivals, for_each_batch, has_begun
 
 
 def stream_assign_clusters(
@@ -21,11 +22,15 @@ def stream_assign_clusters(
 ) -> DataFrame:
     """Give arriving vectors their saved cluster and its label.
 
-    Appends each once to ``assignments``, where unusable vectors lie apart.
+    Appends each once to ``assignments``, where unusable vectors lie apart. Cluster ids hold for one
+    model only, so other centers need a new ``output``.
     """
     folder = OutputFolder(spark, output, "stream_assign_clusters")
+    centers = read_table(spark, data_dir, "cluster_centers")
+    digest = centers.agg(F.bit_xor(F.xxhash64("cluster_id", "center"))).first()[0]
+    folder.pin({"centers": digest, "dims": dims}, resuming=has_begun(folder))
     vectors = stream_table(spark, data_dir, "caption_vectors", files_per_batch)
-    assigned = assign(vectors, read_table(spark, data_dir, "cluster_centers"), dims).drop("embedding")
+    assigned = assign(vectors, centers, dims).drop("embedding")
     labeled = with_labels(first_arrivals(assigned, "caption_id"), read_table(spark, data_dir, "cluster_labels"))
     stored = append_to(labeled, folder, "assignments", ["status"])
     return passing(stored).select("caption_id", "cluster_id", "label", "sq_distance")

@@ -12,6 +12,7 @@ import pytest
 from limnery.errors import LabelMapError
 from limnery.functions.status import failing
 from limnery.plans import cluster_files as jobs
+from limnery.runtime.session import session_settings
 from limnery.runtime.store import OutputFolder
 from limnery.sources.cluster_files import parse_records, report_files
 from limnery.sources.csv_files import read_csv_files, split_large_bodies
@@ -67,37 +68,31 @@ def test_a_very_long_field_is_read_whole(spark):
     assert [row.caption for row in parse_records(files).collect()] == [caption]
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 64, 1_000])
-def test_a_file_cut_into_pieces_gives_the_records_of_the_whole(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("lines_per_span, split_bytes", [(1, 1 << 20), (9, 200)])
+def test_files_cut_into_pieces_give_the_records_of_the_whole(spark, tmp_path, lines_per_span, split_bytes):
     chance = random.Random(2)
     rows = [(number, text, 3) for number, text in enumerate(hostile_texts(150))]
     noise = ["a,cluster_id\n" + "".join(chance.choices('"",,\n\n1\r', k=300)) for _ in range(10)]
-    bodies = [*filter(None, ODD_CSV_BODIES), *noise, as_csv(rows), "\ufeff" + as_csv(rows, quoting=csv.QUOTE_ALL)]
-    for number, body in enumerate(bodies):
-        (tmp_path / f"file {number}.csv").write_bytes(body.encode())
-    pieces = read_csv_files(spark, str(tmp_path), piece_bytes)
-    assert pieces.count() > len(bodies) == pieces.select("file_name").distinct().count()
-    whole = read_csv_files(spark, f"{tmp_path}/*.csv")
-    for cut in (pieces, split_large_bodies(whole, piece_bytes // 8, piece_bytes // 7)):
+    late_header = "\n" * 1_000 + as_csv(rows[:5])
+    long_field = as_csv([(1, "a line\n" * 300, 2), *rows[:5]])
+    unclosed = 'caption,cluster_id\na kite,1\n"cut off,2\n' + "a boat,3\n" * 300
+    bodies = [*ODD_CSV_BODIES[1:], *noise, as_csv(rows), as_csv(rows, quoting=csv.QUOTE_ALL), late_header, long_field, unclosed]
+    named = [(f"file:{tmp_path}/a+b %{number}.csv", body) for number, body in enumerate(bodies)]
+    for number, (name, body) in enumerate(named):
+        Path(name.removeprefix("file:")).write_bytes(body.encode("utf-8-sig" if number % 2 else "utf-8"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "4"}):
+        pieces = read_csv_files(spark, f"{tmp_path}/*.csv", lines_per_span)
+    assert pieces.count() > len(bodies)
+    whole = spark.createDataFrame(named, "file_name STRING, body STRING")
+    for cut in (pieces, split_large_bodies(whole, 8, lines_per_span)):
         assert_same_rows(parse_records(cut), parse_records(whole))
         assert_same_rows(report_files(cut), report_files(whole))
 
 
-@pytest.mark.parametrize(
-    "start, report",
-    [('caption,cluster_id\na kite,1\n"cut off,2\n', ("ok", 1, 1)), ('"caption,cluster_id\n', ("unreadable", 0, 0))],
-)
-def test_an_unclosed_quote_does_not_pull_the_rest_of_a_large_file_into_one_piece(spark, tmp_path, start, report):
-    (tmp_path / "large.csv").write_text(start + "a boat,3\n" * 10_000)
-    pieces = read_csv_files(spark, str(tmp_path), piece_bytes=1_000, record_bytes=500)
-    assert sum(len(piece.body) for piece in pieces.collect()) < 1_600
-    assert report_files(pieces).select("status", "good_records", "bad_records").collect() == [report]
-
-
 def test_an_export_has_the_bytes_of_fully_quoted_csv_and_reads_back(spark, tmp_path, output):
     rows = [(None, None, 0), *((number, text, 1) for number, text in enumerate(hostile_texts(3_000)))]
     read_back = jobs.export_cluster_csv(spark, write_project(tmp_path, cluster_rows=rows), output=output)
-    (written,) = Path(output).glob("clusters_csv/*/*.csv")
+    (written,) = Path(output).glob("clusters_csv/*.csv")
     assert written.read_bytes() == as_csv(rows, quoting=csv.QUOTE_ALL, lineterminator="\n").encode()
     assert Counter(map(tuple, read_back.collect())) == Counter(rows)
 
@@ -107,6 +102,7 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path, output):
     jobs.export_cluster_csv(spark, write_project(tmp_path, cluster_rows=[(5, "a kite", 2)]), output=output)
     found = jobs.read_cluster_files(spark, odd_dir, csv_path=f"{output}/clusters_csv")
     assert found.drop("file_name").collect() == [("5", "a kite", 2)]
+    assert spark.read.csv(f"{output}/clusters_csv", header=True).collect() == [("5", "a kite", "2")]
 
 
 def check_preview(preview: list[dict], records: list[dict]) -> None:
