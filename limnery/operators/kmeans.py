@@ -6,7 +6,6 @@ weighted pool of vectors, so about ten passes over all vectors are enough.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -26,9 +25,6 @@ log = logging.getLogger(__name__)
 _SETTLED_GAIN = 1e-4
 _MAX_PASSES = 300
 
-# A start is out of the race if so many passes at its present gain would not reach the best one.
-_CATCH_UP_PASSES = 50
-
 # A pool holds about this many vectors per cluster, however large the input is.
 _POOL_PER_CLUSTER = 80
 _MIN_POOL = 800
@@ -47,26 +43,26 @@ class _Start(NamedTuple):
 
 def fit(vectors: DataFrame, k: int, starts: int, seed: int) -> Tally:
     """The cheapest of ``starts`` k-means fits."""
-    tallies = fit_starts(vectors, k, starts, seed, race=True)
+    tallies = fit_starts(vectors, k, starts, seed)
     return tallies[cheapest(tallies)]
 
 
-def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int, race: bool = False) -> list[Tally]:
+def fit_starts(vectors: DataFrame, k: int, starts: int, seed: int) -> list[Tally]:
     """Fit k-means ``starts`` times on all vectors, and return each start's final tally.
 
     ``k`` is reduced to the number of vectors, and fewer different vectors give fewer centers.
-    In a ``race`` only the winner matters, so starts that have fallen far behind are not finished.
     """
     require_positive(k=k, starts=starts)
     with VectorBlocks(vectors) as blocks:
         tallies = _first_tallies(blocks, k, starts, seed)
         for _ in range(_MAX_PASSES):
-            to_beat = tallies[cheapest(tallies)].cost if race else math.inf
-            moving = [start for start, tally in enumerate(tallies) if _worth_another_pass(tally, to_beat)]
+            moving = [start for start, tally in enumerate(tallies) if tally.gain > _SETTLED_GAIN * tally.cost]
             if not moving:
                 break
             for start, tally in zip(moving, blocks.tally([tallies[start].means for start in moving])):
                 tallies[start] = tally
+        else:
+            log.warning("%d of %d starts were still moving after %d passes", len(moving), starts, _MAX_PASSES)
     return tallies
 
 
@@ -75,10 +71,6 @@ def cheapest(tallies: Sequence[Tally]) -> int:
     return int(np.argmin([tally.cost for tally in tallies]))
 
 
-def _worth_another_pass(tally: Tally, to_beat: float) -> bool:
-    return tally.gain > _SETTLED_GAIN * tally.cost and tally.cost - _CATCH_UP_PASSES * tally.gain < to_beat
-
-
 def _first_tallies(blocks: VectorBlocks, k: int, starts: int, seed: int) -> list[Tally]:
     guide = blocks.as_one_cluster()
     count = guide.sizes.item()
