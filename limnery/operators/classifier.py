@@ -1,32 +1,39 @@
-"""Learning cluster ids from caption text alone, with Spark ML's naive Bayes on word counts."""
+"""Learning cluster ids from caption text alone, by naive Bayes on word counts.
 
+The model is two tables, so it knows every word and any number of clusters, and texts are scored by
+join and aggregate. A word has a weight only for the clusters that have used it.
+"""
+
+import math
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnery.errors import EmptyInputError, InputError
+from limnery.errors import EmptyInputError
 from limnery.functions.draws import uniform
 from limnery.functions.text import words
-from limnery.runtime.session import task_slots
+from limnery.operators.joins import lookup
 from limnery.runtime.store import stage
 
-# The model has one weight per cluster and word and goes to every task, so its size is limited:
-# it knows the most frequent words that fit.
-_MAX_WEIGHTS = 1 << 22
-_MAX_CLUSTERS = 1 << 13
-
 _SMOOTHING = 0.1
 _WITHHELD_SHARE = 0.2
 
 
+class WordModel(NamedTuple):
+    """A text's score for a cluster is its ``prior``, ``unseen`` for each known word, and each word's ``lift``.
+
+    ``clusters`` has (``cluster_id``, ``prior``, ``unseen``) and ``lifts`` has (``word``, ``cluster_id``, ``lift``).
+    """
+
+    clusters: DataFrame
+    lifts: DataFrame
+
+
 class FittedClassifier(NamedTuple):
     """A model fitted on all examples, and how often one fitted on most of them was right on the rest."""
 
-    model: PipelineModel
+    model: WordModel
     withheld: int
     agreement: float | None
 
@@ -39,42 +46,50 @@ def fit_classifier(examples: DataFrame, seed: int) -> FittedClassifier:
     so that no copy of a withheld text is learned from.
     """
     worded = examples.where(F.col("caption").isNotNull()).select(_words().alias("words"), "cluster_id")
-    distinct = stage(worded.groupBy("words", "cluster_id").count()).withColumn("weight", 1 + F.log("count"))
-    clusters = _cluster_names(distinct)
-    known_words = _MAX_WEIGHTS // len(clusters)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=known_words).fit(distinct)
-    indexer = StringIndexerModel.from_labels(clusters, inputCol="cluster_id", outputCol="label")
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=clusters)
-    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", rawPredictionCol="", probabilityCol="")
-
-    # Every task hands in sums as large as the model, so there is only one task per core.
-    rows = indexer.transform(counter.transform(distinct.coalesce(task_slots(examples.sparkSession))))
-    return FittedClassifier(PipelineModel([counter, learner.fit(rows), namer]), *_try_out(learner, rows, seed))
-
-
-def with_predicted_cluster(captions: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's ``predicted_cluster`` for each non-null ``caption``."""
-    predicted = model.transform(captions.withColumn("words", _words()))
-    return predicted.select(*captions.columns, F.col("predicted_cluster").cast("long"))
-
-
-def _cluster_names(examples: DataFrame) -> list[str]:
-    found = examples.select("cluster_id").distinct().orderBy("cluster_id").take(_MAX_CLUSTERS + 1)
-    if not found:
+    distinct = stage(worded.groupBy("words", "cluster_id").count())
+    is_withheld = uniform(seed, "withheld", F.col("words")) < _WITHHELD_SHARE
+    total, withheld = distinct.agg(F.sum("count"), F.sum(F.when(is_withheld, F.col("count")))).first()
+    if not total:
         raise EmptyInputError("there are no examples with a caption to learn clusters from")
-    if len(found) > _MAX_CLUSTERS:
-        raise InputError(f"the examples have more than {_MAX_CLUSTERS} clusters")
-    return [str(row.cluster_id) for row in found]
+    if withheld in (None, total):
+        return FittedClassifier(_fit(distinct), 0, None)
+    trial = _predict(distinct.where(is_withheld), _fit(distinct.where(~is_withheld)))
+    right = trial.where(F.col("predicted_cluster") == F.col("cluster_id")).agg(F.sum("count")).first()[0] or 0
+    return FittedClassifier(_fit(distinct), withheld, right / withheld)
 
 
-def _try_out(learner: NaiveBayes, rows: DataFrame, seed: int) -> tuple[int, float | None]:
-    """The number of withheld examples, and the share of them that a model of the others gets right."""
-    is_withheld = uniform(seed, "withheld", F.col("words")) < _WITHHELD_SHARE
-    # They stay in with a vanishing weight, because a cluster without rows would shift the others' numbers.
-    twin = learner.fit(rows.withColumn("weight", F.when(is_withheld, 1e-300).otherwise(F.col("weight"))))
-    right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0))
-    withheld, agreement = twin.transform(rows.where(is_withheld)).agg(F.sum("count"), right / F.sum("count")).first()
-    return withheld or 0, agreement
+def with_predicted_cluster(captions: DataFrame, model: WordModel) -> DataFrame:
+    """Add ``predicted_cluster`` for each non-null ``caption``: the best cluster that has used any of its words.
+
+    Ties go to the smaller id, and a text of unknown words goes to the largest cluster.
+    """
+    return _predict(stage(captions.withColumn("words", _words())), model).select(*captions.columns, "predicted_cluster")
+
+
+def _fit(examples: DataFrame) -> WordModel:
+    weighted = examples.withColumn("weight", 1 + F.log("count"))
+    uses = weighted.withColumn("word", F.explode("words")).groupBy("word", "cluster_id")
+    lifts = stage(uses.agg(F.log1p(F.sum("weight") / _SMOOTHING).alias("lift")))
+    all_words = F.sum(F.col("weight") * F.size("words")) + _SMOOTHING * lifts.select("word").distinct().count()
+    terms = F.log(F.sum("weight")).alias("prior"), (math.log(_SMOOTHING) - F.log(all_words)).alias("unseen")
+    return WordModel(stage(weighted.groupBy("cluster_id").agg(*terms)), lifts)
+
+
+def _predict(rows: DataFrame, model: WordModel) -> DataFrame:
+    """Equal texts are scored once. A word has one row with all its clusters, so hot words can be split."""
+    keyed = rows.withColumn("text_key", F.unhex(F.md5(F.array_join("words", " "))))
+    slots = keyed.select("text_key", "words").distinct().select("text_key", F.explode("words").alias("word"))
+    by_word = stage(model.lifts.groupBy("word").agg(F.collect_list(F.struct("cluster_id", "lift")).alias("lifts")))
+    texts = lookup(slots, by_word, ["word"], "inner").groupBy("text_key").agg(F.collect_list("lifts").alias("lifts"))
+    votes = texts.select("text_key", F.size("lifts").alias("known"), F.inline(F.flatten("lifts")))
+    sums = votes.groupBy("text_key", "known", "cluster_id").agg(F.sum("lift").alias("lift"))
+
+    score = F.round(F.col("prior") + F.col("known") * F.col("unseen") + F.col("lift"), 9)
+    winner = F.min_by("cluster_id", F.struct(-score, "cluster_id")).alias("predicted_cluster")
+    best = lookup(sums, model.clusters, ["cluster_id"]).groupBy("text_key").agg(winner)
+    largest = model.clusters.orderBy(F.desc(F.round("prior", 9)), "cluster_id").first().cluster_id
+    answer = F.coalesce("predicted_cluster", F.lit(largest))
+    return lookup(keyed, best, ["text_key"]).withColumn("predicted_cluster", answer).drop("text_key")
 
 
 def _words() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from limnery.defaults import SEED
 from limnery.operators import labels
-from limnery.operators.classifier import fit_classifier, with_predicted_cluster
+from limnery.operators.classifier import WordModel, fit_classifier, with_predicted_cluster
 from limnery.operators.figures import draw_bars
 from limnery.operators.joins import lookup
 from limnery.operators.sampling import sample_per_group
@@ -89,14 +89,13 @@ def extend_clusters(
 ) -> DataFrame:
     """Extend an earlier clustering to all training captions when only its rows, and no model, were kept.
 
-    A classifier learns the cluster from the text. Stores ``report``, with its agreement on a
-    withheld fifth of the examples and the path from which ``PipelineModel.load`` reads it.
+    A classifier learns the cluster from the text. Stores it as ``model/clusters`` and
+    ``model/lifts``, and ``report`` with its agreement on a withheld fifth of the examples.
     """
     folder, rows = OutputFolder(spark, output, "extend_clusters"), _rows(spark, data_dir)
     model, withheld, agreement = fit_classifier(rows, seed)
-    model_path = folder.table("model").next_folder()
-    model.save(model_path)
-    report = {"model_path": [model_path], "withheld": [withheld], "agreement": pa.array([agreement], pa.float64())}
+    model = WordModel(*(folder.table(f"model/{name}").replace(table) for name, table in model._asdict().items()))
+    report = {"withheld": [withheld], "agreement": pa.array([agreement], pa.float64())}
     folder.table("report").replace(small_table(spark, report))
     log.info("agreement on %d withheld examples: %s", withheld, agreement)
 

@@ -6,10 +6,9 @@ from xml.etree import ElementTree
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from limnery.errors import EmptyInputError
-from limnery.operators.classifier import with_predicted_cluster
+from limnery.operators.classifier import WordModel, with_predicted_cluster
 from limnery.plans import labels as jobs
 from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
@@ -91,7 +90,8 @@ def test_clusters_are_extended_to_every_training_caption_by_a_model_that_reloads
 
     report = OutputFolder(spark, output).table("report").read().first()
     assert 0 < report.withheld < len(examples) / 2 and 0 <= report.agreement <= 1
-    again = with_predicted_cluster(read_texts(spark, any_dir), PipelineModel.load(report.model_path))
+    saved = WordModel(*(OutputFolder(spark, output).table(f"model/{name}").read() for name in WordModel._fields))
+    again = with_predicted_cluster(read_texts(spark, any_dir), saved)
     assert dict(again.select("caption_id", "predicted_cluster").collect()) == {
         key: row["predicted_cluster"] for key, row in result.items()
     }
@@ -111,6 +111,12 @@ def test_withheld_texts_are_classified_as_well_as_by_plain_naive_bayes(spark, da
     assert accuracy >= max(0.75, np.mean([baseline(text) == cluster for _, text, cluster in withheld]) - 0.05)
 
 
+def test_one_rare_word_decides_among_ten_thousand_clusters(spark, tmp_path, as_if_large):
+    examples = [(1, f"kind{number % 500} thing{number}", number) for number in range(10_000)]
+    project = write_project(tmp_path, cluster_rows=examples, caption_records=[record(1, "kind376 THING9876")])
+    assert jobs.extend_clusters(spark, project).collect() == [(1, None, 9876)]
+
+
 @pytest.mark.parametrize("text", ["a kite", "?!"])
 def test_a_single_example_is_enough(spark, tmp_path, text):
     project = write_project(tmp_path, cluster_rows=[(1, text, 2**60 + 1)], caption_records=[record(1, "a boat")])
