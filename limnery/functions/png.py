@@ -2,7 +2,6 @@
 
 import struct
 import zlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +23,15 @@ _PASSES = {
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
 
-# A header that claims more pixels is taken for a decompression bomb.
-_MAX_PIXELS = 1 << 28
+# Files are checked in pieces of this size, so a decompression bomb takes no memory until its pixels are wanted.
+_PIECE_BYTES = 1 << 24
+
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_ROWS_PER_BAND = 1024
 
 
 class Png(NamedTuple):
-    """A PNG file that was checked and inflated. ``to_rgb`` cannot fail on it."""
+    """A PNG file that was checked. ``data`` holds its scanlines, still compressed if they fill several pieces."""
 
     width: int
     height: int
@@ -37,7 +39,9 @@ class Png(NamedTuple):
     samples: int
     depth: int
     palette: bytes
-    passes: list[tuple[range, range, np.ndarray]]
+    passes: list[tuple[range, range, int]]
+    data: bytes
+    inflated: bool
 
 
 def parse(data: bytes | None) -> Png | None:
@@ -49,18 +53,21 @@ def parse(data: bytes | None) -> Png | None:
     mode, samples, depths = _COLOR_TYPES.get(color_type, ("", 0, ()))
     palette = bytes(chunks.get(b"PLTE", b""))
     known = depth in depths and interlace in _PASSES and not any(methods)
-    if not known or not 0 < width * height <= _MAX_PIXELS or (mode == "P" and not palette):
+    if not known or not width * height or (mode == "P" and not palette):
         return None
     grids = [(range(y, height, dy), range(x, width, dx)) for y, x, dy, dx in _PASSES[interlace]]
-    passes = _inflate(chunks.get(b"IDAT", b""), [grid for grid in grids if all(grid)], samples * depth)
-    return passes and Png(width, height, mode, samples, depth, palette, passes)
+    passes = [(rows, columns, 1 + (len(columns) * samples * depth + 7) // 8) for rows, columns in grids if rows and columns]
+    checked = _check_scanlines(chunks.get(b"IDAT", b""), passes)
+    return checked and Png(width, height, mode, samples, depth, palette, passes, *checked)
 
 
 def to_rgb(png: Png) -> np.ndarray:
     """Pixels as height x width x 3 bytes: gray is copied, a palette looked up, alpha dropped."""
     values = np.empty((png.height, png.width, png.samples), np.uint8)
-    for rows, columns, lines in png.passes:
-        plain = _unfilter(lines, max(1, png.samples * png.depth // 8))
+    raw = np.frombuffer(png.data if png.inflated else zlib.decompress(png.data), np.uint8)
+    for rows, columns, line_bytes in png.passes:
+        lines, raw = np.split(raw, [len(rows) * line_bytes])
+        plain = _unfilter(lines.reshape(len(rows), -1), max(1, png.samples * png.depth // 8))
         samples = _one_byte_samples(plain, png.depth)[:, : len(columns) * png.samples]
         target = values[rows.start :: rows.step, columns.start :: columns.step]
         target[:] = samples.reshape(target.shape)
@@ -99,54 +106,70 @@ def _read_chunks(data: bytes) -> dict[bytes, bytearray] | None:
     return None
 
 
-def _inflate(data: bytes, grids: list[tuple[range, range]], pixel_bits: int) -> list | None:
-    """The filtered scanlines of every pass, or None if the stream is damaged or has another length."""
-    sizes = [len(rows) * (1 + (len(columns) * pixel_bits + 7) // 8) for rows, columns in grids]
-    inflater = zlib.decompressobj()
+def _check_scanlines(data: bytes, passes: list[tuple[range, range, int]]) -> tuple[bytes, bool] | None:
+    """The data to keep and whether it is inflated; None if it is damaged, of another length or names no filter."""
+    is_small = sum(len(rows) * line_bytes for rows, _, line_bytes in passes) <= _PIECE_BYTES
+    inflater, rest, kept = zlib.decompressobj(), data, []
     try:
-        raw = np.frombuffer(inflater.decompress(data, sum(sizes) + 1), np.uint8)
+        for rows, _, line_bytes in passes:
+            for start in range(0, len(rows) * line_bytes, _PIECE_BYTES):
+                wanted = min(_PIECE_BYTES, len(rows) * line_bytes - start)
+                piece, rest = inflater.decompress(rest, wanted), inflater.unconsumed_tail
+                if len(piece) < wanted or max(piece[-start % line_bytes :: line_bytes], default=0) > _PAETH:
+                    return None
+                kept += [piece] * is_small
+        if inflater.decompress(rest, 1) or not inflater.eof:
+            return None
     except zlib.error:
         return None
-    if len(raw) != sum(sizes) or not inflater.eof:
-        return None
-    passes = []
-    for (rows, columns), size in zip(grids, sizes):
-        passes.append((rows, columns, raw[:size].reshape(len(rows), -1)))
-        raw = raw[size:]
-    return passes if all(lines[:, 0].max() <= 4 for _, _, lines in passes) else None
+    return b"".join(kept) if is_small else data, is_small
 
 
 def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
     """Undo the filter that the first byte of each scanline names; pixels are ``step`` bytes apart."""
-    filters, rows = lines[:, 0], lines[:, 1:].copy()
-    pixels = rows.reshape(len(rows), -1, step)
-    pixels[filters == 1] = pixels[filters == 1].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(filters > 1).tolist():
-        above = rows[y - 1] if y else np.zeros_like(rows[0])
-        if filters[y] == 2:
-            rows[y] += above
-        else:
-            undo = _undo_average if filters[y] == 3 else _undo_paeth
-            for first in range(step):
-                rows[y, first::step] = list(undo(rows[y, first::step].tolist(), above[first::step].tolist()))
-    return rows
-
-
-def _undo_average(differences: list[int], above: list[int]) -> Iterator[int]:
-    left = 0
-    for difference, up in zip(differences, above):
-        left = (difference + (left + up) // 2) & 255
-        yield left
-
-
-def _undo_paeth(differences: list[int], above: list[int]) -> Iterator[int]:
-    left = corner = 0
-    for difference, up in zip(differences, above):
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        if to_left > to_up or to_left > to_corner:
-            left = up if to_up <= to_corner else corner
-        left, corner = (left + difference) & 255, up
-        yield left
+    filters = np.concatenate([[0], lines[:, 0]])
+    pixels = np.zeros((len(filters), (lines.shape[1] - 1) // step, step), np.uint8)
+    pixels[1:] = lines[:, 1:].reshape(len(lines), -1, step)
+    pixels[filters == _SUB] = pixels[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    done = 0
+    for y in np.flatnonzero(filters > _SUB).tolist():
+        if y > done and filters[y] == _UP:
+            pixels[y] += pixels[y - 1]
+        elif y > done:
+            done = y + np.flatnonzero(filters[y : y + _ROWS_PER_BAND] > _UP)[-1]
+            _unfilter_band(pixels[y - 1 : done + 1], filters[y - 1 : done + 1])
+    return pixels[1:].reshape(len(lines), -1)
+
+
+def _unfilter_band(pixels: np.ndarray, filters: np.ndarray) -> None:
+    """Undo Up, Average and Paeth, in place, below a first row that is finished.
+
+    A pixel needs its left, upper and upper left neighbours, so a whole anti-diagonal can be done at
+    once. Each row is shifted one place further than the one above, which makes those contiguous.
+    """
+    height, width, step = pixels.shape
+    skewed = np.zeros((height + width, height, step), np.int16)
+    along, down, within = skewed.strides
+    upright = np.lib.stride_tricks.as_strided(skewed[1:], pixels.shape, (along + down, along, within))
+    upright[:] = pixels
+    diagonals, filters = skewed.reshape(len(skewed), -1), filters.repeat(step)
+    used = [(predict, filters == kind) for kind, predict in _PREDICTORS.items() if kind in filters[step:]]
+    for number in range(2, len(diagonals)):
+        first, end = max(1, number - width) * step, min(height, number) * step
+        now, before, above = diagonals[number, first:end], diagonals[number - 1], slice(first - step, end - step)
+        for predict, applies in used:
+            now += predict(before[first:end], before[above], diagonals[number - 2, above]) * applies[first:end]
+        now &= 255
+    pixels[:] = upright
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    rise, run = up - corner, left - corner
+    to_left, to_up = np.abs(rise), np.abs(run)
+    return corner + np.where(to_left <= to_up, run, rise) * (np.minimum(to_left, to_up) <= np.abs(rise + run))
+
+
+_PREDICTORS = {_UP: lambda left, up, corner: up, _AVERAGE: lambda left, up, corner: (left + up) >> 1, _PAETH: _paeth}
 
 
 def _one_byte_samples(rows: np.ndarray, depth: int) -> np.ndarray:

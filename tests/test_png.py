@@ -37,6 +37,19 @@ def test_every_format_and_filter_decodes_to_its_pixels(form, width, height, filt
     assert np.array_equal(png.to_rgb(picture), expected)
 
 
+def test_large_pictures_are_checked_in_pieces_and_unfiltered_in_bands(monkeypatch):
+    monkeypatch.setattr(png, "_PIECE_BYTES", 50)
+    monkeypatch.setattr(png, "_ROWS_PER_BAND", 4)
+    picture = png.parse(png_file(scene(21, 30, 1), filters=[4, 2, 3, 1, 4, 0, 4], interlaced=True))
+    assert not picture.inflated and np.array_equal(png.to_rgb(picture), scene(21, 30, 1))
+
+
+def test_a_sound_picture_of_four_hundred_million_pixels_is_decodable():
+    header = struct.pack(">IIBBBBB", 20_000, 20_000, 1, 0, 0, 0, 0)
+    chunks = [(b"IHDR", header), (b"IDAT", zlib.compress(bytes(20_000 * 2_501), 1)), (b"IEND", b"")]
+    assert png.parse(b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*part) for part in chunks)).width == 20_000
+
+
 def test_a_file_cut_or_altered_anywhere_is_refused():
     whole = png_file(scene(5, 4, 0), filters=range(5))
     for place in range(len(whole)):
