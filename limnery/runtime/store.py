@@ -32,22 +32,25 @@ _MERGED = "merged"
 _MERGE_AFTER_COMMITS = 16
 _REWRITE_AT_SHARE = 0.25
 
+_GROUP_ROWS = "parquet.block.row.count.limit"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The folder behind each DataFrame that ``stage`` has returned.
 _staged_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), group_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    true size of the rows. The shuffle files that led to them are freed at once.
+    true size of the rows. The shuffle files that led to them are freed at once. ``group_rows``
+    is as for a ``StoredTable``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
+    writer = rows.write.option(_GROUP_ROWS, group_rows) if group_rows else rows.write
     with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+        writer.parquet(folder, partitionBy=list(partition_by), compression="zstd")
     staged = spark.read.schema(rows.schema).parquet(folder)
     staged = staged.select(rows.columns) if partition_by else staged
     _staged_folders[staged] = folder
@@ -76,12 +79,15 @@ class StoredTable:
 
     Spark reads thousands of rows at a time, but never past the end of a Parquet row group. For rows
     that hold long arrays, ``group_rows`` keeps the groups short enough for a reader's memory.
+    With ``file_rows``, a task starts a new file after so many rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, group_rows: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, group_rows: int | None = None, file_rows: int | None = None):
         self.spark = spark
         self.path = path
-        self._options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+        limits = {_GROUP_ROWS: group_rows, "maxRecordsPerFile": file_rows}
+        self._options = {option: rows for option, rows in limits.items() if rows}
+        self._finished: set[str] = set()
         self._schema: StructType | None = None
 
     def commits(self) -> list[str]:
@@ -89,7 +95,7 @@ class StoredTable:
         live, merged = [], False
         for name in reversed(self._folder_names()):
             is_full = name.endswith(_FULL)
-            if (is_full or not merged) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if (is_full or not merged) and self._is_finished(name):
                 live.append(f"{self.path}/{name}")
                 merged = name.endswith(_MERGED)
                 if is_full:
@@ -137,6 +143,12 @@ class StoredTable:
         numbers = [int(_COMMIT_FOLDER.fullmatch(name)[1]) for name in self._folder_names()]
         return f"{self.path}/commit={max(numbers, default=0) + 1:08d}-{kind}"
 
+    def _is_finished(self, name: str) -> bool:
+        """A finished commit stays so, and a stream need not ask about all of its past ones again."""
+        if name not in self._finished and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            self._finished.add(name)
+        return name in self._finished
+
     def _folder_names(self) -> list[str]:
         names = storage.matching_names(self.spark, f"{self.path}/commit=*")
         return [name for name in names if _COMMIT_FOLDER.fullmatch(name)]
