@@ -105,7 +105,7 @@ class Denoiser(NamedTuple):
 def sum_samples(
     samples: DataFrame, groups: int, pictures: DataFrame, transforms: list[Transform], encoder: ImageEncoder
 ) -> list[Sums]:
-    """The sums of each group of ``samples``, which have ``group``, ``image_id``, ``embedding`` and ``visits``.
+    """The sums of each group of ``samples``, which have ``group``, ``picture_key``, ``embedding`` and ``visits``.
 
     The features are first added up per picture. Each picture is then encoded once, however many
     captions it has, and its latent is folded into the sums without being stored or shuffled.
@@ -113,13 +113,13 @@ def sum_samples(
     width = samples.select(F.size("embedding") + 1).first()[0]
     samples = samples.withColumn("features", F.array_prepend(F.col("embedding").cast("array<double>"), 1.0))
     per_picture = (
-        samples.groupBy("image_id", "group")
+        samples.groupBy("picture_key", "group")
         .agg(elementwise("sum(visits * features[{}])", width).alias("features"))
-        .groupBy("image_id")
+        .groupBy("picture_key")
         .agg(F.collect_list(F.struct("group", "features")).alias("totals"))
     )
     grams = _sum_feature_products(samples, groups, width)
-    latent_sums = _sum_latent_products(pictures.join(per_picture, "image_id"), groups, width, transforms, encoder)
+    latent_sums = _sum_latent_products(pictures.join(per_picture, "picture_key"), groups, width, transforms, encoder)
     return [Sums(gram, latent[:-1], latent[-1]) for gram, latent in zip(grams, latent_sums)]
 
 
@@ -154,7 +154,7 @@ def _sum_latent_products(
 
     # Every task hands in sums as large as the model, so there is only one task per core.
     tasks = task_slots(pictures.sparkSession)
-    sums = sum_over_tasks(deal(pictures, tasks, "image_id"), tasks, load, _PICTURES_PER_PRODUCT, _SUMS_PER_MERGE)
+    sums = sum_over_tasks(deal(pictures, tasks, "picture_key"), tasks, load, _PICTURES_PER_PRODUCT, _SUMS_PER_MERGE)
     return sums.reshape(groups, width + 1, -1)
 
 

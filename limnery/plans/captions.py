@@ -47,7 +47,8 @@ def validate_captions(
     rows = _both_layouts(spark, data_dir)
     if strict:
         require_valid(rows)
-    checked = check_rows(rows.dropDuplicates(["layout", "caption_id"]))
+    # Pictures are checked at the scan, where equal ones still lie together.
+    checked = check_rows(rows).distinct()
     stored = OutputFolder(spark, output, "validate_captions").table("rows").replace(checked, ["status"])
     return failing(stored).select("layout", "caption_id", "image_id", "split", "reason")
 

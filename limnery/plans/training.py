@@ -16,8 +16,7 @@ from limnery.models import ImageEncoder, SentenceEncoder, stand_ins
 from limnery.operators.batching import Schedule, count_visits
 from limnery.operators.denoiser import Denoiser, Sums, sum_samples
 from limnery.operators.encoding import embed
-from limnery.operators.pictures import one_picture_per_id
-from limnery.operators.validation import check_rows, is_decodable
+from limnery.operators.validation import check_rows
 from limnery.runtime.store import OutputFolder, small_table, stage
 from limnery.sources.captions import read_captions
 from limnery.sources.tables import DataDir
@@ -44,7 +43,8 @@ def train_denoiser(
     """
     folder = OutputFolder(spark, output, "train_denoiser")
     source = read_captions(spark, data_dir, layout).where(F.col("split").isin(TRAIN_SPLIT, held_out_split))
-    sound = passing(check_rows(source)).drop("image").dropDuplicates(["caption_id"])
+    source = source.withColumn("picture_key", F.sha2("image", 256)).drop("image_id")
+    sound = passing(check_rows(source)).drop("image").distinct()
     rows = stage(embed(sound, text_encoder or stand_ins.word_hash_encoder(), ENCODER_BATCH).drop("caption"))
     items = rows.where(F.col("split") == TRAIN_SPLIT)
     total = items.count()
@@ -54,12 +54,12 @@ def train_denoiser(
     # Group 0 is the held-out split; the others are the intervals between checkpoints.
     steps, last = schedule.checkpoint_steps(), schedule.last_step(total)
     interval = F.array_position(constant_array(steps, "long"), F.col("checkpoint_step"))
-    visited = count_visits(items, total, schedule).select(interval.alias("group"), "image_id", "embedding", "visits")
-    unseen = rows.where(F.col("split") == held_out_split).select(F.lit(0), "image_id", "embedding", F.lit(1))
+    visited = count_visits(items, total, schedule).select(interval.alias("group"), "picture_key", "embedding", "visits")
+    unseen = rows.where(F.col("split") == held_out_split).select(F.lit(0), "picture_key", "embedding", F.lit(1))
     held_out, *intervals = sum_samples(
         visited.union(unseen),
         len(steps) + 1,
-        one_picture_per_id(source, is_decodable("image")),
+        source.select("picture_key", "image").dropna().distinct(),
         [resize_and_crop(image_size)],
         image_encoder or stand_ins.patch_image_encoder(),
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,15 +89,24 @@ def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows
     require_positive(rows_per_task=rows_per_task)
     if not total:
         yield work.limit(0)
+        return
     slots = task_slots(work.sparkSession)
-    waves = min(_MAX_WAVES, math.ceil(total / (slots * _TASKS_PER_SLOT_AND_WAVE * rows_per_task)))
+    waves, tasks = wave_shape(work.sparkSession, total, rows_per_task)
     if waves > 1:
         marked = work.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
         lane = F.pmod(F.hash(*together), F.lit(slots))  # Each wave is staged as one file per core.
         work = stage(deal(marked, min(MAX_TASKS, waves * slots), "wave", lane), ["wave"])
     for number in range(waves):
         wave = work.where(F.col("wave") == number).drop("wave") if waves > 1 else work
-        yield deal(wave, slots * math.ceil(total / (waves * slots * rows_per_task)), *together)
+        yield deal(wave, tasks, *together)
+
+
+def wave_shape(spark: SparkSession, total: int, rows_per_task: int) -> tuple[int, int]:
+    """How many waves ``total`` rows of work make, and how many tasks each has."""
+    slots = task_slots(spark)
+    rounds = max(total, 1) / (slots * rows_per_task)
+    waves = min(_MAX_WAVES, math.ceil(rounds / _TASKS_PER_SLOT_AND_WAVE))
+    return waves, slots * math.ceil(rounds / waves)
 
 
 def sum_over_tasks(

@@ -52,7 +52,7 @@ def read_texts(
     spark: SparkSession, data_dir: DataDir, layout: str = "nested", split: str | None = TRAIN_SPLIT
 ) -> DataFrame:
     """Every caption that has a text, once, without its picture."""
-    return captioned_once(read_captions(spark, data_dir, layout, split).drop("image"))
+    return read_captions(spark, data_dir, layout, split).drop("image").dropna(subset="caption").distinct()
 
 
 def read_training_rows(spark: SparkSession, data_dir: DataDir, layout: str, *columns: Column | str) -> DataFrame:
