@@ -1,11 +1,16 @@
 """Seeing, from a test, what happened inside tasks and what Spark planned."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from limnery.runtime.store import StoredTable
 
@@ -53,6 +58,24 @@ def stop_after_commits(monkeypatch, table_name: str, commits: int) -> None:
     monkeypatch.setattr(StoredTable, "next_folder", crashing)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is written within the block."""
+    plans, write = [], ClassicDataFrame.write
+
+    def noting(frame: DataFrame) -> DataFrameWriter:
+        plans.append(physical_plan(frame))
+        return write.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(noting)):
+        yield plans
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many exchanges in these plans move the column."""
+    return sum(len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan)) for plan in plans)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
