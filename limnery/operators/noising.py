@@ -48,12 +48,11 @@ def draw_latents(latents: DataFrame, seed: int) -> DataFrame:
 
     def draw(means: pa.Array, log_variances: pa.Array, streams: pa.Array) -> list[pa.Array]:
         mean, lengths = flat_values(means)
-        deviation = np.exp(flat_values(log_variances)[0].clip(*LOG_VARIANCE_RANGE) / 2, dtype=float)
         normals = standard_normals(streams.to_numpy(), lengths)
         return [
             means.value_lengths(),
             lists_like(means, normals),
-            lists_like(means, LATENT_SCALE * (mean + deviation * normals)),
+            lists_like(means, LATENT_SCALE * (mean + _deviations(log_variances) * normals)),
         ]
 
     usable = finite_pair("latent_mean", "latent_logvar")
@@ -74,12 +73,11 @@ def noise_examples(captions: DataFrame, latents: DataFrame, seed: int, epoch: in
     def add_noise(means: pa.Array, timesteps: pa.Array, streams: pa.Array) -> list[pa.Array]:
         mean, lengths = flat_values(means)
         noise = standard_normals(streams.to_numpy(), lengths)
-        signal, spread = (np.repeat(weights[timesteps.to_numpy()], lengths) for weights in (_SIGNAL, _SPREAD))
         return [
             means.value_lengths(),
             timesteps,
             lists_like(means, noise),
-            lists_like(means, signal * mean + spread * noise),
+            lists_like(means, _noised(mean, noise, timesteps, lengths)),
         ]
 
     visit = (seed, epoch, F.col("caption_id"))
@@ -96,6 +94,34 @@ def noise_examples(captions: DataFrame, latents: DataFrame, seed: int, epoch: in
     return map_batches(rows, ["latent_mean", "timestep", "stream"], outputs, lambda: add_noise, LATENTS_PER_GROUP)
 
 
+def usable_moments(latents: DataFrame) -> DataFrame:
+    """The pictures from whose mean and log variance a latent can be drawn."""
+    return latents.where(finite_pair("latent_mean", "latent_logvar")).select("image_id", "latent_mean", "latent_logvar")
+
+
+def noise_visits(visits: DataFrame, seed: int) -> DataFrame:
+    """Replace the latent moments of each (``epoch``, ``caption_id``) by that visit's own random draws.
+
+    They are its ``timestep``, the ``draw`` that picks a latent, the ``noise``, and the ``noisy`` latent.
+    """
+
+    def draw(means: pa.Array, log_variances: pa.Array, timesteps: pa.Array, *streams: pa.Array) -> list[pa.Array]:
+        mean, lengths = flat_values(means)
+        normals, noise = (standard_normals(stream.to_numpy(), lengths) for stream in streams)
+        noisy = _noised(mean + _deviations(log_variances) * normals, noise, timesteps, lengths)
+        return [timesteps, *(lists_like(means, values) for values in (normals, noise, noisy))]
+
+    visit = (seed, F.col("epoch"), F.col("caption_id"))
+    chance = {
+        "timestep": uniform_int(TIMESTEPS, "timestep", *visit),
+        "latent_stream": random_stream("latent", *visit),
+        "noise_stream": random_stream("noise", *visit),
+    }
+    inputs = ["latent_mean", "latent_logvar", *chance]
+    outputs = "timestep INT, draw ARRAY<FLOAT>, noise ARRAY<FLOAT>, noisy ARRAY<FLOAT>"
+    return map_batches(visits.withColumns(chance), inputs, outputs, lambda: draw, LATENTS_PER_GROUP)
+
+
 def replay(outputs: DataFrame, captions: DataFrame, latents: DataFrame) -> DataFrame:
     """The ``noisy`` latent behind each logged example whose picture, latent and noise are usable."""
     usable = outputs.where(F.col("timestep").between(0, TIMESTEPS - 1) & all_finite("noise"))
@@ -138,6 +164,15 @@ def fit_lines(examples: DataFrame) -> DataFrame:
     )
 
 
+def _deviations(log_variances: pa.Array) -> np.ndarray:
+    return np.exp(flat_values(log_variances)[0].clip(*LOG_VARIANCE_RANGE) / 2, dtype=float)
+
+
+def _noised(latents: np.ndarray, noise: np.ndarray, timesteps: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    signal, spread = (np.repeat(weights[timesteps.to_numpy()], lengths) for weights in (_SIGNAL, _SPREAD))
+    return signal * latents + spread * noise
+
+
 def _usable_means(latents: DataFrame) -> DataFrame:
     return latents.where(all_finite("latent_mean")).select("image_id", "latent_mean")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnery.functions.arrays import constant_array
+from limnery.functions.batches import merged_spans
 from limnery.functions.draws import key_fraction, shuffle_key
 from limnery.runtime.session import MEGABYTE, estimated_bytes, task_count
 from limnery.runtime.store import stage
@@ -77,7 +78,7 @@ def with_epoch_position(
     # The epochs are numbered as one long sequence, in which each takes ``total`` positions.
     shift = {epoch: turn * total for turn, epoch in enumerate(epochs)}
     whole = all((first, end) == (0, total) for _, first, end in spans)
-    wanted = None if whole else [(shift[epoch] + first, shift[epoch] + end) for epoch, first, end in spans]
+    wanted = None if whole else merged_spans((shift[epoch] + first, shift[epoch] + end) for epoch, first, end in spans)
     numbered = _number(visits, bucket, _bucket_starts(visits, bucket), [order, key], wanted)
     return numbered.withColumn("position", F.col("position") - F.col("_turn").cast("long") * total).drop("_turn")
 

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnery.defaults import SEED
+from limnery.errors import require_positive
 from limnery.functions.status import failing, passing
+from limnery.models import Tokenizer
 from limnery.operators import noising
-from limnery.runtime.store import OutputFolder
+from limnery.operators.batching import Schedule, plan_epochs
+from limnery.operators.joins import lookup
+from limnery.operators.tokens import build_vocabulary, word_tokenizer
+from limnery.runtime.session import MAX_TASKS, task_slots
+from limnery.runtime.store import OutputFolder, stage
 from limnery.sources.captions import read_texts
 from limnery.sources.tables import DataDir, read_table
 
 log = logging.getLogger(__name__)
 
+_VISITS_PER_TASK = 20_000
+
 
 def sample_latents(spark: SparkSession, data_dir: DataDir, *, seed: int = SEED, output: str | None = None) -> DataFrame:
     """Draw one latent per picture from the encoder's distribution and scale it for training.
@@ -48,6 +56,43 @@ def noised_training_examples(
     return passing(stored)
 
 
+def assemble_training_examples(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    epochs: int = 2,
+    schedule: Schedule = Schedule(),
+    tokenizer: Tokenizer | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Make the whole input of every training step: token ids, a fresh latent, a timestep and noise per visit.
+
+    Stores ``examples`` with a folder per epoch, whose files hold the visits in batch order when read
+    by name, and ``skipped``, the captions whose picture has no usable latent.
+    """
+    require_positive(epochs=epochs)
+    folder = OutputFolder(spark, output, "assemble_training_examples")
+    moments = noising.usable_moments(read_table(spark, data_dir, "image_latents"))
+    known = stage(moments.select("image_id", F.lit(True).alias("usable")))
+    captions = stage(lookup(read_texts(spark, data_dir).drop("split"), known, ["image_id"]))
+    skipped = folder.table("skipped").replace(captions.where(F.col("usable").isNull()).select("caption_id", "image_id"))
+    if count := skipped.count():
+        log.warning("%d captions have no usable latent", count)
+
+    items = captions.where("usable").drop("usable")
+    tokens = (tokenizer or word_tokenizer(stage(build_vocabulary(captions))))(items.drop("image_id"))
+    plan = stage(plan_epochs(items.drop("caption"), items.count(), schedule, range(epochs)))
+    visits = lookup(plan, moments, ["image_id"], "inner").join(tokens, "caption_id")
+    columns = "epoch", "caption_id", "position", "batch", "input_ids", "attention_mask", "latent_mean", "latent_logvar"
+
+    # Positions are dense, so equal ranges need no sampling. The large arrays are made after the shuffle.
+    tasks = min(MAX_TASKS, max(task_slots(spark), plan.count() // _VISITS_PER_TASK))
+    task = F.floor(F.col("position") * tasks / max(items.count(), 1)).cast("int")
+    examples = noising.noise_visits(visits.select(*columns).repartitionById(tasks, task), schedule.seed)
+    table = folder.table("examples", noising.LATENTS_PER_GROUP)
+    return table.replace(examples.sortWithinPartitions("epoch", "position"), ["epoch"])
+
+
 def replay_noising(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rebuild the noised latent that the network saw for each logged example, from its timestep and noise."""
     return _replayed(spark, data_dir).select("output_id", "image_id", "timestep", "noisy")

@@ -1,15 +1,22 @@
 """Folders of picture files, as rows that the caption tables can carry."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnery.functions import png
 from limnery.runtime import storage
+from limnery.runtime.store import stage
 from limnery.runtime.tasks import map_rows
+from limnery.sources.listings import file_names, plain_name
 
+# A JPEG file starts with the first marker, and is complete if the end marker follows its last scan marker.
+_JPEG_START = b"\xff\xd8\xff"
+_JPEG_SCAN, _JPEG_END = "\xff\xda", "\xff\xd9"
 
-def read_picture_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JPEG, PNG, GIF and BMP files as their ``origin`` and an RGB PNG ``image``.
+
+def read_picture_files(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
+    """Read JPEG, PNG, GIF and BMP files, or ``only`` those named there, as ``file_name`` and an RGB PNG ``image``.
 
     Spark's image source decodes them. A file that it cannot decode gives a null image.
     """
@@ -21,5 +28,30 @@ def read_picture_files(spark: SparkSession, path: str) -> DataFrame:
         return {"image": png.encode(blue_first[..., [0, 0, 0] if channels == 1 else [2, 1, 0]])}
 
     storage.require(spark, path, "picture files")
-    decoded = spark.read.format("image").load(path).select("image.*").drop("mode")
-    return map_rows(decoded, ["height", "width", "nChannels", "data"], "image BINARY", to_png)
+    inputs = ["height", "width", "nChannels", "data"]
+    decoded = spark.read.format("image").load(path).select("image.*")
+    decoded = decoded.select(plain_name(F.col("origin")).alias("file_name"), *inputs)
+    return map_rows(decoded if only is None else decoded.join(only, "file_name"), inputs, "image BINARY", to_png, 16)
+
+
+def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
+    """One ``image`` per ``image_id``, which is the number that ends a file's name before any extension.
+
+    Content decides the format, not the name. A complete JPEG is converted to PNG, and all other files
+    keep their bytes, so that a PNG loses nothing. Of several files with one id the first by name counts.
+    """
+    storage.require(spark, path, "picture folder")
+    files = spark.read.format("binaryFile").load(path).select("path", "content").toDF("file_name", "image")
+    jpegs = stage(files.where(_is_whole_jpeg()).select("file_name"))
+    contents = files
+    if not jpegs.isEmpty():
+        contents = files.where(~_is_whole_jpeg()).union(read_picture_files(spark, path, jpegs))
+    image_id = F.regexp_extract("file_name", r"((?:(?<=/)-)?\d+)(?:\.[^./]*)?\z", 1).try_cast("long").alias("image_id")
+    chosen = file_names(files).groupBy(image_id).agg(F.min("file_name").alias("file_name")).dropna()
+    return chosen.join(contents, "file_name", "left").select("image_id", F.coalesce("image", F.lit(b"")).alias("image"))
+
+
+def _is_whole_jpeg() -> Column:
+    """Java fills up a picture that was cut off, so decoding alone does not show that."""
+    last_scan = F.substring_index(F.decode("image", "ISO-8859-1"), _JPEG_SCAN, -1)
+    return F.startswith("image", F.lit(_JPEG_START)) & last_scan.contains(_JPEG_END)
