@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnery.errors import require_positive
-from limnery.llm.documents import annotate, clean_text, merged_spans, unused_name, without_words
+from limnery.functions.batches import merged_spans
+from limnery.llm.documents import annotate, clean_text, unused_name, without_words
 from limnery.llm.suffix_automaton import SuffixAutomaton
 from limnery.llm.words import ALPHANUMERIC, Words, run_starts
 from limnery.operators.joins import lookup

@@ -93,14 +93,3 @@ def without_words(text: bytes, words: Words, number: int, spans: Iterable[tuple[
         kept.append(text[start : words.starts[first + begin] - base])
         start = words.ends[first + end - 1] - base
     return b"".join([*kept, text[start:]])
-
-
-def merged_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of (start, end) spans as ordered spans that do not touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged

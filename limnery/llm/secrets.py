@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnery.llm.documents import annotate, merged_spans
+from limnery.functions.batches import merged_spans
+from limnery.llm.documents import annotate
 from limnery.llm.key_formats import decode_base64, is_private_key, is_signed_token
 
 BASE_KINDS = ("assign", "access", "hex")
