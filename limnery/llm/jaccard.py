@@ -4,12 +4,11 @@
    nobody else has can put its units on those at no cost. It has no partner, and drops out.
 2. Of the rest, one document per distinct set indexes its segments and their one-deletion neighbours.
 3. Each of them puts its units where the index lists are shortest, and so avoids boilerplate.
-4. The documents on those lists are compared with it word for word. That goes in rounds, a few of
-   each list first, and never between documents already known to be connected. So a large group of
-   near copies costs a few comparisons per member, and yet no link between two groups is missed.
+4. The documents on those lists are compared with it word for word. Long lists, which come from large
+   groups of near copies, are not expanded into pairs (see ``crowds``), and yet no link between two
+   groups is missed.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,14 +20,13 @@ from pyspark.sql import functions as F
 from limnery.errors import InputError, require_positive
 from limnery.llm.census import PLAIN, Records, repeated_records
 from limnery.llm.components import connected_components
+from limnery.llm.crowds import INDEX_LIST, SHORT_LIST, Crowds, distinct_pairs
 from limnery.llm.documents import annotate, identified_texts, one_per_id, slices, text_version
 from limnery.llm.segments import Bands, Segments, ShingleSets, are_similar
-from limnery.operators.joins import lookup, salted_join
+from limnery.llm.words import list_column
+from limnery.operators.joins import lookup
 from limnery.runtime.store import release, stage
 
-# About how many documents of each index list have been compared with its probes when a round ends.
-_ROUND_ENDS = (4, 256, math.inf)
-
 _PROFILE = "n_shingles LONG, digest LONG, check LONG, filled LONG, home_margin LONG, guest_margin LONG"
 _SEGMENT_FIELDS = "key LONG, doc_id LONG, is_home BYTE"
 _POSTING_FIELDS = "key LONG, doc_id LONG, size INT, spare INT, segment INT, is_whole BYTE"
@@ -79,6 +77,10 @@ class _Scheme:
             "is_whole": (np.arange(len(segment)) < len(cut.number)).view(np.int8),
         }
 
+    def shingles(self, part: pa.RecordBatch) -> list:
+        sets = ShingleSets(part["text"], self.width)
+        return [list_column(sets.sizes, sets.hashes.view(np.int64))]
+
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             similar = are_similar(part["text"], part["other_text"], self.width, self.bands.percent)
@@ -104,8 +106,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     profiles = _profiles(texts, scheme)
     suspects = _suspects(texts, profiles, scheme)
     entries = _index(suspects, scheme)
-    components = _connect(_cheapest_probes(entries), entries, suspects, scheme)
-    release(suspects, entries)
+    probes = _cheapest_probes(entries)
+    components = _connect(probes, entries, suspects, scheme)
+    release(suspects, entries, probes)
     labelled = lookup(profiles.select("doc_id", "n_shingles", "copy_of"), components.toDF("copy_of", "root"), ["copy_of"])
     return labelled.select("doc_id", "n_shingles", F.coalesce("root", "copy_of").alias("component_id"), "copy_of")
 
@@ -116,10 +119,10 @@ def _profiles(texts: DataFrame, scheme: _Scheme) -> DataFrame:
     values = [F.min_by(name, text_version()).alias(name) for name in measured.columns if name not in texts.columns]
     profiles = stage(measured.groupBy("doc_id").agg(*values))
     sets = profiles.where(F.col("n_shingles") > 0).groupBy(*_SET)
-    copied = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    copied = stage(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where(F.col("copies") > 1))
     named = lookup(profiles, copied.drop("copies"), _SET).withColumn("copy_of", F.coalesce("first", "doc_id"))
     named = stage(named.drop("first", *_SET))
-    release(profiles)
+    release(profiles, copied)
     return named
 
 
@@ -177,47 +180,22 @@ def _cheapest_probes(entries: DataFrame) -> DataFrame:
 
 def _connect(probes: DataFrame, entries: DataFrame, texts: DataFrame, scheme: _Scheme) -> DataFrame:
     """(``node``, ``root``) of the links between probes and the entries of their lists."""
-    # A document's turn comes early in all of its lists or in none, so the same few pairs keep coming up.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
     length = F.when(F.col("is_whole") == 1, F.col("wholes")).otherwise(F.col("deletions"))
-    entries = entries.select("key", "is_whole", "doc_id", "size", (draw * length).alias("turn"))
-
-    components, start = probes.sparkSession.range(0).selectExpr("id AS node", "id AS root"), 0
-    for end in _ROUND_ENDS:
-        waiting = probes.where(F.col("length") > start).drop("length")
-        if waiting.isEmpty():
-            break
-        due = entries.where((F.col("turn") >= start) & (F.col("turn") < end)).drop("turn")
-        pairs = _open_pairs(waiting, due, components, scheme.bands.percent)
-        links = _verified(pairs, texts, scheme)
-        if not links.isEmpty():
-            earlier, components = components, connected_components(links.union(components))
-            release(earlier)
-        release(pairs, links)
-        start = end
-    release(probes)
-    return components
-
-
-def _open_pairs(probes: DataFrame, entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of a probe and an entry of its list that have fitting sizes and lie in different components.
-
-    A probe first meets the components on its list, so the members of its own are never gone through.
-    """
-    roots, index_list = components.toDF("doc_id", "root"), ["key", "is_whole"]
-    probes, entries = (
-        stage(side.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-        for side in (probes, entries)
-    )
-    others = entries.withColumnsRenamed({"doc_id": "other_id", "size": "other_size", "root": "other_root"})
-    present = others.select(*index_list, "other_root").distinct()
-    meetings = salted_join(probes, present, index_list, "inner").where(F.col("root") != F.col("other_root"))
-    met = salted_join(others, meetings, [*index_list, "other_root"], "inner")
-    sizes, ids = (F.col("size").cast("long"), F.col("other_size")), ("doc_id", "other_id")
-    met = met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    pairs = stage(met.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other_id")).distinct())
-    release(probes, entries)
-    return pairs
+    entries = entries.withColumn("length", length).select(probes.columns)
+    is_short, percent = F.col("length") <= SHORT_LIST, scheme.bands.percent
+    others = entries.where(is_short).withColumnsRenamed({"doc_id": "other_id", "size": "other_size"}).drop("length")
+    sizes = F.col("size").cast("long"), F.col("other_size")
+    met = probes.where(is_short).join(others, INDEX_LIST).where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    if probes.where(~is_short).isEmpty():
+        return connected_components(_verified(distinct_pairs(met), texts, scheme))
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        return annotate(texts.join(ids, "doc_id"), "shingles ARRAY<LONG>", lambda: scheme.shingles)
+
+    crowds = Crowds(probes.where(~is_short), entries.where(~is_short), shingles_of, percent)
+    components = connected_components(_verified(distinct_pairs(met, crowds.central_pairs()), texts, scheme))
+    links = _verified(crowds.open_pairs(components), texts, scheme)
+    return components if links.isEmpty() else connected_components(links.union(components))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, scheme: _Scheme) -> DataFrame:
