@@ -4,6 +4,7 @@ Ids travel as a binary column of little-endian unsigned 32-bit numbers, which a
 straight into memory.
 """
 
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from limnery.errors import require_positive
 from limnery.llm.documents import clean_text, slices
@@ -22,18 +24,20 @@ from limnery.runtime import storage
 ID_TYPE = np.dtype("<u4")
 
 # First bytes of UTF-8 characters that are never white space.
-_STARTS_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_LETTER = byte_class(rb"[A-Za-z]")
+_AFTER_WORD = ".,;:!?\n"
+_ENDS_WORD = byte_class(f"[{_AFTER_WORD}]".encode())
 
 _CACHED_WORDS = 400_000
 _CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 4096
 
 
 class Encoder:
     """A tokenizer that remembers the ids of the words it has met, where that cannot change the result.
 
-    Byte-level BPE never merges across a space that comes before a visible character. Any other kind
-    of tokenizer gets whole texts.
+    Byte-level BPE never merges across a space before a visible character, between a letter and
+    punctuation, or across a single line end. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -41,25 +45,23 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and how many each text has."""
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        raw, borders = b"".join(encoded), offsets(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        is_cut = np.zeros(len(raw) + 1, bool)
-        if self._by_word and raw:
-            visible = np.frombuffer(raw.translate(_STARTS_VISIBLE), bool)
-            is_cut[:-2] = (np.frombuffer(raw, np.uint8)[:-1] == ord(" ")) & visible[1:]
+        if self._token_bytes is None:
+            return self._tokenize(encoded)
+        raw, borders = b"".join(encoded), offsets(_lengths(encoded))
+        is_cut = _word_borders(raw)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
         distinct = words.dictionary_encode()
 
-        packed = self._packed_ids(distinct.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        which = distinct.indices.to_numpy()
+        packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes, which = _lengths(packed) // ID_TYPE.itemsize, distinct.indices.to_numpy()
         ids = np.frombuffer(b"".join(packed), ID_TYPE)[ranges(offsets(sizes)[which], sizes[which])]
         return ids, np.diff(offsets(sizes[which])[np.searchsorted(cuts, borders)])
 
@@ -67,16 +69,25 @@ class Encoder:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         packed = list(map(self._known.get, words))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            numbers = new[start : start + _WORDS_PER_CALL]
-            texts = [words[number].decode() for number in numbers]
-            for number, encoding in zip(numbers, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[number] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[number]) <= _CACHED_WORD_BYTES:
-                    self._known[words[number]] = packed[number]
+        numbers = [number for number, ids in enumerate(packed) if ids is None]
+        new = [words[number] for number in numbers]
+
+        # A call costs more than a word does, so words that begin with their own space go in together.
+        apart = [at for at, word in enumerate(new) if not (at and word[1:] and word[0] == ord(" ") and _VISIBLE[word[1]])]
+        ids, _ = self._tokenize([b"".join(new[start:end]) for start, end in zip(apart, [*apart[1:], len(new)])])
+        borders = (np.searchsorted(offsets(self._token_bytes[ids]), offsets(_lengths(new))) * ID_TYPE.itemsize).tolist()
+        content = ids.tobytes()
+        for number, word, start, end in zip(numbers, new, borders, borders[1:]):
+            packed[number] = content[start:end]
+            if len(word) <= _CACHED_WORD_BYTES:
+                self._known[word] = packed[number]
         return packed
 
+    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(itertools.chain.from_iterable(ids), ID_TYPE), _lengths(ids)
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece of each (``doc_id``, ``text``): ``piece``, ``start``, ``length`` and ``token_ids``.
@@ -111,9 +122,29 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024
     return texts.mapInArrow(cut, "doc_id LONG, piece INT, start LONG, length LONG, token_ids BINARY")
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = definition.get("added_tokens") or []
-    spans_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_spaces)
+def _word_borders(raw: bytes) -> np.ndarray:
+    """For each place before, between and after the bytes, whether byte-level BPE is sure to split there."""
+    padded = b" " + raw + b"  "
+    data = np.frombuffer(padded, np.uint8)
+    visible, letter, ends_word = (np.frombuffer(padded.translate(kind), bool) for kind in (_VISIBLE, _LETTER, _ENDS_WORD))
+    borders = (data[1:-1] == ord(" ")) & visible[2:] | letter[:-2] & ends_word[1:-1]
+    borders[1:] |= visible[:-3] & (data[1:-2] == ord("\n")) & visible[2:-1]
+    return borders
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is plain byte-level BPE."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE" or not splitter.get("use_regex", True):
+        return None
+    affixes = splitter["add_prefix_space"], model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    straddling = (set(one["content"]) & set(f" {_AFTER_WORD}") or one["lstrip"] or one["rstrip"] for one in added)
+    if definition["normalizer"] or any(affixes) or any(straddling) or set(ByteLevel.alphabet()) - set(model["vocab"]):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {one["id"]: len(one["content"].encode()) for one in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _lengths(items: list) -> np.ndarray:
+    return np.fromiter(map(len, items), np.int64, len(items))

@@ -17,7 +17,7 @@ from limnery.llm.token_ids import ID_TYPE, Encoder, cut_into_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.compare import rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "the", "É", "日本", "12", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "the", "É", "日本", "12", "!", ".", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -26,7 +26,7 @@ def both_tokenizers(request):
     return tokenizer, Encoder(tokenizer.to_str())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(both_tokenizers, texts):
     tokenizer, encoder = both_tokenizers
