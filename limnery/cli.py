@@ -21,26 +21,36 @@ from limnery.errors import InputError
 from limnery.runtime.session import build_session
 from limnery.sources.tables import SCHEMAS, Project
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that need only a session and a project folder."""
+
+def jobs() -> Jobs:
+    """All batch and streaming jobs."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                positional = inspect.getfullargspec(function).args
-                if function.__module__ == entry.name and name[0] != "_" and positional == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    parser = _parser()
+def jobs_of(module: types.ModuleType) -> Jobs:
+    """The public functions of a module that need only a session and a project folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default one of ``jobs()``, and show or save its result."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("limnery").setLevel(logging.INFO)
-    job = jobs()[options["job"]]
+    job = offered[options["job"]]
     try:
         result = job(build_session(), Project(options["data_dir"], dict(options["use"])), **_keywords(job, options))
     except (InputError, FileNotFoundError) as error:
@@ -55,10 +65,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="limnery", description="Spark jobs around a text-to-image model.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="limnery", description="Spark jobs that prepare training data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text, allow_abbrev=False)
         command.add_argument("data_dir", help="the project folder")
