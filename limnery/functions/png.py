@@ -56,7 +56,7 @@ def parse(data: bytes | None) -> Png | None:
     if not known or not width * height or (mode == "P" and not palette):
         return None
     grids = [(range(y, height, dy), range(x, width, dx)) for y, x, dy, dx in _PASSES[interlace]]
-    passes = [(rows, columns, 1 + (len(columns) * samples * depth + 7) // 8) for rows, columns in grids if rows and columns]
+    passes = [(*grid, 1 + (len(grid[1]) * samples * depth + 7) // 8) for grid in grids if all(grid)]
     checked = _check_scanlines(chunks.get(b"IDAT", b""), passes)
     return checked and Png(width, height, mode, samples, depth, palette, passes, *checked)
 

@@ -31,7 +31,8 @@ def read_csv_files(spark: SparkSession, path: str, lines_per_span: int = _LINES_
     lines = spark.read.text(path, lineSep="\n")
     pieces = stage(_whole_records(_spans(lines, lines_per_span)).where(~csv_records.is_blank("body")))
     starts = pieces.select("file_name", "piece", csv_records.first_record("body").alias("header"))
-    headers = starts.groupBy("file_name").agg(F.min("piece").alias("first"), F.min_by("header", "piece").alias("header"))
+    header = F.min_by("header", "piece").alias("header")
+    headers = starts.groupBy("file_name").agg(F.min("piece").alias("first"), header)
     body = F.when(F.col("piece") == F.col("first"), F.col("body")).otherwise(F.concat("header", F.lit("\r\n"), "body"))
     # Both sides are stored, which leaves Spark free to split the pieces of one huge file over many tasks.
     files = stage(file_names(lines).join(headers, "file_name", "left"))

@@ -88,6 +88,12 @@ def test_the_model_is_called_once_per_picture_and_each_becomes_a_file(spark, odd
         captions += [plain.words(text.text or "") for text in drawing.findall("{*}text")]
     assert Counter(shown) == Counter(pictures)
     texts = [text for cell in cells for text in (cell.get("col_title", cell["prompt"]), cell.get("row_label"))]
+    if job is generation.generate_checkpoint_evolution:
+        # Its sheets have several pages, and each page repeats the captions of its rows and columns.
+        for caption, line, across in (("col_title", "col_idx", "row_idx"), ("row_label", "row_idx", "col_idx")):
+            named = {(cell["workspace_id"], cell[line]): cell[caption] for cell in cells if not cell[across]}
+            opening = [cell for cell in cells if cell[across] and cell[across] % 3 == 0]
+            texts += [named[cell["workspace_id"], cell[line]] for cell in opening]
     assert sorted(captions) == sorted(plain.words(text) for text in texts if text is not None)
 
 
