@@ -26,10 +26,12 @@ from limnery.runtime.store import release, stage
 
 _SENTENCE_END = byte_class(rb"[.!?\n]")
 _CONTINUATION = byte_class(rb"[\x80-\xBF]")
-_STEM_BYTES = (4, 5, 7)
+_STEM_BYTES = (4, 6)
 
 # A cue must pass a G-test at about one in a hundred.
 _MIN_EVIDENCE = 6.6
+# It must also multiply a document's odds by this much. Everyday words may lean a little, but explain nothing.
+_MIN_ODDS_FACTOR = 3
 _STEPS = 400
 _RATE = 0.5
 _SPARSITY = 0.2
@@ -150,13 +152,15 @@ def _leaning_features(sample: DataFrame, limit: int) -> np.ndarray:
     having, hits = F.col("docs"), F.col("toxic")
     apart = _log_likelihood(hits, having) + _log_likelihood(toxic - hits, total - having)
     evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
-    leaning = counts.where((hits * total > having * toxic) & (hits > 1) & (evidence >= _MIN_EVIDENCE))
+    raises_odds = hits * (total - toxic) >= _MIN_ODDS_FACTOR * (having - hits) * toxic
+    leaning = counts.where(raises_odds & (hits > 1) & (evidence >= _MIN_EVIDENCE))
     return leaning.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of ``hits`` in ``trials`` under their own rate."""
-    return sum(F.when(part > 0, part * F.log(F.try_divide(part, trials))).otherwise(0) for part in (hits, trials - hits))
+    parts = hits, trials - hits
+    return sum(F.when(part > 0, part * F.log(F.try_divide(part, trials))).otherwise(0) for part in parts)
 
 
 def _fit_noisy_or(bags: pa.Table, cues: int) -> tuple[np.ndarray, float]:
