@@ -38,14 +38,16 @@ class Crowds:
     ):
         self._percent = percent
         probed = stage(probes.select(*INDEX_LIST).distinct())
-        sides = probes.withColumn("probes", F.lit(True)), entries.join(probed, INDEX_LIST).withColumn("probes", F.lit(False))
+        entries = entries.join(probed, INDEX_LIST)
+        sides = probes.withColumn("probes", F.lit(True)), entries.withColumn("probes", F.lit(False))
         listed = stage(DataFrame.unionByName(*sides).select(*INDEX_LIST, "doc_id", "probes"))
 
-        held = stage(shingles_of(listed.select("doc_id").distinct()).select("doc_id", F.explode("shingles").alias("shingle")))
+        sets = shingles_of(listed.select("doc_id").distinct())
+        held = stage(sets.select("doc_id", F.explode("shingles").alias("shingle")))
         frequencies = stage(held.groupBy("shingle").agg(F.count("*").alias("docs")).where(F.col("docs") > 1))
         counted, docs = stage(lookup(held, frequencies, ["shingle"]).fillna(1, "docs")), F.col("docs")
-        figures = F.count("*").alias("size"), F.count_if(docs > _RARE).alias("frequent"), F.avg(docs).alias("centrality")
-        self._documents = stage(counted.groupBy("doc_id").agg(*figures))
+        figures = F.count("*").alias("size"), F.count_if(docs > _RARE).alias("frequent")
+        self._documents = stage(counted.groupBy("doc_id").agg(*figures, F.avg(docs).alias("centrality")))
         self._rare = counted.where(docs.between(2, _RARE))
 
         members = stage(listed.join(self._documents, "doc_id"))
@@ -77,7 +79,12 @@ class Crowds:
         present = stage(others.groupBy(*INDEX_LIST, "other_root").agg(*best))
         promising = self._suffices(F.least("frequent", "most_frequent"), "size", "least_size")
         meetings = salted_join(members.where("probes"), present, INDEX_LIST, "inner").where(_apart() & promising)
-        met = salted_join(others, meetings, [*INDEX_LIST, "other_root"], "inner")
+
+        # Two variants share many lists. With each side's lists in one row, a pair comes up only once.
+        lists = F.collect_list(F.xxhash64(*INDEX_LIST))
+        asking = stage(meetings.groupBy("doc_id", "size", "frequent", "other_root").agg(lists.alias("lists")))
+        asked = stage(others.groupBy("other_id", "other_size", "other_frequent", "other_root").agg(lists.alias("its")))
+        met = salted_join(asked, asking, ["other_root"], "inner").where(F.arrays_overlap("lists", "its"))
         return met.where(self._suffices(F.least("frequent", "other_frequent"), "size", "other_size"))
 
     def _through_rare_shingles(self, documents: DataFrame) -> DataFrame:
