@@ -97,7 +97,8 @@ def top_inner_products(
         ):
             side = side.withColumn(own, F.col("position") % size)
             side = side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
-            sides.append(side.repartition(min(MAX_TASKS, 2 * blocks * shards), "block", "shard").groupBy("block", "shard"))
+            side = side.repartition(min(MAX_TASKS, 2 * blocks * shards), "block", "shard")
+            sides.append(side.groupBy("block", "shard"))
         return sides[0].cogroup(sides[1]).applyInArrow(search, _MATCHES)
 
     shard_rows = max(k + 1, min(shard_bytes // (8 * dims), math.ceil(n_candidates / task_slots(spark))))
@@ -119,7 +120,7 @@ def top_inner_products(
 
 
 def search_tile(block: pa.Table, shard: pa.Table, rotation: Rotation, k: int) -> pa.Table:
-    """The best ``k`` of a shard, longest first, for each query of a block; scores below its ``floor`` may be missing."""
+    """The best ``k`` of a shard, longest first, for each query; scores below its ``floor`` may be missing."""
     dims = len(rotation.matrix)
     query_ids, candidate_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, candidates = (_matrix(side["vector"].combine_chunks(), dims) for side in (block, shard))

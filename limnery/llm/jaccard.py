@@ -109,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     probes = _cheapest_probes(entries)
     components = _connect(probes, entries, suspects, scheme)
     release(suspects, entries, probes)
-    labelled = lookup(profiles.select("doc_id", "n_shingles", "copy_of"), components.toDF("copy_of", "root"), ["copy_of"])
+    roots = components.toDF("copy_of", "root")
+    labelled = lookup(profiles.select("doc_id", "n_shingles", "copy_of"), roots, ["copy_of"])
     return labelled.select("doc_id", "n_shingles", F.coalesce("root", "copy_of").alias("component_id"), "copy_of")
 
 
@@ -142,8 +143,9 @@ def _suspects(texts: DataFrame, profiles: DataFrame, scheme: _Scheme) -> DataFra
 def _index(suspects: DataFrame, scheme: _Scheme) -> DataFrame:
     """The postings that can meet another, each with how many ``wholes`` and ``deletions`` have its key."""
     expected = 3 * (suspects.agg(F.sum("n_shingles")).first()[0] or 0)
-    postings = stage(repeated_records(suspects, scheme.postings, _POSTING_FIELDS, expected, _POSTING_COLUMNS, _can_meet))
-    lengths = postings.groupBy("key").agg(F.sum("is_whole").alias("wholes"), F.sum(1 - F.col("is_whole")).alias("deletions"))
+    found = repeated_records(suspects, scheme.postings, _POSTING_FIELDS, expected, _POSTING_COLUMNS, _can_meet)
+    postings, whole = stage(found), F.col("is_whole")
+    lengths = postings.groupBy("key").agg(F.sum(whole).alias("wholes"), F.sum(1 - whole).alias("deletions"))
     entries = stage(lookup(postings, lengths.where(F.col("wholes") > 0), ["key"], "inner"))
     release(postings)
     return entries

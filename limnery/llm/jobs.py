@@ -35,7 +35,9 @@ def document_languages(spark: SparkSession, data_dir: str, *, switch_penalty: fl
     return identify_languages(docs, model, switch_penalty).select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str, *, min_words: int = 10, min_coverage: float = 1.0) -> DataFrame:
+def benchmark_overlap(
+    spark: SparkSession, data_dir: str, *, min_words: int = 10, min_coverage: float = 1.0
+) -> DataFrame:
     """Count the words of every document that repeat a benchmark item, and the items that it repeats."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontaminate(docs, benchmark, min_words, min_coverage).select(

@@ -16,7 +16,8 @@ stretches AS (
            unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM docs, (SELECT DISTINCT width FROM windows)),
 hit_words AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (width, passage)),
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
+    FROM stretches JOIN windows USING (width, passage)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
     FROM hit_words GROUP BY doc_id)
@@ -33,7 +34,8 @@ shingles AS (
     FROM docs WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sharing AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM sharing JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)),
@@ -57,12 +59,14 @@ WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_NON_SPACE}
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
            unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS passage FROM docs),
-repeats AS (SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1),
+repeats AS (
+    SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1),
 removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM docs),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """

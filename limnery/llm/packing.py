@@ -97,5 +97,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
-    columns = token_ids.alias("token_ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    return placed.groupBy("sequence_id").agg(pieces).select("sequence_id", *columns)
+    places = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return placed.groupBy("sequence_id").agg(pieces).select("sequence_id", token_ids.alias("token_ids"), *places)

@@ -52,7 +52,8 @@ def link_replies(messages: DataFrame, min_quote_chars: int = 12) -> DataFrame:
     tree = stage(tree.withColumn("parent", F.coalesce("original", previous)))
 
     # A top message looks up a number that no message has, and that no other top message shares.
-    places = tree.select(*_IDENTITY, "message", "quote_level", F.coalesce("parent", -1 - F.col("message")).alias("parent"))
+    parent = F.coalesce("parent", -1 - F.col("message")).alias("parent")
+    places = tree.select(*_IDENTITY, "message", "quote_level", parent)
     places = lookup(places, numbered.select("message", "turn").toDF("parent", "parent_turn"), ["parent"])
     places = places.join(depth_first(tree), "message")
     texts = parsed.select(*_IDENTITY, "conv_id", "turn", "role", "text", F.size("quotes").alias("n_quotes")).distinct()
@@ -97,7 +98,8 @@ def _quoted_messages(parsed: DataFrame, numbers: DataFrame, min_chars: int) -> D
     def fragments_of_quote(quote: Column) -> Column:
         return _fragments(quote, F.length(F.regexp_extract(quote, "^>+", 0)), min_chars)
 
-    fragments = F.concat(_fragments(F.col("text"), F.lit(0), min_chars), F.flatten(F.transform("quotes", fragments_of_quote)))
+    own = _fragments(F.col("text"), F.lit(0), min_chars)
+    fragments = F.concat(own, F.flatten(F.transform("quotes", fragments_of_quote)))
     hashed = parsed.select(*_IDENTITY, fragments.alias("fragments")).distinct().join(numbers, _IDENTITY)
     rows = stage(hashed.select("conversation", "message", F.inline("fragments")))
 
@@ -107,7 +109,8 @@ def _quoted_messages(parsed: DataFrame, numbers: DataFrame, min_chars: int) -> D
     found = lookup(rows.where(F.col("level") > 0), originals, key, "inner").where(F.col("original") < F.col("message"))
     votes = found.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct((-F.col("level")).alias("height"), "chars", "original")).alias("best")
-    return votes.groupBy("message").agg(best).select("message", "best.original", (-F.col("best.height")).alias("quote_level"))
+    level = (-F.col("best.height")).alias("quote_level")
+    return votes.groupBy("message").agg(best).select("message", "best.original", level)
 
 
 def _fragments(passage: Column, level: Column, min_chars: int) -> Column:

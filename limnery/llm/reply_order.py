@@ -56,9 +56,8 @@ def _walk(messages: DataFrame) -> DataFrame:
     onward = F.coalesce(2 * F.col("sibling"), 2 * F.col("parent") + 1)
     both = [F.struct(place.alias("place"), to.alias("next")) for place, to in ((entering, down), (leaving, onward))]
     is_exit = F.col("place") % 2
-    return linked.select(F.inline(F.array(*both)), "size").select(
-        "place", F.coalesce("next", _nowhere()).alias("next"), (1 - is_exit).alias("entries"), is_exit.alias("exits"), "size"
-    )
+    steps = linked.select(F.inline(F.array(*both)), "size").withColumn("next", F.coalesce("next", _nowhere()))
+    return steps.select("place", "next", (1 - is_exit).alias("entries"), is_exit.alias("exits"), "size")
 
 
 def _nowhere() -> Column:

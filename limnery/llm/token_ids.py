@@ -73,7 +73,8 @@ class Encoder:
         new = [words[number] for number in numbers]
 
         # A call costs more than a word does, so words that begin with their own space go in together.
-        apart = [at for at, word in enumerate(new) if not (at and word[1:] and word[0] == ord(" ") and _VISIBLE[word[1]])]
+        spaced = (word[1:] and word[0] == ord(" ") and _VISIBLE[word[1]] for word in new)
+        apart = [at for at, has_space in enumerate(spaced) if not (at and has_space)]
         ids, _ = self._tokenize([b"".join(new[start:end]) for start, end in zip(apart, [*apart[1:], len(new)])])
         borders = (np.searchsorted(offsets(self._token_bytes[ids]), offsets(_lengths(new))) * ID_TYPE.itemsize).tolist()
         content = ids.tobytes()
@@ -126,7 +127,8 @@ def _word_borders(raw: bytes) -> np.ndarray:
     """For each place before, between and after the bytes, whether byte-level BPE is sure to split there."""
     padded = b" " + raw + b"  "
     data = np.frombuffer(padded, np.uint8)
-    visible, letter, ends_word = (np.frombuffer(padded.translate(kind), bool) for kind in (_VISIBLE, _LETTER, _ENDS_WORD))
+    kinds = _VISIBLE, _LETTER, _ENDS_WORD
+    visible, letter, ends_word = (np.frombuffer(padded.translate(kind), bool) for kind in kinds)
     borders = (data[1:-1] == ord(" ")) & visible[2:] | letter[:-2] & ends_word[1:-1]
     borders[1:] |= visible[:-3] & (data[1:-2] == ord("\n")) & visible[2:-1]
     return borders
