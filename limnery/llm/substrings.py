@@ -53,8 +53,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     suspects = stage(_by_document(shared).agg(*lists, F.sum("windows").alias("windows")))
 
     texts = one_per_id(rows)
+    suspected_texts = stage(texts.join(suspects.drop("windows"), "doc_id"))
     repeats = repeated_records(
-        texts.join(suspects.drop("windows"), "doc_id"),
+        suspected_texts,
         partial(_fingerprints, min_words),
         _WINDOW_FIELDS,
         suspects.agg(F.sum("windows")).first()[0] or 0,
@@ -63,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
         keys=_FINGERPRINT,
     )
     marks = stage(_by_document(repeats).agg(F.sort_array(F.collect_list("start")).alias("starts")))
-    release(suspects)
+    release(suspects, suspected_texts)
 
     cut = annotate(texts.join(marks, "doc_id", "left"), _OUTPUTS, lambda: partial(_cut, min_words), "starts")
     return cut.withColumn("kept_text", F.coalesce("kept_text", "text")).drop("text", "starts")
