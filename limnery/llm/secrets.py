@@ -21,11 +21,15 @@ from limnery.llm.key_formats import decode_base64, is_private_key, is_signed_tok
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key", "signed_token", "encoded")
 
-_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
+)
+_VALUE_GROUP = 2
 
-# Each base kind's pattern, the group that is the secret, and the least length of that group.
+# Each base kind's pattern, and the group that must have a least length for a match to count.
 _BASE_RULES = {
-    "assign": (re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 12),
+    "assign": (_ASSIGNMENT, _VALUE_GROUP, 12),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
@@ -55,9 +59,10 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame, placeholder: str = "<SECRET>") -> DataFrame:
     """Add ``secrets`` (kind, start, end) and ``redacted_text`` to each row, from its whole ``text``.
 
-    Secrets come by start and then in the order of ``KINDS``; those of different kinds may overlap. Of
-    an assignment, the secret is the value. In ``redacted_text`` the ``placeholder`` stands for each
-    stretch that any secret covers. A null text has no secrets and stays null.
+    Secrets come by start and then in the order of ``KINDS``; those of different kinds may overlap. An
+    assignment is reported from its keyword to the end of its value. In ``redacted_text`` the
+    ``placeholder`` stands for each stretch that any secret covers, but an assignment keeps its
+    keyword. A null text has no secrets and stays null.
     """
 
     def scan(part: pa.RecordBatch) -> list:
@@ -79,7 +84,7 @@ def find_secrets(text: str) -> list[Secret]:
 
 def _base_matches(text: str) -> Iterator[Secret]:
     for kind, (pattern, group, least) in _BASE_RULES.items():
-        yield from (Secret(kind, *match.span(group)) for match in pattern.finditer(text) if len(match[group]) >= least)
+        yield from (Secret(kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least)
 
 
 def _confirmed(text: str) -> Iterator[Secret]:
@@ -128,6 +133,9 @@ def _outermost(secrets: Iterator[Secret]) -> Iterator[Secret]:
 
 
 def _redact(text: str, secrets: list[Secret], placeholder: str) -> str:
-    spans = merged_spans((secret.start, secret.end) for secret in secrets)
+    def hidden_from(secret: Secret) -> int:
+        return _ASSIGNMENT.match(text, secret.start).start(_VALUE_GROUP) if secret.kind == "assign" else secret.start
+
+    spans = merged_spans((hidden_from(secret), secret.end) for secret in secrets)
     borders = [0, *(border for span in spans for border in span), len(text)]
     return placeholder.join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))

@@ -84,8 +84,8 @@ def test_look_alikes_are_not_reported(text):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("API_Key' : \"0123456789abcdef\"", [("assign", 12, 28), ("hex", 12, 28)]),
-        ("token=AKIAMADEUPMADEUP12", [("assign", 6, 24), ("access", 6, 24)]),
+        ("API_Key' : \"0123456789abcdef\"", [("assign", 0, 28), ("hex", 12, 28)]),
+        ("token=AKIAMADEUPMADEUP12", [("assign", 0, 24), ("access", 6, 24)]),
         ("passwd=elevenchars AKIAMADEUPMADEUP1 0123456789abcde", []),
         ("token=secret: twelve-chars", []),
         ("ſecret=twelve-chars", []),
