@@ -2,7 +2,8 @@
 
 Each sentence is toxic with a logistic probability from its cues, and a document is toxic unless none
 of its sentences is (noisy-or). Training on document labels thus puts the blame on single sentences,
-so one insult is found in a long text, and can be pointed at.
+so one insult is found in a long text, and can be pointed at. Labels that no sentence explains go to
+a leak that is the same for every document, so length alone does not make a text look toxic.
 
 Cues are words and beginnings of words. Spark counts them in the training sample and keeps those that
 lean towards toxic documents; the weights are then fitted on the sentences that hold any.
@@ -34,18 +35,21 @@ _MIN_EVIDENCE = 6.6
 _MIN_ODDS_FACTOR = 3
 _STEPS = 400
 _RATE = 0.5
-_SPARSITY = 0.2
+_SPARSITY = 0.5
+# The log odds of a sentence without cues, under one in a million, and the weight at which a cue starts.
+_BIAS = -14.0
+_FIRST_WEIGHT = 6.0
 
 _OUTPUTS = "score DOUBLE, n_sentences LONG, toxic_sentences ARRAY<STRUCT<start: LONG, end: LONG, score: DOUBLE>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a sentence are ``bias`` plus the weights of the distinct cues in it."""
+    """Each distinct cue adds its weight to a sentence's log odds. ``leak`` is the log odds of an unexplained label."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
 
 class _Sentences:
@@ -107,8 +111,8 @@ def fit_toxicity(
     described = annotate(sample, "sentences LONG, sentence ARRAY<INT>, cue ARRAY<INT>", lambda: describe)
     bags = described.where(F.col("sentences") > 0).drop("text").toArrow().sort_by("doc_id")
     release(sample)
-    weights, bias = _fit_noisy_or(bags, len(cues))
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights, leak = _fit_noisy_or(bags, len(cues))
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
@@ -121,8 +125,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def score(part: pa.RecordBatch) -> list:
         sentences = _Sentences(part["text"])
         sentence, cue = sentences.cue_hits(model.cues)
-        logits = model.bias + np.bincount(sentence, model.weights[cue], len(sentences.text_of))
-        hazard = np.bincount(sentences.text_of, np.logaddexp(0, logits), len(part))
+        logits = _BIAS + np.bincount(sentence, model.weights[cue], len(sentences.text_of))
+        leak = np.logaddexp(0, model.leak) * (sentences.counts > 0)
+        hazard = leak + np.bincount(sentences.text_of, np.logaddexp(0, logits), len(part))
         chances = sigmoid(logits)
         chosen = np.flatnonzero(chances >= sentence_threshold)
         found = pa.StructArray.from_arrays([*sentences.spans(chosen), chances[chosen]], ["start", "end", "score"])
@@ -165,23 +170,22 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 def _fit_noisy_or(bags: pa.Table, cues: int) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels, with weights that are not negative and mostly zero."""
-    label, sentences = bags["label"].to_numpy(), bags["sentences"].to_numpy()
+    label = bags["label"].to_numpy()
     within, hits = flat_values(bags["sentence"].combine_chunks())
     cue, _ = flat_values(bags["cue"].combine_chunks())
     opens = run_starts(owners(hits), within)
     sentence, bag = np.cumsum(opens) - 1, owners(hits)[opens]
-    blanks = sentences - np.bincount(bag, minlength=len(label))
 
-    # A sentence's hazard is -log(1 - p), so that those of a document add up. The last parameter is the bias.
-    optimizer = Adam(np.append(np.zeros(cues), np.log((label.sum() + 1e-9) / (sentences.sum() + 1))))
-    weights, bias = optimizer.parameters[:-1], optimizer.parameters[-1:]
+    # A sentence's hazard is -log(1 - p), so that those of a document add up. The last parameter is the leak.
+    optimizer = Adam(np.append(np.full(cues, _FIRST_WEIGHT), np.log((label.sum() + 1e-9) / (len(label) + 1))))
+    weights, leak = optimizer.parameters[:-1], optimizer.parameters[-1:]
     for step in range(_STEPS):
-        logits = bias + np.bincount(sentence, weights[cue], len(bag))
-        hazard = np.bincount(bag, np.logaddexp(0, logits), len(label)) + blanks * np.logaddexp(0, bias)
+        logits = _BIAS + np.bincount(sentence, weights[cue], len(bag))
+        hazard = np.logaddexp(0, leak) + np.bincount(bag, np.logaddexp(0, logits), len(label))
         slope = np.where(label == 1, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         pull = slope[bag] * sigmoid(logits)
         of_weights = np.bincount(cue, pull[sentence], cues) + _SPARSITY
-        of_bias = pull.sum() + slope @ blanks * sigmoid(bias)
-        optimizer.step(np.append(of_weights, of_bias), _RATE * (1 - step / _STEPS))
+        of_leak = slope.sum() * sigmoid(leak)
+        optimizer.step(np.append(of_weights, of_leak), _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+    return weights, float(leak[0])
