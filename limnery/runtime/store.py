@@ -7,6 +7,7 @@ disturbed, and expiring old commits is left to the storage's retention rules.
 
 import json
 import logging
+import math
 import re
 import weakref
 from collections.abc import Mapping, Sequence
@@ -18,20 +19,24 @@ from pyspark.sql.types import StringType, StructType
 
 from limnery.errors import SettingsChangedError
 from limnery.runtime import storage
-from limnery.runtime.session import estimated_bytes, fits_broadcast, scratch_folder, session_settings
+from limnery.runtime.session import MEGABYTE, estimated_bytes, fits_broadcast, scratch_folder, session_settings
 
 log = logging.getLogger(__name__)
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-.+")
+# A compacted commit stands for all commits from ``first`` up to itself, and ``tier`` counts its rewrites.
+_COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d+)-(?:tier(?P<tier>\d+)from(?P<first>\d+)|.+)")
 
 # Kinds of commit that supersede earlier ones: a whole table, and all changes since the last whole table.
 _FULL = "full"
 _MERGED = "merged"
 
-# A keyed table merges its changes after so many commits, and is rewritten once they are this share of it.
+# So many commits are merged into one. A keyed table is rewritten once its changes are this share of it.
 _MERGE_AFTER_COMMITS = 16
 _REWRITE_AT_SHARE = 0.25
 
+# Compaction writes files of about this size, so it gains nothing on commits that are as large already.
+_COMPACTED_FILE_BYTES = 64 * MEGABYTE
+
 _GROUP_ROWS = "parquet.block.row.count.limit"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -74,6 +79,16 @@ def commit_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def _parts_of(commit: str) -> re.Match:
+    """The parts of a commit's name, from that name or its whole path."""
+    return _COMMIT_FOLDER.fullmatch(commit.rpartition("/")[2])
+
+
+def _first_covered(commit: str) -> int:
+    parts = _parts_of(commit)
+    return int(parts["first"] or parts["number"])
+
+
 class StoredTable:
     """A table made of its last finished replacement and all finished additions since.
 
@@ -92,12 +107,12 @@ class StoredTable:
 
     def commits(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        live, merged = [], False
+        live, covered_from = [], math.inf
         for name in reversed(self._folder_names()):
             is_full = name.endswith(_FULL)
-            if (is_full or not merged) and self._is_finished(name):
+            if (is_full or int(_parts_of(name)["number"]) < covered_from) and self._is_finished(name):
                 live.append(f"{self.path}/{name}")
-                merged = name.endswith(_MERGED)
+                covered_from = 0 if name.endswith(_MERGED) else _first_covered(name)
                 if is_full:
                     break
         return live[::-1]
@@ -119,11 +134,32 @@ class StoredTable:
         self._write(rows, "added", partition_by)
 
     def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream's batch, unless an earlier attempt at that batch did."""
+        """Add the rows of a stream's batch, unless an earlier attempt at that batch did.
+
+        Earlier batches are compacted first, so the one that a stream may replay keeps its own commit.
+        """
         kind = f"batch{batch_id}"
         if not any(folder.endswith(f"-{kind}") for folder in self.commits()):
+            self.compact()
             self._write(rows, kind, ())
 
+    def compact(self) -> None:
+        """Rewrite the newest additions to an unpartitioned table as one commit, if they are many and small.
+
+        Only commits that were rewritten equally often are joined. So in a long run of small additions,
+        both the folders to read and the rewrites of a row grow with the logarithm of their number.
+        """
+        while len(newest := self._additions()[-_MERGE_AFTER_COMMITS:]) == _MERGE_AFTER_COMMITS:
+            tiers = {int(_parts_of(folder)["tier"] or 0) for folder in newest}
+            if len(tiers) > 1:
+                return
+            rows = self._read(newest)
+            files = max(1, math.ceil(estimated_bytes(rows) / _COMPACTED_FILE_BYTES))
+            if files >= len(newest):
+                return
+            kind = f"tier{tiers.pop() + 1}from{_first_covered(newest[0])}"
+            self._write(rows.drop("commit").coalesce(files), kind, ())
+
     def read_for(self, rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
         """The stored ``keys`` and ``columns``, for a join with ``rows`` on those keys.
 
@@ -140,9 +176,12 @@ class StoredTable:
 
     def next_folder(self, kind: str = _FULL) -> str:
         """Where the next commit goes. The numbers of unfinished commits are not used again."""
-        numbers = [int(_COMMIT_FOLDER.fullmatch(name)[1]) for name in self._folder_names()]
+        numbers = [int(_parts_of(name)["number"]) for name in self._folder_names()]
         return f"{self.path}/commit={max(numbers, default=0) + 1:08d}-{kind}"
 
+    def _additions(self) -> list[str]:
+        return [folder for folder in self.commits() if not folder.endswith(_FULL)]
+
     def _is_finished(self, name: str) -> bool:
         """A finished commit stays so, and a stream need not ask about all of its past ones again."""
         if name not in self._finished and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
@@ -201,9 +240,13 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
         self._write(rows, "added" if self.exists() else _FULL, ())
-        base, *changes = self.commits()
-        if len(changes) < _MERGE_AFTER_COMMITS:
+        self.compact()
+
+    def compact(self) -> None:
+        """Once there are many changes, merge them with each other or, if they are large, into the table."""
+        if len(self._additions()) < _MERGE_AFTER_COMMITS:
             return
+        base, *changes = self.commits()
         if estimated_bytes(self._read(changes)) >= _REWRITE_AT_SHARE * estimated_bytes(self._read([base])):
             self.replace(self.read())
         else:

@@ -117,6 +117,7 @@ def cluster_streamed_caption_lists(
         vectors = folder.table("vectors")
         fresh = vectors.missing(take_first(texts, "caption_id", limit, folder), ["caption_id"])
         vectors.append(embed(spread(fresh, "caption_id"), encoder, batch_size))
+        vectors.compact()
         embedded = vectors.read()
     return cluster_embedded(embedded, folder, k, starts, seed)
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from limnery.errors import SettingsChangedError
-from limnery.runtime import storage
+from limnery.runtime import storage, store
 from limnery.runtime.files import locate, write_files
 from limnery.runtime.session import scratch_folder, session_settings
 from limnery.runtime.store import OutputFolder, StoredTable, small_table, stage
@@ -53,6 +53,34 @@ def test_a_replayed_stream_batch_is_added_once(spark, output):
     assert ids(table.read()) == [1, 11]
 
 
+def test_a_long_stream_of_small_batches_leaves_few_folders_and_every_row_once(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "_MERGE_AFTER_COMMITS", 3)
+    table = StoredTable(spark, output)
+    table.replace(spark.range(-1, 0))
+    for batch_id in sorted(2 * list(range(13))):
+        table.append_once(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    reopened = StoredTable(spark, output)
+    kinds = [folder.rpartition("-")[2] for folder in reopened.commits()]
+    assert kinds == ["full", "tier2from2", "tier1from15", "batch12"]
+    assert ids(reopened.read()) == list(range(-1, 13))
+
+
+def test_a_stopped_compaction_changes_nothing_and_large_commits_are_left_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "_MERGE_AFTER_COMMITS", 2)
+    table = OutputFolder(spark, output).table("rows")
+    table.append(spark.range(2))
+    table.append(spark.range(2, 4))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_COMPACTED_FILE_BYTES", 1)
+        table.compact()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_commits(patch, "rows", 1)
+        table.compact()
+    assert (len(table.commits()), ids(table.read())) == (2, [0, 1, 2, 3])
+    table.compact()
+    assert (len(table.commits()), ids(table.read())) == (1, [0, 1, 2, 3])
+
+
 def test_row_groups_can_be_kept_short(spark, output):
     StoredTable(spark, output, group_rows=256).replace(spark.range(1_000, numPartitions=1))
     (file,) = Path(output).glob("*/*.parquet")
