@@ -8,7 +8,7 @@ now stands above its reply.
 A conversation may be of any size: nothing here gathers one in a single task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnery.errors import require_positive
@@ -16,7 +16,7 @@ from limnery.llm.documents import clean_text
 from limnery.llm.reply_order import depth_first
 from limnery.operators.joins import lookup
 from limnery.operators.ordering import with_sorted_position
-from limnery.runtime.store import stage
+from limnery.runtime.store import release, stage
 
 _QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>"
 _QUOTED_PASSAGE = r"(?md)^(>++).*+(?:\n\1(?!>).*+)*+"
@@ -41,22 +41,25 @@ def link_replies(messages: DataFrame, min_quote_chars: int = 12) -> DataFrame:
     A null text is empty, and a null ``conv_id`` is a conversation like any other. Null turns come first.
     Repeated rows count once; different messages of one turn are ordered by a hash.
     """
-    parsed = _parse(messages)
+    parsed = stage(_parse(messages, min_quote_chars))
     numbered = with_sorted_position(parsed.select(*_IDENTITY, "turn").distinct(), "conversation", "turn", "digest")
     numbered = numbered.withColumnRenamed("position", "message")
     bounds = numbered.groupBy("conversation").agg(F.min("message").alias("top"), F.count("*").alias("size"))
 
-    quoted = _quoted_messages(parsed, numbered.drop("turn"), min_quote_chars)
+    hashed = _once_each(parsed, "fragments").join(numbered.drop("turn"), _IDENTITY)
+    fragments = stage(hashed.select("conversation", "message", F.inline("fragments")))
     previous = F.when(F.col("message") > F.col("top"), F.col("message") - 1)
-    tree = lookup(numbered, bounds, ["conversation"]).join(quoted, "message", "left")
+    tree = lookup(numbered, bounds, ["conversation"]).join(_quoted_messages(fragments), "message", "left")
     tree = stage(tree.withColumn("parent", F.coalesce("original", previous)))
+    release(fragments)
 
     # A top message looks up a number that no message has, and that no other top message shares.
     parent = F.coalesce("parent", -1 - F.col("message")).alias("parent")
     places = tree.select(*_IDENTITY, "message", "quote_level", parent)
     places = lookup(places, numbered.select("message", "turn").toDF("parent", "parent_turn"), ["parent"])
-    places = places.join(depth_first(tree), "message")
-    texts = parsed.select(*_IDENTITY, "conv_id", "turn", "role", "text", F.size("quotes").alias("n_quotes")).distinct()
+    places = stage(places.join(depth_first(tree), "message"))
+    release(tree)
+    texts = _once_each(parsed, "conv_id", "turn", "role", "text", "n_quotes")
     columns = "conv_id", "position", "turn", "parent_turn", "depth", "role", "text", "quote_level", "n_quotes"
     return texts.join(places, _IDENTITY).select(*columns)
 
@@ -78,8 +81,15 @@ def format_conversations(threaded: DataFrame, page_messages: int = 256) -> DataF
     return gathered.withColumns({**lists, "transcript": F.array_join("messages.written", "\n")}).drop("messages")
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each row's identity, its own ``text``, and its ``quotes``: runs of lines at one level, with their marks."""
+def _parse(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Each row's identity, its own ``text``, and the hashed ``fragments`` of that text and of its quotes.
+
+    A quote is a run of lines at one level, with their marks.
+    """
+
+    def fragments_of_quote(quote: Column) -> Column:
+        return _fragments(quote, F.length(F.regexp_extract(quote, "^>+", 0)), min_chars)
+
     rows = messages.select("conv_id", "turn", F.col("role").cast("string"), clean_text())
     tidy = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _QUOTE_MARK, ">")
     keys = {
@@ -89,24 +99,24 @@ def _parse(messages: DataFrame) -> DataFrame:
     }
     own = F.btrim(F.regexp_replace("tidy", _QUOTED_LINE_OR_ATTRIBUTION, ""), F.lit(" \t\n"))
     quotes = F.regexp_extract_all("tidy", F.lit(_QUOTED_PASSAGE), 0)
-    return rows.withColumns({**keys, "tidy": tidy}).withColumns({"text": own, "quotes": quotes}).drop("tidy")
+    rows = rows.withColumns({**keys, "tidy": tidy}).withColumns({"text": own, "quotes": quotes})
+    quoted = F.flatten(F.transform("quotes", fragments_of_quote))
+    fragments = F.concat(_fragments(F.col("text"), F.lit(0), min_chars), quoted)
+    return rows.withColumns({"fragments": fragments, "n_quotes": F.size("quotes")}).drop("tidy", "quotes")
 
 
-def _quoted_messages(parsed: DataFrame, numbers: DataFrame, min_chars: int) -> DataFrame:
-    """For each ``message`` with a quote that is found: the ``original`` it answers, and the ``quote_level``."""
+def _once_each(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The columns of each message once. Copies are thinned before a shuffle that a join on the identity reuses."""
+    copy = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("digest"))
+    return parsed.select(*_IDENTITY, *columns, copy.alias("copy")).where(F.col("copy") == 1).drop("copy")
 
-    def fragments_of_quote(quote: Column) -> Column:
-        return _fragments(quote, F.length(F.regexp_extract(quote, "^>+", 0)), min_chars)
-
-    own = _fragments(F.col("text"), F.lit(0), min_chars)
-    fragments = F.concat(own, F.flatten(F.transform("quotes", fragments_of_quote)))
-    hashed = parsed.select(*_IDENTITY, fragments.alias("fragments")).distinct().join(numbers, _IDENTITY)
-    rows = stage(hashed.select("conversation", "message", F.inline("fragments")))
 
+def _quoted_messages(fragments: DataFrame) -> DataFrame:
+    """For each ``message`` with a quote that is found: the ``original`` it answers, and the ``quote_level``."""
     # A sentence that everybody writes has one original, so the join gives one row per quoted fragment at most.
-    key = ["conversation", "hash"]
-    originals = rows.where(F.col("level") == 0).groupBy(*key).agg(F.min("message").alias("original"))
-    found = lookup(rows.where(F.col("level") > 0), originals, key, "inner").where(F.col("original") < F.col("message"))
+    key, is_own = ["conversation", "hash"], F.col("level") == 0
+    originals = fragments.where(is_own).groupBy(*key).agg(F.min("message").alias("original"))
+    found = lookup(fragments.where(~is_own), originals, key, "inner").where(F.col("original") < F.col("message"))
     votes = found.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct((-F.col("level")).alias("height"), "chars", "original")).alias("best")
     level = (-F.col("best.height")).alias("quote_level")
