@@ -154,12 +154,13 @@ def _combinations(entries: DataFrame, varied: Sequence[str]) -> DataFrame:
         stretches += [F.min(position).alias(f"{part}_start"), length.alias(f"{part}_length")]
     lists = phrases.groupBy("workspace_id").agg(*stretches).dropna()
     lengths = [F.col(f"{part}_length") for part in PROMPT_PARTS]
-    cells = _count_off(lists.withColumn("cells", functools.reduce(operator.mul, lengths)))
+    cells = numbers = _count_off(lists.withColumn("cells", functools.reduce(operator.mul, lengths)))
 
     rest = F.col("cell")
     for part, length in zip(reversed(PROMPT_PARTS), reversed(lengths)):
-        wanted = cells.withColumns({f"{part}_no": rest % length, "position": F.col(f"{part}_start") + rest % length})
-        cells = lookup(wanted, phrases.select("position", F.col("phrase").alias(part)), ["position"])
+        wanted = {f"{part}_no": rest % length, "position": F.col(f"{part}_start") + rest % length}
+        texts = phrases.select("position", F.col("phrase").alias(part))
+        cells = lookup(cells.withColumns(wanted), texts, ["position"], counted=numbers.withColumns(wanted))
         rest = F.call_function("div", rest, length.cast("long"))
     return cells.withColumn("prompt", F.concat_ws(" ", *PROMPT_PARTS))
 

@@ -13,15 +13,17 @@ _MAX_HOT_KEYS = 10_000
 _STREAM_SPLITS = 32
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", counted: DataFrame | None = None
+) -> DataFrame:
     """Give each of ``rows`` the columns of its one row in ``table``; ``how`` is left or inner.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the hot keys of ``rows`` split over several tasks.
+    with the hot keys of ``rows`` split over several tasks. ``counted`` is as for ``salted_join``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, counted=counted)
 
 
 def salted_join(
@@ -30,18 +32,22 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_split: int = _ROWS_PER_SPLIT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join by shuffle, dealing out the rows of each hot key and copying its table row to match.
 
     Hot keys are known by their hash, so their list has a fixed size limit. A key that is not on it
     joins the plain way, and two keys with one hash are merely split alike. A stream cannot be
     counted ahead, so all of its keys are split a few ways.
+
+    Counting the keys runs ``rows`` once more. Where that is dear, as in a chain of lookups, pass as
+    ``counted`` the same keys in a cheaper form. They steer the splitting and never change the result.
     """
     if rows.isStreaming:
         return _split_join(*(side.withColumn("_splits", F.lit(_STREAM_SPLITS)) for side in (rows, table)), keys, how)
     key_hash = F.xxhash64(*keys).alias("_key")
     splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(_MAX_SPLITS)).alias("_splits")
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_split)
+    counts = (rows if counted is None else counted).groupBy(key_hash).count().where(F.col("count") > rows_per_split)
     hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_key", splits).toArrow()
     if not hottest.num_rows:
         return rows.join(table, list(keys), how)

@@ -126,10 +126,13 @@ def replay(outputs: DataFrame, captions: DataFrame, latents: DataFrame) -> DataF
     """The ``noisy`` latent behind each logged example whose picture, latent and noise are usable."""
     usable = outputs.where(F.col("timestep").between(0, TIMESTEPS - 1) & all_finite("noise"))
     logged = usable.select("output_id", "caption_id", "timestep", "noise").dropna().dropDuplicates(["output_id"])
-    pictured = lookup(
-        logged, captions.select("caption_id", "image_id").dropDuplicates(["caption_id"]), ["caption_id"], "inner"
-    )
-    matched = lookup(pictured, _usable_means(latents), ["image_id"], "inner").where(
+    pictures = captions.select("caption_id", "image_id").dropDuplicates(["caption_id"])
+
+    # Hot keys are counted on the ids alone, so the noise is read once.
+    ids = outputs.select("output_id", "caption_id").distinct()
+    pictured = lookup(logged, pictures, ["caption_id"], "inner", counted=ids)
+    pictured_ids = lookup(ids, pictures, ["caption_id"], "inner")
+    matched = lookup(pictured, _usable_means(latents), ["image_id"], "inner", counted=pictured_ids).where(
         F.size("noise") == F.size("latent_mean")
     )
     weighted = matched.withColumns(

@@ -118,6 +118,15 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_nothing(spark, as_if_large,
     assert largest_partition(salted) < 6_000 < 12_000 <= largest_partition(rows.join(table, "key", how))
 
 
+def test_hot_keys_can_be_counted_without_running_the_rows(spark, as_if_large):
+    keys = spark.range(24_000).selectExpr("id", "if(id % 2 = 0, 7, id % 900) AS key")
+    table = spark.range(800).selectExpr("id AS key", "id * 2 AS value")
+    joins.salted_join(keys.where("assert_true(id < 0) IS NULL"), table, ["key"], counted=keys)
+    salted = joins.salted_join(keys, table, ["key"], rows_per_split=100, counted=keys.select("key"))
+    assert_same_rows(salted, keys.join(table, "key", "left"))
+    assert largest_partition(salted) < 6_000
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_sessions_limit(spark):
     rows, table = spark.range(10), spark.range(1_000).withColumn("value", F.lit(1))
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(rows, table, ["id"]))
