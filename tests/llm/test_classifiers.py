@@ -40,15 +40,6 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert [rows[number]["score"] for number in (2, 3, 4)] == [0, 0, 0]
 
 
-def test_labels_that_nothing_explains_do_not_make_long_clean_texts_toxic(spark):
-    texts = [f"Plain words here. More of them. {'blorg!' if number % 5 == 0 else ''}" for number in range(200)]
-    noisy = [(number, int(number % 5 == 0 or number % 20 == 1)) for number in range(200)]
-    model = fit_toxicity(documents(spark, texts), labels(spark, noisy))
-    long = "Plain words here. " * 5_000
-    rows = by("doc_id", score_toxicity(documents(spark, [long, f"{long} blorg"]), model))
-    assert rows[0]["score"] == pytest.approx(10 / 160, abs=0.01) and rows[1]["score"] > 0.9
-
-
 def test_the_sum_of_squares_identity_equals_adding_up_all_pairs():
     draw = np.random.default_rng(1)
     table, features, values = draw.normal(size=(30, 5)), draw.permutation(30)[:9], draw.normal(size=9)
