@@ -11,6 +11,9 @@ from limnery.operators.ordering import with_shuffled_position, with_sorted_posit
 
 _PRESELECTION_SPLITS = 1_024
 
+# The most rows that Spark's own top-n is asked for, since it ends in a single task.
+_TOP_ROWS = 10_000
+
 
 def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """The first ``size`` rows of the seeded order, with ``position``.
@@ -21,6 +24,13 @@ def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return with_shuffled_position(rows, key, seed, size)
 
 
+def least_rows(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    """The first ``size`` rows in ``order``, which must leave no ties. However many, they never meet in one task."""
+    if size <= _TOP_ROWS:
+        return rows.orderBy(*order).limit(size)
+    return with_sorted_position(rows, *order).where(F.col("position") < size).drop("position")
+
+
 def first_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows with the smallest unique ``key``, with ``position``.
 
@@ -28,7 +38,7 @@ def first_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
     nearly all of a table that is stored roughly in key order.
     """
     require_positive(size=size)
-    last = rows.select(key).orderBy(key).limit(size).agg(F.max(key)).first()[0]
+    last = least_rows(rows.select(key), size, key).agg(F.max(key)).first()[0]
     return with_sorted_position(rows.where(F.col(key) <= F.lit(last)), key)
 
 

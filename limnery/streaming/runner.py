@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from limnery.errors import require_positive
+from limnery.operators.sampling import least_rows
 from limnery.runtime import storage
 from limnery.runtime.session import session_settings, task_slots
 from limnery.runtime.store import OutputFolder
@@ -52,7 +53,7 @@ def take_first(stream: DataFrame, key: str, size: int, folder: OutputFolder) ->
         room = size - (kept.read().count() if kept.exists() else 0)
         if room > 0:
             fresh = kept.missing(batch.groupBy(key).agg(F.min("delivery").alias("delivery")), [key])
-            chosen = fresh.orderBy("delivery", key).limit(room)
+            chosen = least_rows(fresh, room, "delivery", key)
             kept.append(batch.drop("delivery").dropDuplicates([key]).join(chosen, key, "left_semi"))
 
     delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path")

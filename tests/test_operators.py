@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from limnery.errors import InputError
 from limnery.operators import joins, ordering
-from limnery.operators.sampling import sample_per_group, seeded_sample, top_per_group
+from limnery.operators.sampling import first_rows, least_rows, sample_per_group, seeded_sample, top_per_group
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.plans.labels import sample_per_cluster
 from limnery.runtime.session import session_settings, task_count, task_slots
@@ -39,6 +39,13 @@ def test_sorted_positions_are_dense_across_partitions(spark, as_if_large):
     assert ids_in_order(ranked) == expected
 
 
+@pytest.mark.parametrize("size", [20_000, 2**40])
+def test_very_many_first_rows_stay_spread_over_tasks(spark, as_if_large, size):
+    rows, wanted = spark.range(29_999, -1, -1), min(size, 30_000)
+    assert ids_in_order(first_rows(rows, "id", size)) == list(range(wanted))
+    assert largest_partition(least_rows(rows, size, "id")) < wanted * 2 / 3
+
+
 @pytest.mark.parametrize("partitions", [1, 7, 32])
 def test_the_seeded_order_does_not_depend_on_partitioning(spark, partitions):
     ranked = ordering.with_shuffled_position(spark.range(-50, 950, numPartitions=partitions), "id", 7)
