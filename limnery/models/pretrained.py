@@ -1,9 +1,13 @@
-"""Loaders for pretrained models that lie in shared storage as ONNX exports.
+"""Loaders for pretrained models that lie in shared storage.
 
-A model folder holds ``model.onnx`` and, for text, ``tokenizer.json``. The packages ``onnxruntime``
-and ``tokenizers`` are needed only on executors, and only when one of these loaders runs.
+A model folder holds the export ``model.onnx`` and, for text, ``tokenizer.json``. A static text model,
+which gives a token the same vector in any context, may have ``token_vectors.npy`` in place of the
+export: a matrix with one row per token id. The packages ``onnxruntime`` and ``tokenizers`` are needed
+only on executors, and only when one of these loaders runs.
 """
 
+import io
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +19,28 @@ from limnery.runtime import storage
 from limnery.runtime.files import read_bytes
 from limnery.runtime.tasks import map_batches
 
+ONNX_EXPORT = "model.onnx"
+TOKEN_VECTORS = "token_vectors.npy"
+
 
 def named_sentence_encoder(spark: SparkSession, models_dir: str, model_name: str) -> SentenceEncoder:
     """The sentence encoder in ``<models_dir>/<model_name>``. A wrong name fails here and not in a task."""
     folder = storage.qualified(spark, f"{models_dir}/{model_name}")
-    storage.require(spark, f"{folder}/model.onnx", f"sentence encoder {model_name!r}")
+    if storage.exists(spark, f"{folder}/{TOKEN_VECTORS}"):
+        return sentence_encoder(folder, tokens=static_token_encoder(folder))
+    storage.require(spark, f"{folder}/{ONNX_EXPORT}", f"sentence encoder {model_name!r}")
     return sentence_encoder(folder)
 
 
-def sentence_encoder(folder: str, window: int = 256) -> SentenceEncoder:
+def sentence_encoder(folder: str, window: int = 256, tokens: TokenEncoder | None = None) -> SentenceEncoder:
     """The mean of a text model's token states, scaled to length 1.
 
-    A text of more than ``window`` tokens is encoded window by window, so all of it counts.
+    A text of more than ``window`` tokens is encoded window by window, so all of it counts. The states
+    come from ``tokens``, or else from the folder's export.
     """
 
     def load():
-        tokenizer, encode_tokens = _load_tokenizer(folder), token_encoder(folder)()
+        tokenizer, encode_tokens = _load_tokenizer(folder), (tokens or token_encoder(folder))()
         tokenizer.enable_truncation(window)
 
         def state_sums(sequences: list[list[int]]) -> np.ndarray:
@@ -69,6 +79,16 @@ def token_encoder(folder: str) -> TokenEncoder:
     return load
 
 
+def static_token_encoder(folder: str) -> TokenEncoder:
+    """A text model whose state for each token is that token's row of a matrix."""
+
+    def load():
+        vectors = np.load(io.BytesIO(read_bytes(f"{folder}/{TOKEN_VECTORS}")), allow_pickle=False)
+        return lambda input_ids, _attention_mask: vectors[input_ids].astype(np.float32, copy=False)
+
+    return load
+
+
 def image_encoder(folder: str) -> ImageEncoder:
     """The encoder half of an autoencoder, whose output stacks means and log variances by channel."""
 
@@ -122,7 +142,7 @@ def _load_model(folder: str):
         for name in ("CUDAExecutionProvider", "CPUExecutionProvider")
         if name in onnxruntime.get_available_providers()
     ]
-    return onnxruntime.InferenceSession(read_bytes(f"{folder}/model.onnx"), options, providers)
+    return onnxruntime.InferenceSession(read_bytes(f"{folder}/{ONNX_EXPORT}"), options, providers)
 
 
 def _load_tokenizer(folder: str):
