@@ -22,7 +22,7 @@ from limnery.operators.encoding import picture_encoder
 from limnery.operators.noising import ALPHA_BARS, LOG_VARIANCE_RANGE
 from limnery.runtime.session import task_slots
 from limnery.runtime.store import small_table
-from limnery.runtime.tasks import deal, sum_over_tasks
+from limnery.runtime.tasks import heavy_task_count, sum_over_tasks
 
 # Penalty on the text weights, per sample. It keeps them defined where captions are few or alike.
 _RIDGE = 1e-4
@@ -107,8 +107,9 @@ def sum_samples(
 ) -> list[Sums]:
     """The sums of each group of ``samples``, which have ``group``, ``picture_key``, ``embedding`` and ``visits``.
 
-    The features are first added up per picture. Each picture is then encoded once, however many
-    captions it has, and its latent is folded into the sums without being stored or shuffled.
+    ``pictures`` has ``picture_key`` and ``image``, and may repeat them. The features are first added up
+    per picture. Each picture is then shuffled and encoded once, however many captions it has, and its
+    latent is folded into the sums without being stored or shuffled.
     """
     width = samples.select(F.size("embedding") + 1).first()[0]
     samples = samples.withColumn("features", F.array_prepend(F.col("embedding").cast("array<double>"), 1.0))
@@ -119,7 +120,7 @@ def sum_samples(
         .agg(F.collect_list(F.struct("group", "features")).alias("totals"))
     )
     grams = _sum_feature_products(samples, groups, width)
-    latent_sums = _sum_latent_products(pictures.join(per_picture, "picture_key"), groups, width, transforms, encoder)
+    latent_sums = _sum_latent_products(pictures, per_picture, groups, width, transforms, encoder)
     return [Sums(gram, latent[:-1], latent[-1]) for gram, latent in zip(grams, latent_sums)]
 
 
@@ -135,7 +136,7 @@ def _sum_feature_products(samples: DataFrame, groups: int, width: int) -> np.nda
 
 
 def _sum_latent_products(
-    pictures: DataFrame, groups: int, width: int, transforms: list[Transform], encoder: ImageEncoder
+    pictures: DataFrame, totals: DataFrame, groups: int, width: int, transforms: list[Transform], encoder: ImageEncoder
 ) -> np.ndarray:
     """Per group, a row of feature times latent for each feature, and then a row of squared latents."""
 
@@ -152,9 +153,15 @@ def _sum_latent_products(
 
         return measure
 
+    # A join shuffles anew any side that has fewer partitions than the session's shuffle width.
+    spark = pictures.sparkSession
+    parts = max(heavy_task_count(pictures), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pictures, totals = (side.repartition(parts, "picture_key") for side in (pictures, totals))
+    weighted = pictures.dropDuplicates(["picture_key"]).join(totals.hint("merge"), "picture_key")
+
     # Every task hands in sums as large as the model, so there is only one task per core.
-    tasks = task_slots(pictures.sparkSession)
-    sums = sum_over_tasks(deal(pictures, tasks, "picture_key"), tasks, load, _PICTURES_PER_PRODUCT, _SUMS_PER_MERGE)
+    tasks = task_slots(spark)
+    sums = sum_over_tasks(weighted.coalesce(tasks), tasks, load, _PICTURES_PER_PRODUCT, _SUMS_PER_MERGE)
     return sums.reshape(groups, width + 1, -1)
 
 

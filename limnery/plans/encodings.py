@@ -11,7 +11,6 @@ from limnery.operators.joins import lookup
 from limnery.operators.noising import LATENTS_PER_GROUP
 from limnery.operators.pictures import one_picture_per_id
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
-from limnery.operators.validation import is_decodable
 from limnery.runtime.store import OutputFolder
 from limnery.runtime.tasks import in_waves, spread
 from limnery.sources.captions import read_captions, read_texts
@@ -45,7 +44,7 @@ def embed_captions_pretrained(
     layout: str = "nested",
     output: str | None = None,
 ) -> DataFrame:
-    """Embed the captions of all splits with the ONNX sentence encoder ``<models_dir>/<model_name>``.
+    """Embed the captions of all splits with the sentence encoder ``<models_dir>/<model_name>``.
 
     Stores ``vectors``.
     """
@@ -100,7 +99,7 @@ def encode_image_latents(
 
     They go to ``latents``, which can take the place of the ``image_latents`` table.
     """
-    pictures = one_picture_per_id(read_captions(spark, data_dir, layout), is_decodable("image")).dropna()
+    pictures = one_picture_per_id(read_captions(spark, data_dir, layout), must_decode=True).dropna()
     latents = encode_pictures(
         pictures, [resize_and_crop(image_size)], encoder or stand_ins.patch_image_encoder(), batch_size
     )

@@ -16,8 +16,9 @@ from limnery.models import ImageEncoder, SentenceEncoder, stand_ins
 from limnery.operators.batching import Schedule, count_visits
 from limnery.operators.denoiser import Denoiser, Sums, sum_samples
 from limnery.operators.encoding import embed
+from limnery.operators.pictures import with_picture_keys
 from limnery.operators.validation import check_rows
-from limnery.runtime.store import OutputFolder, small_table, stage
+from limnery.runtime.store import OutputFolder, release, small_table, stage
 from limnery.sources.captions import read_captions
 from limnery.sources.tables import DataDir
 
@@ -43,8 +44,8 @@ def train_denoiser(
     """
     folder = OutputFolder(spark, output, "train_denoiser")
     source = read_captions(spark, data_dir, layout).where(F.col("split").isin(TRAIN_SPLIT, held_out_split))
-    source = source.withColumn("picture_key", F.sha2("image", 256)).drop("image_id")
-    sound = passing(check_rows(source)).drop("image").distinct()
+    scanned = stage(with_picture_keys(passing(check_rows(source.drop("image_id")))))
+    sound = scanned.drop("image").distinct()
     rows = stage(embed(sound, text_encoder or stand_ins.word_hash_encoder(), ENCODER_BATCH).drop("caption"))
     items = rows.where(F.col("split") == TRAIN_SPLIT)
     total = items.count()
@@ -59,10 +60,11 @@ def train_denoiser(
     held_out, *intervals = sum_samples(
         visited.union(unseen),
         len(steps) + 1,
-        source.select("picture_key", "image").dropna().distinct(),
+        scanned.select("picture_key", "image").dropna(),
         [resize_and_crop(image_size)],
         image_encoder or stand_ins.patch_image_encoder(),
     )
+    release(scanned, rows)
 
     seen = dict(zip(steps, itertools.accumulate(intervals, Sums.plus)))
     checkpoints = [(CHECKPOINT_FORMAT % step, step, seen[step]) for step in steps if step <= last]

@@ -76,7 +76,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by bytes, so only a small input needs this; a large one is not shuffled again.
     """
     slots = task_slots(rows.sparkSession)
-    return deal(rows, slots, *keys) if task_count(rows, _HEAVY_BYTES_PER_TASK) == slots else rows
+    return deal(rows, slots, *keys) if heavy_task_count(rows) == slots else rows
+
+
+def heavy_task_count(rows: DataFrame) -> int:
+    """How many tasks to give work on ``rows`` that costs much more than its bytes suggest."""
+    return task_count(rows, _HEAVY_BYTES_PER_TASK)
 
 
 def in_waves(work: DataFrame, total: int, together: Sequence[Column | str], rows_per_task: int) -> Iterator[DataFrame]:
