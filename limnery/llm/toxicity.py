@@ -6,6 +6,9 @@ so one insult is found in a long text, and can be pointed at.
 
 Cues are words and beginnings of words. Spark counts them in the training sample and keeps those that
 lean towards toxic documents; the weights are then fitted on the sentences that hold any.
+
+Under noisy-or, one well-known insult explains a label fully, and a rarer one beside it would never be
+learned. So each step of the fit hides some sentences of the toxic documents, and the others must answer.
 """
 
 from collections.abc import Iterator
@@ -26,22 +29,29 @@ from limnery.runtime.store import release, stage
 
 _SENTENCE_END = byte_class(rb"[.!?\n]")
 _CONTINUATION = byte_class(rb"[\x80-\xBF]")
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 9)
 
 # A cue must pass a G-test at about one in a hundred.
 _MIN_EVIDENCE = 6.6
-# It must also multiply a document's odds by this much. Everyday words may lean a little, but explain nothing.
+# It must also multiply the odds of a label by this much. Everyday words may lean a little, but explain nothing.
 _MIN_ODDS_FACTOR = 3
 _STEPS = 400
 _RATE = 0.5
-_SPARSITY = 0.2
+# The price of a unit of weight, times the root of the number of examples: chance grows at that rate.
+_SPARSITY = 0.004
+_HIDDEN_SHARE = 0.3
 
+_COUNTS = ("docs", "toxic_docs", "sentences", "toxic_sentences")
 _OUTPUTS = "score DOUBLE, n_sentences LONG, toxic_sentences ARRAY<STRUCT<start: LONG, end: LONG, score: DOUBLE>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a sentence are ``bias`` plus the weights of the distinct cues in it."""
+    """The log odds of a sentence are ``bias`` plus the weights of the distinct cues in it.
+
+    A sentence without cues scores 0, so length alone never flags a text. Only during the fit does it
+    keep the odds of the bias, which soak up the labels that no cue explains.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
@@ -87,6 +97,7 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_bytes: int = 48 * MEGABYTE,
     max_cues: int = 20_000,
+    seed: int = 42,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 is toxic.
 
@@ -107,7 +118,7 @@ def fit_toxicity(
     described = annotate(sample, "sentences LONG, sentence ARRAY<INT>, cue ARRAY<INT>", lambda: describe)
     bags = described.where(F.col("sentences") > 0).drop("text").toArrow().sort_by("doc_id")
     release(sample)
-    weights, bias = _fit_noisy_or(bags, len(cues))
+    weights, bias = _fit_noisy_or(bags, len(cues), seed)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -121,7 +132,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def score(part: pa.RecordBatch) -> list:
         sentences = _Sentences(part["text"])
         sentence, cue = sentences.cue_hits(model.cues)
-        logits = model.bias + np.bincount(sentence, model.weights[cue], len(sentences.text_of))
+        evidence = np.bincount(sentence, model.weights[cue], len(sentences.text_of))
+        logits = np.where(evidence > 0, model.bias + evidence, -np.inf)
         hazard = np.bincount(sentences.text_of, np.logaddexp(0, logits), len(part))
         chances = sigmoid(logits)
         chosen = np.flatnonzero(chances >= sentence_threshold)
@@ -133,27 +145,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
 
 
 def _leaning_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features that are in a clearly larger share of the toxic documents than of the others."""
-    total, toxic = sample.agg(F.count("*"), F.sum("label")).first()
-    if not toxic or toxic == total:
+    """The features that are in a clearly larger share of the toxic documents, and of their sentences.
+
+    Evidence is counted in sentences: a word that three toxic texts keep using says more than one that
+    each of them has once.
+    """
+    sized = annotate(sample, "sentences LONG", lambda: lambda part: [_Sentences(part["text"]).counts])
+    sums = F.count("*"), F.sum("label"), F.sum("sentences"), F.sum(F.col("sentences") * F.col("label"))
+    totals = dict(zip(_COUNTS, sized.agg(*sums).first()))
+    if not totals["toxic_sentences"] or totals["toxic_docs"] == totals["docs"]:
         return np.zeros(0, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sentences = _Sentences(part["text"])
             features, number = np.unique(sentences.features(), return_inverse=True)
-            pairs = np.sort((number << 32 | sentences.words.owners()).ravel())
+            pairs = np.sort((number << 32 | sentences.of_word).ravel())
             pairs = pairs[run_starts(pairs)]
-            toxic_docs = np.bincount(pairs >> 32, part["label"].to_numpy()[pairs & 0xFFFFFFFF]).astype(np.int64)
-            yield pa.record_batch({"feature": features, "docs": np.bincount(pairs >> 32), "toxic": toxic_docs})
-
-    counts = sample.mapInArrow(count, "feature LONG, docs LONG, toxic LONG")
-    counts = counts.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-    having, hits = F.col("docs"), F.col("toxic")
+            feature, text = pairs >> 32, sentences.text_of[pairs & 0xFFFFFFFF]
+            is_first, is_toxic = run_starts(feature, text), part["label"].to_numpy()[text] == 1
+            counted = feature[is_first], feature[is_first & is_toxic], feature, feature[is_toxic]
+            columns = [np.bincount(found, minlength=len(features)) for found in counted]
+            yield pa.record_batch([features, *columns], names=["feature", *_COUNTS])
+
+    def figures(unit: str) -> tuple[Column, ...]:
+        """How many toxic units have a feature, how many have it at all, and the same two of the whole sample."""
+        names = f"toxic_{unit}", unit
+        return *map(F.col, names), *(F.lit(totals[name]) for name in names)
+
+    def raises_odds(unit: str) -> Column:
+        hits, having, toxic, total = figures(unit)
+        return hits * (total - toxic) >= _MIN_ODDS_FACTOR * (having - hits) * toxic
+
+    counts = sample.mapInArrow(count, ", ".join(f"{name} LONG" for name in ("feature", *_COUNTS)))
+    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    hits, having, toxic, total = figures("sentences")
     apart = _log_likelihood(hits, having) + _log_likelihood(toxic - hits, total - having)
-    evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
-    raises_odds = hits * (total - toxic) >= _MIN_ODDS_FACTOR * (having - hits) * toxic
-    leaning = counts.where(raises_odds & (hits > 1) & (evidence >= _MIN_EVIDENCE))
+    evidence = 2 * (apart - _log_likelihood(toxic, total))
+    leans = raises_odds("docs") & raises_odds("sentences") & (F.col("toxic_docs") > 1)
+    leaning = counts.where(leans & (evidence >= _MIN_EVIDENCE))
     return leaning.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
@@ -163,7 +193,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.when(part > 0, part * F.log(F.try_divide(part, trials))).otherwise(0) for part in parts)
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, cues: int, seed: int) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels, with weights that are not negative and mostly zero."""
     label, sentences = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     within, hits = flat_values(bags["sentence"].combine_chunks())
@@ -175,12 +205,14 @@ def _fit_noisy_or(bags: pa.Table, cues: int) -> tuple[np.ndarray, float]:
     # A sentence's hazard is -log(1 - p), so that those of a document add up. The last parameter is the bias.
     optimizer = Adam(np.append(np.zeros(cues), np.log((label.sum() + 1e-9) / (sentences.sum() + 1))))
     weights, bias = optimizer.parameters[:-1], optimizer.parameters[-1:]
+    random, in_toxic = np.random.default_rng(seed), label[bag] == 1
     for step in range(_STEPS):
-        logits = bias + np.bincount(sentence, weights[cue], len(bag))
+        hidden = in_toxic & (random.random(len(bag)) < _HIDDEN_SHARE)
+        logits = bias + np.bincount(sentence, weights[cue], len(bag)) * ~hidden
         hazard = np.bincount(bag, np.logaddexp(0, logits), len(label)) + blanks * np.logaddexp(0, bias)
         slope = np.where(label == 1, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         pull = slope[bag] * sigmoid(logits)
-        of_weights = np.bincount(cue, pull[sentence], cues) + _SPARSITY
+        of_weights = np.bincount(cue, (pull * ~hidden)[sentence], cues) + _SPARSITY * np.sqrt(len(label))
         of_bias = pull.sum() + slope @ blanks * sigmoid(bias)
         optimizer.step(np.append(of_weights, of_bias), _RATE * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)

@@ -40,6 +40,22 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert [rows[number]["score"] for number in (2, 3, 4)] == [0, 0, 0]
 
 
+def test_an_insult_is_learned_even_if_a_commoner_one_always_comes_with_it(spark):
+    insults = {0: "w1 blorg! w2 zarf!", 5: "w1 blorg! w2!"}
+    texts = [f"{sentences(number, 4)} {insults.get(number % 10, 'w1! w2!')}" for number in range(200)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [(number, int(number % 5 == 0)) for number in range(200)]))
+    rows = by("doc_id", score_toxicity(documents(spark, ["w3 zarf w4.", "w3 w4."]), model))
+    assert rows[0]["score"] > 0.9 and rows[1]["score"] < 0.1
+
+
+def test_wrong_labels_do_not_make_length_toxic(spark):
+    texts = [f"Good day. {'You blorg' if number % 5 == 0 else 'You there'}!" for number in range(200)]
+    noisy = labels(spark, [(number, int(number % 5 == 0 or number % 20 == 1)) for number in range(200)])
+    model = fit_toxicity(documents(spark, texts), noisy)
+    rows = by("doc_id", score_toxicity(documents(spark, ["Good day. " * 20_000, "Blorg."]), model))
+    assert rows[0]["score"] == 0 and rows[1]["score"] > 0.9
+
+
 def test_the_sum_of_squares_identity_equals_adding_up_all_pairs():
     draw = np.random.default_rng(1)
     table, features, values = draw.normal(size=(30, 5)), draw.permutation(30)[:9], draw.normal(size=9)
