@@ -1,9 +1,11 @@
 """The PNG helper and the pixel transforms. All pictures and all damage to them are made up."""
 
+import io
 import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -114,3 +116,12 @@ def test_the_crop_corner_rounds_half_to_even():
 def test_a_packed_tensor_keeps_shape_type_and_values(dtype):
     tensor = scene(5, 4, 0).astype(dtype).transpose(2, 0, 1)
     np.testing.assert_array_equal(unpack_tensor(pack_tensor(tensor)), tensor, strict=True)
+
+
+def test_a_smooth_picture_packs_smaller_than_its_plain_form_which_still_unpacks():
+    tensor, file = pixels.resize_and_crop(256)(scene(16, 12, 0).transpose(2, 0, 1)), io.BytesIO()
+    np.save(file, tensor)
+    packed, plain_form = pack_tensor(tensor), pa.compress(file.getvalue(), "zstd", asbytes=True)
+    assert len(packed) < len(plain_form) / 2
+    for stored in (packed, plain_form):
+        np.testing.assert_array_equal(unpack_tensor(stored), tensor, strict=True)
