@@ -1,12 +1,15 @@
 """Learning cluster ids from caption text alone, by naive Bayes on word counts.
 
-The model is two tables, so it knows every word and any number of clusters, and texts are scored by
-join and aggregate. A word has a weight only for the clusters that have used it.
+The model is two tables, so it knows every word and any number of clusters. A word has a weight only for
+the clusters that have used it. Texts get the weights of frequent words by broadcast, and all others by join.
 """
 
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,16 @@ from limnery.errors import EmptyInputError
 from limnery.functions.draws import uniform
 from limnery.functions.text import words
 from limnery.operators.joins import lookup
-from limnery.runtime.store import stage
+from limnery.runtime.store import release, stage
+from limnery.runtime.tasks import BatchFunction, map_batches
 
 _SMOOTHING = 0.1
 _WITHHELD_SHARE = 0.2
 
+# A vote is one word's weight for one cluster, and takes 32 bytes.
+_BROADCAST_VOTES = 1 << 20
+_TEXTS_TIMES_CLUSTERS_PER_BATCH = 1 << 14
+
 
 class WordModel(NamedTuple):
     """A text's score for a cluster is its ``prior``, ``unseen`` for each known word, and each word's ``lift``.
@@ -76,22 +84,81 @@ def _fit(examples: DataFrame) -> WordModel:
 
 
 def _predict(rows: DataFrame, model: WordModel) -> DataFrame:
-    """Equal texts are scored once. A word has one row with all its clusters, so hot words can be split."""
+    """Equal texts are scored once."""
     keyed = rows.withColumn("text_key", F.unhex(F.md5(F.array_join("words", " "))))
-    slots = keyed.select("text_key", "words").distinct().select("text_key", F.explode("words").alias("word"))
-    by_word = stage(model.lifts.groupBy("word").agg(F.collect_list(F.struct("cluster_id", "lift")).alias("lifts")))
-    texts = lookup(slots, by_word, ["word"], "inner").groupBy("text_key").agg(F.collect_list("lifts").alias("lifts"))
-    votes = texts.select("text_key", F.size("lifts").alias("known"), F.inline(F.flatten("lifts")))
-    sums = votes.groupBy("text_key", "known", "cluster_id").agg(F.sum("lift").alias("lift"))
-
-    score = F.round(F.col("prior") + F.col("known") * F.col("unseen") + F.col("lift"), 9)
-    winner = F.min_by("cluster_id", F.struct(-score, "cluster_id")).alias("predicted_cluster")
-    best = lookup(sums, model.clusters, ["cluster_id"]).groupBy("text_key").agg(winner)
+    best = _score(keyed.select("text_key", "words").distinct(), model)
     largest = model.clusters.orderBy(F.desc(F.round("prior", 9)), "cluster_id").first().cluster_id
     answer = F.coalesce("predicted_cluster", F.lit(largest))
     return lookup(keyed, best, ["text_key"]).withColumn("predicted_cluster", answer).drop("text_key")
 
 
+def _score(texts: DataFrame, model: WordModel) -> DataFrame:
+    """Replace the ``words`` of each ``text_key`` by its ``predicted_cluster``, which is null if none is known.
+
+    Frequent words vote for nearly every cluster, so a join would copy that long list for each of their
+    uses. They are broadcast instead, and a text's votes are added up in the task that holds the text.
+    """
+    texts = stage(texts)
+    slots = texts.select("text_key", F.explode("words").alias("word"))
+    votes = F.collect_list(F.struct("cluster_id", "prior", "unseen", "lift")).alias("votes")
+    by_word = lookup(model.lifts, model.clusters, ["cluster_id"]).groupBy("word").agg(votes)
+    by_word = stage(by_word.join(slots.groupBy("word").agg(F.floor(F.log2(F.count("*"))).alias("tier")), "word"))
+    first_tier, most_votes = _broadcast_tiers(by_word)
+
+    frequent, rare = by_word.where(F.col("tier") >= first_tier), by_word.where(F.col("tier") < first_tier)
+    rare_slots = stage(slots.join(F.broadcast(frequent.select("word")), "word", "left_anti"))
+    joined = lookup(rare_slots, rare, ["word"], "inner").groupBy("text_key").agg(F.collect_list("votes").alias("rare"))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent.select("word", "votes").toArrow())
+
+    def load() -> BatchFunction:
+        vocabulary, shared_votes = pd.Index(shared.value["word"].to_numpy()), shared.value["votes"].combine_chunks()
+
+        def choose(all_words: pa.Array, rare_votes: pa.Array) -> list[pa.Array]:
+            places = vocabulary.get_indexer(all_words.flatten().to_numpy(zero_copy_only=False))
+            found = [shared_votes.take(places[places >= 0]), rare_votes.flatten().cast(shared_votes.type)]
+            owners = np.r_[_row_numbers(all_words)[places >= 0], _row_numbers(rare_votes)]
+            return [_best_clusters(pa.concat_arrays(found), owners, len(all_words))]
+
+        return choose
+
+    output = f"predicted_cluster {model.clusters.schema['cluster_id'].dataType.simpleString()}"
+    batch_size = math.ceil(_TEXTS_TIMES_CLUSTERS_PER_BATCH / most_votes)
+    best = stage(map_batches(texts.join(joined, "text_key", "left"), ["words", "rare"], output, load, batch_size))
+    shared.destroy()
+    release(texts, by_word, rare_slots)
+    return best
+
+
+def _broadcast_tiers(by_word: DataFrame) -> tuple[int, int]:
+    """The lowest ``tier`` of frequency from which all words fit the broadcast, and the most votes of one word."""
+    tiers = sorted(by_word.groupBy("tier").agg(F.sum(F.size("votes")), F.max(F.size("votes"))).collect())
+    first_tier, left = 0, sum(votes for _, votes, _ in tiers)
+    for tier, votes, _ in tiers:
+        if left > _BROADCAST_VOTES:
+            first_tier, left = tier + 1, left - votes
+    return first_tier, max((most for _, _, most in tiers), default=1)
+
+
+def _best_clusters(votes: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
+    """The winner for each of so many ``texts``, from each known word's ``votes`` and the number of its text."""
+    table = pa.Table.from_struct_array(votes.flatten()).append_column("text", pa.array(owners[_row_numbers(votes)]))
+    terms = [("prior", "max"), ("unseen", "max"), ("lift", "sum")]
+    sums = table.group_by(["text", "cluster_id"], use_threads=False).aggregate(terms)
+    text, prior, unseen, lift = (sums[name].to_numpy() for name in ("text", "prior_max", "unseen_max", "lift_sum"))
+    scores = np.round(prior + np.bincount(owners)[text] * unseen + lift, 9)
+    highest = np.full(texts, -np.inf)
+    np.maximum.at(highest, text, scores)
+    leaders = sums.filter(scores == highest[text])
+    winners = leaders.group_by("text", use_threads=False).aggregate([("cluster_id", "min")])
+    places = pd.Index(winners["text"].to_numpy()).get_indexer(np.arange(texts))
+    return winners["cluster_id_min"].combine_chunks().take(pa.array(places, mask=places < 0))
+
+
+def _row_numbers(lists: pa.Array) -> np.ndarray:
+    """For each value of a flattened list column, the row that it came from."""
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0))
+
+
 def _words() -> Column:
     """A text without words counts as the empty word, so the model's vocabulary is never empty."""
     found = words("caption")

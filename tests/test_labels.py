@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from limnery.errors import EmptyInputError
-from limnery.operators.classifier import WordModel, with_predicted_cluster
+from limnery.operators import classifier
+from limnery.operators.classifier import WordModel, fit_classifier, with_predicted_cluster
+from limnery.operators.joins import lookup
 from limnery.plans import labels as jobs
 from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_texts
@@ -117,6 +119,46 @@ def test_one_rare_word_decides_among_ten_thousand_clusters(spark, tmp_path, as_i
     assert jobs.extend_clusters(spark, project).collect() == [(1, None, 9876)]
 
 
+@pytest.mark.parametrize("broadcast_votes", [0, 30, 10_000])
+def test_broadcast_and_joined_words_together_give_the_models_answer(spark, monkeypatch, as_if_large, broadcast_votes):
+    monkeypatch.setattr(classifier, "_BROADCAST_VOTES", broadcast_votes)
+    draws = np.random.default_rng(0)
+    texts = [" ".join(f"w{number}" for number in draws.zipf(1.5, 5)) for _ in range(300)] + ["unheard", "tied", "?"]
+    examples = [(text, number % 7) for number, text in enumerate(texts[:150])] + [("tied", 9), ("tied", 8)]
+    model = fit_classifier(spark.createDataFrame(examples, "caption STRING, cluster_id LONG"), 1).model
+    clusters, lifts = by("cluster_id", model.clusters), defaultdict(dict)
+    for word, cluster, lift in model.lifts.collect():
+        lifts[word][cluster] = lift
+
+    def answer(text: str) -> int:
+        known = [lifts[word] for word in plain.words(text) if word in lifts]
+        scores = {
+            key: clusters[key]["prior"] + sum(clusters[key]["unseen"] + word.get(key, 0) for word in known)
+            for key in set().union(*known) or clusters
+        }
+        return min(scores, key=lambda key: (-round(scores[key], 9), key))
+
+    found = with_predicted_cluster(spark.createDataFrame([(text,) for text in texts], "caption STRING"), model)
+    assert sorted(found.collect()) == sorted((text, answer(text)) for text in texts)
+
+
+def test_the_weights_of_frequent_words_are_not_shuffled_with_every_text(spark, monkeypatch, as_if_large):
+    joined_words = set()
+
+    def noting(rows, table, keys, *how):
+        joined = lookup(rows, table, keys, *how)
+        if keys == ["word"]:
+            joined_words.update(row.word for row in joined.select("word").collect())
+        return joined
+
+    examples = spark.range(200).selectExpr("concat('a photo of the thing', id) AS caption", "id AS cluster_id")
+    texts = spark.range(400).selectExpr("id", "concat('a photo of the thing', id % 200, ' take', id) AS caption")
+    model = fit_classifier(examples, 1).model
+    monkeypatch.setattr(classifier, "lookup", noting)
+    assert all(row.predicted_cluster == row.id % 200 for row in with_predicted_cluster(texts, model).collect())
+    assert not joined_words & {"a", "photo", "of", "the"}
+
+
 @pytest.mark.parametrize("text", ["a kite", "?!"])
 def test_a_single_example_is_enough(spark, tmp_path, text):
     project = write_project(tmp_path, cluster_rows=[(1, text, 2**60 + 1)], caption_records=[record(1, "a boat")])
