@@ -1,9 +1,10 @@
 """The names of the files behind a file source."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NAMES_PER_TASK = 4_096
+
 
 def plain_name(uri: Column) -> Column:
     """A percent-encoded file URI as Hadoop prints the path."""
@@ -11,6 +12,13 @@ def plain_name(uri: Column) -> Column:
 
 
 def file_names(source: DataFrame) -> DataFrame:
-    """The ``file_name`` of every file that Spark has listed for a source. Empty files give no rows when read."""
-    listed = source.sparkSession.createDataFrame(pa.table({"uri": pa.array(source.inputFiles(), pa.string())}))
-    return listed.select(plain_name(F.col("uri")).alias("file_name"))
+    """The ``file_name`` of every file that Spark has listed for a source. Empty files give no rows when read.
+
+    The names go straight from that list to the tasks, since Python would fetch them one call at a time.
+    """
+    spark, scala = source.sparkSession, source.sparkSession._jvm.scala
+    uris = scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    uris = scala.jdk.javaapi.CollectionConverters.asJava(uris)
+    dealt = spark._jsc.parallelize(uris, len(uris) // _NAMES_PER_TASK + 1).rdd()
+    listed = spark._jsparkSession.createDataset(dealt, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(plain_name(F.col("value")).alias("file_name"))

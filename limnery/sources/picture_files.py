@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from limnery.functions import png
 from limnery.runtime import storage
+from limnery.runtime.session import session_settings
 from limnery.runtime.store import stage
 from limnery.runtime.tasks import map_rows
 from limnery.sources.listings import file_names, plain_name
@@ -14,6 +15,9 @@ from limnery.sources.listings import file_names, plain_name
 _JPEG_START = b"\xff\xd8\xff"
 _JPEG_SCAN, _JPEG_END = "\xff\xda", "\xff\xd9"
 
+# Spark counts every file as 4 MB more than it is, which makes a task of each few dozen pictures.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "32k"}
+
 
 def read_picture_files(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """Read JPEG, PNG, GIF and BMP files, or ``only`` those named there, as ``file_name`` and an RGB PNG ``image``.
@@ -39,16 +43,21 @@ def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Content decides the format, not the name. A complete JPEG is converted to PNG, and all other files
     keep their bytes, so that a PNG loses nothing. Of several files with one id the first by name counts.
+
+    Opening many small files is slow, so their contents are staged and the result never goes back to them.
     """
     storage.require(spark, path, "picture folder")
     files = spark.read.format("binaryFile").load(path).select("path", "content").toDF("file_name", "image")
-    jpegs = stage(files.where(_is_whole_jpeg()).select("file_name"))
-    contents = files
-    if not jpegs.isEmpty():
-        contents = files.where(~_is_whole_jpeg()).union(read_picture_files(spark, path, jpegs))
+    with session_settings(spark, _MANY_FILES_PER_TASK):
+        contents = stage(files.withColumn("image", F.when(~_is_whole_jpeg(), F.col("image"))))
+        jpegs = stage(contents.where(F.col("image").isNull()).select("file_name"))
+        if not jpegs.isEmpty():
+            contents = contents.dropna(subset="image").union(stage(read_picture_files(spark, path, jpegs)))
     image_id = F.regexp_extract("file_name", r"((?:(?<=/)-)?\d+)(?:\.[^./]*)?\z", 1).try_cast("long").alias("image_id")
-    chosen = file_names(files).groupBy(image_id).agg(F.min("file_name").alias("file_name")).dropna()
-    return chosen.join(contents, "file_name", "left").select("image_id", F.coalesce("image", F.lit(b"")).alias("image"))
+    chosen = stage(file_names(files).groupBy(image_id).agg(F.min("file_name").alias("file_name")).dropna())
+    # Copies of one picture take little room when staged, which must not tempt Spark to broadcast them.
+    found = chosen.join(contents.hint("merge"), "file_name", "left")
+    return found.select("image_id", F.coalesce("image", F.lit(b"")).alias("image"))
 
 
 def _is_whole_jpeg() -> Column:

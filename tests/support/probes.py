@@ -71,6 +71,19 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def writing_tasks() -> Iterator[list[int]]:
+    """Gather the number of partitions of every DataFrame that is written within the block."""
+    tasks, write = [], ClassicDataFrame.write
+
+    def noting(frame: DataFrame) -> DataFrameWriter:
+        tasks.append(frame.rdd.getNumPartitions())
+        return write.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(noting)):
+        yield tasks
+
+
 def shuffles_of(column: str, plans: list[str]) -> int:
     """How many exchanges in these plans move the column."""
     return sum(len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan)) for plan in plans)

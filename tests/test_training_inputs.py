@@ -16,11 +16,12 @@ from limnery.plans.encodings import encode_image_latents
 from limnery.plans.pictures import import_pictures, prepare_training_set, preprocess_images
 from limnery.plans.training import train_denoiser
 from limnery.runtime.store import OutputFolder
+from limnery.sources.picture_files import read_picture_folder
 from limnery.sources.tables import Project
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by, rows_of
 from tests.support.pictures import png_file, scene
-from tests.support.probes import physical_plan, shuffles_of, written_plans
+from tests.support.probes import physical_plan, shuffles_of, writing_tasks, written_plans
 from tests.support.tables import read_rows, record, write_project
 
 
@@ -56,6 +57,19 @@ def test_jpeg_and_png_files_become_rows_that_training_accepts(spark, tmp_path, o
         import_pictures(captions, str(tmp_path / "absent"))
 
 
+def test_many_small_picture_files_share_few_tasks(spark, tmp_path):
+    picture = png_file(scene(5, 4, 0))
+    contents = [b"", jpeg_file(spark, picture)] + [picture] * 2_000
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.png").write_bytes(content)
+
+    with writing_tasks() as tasks:
+        images = dict(read_picture_folder(spark, str(tmp_path)).collect())
+    assert plain.rgb(images.pop(1)).shape == (4, 5, 3)
+    assert images == {number: content for number, content in enumerate(contents) if number != 1}
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_run_is_planned_over_the_items_that_preparation_keeps(spark, odd_dir, empty_dir, output):
     schedule = Schedule(batch_size=3, max_steps=25, save_every=10)
     sound = [key for key, row in plain.training_captions(odd_dir).items() if not plain.fault(row)]
