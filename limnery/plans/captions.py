validate_captions: shuffle only the rows whose id repeats

Symptom: validate_captions sent every row with its picture through a shuffle, just to drop the few rows that were delivered again.
Evidence: On 37 MB of input (263,900 rows, 3 executors of 2 cores) its one exchange, the distinct over whole rows, wrote and read 97 MB for 262,410 rows.
Fix: Count the ids first and take distinct only over rows whose id may repeat, known by at most a million broadcast hash ranges; all other rows are stored, unsorted, by the task that read them.
Effect: at 1 GB of input CPU 351 -> 347 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 214 -> 50 MB; at 6 GB of input CPU 879 -> 747 s, shuffle 6.48 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 3.86 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 279 -> 348 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 214 -> 50 MB.

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from limnery.defaults import TRAIN_SPLIT
 from limnery.functions.status import failing
 from limnery.operators.captions import count_captions, merge_release
+from limnery.operators.copies import split_repeated
 from limnery.operators.validation import check_rows, require_valid
+from limnery.runtime.session import session_settings
 from limnery.runtime.store import OutputFolder
 from limnery.sources.captions import read_captions, read_texts, require_one_layout
 from limnery.sources.tables import DataDir
 
+# A task that may open more files than there are statuses need not sort its pictures by status.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def lean_captions(
     spark: SparkSession,
@@ -47,9 +52,12 @@ def validate_captions(
     rows = _both_layouts(spark, data_dir)
     if strict:
         require_valid(rows)
+    # Only a row whose id repeats can have a copy, so all others are stored by the task that read them.
+    single, rest = split_repeated(rows, ["layout", "caption_id"])
     # Pictures are checked at the scan, where equal ones still lie together.
-    checked = check_rows(rows).distinct()
-    stored = OutputFolder(spark, output, "validate_captions").table("rows").replace(checked, ["status"])
+    checked = check_rows(single).unionByName(check_rows(rest).distinct())
+    with session_settings(spark, _UNSORTED_WRITE):
+        stored = OutputFolder(spark, output, "validate_captions").table("rows").replace(checked, ["status"])
     return failing(stored).select("layout", "caption_id", "image_id", "split", "reason")
 
 

@@ -84,6 +84,50 @@ def writing_tasks() -> Iterator[list[int]]:
         yield tasks
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Gather every DataFrame that is written within the block."""
+    frames, write = [], ClassicDataFrame.write
+
+    def noting(frame: DataFrame) -> DataFrameWriter:
+        frames.append(frame)
+        return write.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(noting)):
+        yield frames
+
+
+def rows_shuffled_with(column: str, frame: DataFrame) -> int:
+    """Run the frame, and count the rows in those of its shuffles that move the column."""
+    shuffles = [node for node in _executed(frame, "Exchange") if column in node.schema().fieldNames()]
+    return sum(node.longMetric("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def rows_seen_by_python(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that its Arrow functions work on."""
+    return sum(node.longMetric("pythonNumRowsReceived").value() for node in _executed(frame, "ArrowEvalPython"))
+
+
+def largest_broadcast(frame: DataFrame) -> int:
+    """Run the frame, and give the rows of the largest table that it broadcasts."""
+    return max((node.longMetric("numOutputRows").value() for node in _executed(frame, "BroadcastExchange")), default=0)
+
+
+def _executed(frame: DataFrame, node_name: str) -> Iterator:
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == node_name:
+            yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+
+
 def shuffles_of(column: str, plans: list[str]) -> int:
     """How many exchanges in these plans move the column."""
     return sum(len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan)) for plan in plans)

@@ -1,6 +1,7 @@
 """Reading, validating, merging and sampling the caption source, beyond what SQL states."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,13 @@ from limnery.sources.captions import read_texts
 from limnery.streaming.captions import stream_ingest_captions
 from tests.support import plain
 from tests.support.compare import assert_same_rows, by, rows_of
-from tests.support.probes import physical_plan, stop_after_commits
+from tests.support.probes import (
+    physical_plan,
+    rows_seen_by_python,
+    rows_shuffled_with,
+    stop_after_commits,
+    written_frames,
+)
 from tests.support.tables import PICTURE, record, write_project
 
 
@@ -83,6 +90,51 @@ def test_validation_names_every_bad_row_and_stores_all_rows_apart(spark, any_dir
     assert stored == {key: row["image"] for key, row in rows.items() if not plain.fault(row)}
 
 
+def test_validation_checks_each_row_once_and_shuffles_only_repeated_ones(spark, tmp_path, as_if_large):
+    records = [record(key, "a kite") for key in range(500)]
+    reissued = [(key, 1, PICTURE, ["a kite"], "train") for key in range(100)]
+    project = write_project(tmp_path, caption_records=records + records[:3] * 200, caption_lists=reissued)
+    write_project(tmp_path, caption_records=records[2:5])
+    with written_frames() as frames:
+        validate_captions(spark, project)
+    # One file holds all five repeated ids and the other three of them; each sends one row per id.
+    assert sum(rows_shuffled_with("image", frame) for frame in frames) == 5 + 3
+    assert sum(map(rows_seen_by_python, frames)) == 500 + 600 + 100 + 3
+
+
+def test_validation_drops_whole_copies_only_whatever_the_ids(spark, tmp_path, output):
+    # Made-up rows that lack an id, or share one without being copies.
+    records = [
+        record(1, "a kite"),
+        record(1, "a boat"),
+        record(1, "a kite", b""),
+        record(None, "a kite"),
+        record(None, None),
+        record(2, "", None, image_id=None, split=None),
+    ]
+    lists = [(1, 1, PICTURE, ["a kite"], "train"), (None, 1, PICTURE, [], "train")]
+    project = write_project(tmp_path, caption_records=[*records, *records[::2], record(3, " ")], caption_lists=lists)
+    write_project(tmp_path, caption_records=records[3:])
+    assert validate_captions(spark, project, output=output).count() == 4
+    stored = OutputFolder(spark, output).table("rows").read().select("layout", "caption_id", "caption", "status")
+    assert Counter(map(tuple, stored.collect())) == {
+        ("nested", 1, "a kite", "ok"): 1,
+        ("nested", 1, "a boat", "ok"): 1,
+        ("nested", 1, "a kite", "bad_image"): 1,
+        ("nested", None, "a kite", "ok"): 1,
+        ("nested", None, None, "missing_caption"): 1,
+        ("nested", 2, "", "missing_image"): 1,
+        ("nested", 3, " ", "ok"): 1,
+        ("list", 1, "a kite", "ok"): 1,
+        ("list", None, None, "missing_caption"): 1,
+    }
+
+
+def test_validating_nothing_stores_an_empty_table(spark, empty_dir, output):
+    assert validate_captions(spark, empty_dir, output=output).isEmpty()
+    assert OutputFolder(spark, output).table("rows").read().isEmpty()
+
+
 def test_strict_validation_names_the_row_and_writes_nothing(spark, tmp_path, output):
     project = write_project(tmp_path, caption_records=[record(1, "")], caption_lists=[])
     assert validate_captions(spark, project, strict=True).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from limnery.errors import InputError
 from limnery.operators import joins, ordering
+from limnery.operators.copies import split_repeated
 from limnery.operators.sampling import first_rows, least_rows, sample_per_group, seeded_sample, top_per_group
 from limnery.operators.tokens import build_vocabulary, word_tokenizer
 from limnery.plans.labels import sample_per_cluster
@@ -16,7 +17,7 @@ from limnery.runtime.tasks import in_waves, map_batches, spread, sum_over_tasks
 from limnery.sources.captions import read_texts
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.probes import physical_plan
+from tests.support.probes import largest_broadcast, physical_plan
 from tests.support.tables import read_rows
 
 
@@ -141,6 +142,15 @@ def test_a_lookup_table_is_broadcast_only_within_the_sessions_limit(spark):
         assert "Broadcast" not in physical_plan(joins.lookup(rows, table, ["id"]))
 
 
+@pytest.mark.parametrize("max_ranges", [1, 50])
+def test_a_bounded_broadcast_finds_any_number_of_repeated_keys(spark, as_if_large, max_ranges):
+    rows = spark.range(1_200).selectExpr("id", "nullif(id % 1000, 7) AS key")
+    single, rest = split_repeated(rows, ["key"], max_ranges)
+    assert 0 < largest_broadcast(single) <= max_ranges
+    assert single.where("key IS NULL OR key < 200").isEmpty()
+    assert_same_rows(single.unionByName(rest), rows)
+
+
 def test_words_beyond_the_broadcast_part_of_the_vocabulary_keep_their_ids(spark, odd_dir, as_if_large):
     tokenize = word_tokenizer(build_vocabulary(read_texts(spark, odd_dir)), common_words=5)
     found = dict(tokenize(read_texts(spark, odd_dir, split=None)).select("caption_id", "input_ids").collect())
