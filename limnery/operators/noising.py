replay_noising: find pictures on the ids, not by moving the noise

Symptom: replay_noising shuffled every noise array three times: to drop copies, to find its caption's picture, and to meet that picture's latent.
Evidence: On 55 MB of input (61,806 logged rows, 3 executors of 2 cores) it wrote and read 69 MB in 13 exchanges, 17 MB for one pass of the noise, and joined the caption table twice.
Fix: Look pictures up once on the ids alone and join them in by output_id, where dropping copies has already put the noise; nothing new is broadcast, and fit_linear_denoiser shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 361 -> 269 s, shuffle 0.70 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 694 -> 541 s, shuffle 4.19 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.16 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 327 -> 285 MB; with hot keys, at 1 GB of input CPU 302 -> 268 s, shuffle 0.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -11,6 +11,8 @@ from limnery.functions.batches import flat_values, lists_like
 from limnery.functions.draws import random_stream, standard_normals, uniform_int
 from limnery.functions.status import BAD_LATENT, ok_if
 from limnery.operators.joins import lookup
+from limnery.runtime.session import fits_broadcast
+from limnery.runtime.store import stage
 from limnery.runtime.tasks import map_batches, spread
 
 # The range to which a latent's log variance is limited before a draw.
@@ -129,9 +131,14 @@ def replay(outputs: DataFrame, captions: DataFrame, latents: DataFrame) -> DataF
     pictures = captions.select("caption_id", "image_id").dropDuplicates(["caption_id"])
 
     # Hot keys are counted on the ids alone, so the noise is read once.
-    ids = outputs.select("output_id", "caption_id").distinct()
-    pictured = lookup(logged, pictures, ["caption_id"], "inner", counted=ids)
-    pictured_ids = lookup(ids, pictures, ["caption_id"], "inner")
+    ids = outputs.select("output_id", "caption_id").dropna()
+    pictured_ids = lookup(ids.distinct(), pictures, ["caption_id"], "inner", counted=ids)
+    if fits_broadcast(pictures):
+        pictured = lookup(logged, pictures, ["caption_id"], "inner")
+    else:
+        # Dropping copies has partitioned the noise by output_id. The ids go there, so the noise need not move.
+        pictured_ids = stage(pictured_ids)
+        pictured = _join_by_output(logged, pictured_ids)
     matched = lookup(pictured, _usable_means(latents), ["image_id"], "inner", counted=pictured_ids).where(
         F.size("noise") == F.size("latent_mean")
     )
@@ -176,6 +183,16 @@ def _noised(latents: np.ndarray, noise: np.ndarray, timesteps: pa.Array, lengths
     return signal * latents + spread * noise
 
 
+def _join_by_output(logged: DataFrame, pictured_ids: DataFrame) -> DataFrame:
+    """Add ``image_id`` by ``output_id``. The ids grow with the log, so they are merged and never broadcast.
+
+    If an id was logged with several captions, ``image_id`` is null for all but that of the row that was kept.
+    """
+    found = pictured_ids.withColumnRenamed("caption_id", "_caption_id")
+    image_id = F.when(F.col("caption_id") == F.col("_caption_id"), F.col("image_id"))
+    return logged.join(found.hint("merge"), "output_id").withColumn("image_id", image_id).drop("_caption_id")
+
+
 def _usable_means(latents: DataFrame) -> DataFrame:
     return latents.where(all_finite("latent_mean")).select("image_id", "latent_mean")
 
